@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from monthbook.functions.measures import ratio, total
 from monthbook.operators.columns import stamp_period
-from monthbook.operators.history import stack
 from monthbook.operators.joins import with_group_totals
 from monthbook.periods import PERIOD
 from monthbook.plans.ecommerce import ECOMMERCE
+from monthbook.plans.model import stack_reports
 from monthbook.plans.placements import CONSOLE, DEVICE_RECOMMENDATIONS
 from monthbook.session import materialize
 from monthbook.sources.inputs import Inputs
@@ -54,14 +54,11 @@ def revenue_fiscal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_funnel_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """From logo to details to cart in the three commerce reports, by program and fiscal year, as ratios of sums."""
-    inputs = Inputs(spark, data_dir)
-    shown_in = ((ECOMMERCE, "logos_served"), (DEVICE_RECOMMENDATIONS, "impression"), (CONSOLE, "impression"))
-    rows = stack(
-        report.labelled(inputs, "program", f"{shown} AS shown", "view_details", "add_to_cart")
-        for report, shown in shown_in
-    )
+    shown = {ECOMMERCE: "logos_served", DEVICE_RECOMMENDATIONS: "impression", CONSOLE: "impression"}
+    columns = {report: ["program", f"{shown[report]} AS shown", "view_details", "add_to_cart"] for report in shown}
     return (
-        stamp_period(rows, "fiscal_year")
+        stack_reports(Inputs(spark, data_dir), columns)
+        .transform(stamp_period, "fiscal_year")
         .groupBy("report", "fiscal_year", "program")
         .agg(total("shown").alias("shown"), total("view_details").alias("details"), total("add_to_cart").alias("carts"))
         .withColumns({"detail_rate": ratio("details", "shown"), "cart_rate": ratio("carts", "details")})

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthbook.functions.fiscal import month_index, period_of
-from monthbook.operators.history import stack
 from monthbook.periods import PERIOD
 from monthbook.plans.campaigns import CAMPAIGN_TREND
 from monthbook.plans.content import INLINE_CONTENT
 from monthbook.plans.ecommerce import ECOMMERCE
+from monthbook.plans.model import stack_reports
 from monthbook.plans.placements import OS_CAMPAIGN
 from monthbook.sources.feeds import with_period
 from monthbook.sources.inputs import Inputs
@@ -29,13 +29,10 @@ def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The reports are stacked and aggregated once, rather than joined, so combining them multiplies nothing.
     """
-    inputs = Inputs(spark, data_dir)
-    rows = stack(
-        report.labelled(inputs, "partner", f"coalesce({measure}, 0) AS {figure}")
-        for figure, (report, measure) in SCORECARD.items()
-    )
+    columns = {report: ["partner", f"coalesce({measure}, 0) AS {name}"] for name, (report, measure) in SCORECARD.items()}
     return (
-        rows.where("partner IS NOT NULL")
+        stack_reports(Inputs(spark, data_dir), columns)
+        .where("partner IS NOT NULL")
         .groupBy(PERIOD, "partner")
         .agg(*(F.sum(figure).alias(figure) for figure in SCORECARD))
         .withColumn("reports", F.expr(" + ".join(f"int({figure} IS NOT NULL)" for figure in SCORECARD)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,3 +12,10 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A literal array of texts, built in one call to Spark rather than in one for each text."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    literals = ", ".join(f"'{value}'" for value in escaped)
+    return F.expr(f"CAST(array({literals}) AS array<string>)")

@@ -102,11 +102,15 @@ def period_key(period: ColumnOrName) -> Column:
     return F.concat_ws("-", fiscal_month(period), fiscal_year(period))
 
 
+def is_valid_folder(folder: ColumnOrName) -> Column:
+    """Whether a name is a period's folder exactly, unlike ``01-2025`` or ``6-2024 old``."""
+    return as_column(folder).rlike(rf"^{FOLDER_PATTERN}\z")
+
+
 def period_of_folder(folder: ColumnOrName) -> Column:
-    """The inverse of :func:`period_key`; null for any other spelling, such as ``01-2025`` or ``6-2024 old``."""
-    folder = as_column(folder)
+    """The inverse of :func:`period_key`; null if the name is not valid."""
     month, year = (F.substring_index(folder, "-", side).try_cast("int") for side in (1, -1))
-    return F.when(folder.rlike(rf"^{FOLDER_PATTERN}\z"), year * 100 + month)
+    return F.when(is_valid_folder(folder), year * 100 + month)
 
 
 def parse_fiscal_year(text: ColumnOrName) -> Column:

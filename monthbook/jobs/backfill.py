@@ -58,7 +58,7 @@ class ReportBackfill:
 
     def _read(self, periods: Sequence[int]) -> Batch:
         stage = self.report.read(self.inputs, Months.only(*periods))
-        return self.history.read_old_file().followed_by(stage) if OLD_PERIOD in periods else stage
+        return stage.after(self.history.read_old_file()) if OLD_PERIOD in periods else stage
 
 
 def backfill(

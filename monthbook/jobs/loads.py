@@ -75,14 +75,13 @@ def reload_redelivered_periods(spark: SparkSession, data_dir: str, output_dir: s
     deliveries = landing.deliveries(extract.name)
     for turn in range(max(map(len, deliveries.values()), default=0)):
         chosen = [(period, numbers[turn]) for period, numbers in deliveries.items() if turn < len(numbers)]
-        batch = landing.parse(landing.lines_of(extract.name, chosen), extract)
+        batch = landing.read_deliveries(extract, chosen)
         stored.load(batch.with_rows(PUBLISHER.stage(batch.rows, stored.inputs)))
 
-    latest = landing.lines_of(extract.name, [(period, numbers[-1]) for period, numbers in deliveries.items()])
     earlier = [(period, number) for period, numbers in deliveries.items() for number in numbers[:-1]]
-    replaced = landing.parse(landing.lines_of(extract.name, earlier), extract).rows
+    replaced = landing.read_deliveries(extract, earlier).rows
     figures = [
-        latest.select(PERIOD, "delivery"),
+        landing.lines.where((F.col("file_name") == extract.name) & F.isnotnull(PERIOD)).select(PERIOD, "delivery"),
         stored.read().selectExpr(PERIOD, "true AS kept", "impressions"),
         replaced.selectExpr(PERIOD, "true AS replaced"),
     ]
@@ -141,10 +140,10 @@ def url_registry_monthly_merge(spark: SparkSession, data_dir: str, output_dir: s
     """
     registry = _stored(URL_REGISTRY.history, spark, data_dir, output_dir)
     old, new = registry.read_old_file(), URL_REGISTRY.read(registry.inputs)
-    registry.load(old)
-    registry.load(new)
+    for batch in filter(None, (old, new)):
+        registry.load(batch)
 
-    offers = old.followed_by(new).rows.groupBy(*PRODUCT_KEY, PERIOD).agg(F.count("*").alias("offered"))
+    offers = new.after(old).rows.groupBy(*PRODUCT_KEY, PERIOD).agg(F.count("*").alias("offered"))
     entries = registry.read().select(*PRODUCT_KEY, F.col(PERIOD).alias("registered_in"))
     so_far = Window.orderBy(PERIOD).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

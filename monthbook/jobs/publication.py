@@ -40,15 +40,17 @@ class Publication:
         report, months = self.report, self._months_due(self.history)
         batch = self._batch_for(self.history, months, self._computed_stage)
         feed = self._feed(months)
+        derived = [StoredHistory(history, self.inputs, self.outputs) for history in report.derived_histories]
         self._at_once(
             partial(self.history.load, batch),
+            *(stored.read_old_file for stored in derived if OLD_PERIOD in self._months_due(stored)),
             *(partial(self._write_audit, audit, feed.rows, feed) for audit in report.audits if not audit.in_stage),
         )
 
         # A history with a unique key has lost the repeats that belong in the stage.
         stage = self._computed_stage(months).rows if report.history.unique_key else self.history.table.read()
         self._at_once(
-            *(partial(self._derive_and_publish, history, export) for history in report.derived_histories),
+            *(partial(self._derive_and_publish, stored, export) for stored in derived),
             partial(self._publish, self.history, export),
             partial(self.write_stage, stage),
             *(partial(self._write_audit, audit, stage, feed) for audit in report.audits if audit.in_stage),
@@ -75,12 +77,11 @@ class Publication:
 
     @once
     def _feed(self, months: Months) -> Batch:
-        return self.report.feed.read(self.inputs, months)
+        return self.report.read_feed(self.inputs, months)
 
     @once
     def _computed_stage(self, months: Months) -> Batch:
-        feed = self._feed(months)
-        return feed.with_rows(self.report.stage(feed.rows, self.inputs))
+        return self.report.staged(self._feed(months), self.inputs)
 
     def _stored_stage(self, months: Months) -> Batch:
         rows = self.history.table.read(months).where(NEW_MONTHS.holds_period())
@@ -93,13 +94,12 @@ class Publication:
             stage = stage_of(months)
             return stage.with_rows(stored.history.reshape(stage.rows, self.inputs))
 
-        if stored.history.old_file is None or OLD_PERIOD not in months:
+        if OLD_PERIOD not in months:
             return new_rows()
         old, new = self._at_once(stored.read_old_file, new_rows)
-        return old.followed_by(new)
+        return new.after(old)
 
-    def _derive_and_publish(self, history: History, export: bool) -> None:
-        stored = StoredHistory(history, self.inputs, self.outputs)
+    def _derive_and_publish(self, stored: StoredHistory, export: bool) -> None:
         stored.load(self._batch_for(stored, self._months_due(stored), self._stored_stage))
         self._publish(stored, export)
 

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from monthbook.concurrency import concurrently
+from monthbook.concurrency import concurrently, once
 from monthbook.operators.columns import require_columns, select_layout
 from monthbook.operators.history import dedup_keep_first
 from monthbook.operators.joins import join_matching_nulls
@@ -14,7 +14,7 @@ from monthbook.periods import ALL_MONTHS, PERIOD, Months, folder_name
 from monthbook.plans.model import History
 from monthbook.sources.batch import Batch
 from monthbook.sources.filesystem import Journal
-from monthbook.sources.inputs import Inputs
+from monthbook.sources.inputs import OLD_HISTORIES_TABLE, Inputs
 from monthbook.sources.layout import FileColumn, list_other_columns
 from monthbook.sources.lines import ORIGIN
 from monthbook.sources.outputs import Outputs
@@ -32,8 +32,13 @@ class StoredHistory:
         column_types = dict.fromkeys(ORIGIN, "bigint") | history.layout.column_types
         self.table = PeriodTable(inputs.spark, outputs.path("history", history.name), column_types)
 
-    def read_old_file(self) -> Batch:
-        return self.inputs.old_histories.read(self.history.old_file, self.layout)
+    @once
+    def read_old_file(self) -> Batch | None:
+        """The rows that earlier runs left for this history, unless it has no old file or the inputs have none at all."""
+        old_file = self.inputs.rules.old_files.get(self.history.name, self.history.old_file)
+        if old_file is None or OLD_HISTORIES_TABLE not in self.inputs:
+            return None
+        return self.inputs.old_histories.read(old_file, self.layout)
 
     def load(self, batch: Batch) -> None:
         """Store a batch, set its unreadable lines aside and note its columns. Loading it again changes nothing."""

@@ -25,9 +25,9 @@ def exclude_prefix_keep_null(rows: DataFrame, name: str, *prefixes: str) -> Data
     return rows.where(F.isnull(name) | ~_starts_with(name, prefixes))
 
 
-def exclude_contains(rows: DataFrame, name: str, pattern: str) -> DataFrame:
-    """Drop rows in which a regular expression is found, and nulls."""
-    return rows.where(~F.col(name).rlike(pattern))
+def exclude_contains(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Drop rows that contain the text anywhere, and nulls."""
+    return rows.where(~F.col(name).contains(text))
 
 
 def exclude_equal(rows: DataFrame, name: str, value: str) -> DataFrame:

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys, null matching null. The result has the key columns of the left side."""
@@ -24,12 +22,3 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     be split however large a group is.
     """
     return join_matching_nulls(rows, rows.groupBy(*keys).agg(*aggregates), keys, "left")
-
-
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Count narrow rows and mark them for broadcast if there are few; otherwise joins with them shuffle.
-
-    This is for a few rows filtered out of a large table. The planner takes them to be as large as the table, and
-    would shuffle the other side of a join before it learns better.
-    """
-    return F.broadcast(rows) if rows.count() <= limit else rows

@@ -252,6 +252,7 @@ def gated_stage(feed: DataFrame, inputs: Inputs) -> DataFrame:
 CAMPAIGN_TREND = Report(
     feed=TableFeed("campaign_fact", "trend", TREND_EXTRACT),
     stage=trend_stage,
+    lookups=["campaign_topic_map", "geo_map", "partner_map"],
     history=History("campaign_trend", TREND_LAYOUT),
     dashboard=Dashboard(
         History(
@@ -268,6 +269,7 @@ CAMPAIGN_TREND = Report(
 CAMPAIGN_ASSETS = Report(
     feed=TableFeed("campaign_fact", "asset", ASSET_EXTRACT),
     stage=asset_stage,
+    lookups=["campaign_topic_map", "code_maps"],
     history=History("campaign_assets", ASSET_LAYOUT),
     master=History("campaign_assets_master", ASSET_LAYOUT, "asset_raw.csv", restate=repair_labels),
     dashboard=Dashboard(History("campaign_assets_bi", ASSET_DASHBOARD_LAYOUT, reshape=asset_dashboard_rows)),

@@ -205,6 +205,7 @@ def review_stage(feed: DataFrame, inputs: Inputs) -> DataFrame:
 INLINE_CONTENT = Report(
     feed=TableFeed("inline_fact", "inline", INLINE_EXTRACT),
     stage=inline_stage,
+    lookups=["partner_map", "product_map", "geo_map"],
     history=History("inline_content", INLINE_LAYOUT),
     dashboard=Dashboard(
         History("inline_content_bi", INLINE_LAYOUT.without("account_type", "model", "category", "sales_region"))
@@ -214,6 +215,7 @@ INLINE_CONTENT = Report(
 AR_INTERACTIONS = Report(
     feed=TableFeed("inline_fact", "ar", AR_EXTRACT),
     stage=ar_stage,
+    lookups=["geo_map", "product_map"],
     history=History("ar_interactions", AR_LAYOUT),
     dashboard=Dashboard(History("ar_interactions_bi", AR_DASHBOARD_LAYOUT, reshape=ar_dashboard_rows)),
 )
@@ -225,6 +227,7 @@ _INJECTED_MASTER = History(
 INJECTION_INLINE = Report(
     feed=TableFeed("inline_fact", "injected", INJECTED_EXTRACT),
     stage=injected_stage,
+    lookups=["partner_map", "product_map"],
     history=History("injection_inline", INJECTED_LAYOUT),
     master=_INJECTED_MASTER,
     dashboard=Dashboard(_INJECTED_MASTER, INJECTED_LAYOUT.without("account_type"), injected_dashboard_view),
@@ -235,6 +238,7 @@ _REVIEW_HISTORY = History("quarterly_review", REVIEW_LAYOUT)
 QUARTERLY_REVIEW = Report(
     feed=TableFeed("inline_fact", "review", REVIEW_EXTRACT),
     stage=review_stage,
+    lookups=["code_maps"],
     history=_REVIEW_HISTORY,
     dashboard=Dashboard(_REVIEW_HISTORY),
 )

@@ -156,6 +156,7 @@ DASHBOARD_HISTORY = History("ecommerce_bi", DASHBOARD_LAYOUT, "ecomm_bi.csv", re
 ECOMMERCE = Report(
     feed=TableFeed("ecomm_fact", None, EXTRACT),
     stage=stage,
+    lookups=["partner_map", "code_maps", "geo_map"],
     history=History("ecommerce", LAYOUT),
     dashboard=Dashboard(DASHBOARD_HISTORY),
     audits=[Audit("missing_partners", missing_partners), Audit("unreadable_prices", unreadable_prices, in_stage=True)],

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from monthbook.concurrency import concurrently
+from monthbook.operators.history import stack
 from monthbook.periods import ALL_MONTHS, PERIOD, Months
 from monthbook.sources.batch import Batch
 from monthbook.sources.feeds import FileFeed, TableFeed
@@ -57,9 +60,9 @@ class Audit:
     in_stage: bool = False
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Report:
-    """A feed, the step that turns it into the stage, and what is kept and published of that.
+    """A feed, the step that turns it into the stage with the help of ``lookups``, and what is kept and published.
 
     ``history`` holds the stages as they are. ``master`` is a further history that is exported in its place.
     """
@@ -67,6 +70,7 @@ class Report:
     feed: TableFeed | FileFeed
     stage: Step
     history: History
+    lookups: Sequence[str] = ()
     master: History | None = None
     dashboard: Dashboard | None = None
     audits: Sequence[Audit] = ()
@@ -81,15 +85,27 @@ class Report:
         candidates = [self.master, self.dashboard and self.dashboard.history]
         return [history for history in dict.fromkeys(candidates) if history not in (None, self.history)]
 
+    def read_feed(self, inputs: Inputs, months: Months = ALL_MONTHS) -> Batch:
+        """The feed's rows of the given months. The lookups are opened meanwhile."""
+        tasks = [partial(self.feed.read, inputs, months), partial(inputs.open, *self.lookups)]
+        return concurrently(inputs.spark, tasks)[0]
+
+    def staged(self, feed: Batch, inputs: Inputs) -> Batch:
+        return feed.with_rows(self.stage(feed.rows, inputs))
+
     def read(self, inputs: Inputs, months: Months = ALL_MONTHS) -> Batch:
         """The stage of the given months, ready to be loaded into a history."""
-        feed = self.feed.read(inputs, months)
-        return feed.with_rows(self.stage(feed.rows, inputs))
+        return self.staged(self.read_feed(inputs, months), inputs)
 
     def rows(self, inputs: Inputs) -> DataFrame:
         """The stage of all months, computed from the inputs without storing anything."""
         return self.read(inputs).rows
 
-    def labelled(self, inputs: Inputs, *expressions: str) -> DataFrame:
-        """The ``report`` name, the period and the given SQL expressions of all rows, for stacking several reports."""
-        return self.rows(inputs).selectExpr(f"'{self.name}' AS report", PERIOD, *expressions)
+
+def stack_reports(inputs: Inputs, columns: Mapping[Report, Sequence[str]]) -> DataFrame:
+    """The rows of several reports in one table: the ``report`` name, the period, and the SQL expressions given for it."""
+
+    def labelled(report: Report) -> DataFrame:
+        return report.rows(inputs).selectExpr(f"'{report.name}' AS report", PERIOD, *columns[report])
+
+    return stack(concurrently(inputs.spark, [partial(labelled, report) for report in columns]))

@@ -126,6 +126,7 @@ _OS_HISTORY = History("os_campaign", OS_LAYOUT)
 DEVICE_RECOMMENDATIONS = Report(
     feed=TableFeed("logo_fact", "device", DEVICE_EXTRACT),
     stage=with_account_and_product,
+    lookups=["partner_map", "product_map"],
     history=_DEVICE_HISTORY,
     dashboard=Dashboard(_DEVICE_HISTORY, file_format="parquet"),
 )
@@ -133,6 +134,7 @@ DEVICE_RECOMMENDATIONS = Report(
 CONSOLE = Report(
     feed=TableFeed("logo_fact", "console", CONSOLE_EXTRACT),
     stage=console_stage,
+    lookups=["product_map"],
     history=_CONSOLE_HISTORY,
     dashboard=Dashboard(_CONSOLE_HISTORY, file_format="parquet"),
 )
@@ -140,6 +142,7 @@ CONSOLE = Report(
 OS_CAMPAIGN = Report(
     feed=TableFeed("logo_fact", "os", OS_EXTRACT),
     stage=os_stage,
+    lookups=["partner_map", "product_map"],
     history=_OS_HISTORY,
     dashboard=Dashboard(_OS_HISTORY, OS_LAYOUT.without("product")),
     audits=[Audit("missing_partners", os_missing_partners)],

@@ -96,7 +96,7 @@ def validate_feed_headers(spark: SparkSession, data_dir: str, output_dir: str |
     required = {extract.name: sorted(extract.required) for extract in extracts if extract.required}
     landing, outputs = Inputs(spark, data_dir).landing, Outputs(spark, output_dir)
     checked = (
-        landing.with_names(landing.current_lines(*required))
+        landing.only_current(landing.headers(), *required)
         .withColumn("names", F.coalesce("names", F.array()))
         .withColumn("missing", F.array_except(_by_file_name(required), "names"))
         .selectExpr(
@@ -116,12 +116,12 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     """Replace the quarantine by all current lines that are broken or whose main measure is not a whole number."""
     landing = Inputs(spark, data_dir).landing
     positions = f"transform(array_intersect(names, array{MAIN_MEASURES}), name -> int(array_position(names, name)) - 1)"
-    headers = landing.headers().selectExpr("file_id", "width", f"{positions} AS measures")
+    headers = landing.headers().selectExpr("file_id", "width", "false AS refused", f"{positions} AS measures")
     cell = "get(cells, position)"
     unreadable = f"exists(measures, position -> isnull({cell_value(cell, 'bigint')}) AND isnotnull({cell_value(cell)}))"
     bad_lines = (
-        landing.split(landing.current_lines(), headers)
-        .withColumn("reason", F.coalesce("defect", F.when(F.expr(unreadable), "bad_number")))
+        landing.split(landing.only_current(landing.lines), headers)
+        .withColumn("reason", F.coalesce("reason", F.when(F.expr(unreadable), "bad_number")))
         .where("reason IS NOT NULL")
         .select(*ORIGIN, PERIOD, "file_name", "reason", "line_text")
     )
@@ -136,8 +136,8 @@ def history_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = [report for report in catalog.REPORTS.values() if report.history.layout.is_open]
     old_files = {report.history.old_file: report.name for report in reports}
     new_files = {report.feed.extract.name: report.name for report in reports}
-    old = inputs.old_histories.with_names(inputs.old_histories.lines_of(*old_files))
-    new = inputs.landing.with_names(inputs.landing.current_lines(*new_files))
+    old = inputs.old_histories.headers().where(F.col("file_name").isin(*old_files))
+    new = inputs.landing.only_current(inputs.landing.headers(), *new_files)
     columns = (
         old.unionByName(new, allowMissingColumns=True)
         .withColumn("feed", _by_file_name(old_files | new_files))

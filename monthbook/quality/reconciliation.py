@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from monthbook.concurrency import concurrently
 from monthbook.functions import fiscal, keys, legacy
 from monthbook.functions.measures import total
 from monthbook.jobs.loads import read_master_by_month
@@ -12,16 +16,16 @@ from monthbook.operators.columns import stamp_period
 from monthbook.operators.history import stack
 from monthbook.periods import PERIOD
 from monthbook.plans import campaigns, content, ecommerce, placements
-from monthbook.plans.model import Report
+from monthbook.plans.model import Report, stack_reports
 from monthbook.sources.inputs import Inputs
 
 # The main reports with the measure that counts as their traffic.
-TRAFFIC = (
-    (ecommerce.ECOMMERCE, "logos_served"),
-    (campaigns.CAMPAIGN_TREND, "campaign_impressions"),
-    (content.INLINE_CONTENT, "impressions"),
-    (placements.OS_CAMPAIGN, "impression"),
-)
+TRAFFIC = {
+    ecommerce.ECOMMERCE: "logos_served",
+    campaigns.CAMPAIGN_TREND: "campaign_impressions",
+    content.INLINE_CONTENT: "impressions",
+    placements.OS_CAMPAIGN: "impression",
+}
 
 # The published calendar columns that earlier runs got wrong, with their report and their calendar field.
 FAULTY_CALENDAR_COLUMNS = {
@@ -42,7 +46,7 @@ def ecommerce_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         "internal": F.col("partner").startswith(rules.internal_prefix),
         "sandbox": F.col("partner").startswith(rules.sandbox_prefix),
         "no_program": F.isnull("program"),
-        "flagged_program": F.col("program").rlike(rules.flagged_program),
+        "flagged_program": F.col("program").contains(rules.flagged_program),
         "kept": F.lit(True),
     }
     delivered = (
@@ -63,7 +67,7 @@ def ecommerce_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and traffic of the main reports in each month and up to it: what each month's archive must add up to."""
     inputs = Inputs(spark, data_dir)
-    rows = stack(report.labelled(inputs, f"{measure} AS traffic") for report, measure in TRAFFIC)
+    rows = stack_reports(inputs, {report: [f"{measure} AS traffic"] for report, measure in TRAFFIC.items()})
     months = (
         rows.groupBy(PERIOD, "report")
         .agg(F.struct(F.count("*").alias("rows"), total("traffic").alias("traffic")).alias("figures"))
@@ -72,7 +76,7 @@ def archive_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     so_far = Window.partitionBy("report").orderBy(PERIOD).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        months.withColumn("report", F.explode(F.lit([report.name for report, _ in TRAFFIC])))
+        months.withColumn("report", F.explode(F.lit([report.name for report in TRAFFIC])))
         .selectExpr(
             "report",
             PERIOD,
@@ -141,24 +145,24 @@ def legacy_value_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """For a parallel run: each value that earlier runs got wrong, its correction, and the report rows concerned."""
     inputs = Inputs(spark, data_dir)
 
-    def compared(name: str, report: Report, by: list[str], correct: Column, faulty: Column) -> DataFrame:
-        """Count the report's rows first, so that both values are computed once a group."""
+    def compared(name: str, report: Report, source: str, correct: Callable, faulty: Callable) -> DataFrame:
+        """Count the report's rows by the column that both values derive from, and derive them once for each count."""
         return (
             report.rows(inputs)
-            .groupBy(*by)
+            .groupBy(PERIOD, F.col(source).alias("source"))
             .agg(F.count("*").alias("rows"))
-            .select(F.lit(name), PERIOD, correct.cast("string"), faulty.cast("string"), "rows")
+            .select(F.lit(name), PERIOD, correct("source").cast("string"), faulty("source").cast("string"), "rows")
             .toDF("column_name", PERIOD, "correct_value", "legacy_value", "rows")
         )
 
     columns = [
-        compared(name, report, [PERIOD], fiscal.PERIOD_FIELDS[field](PERIOD), legacy.PERIOD_FIELDS[field](PERIOD))
+        partial(compared, name, report, PERIOD, fiscal.PERIOD_FIELDS[field], legacy.PERIOD_FIELDS[field])
         for name, (report, field) in FAULTY_CALENDAR_COLUMNS.items()
     ]
-    topic_ids = [rules.strip_namespace("feed_topic_id", inputs.rules.topic_namespace) for rules in (keys, legacy)]
-    columns.append(compared("topic_id", campaigns.GATED_CONTENT, [PERIOD, "feed_topic_id"], *topic_ids))
+    strippers = [partial(version.strip_namespace, prefix=inputs.rules.topic_namespace) for version in (keys, legacy)]
+    columns.append(partial(compared, "topic_id", campaigns.GATED_CONTENT, "feed_topic_id", *strippers))
     return (
-        stack(columns)
+        stack(concurrently(spark, columns))
         .groupBy("column_name", PERIOD, "correct_value", "legacy_value")
         .agg(F.expr("sum(rows) FILTER (WHERE NOT correct_value <=> legacy_value) AS row_count"))
         .where("row_count IS NOT NULL")

@@ -51,13 +51,16 @@ class Rules:
     sandbox_prefix: str = "Dev Sandbox"
     sandbox_partner: str = "Dev Sandbox // DEV"
 
-    # A regular expression that marks programs as not fit to report.
+    # Programs whose name contains this are not fit to report.
     flagged_program: str = "PLEASE_CHECK"
 
     review_countries: Sequence[str] = ("USA", "Canada")
     topic_namespace: str = "node:ms:"
     campaign_sponsor: str = "Sponsor"
 
+    # Old history files to take over, by the name of their history, besides those that the reports declare.
+    old_files: Mapping[str, str] = field(default_factory=dict)
+
     # Produce the faulty calendar and topic values of earlier runs; see monthbook.functions.legacy.
     legacy: bool = False
 

@@ -13,6 +13,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 TUNING = {
     # HotSpot never compiles a method above 8000 bytes, and reading twenty text cells in one fused stage makes one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Feeds compress to a few bytes a row, so even a megabyte of them is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

@@ -29,12 +29,15 @@ class Batch:
     def with_rows(self, rows: DataFrame) -> Batch:
         return replace(self, rows=rows)
 
-    def followed_by(self, other: Batch) -> Batch:
+    def after(self, earlier: Batch | None) -> Batch:
+        """This batch appended to an earlier one, if there is one."""
+        if earlier is None:
+            return self
         return Batch(
-            append_history(self.rows, other.rows),
-            self.delivered.union(other.delivered),
-            _union(self.rejects, other.rejects),
-            _union(self.columns, other.columns),
+            append_history(earlier.rows, self.rows),
+            earlier.delivered.union(self.delivered),
+            _union(earlier.rejects, self.rejects),
+            _union(earlier.columns, self.columns),
         )
 
     def columns_by_period(self) -> dict[int, list[FileColumn]]:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from monthbook.concurrency import once
+from monthbook.concurrency import concurrently, once
 from monthbook.rules import Rules
 from monthbook.session import tune
+from monthbook.sources.filesystem import Folder
 from monthbook.sources.lines import LandingArea, OldHistories
 
 LANDING_TABLE = "drop_lines"
@@ -29,6 +32,14 @@ class Inputs:
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
+    def open(self, *tables: str) -> list[DataFrame]:
+        """Open several tables side by side; each takes a listing and a small job to read its schema."""
+        return concurrently(self.spark, [partial(self.__getitem__, table) for table in tables])
+
+    @once
+    def __contains__(self, table: str) -> bool:
+        return Folder(self.spark, self.path(table)).exists()
+
     @property
     @once
     def landing(self) -> LandingArea:

@@ -9,18 +9,18 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthbook.concurrency import once
-from monthbook.functions.cells import BYTE_ORDER_MARK, badly_quoted, cell_value, split_cells
-from monthbook.functions.fiscal import period_of_folder
+from monthbook.concurrency import concurrently, once
+from monthbook.functions import text_array
+from monthbook.functions.cells import BYTE_ORDER_MARK, badly_quoted, cell_value, count_cells, split_cells
+from monthbook.functions.fiscal import is_valid_folder, period_of_folder
 from monthbook.operators.columns import require_columns
-from monthbook.operators.joins import broadcast_if_small
 from monthbook.periods import ALL_MONTHS, OLD_PERIOD, PERIOD, Months, folder_name
+from monthbook.session import materialize
 from monthbook.sources.batch import Batch
 from monthbook.sources.layout import OTHER_COLUMNS, Layout
 
@@ -55,121 +55,120 @@ class TextFile:
 
 
 class LineTable:
-    """Lines with at least ``file_id``, ``line_no``, ``file_name`` and ``line_text``."""
+    """Lines with at least ``file_id``, ``line_no``, ``file_name``, ``line_text`` and ``fiscal_period``."""
 
     def __init__(self, lines: DataFrame, separator: str):
         self.lines = require_columns(lines, [*ORIGIN, "file_name", "line_text"], "the line table")
-        self._cells = split_cells("line_text", separator)
+        self._separator = separator
 
-    def with_names(self, lines: DataFrame) -> DataFrame:
-        """The headers among the lines, with their ``names`` in place of their text; null if it is badly quoted."""
-        return (
-            lines.where(IS_HEADER)
+    @once
+    def headers(self) -> DataFrame:
+        """The first lines, with ``names`` and ``width`` in place of their text; null if it is badly quoted.
+
+        They are stored once for all files, so the lines are searched for them only once, and the planner can tell by
+        their true size whether to broadcast them.
+        """
+        return materialize(
+            self.lines.where(IS_HEADER)
             .withColumn("line_text", F.regexp_replace("line_text", f"^{BYTE_ORDER_MARK}", ""))
-            .withColumn("names", self._cells)
+            .withColumn("names", self._cells())
             .withColumn("names", F.when(~badly_quoted("names"), F.col("names")))
+            .withColumn("width", F.array_size("names"))
             .drop("line_text")
         )
 
-    @once
-    def headers(self) -> DataFrame:
-        """``file_id``, ``names`` and ``width`` of every piece that has a header."""
-        first_lines = broadcast_if_small(self.lines.where(IS_HEADER))
-        return self.with_names(first_lines).select("file_id", "names", F.array_size("names").alias("width"))
-
     def split(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
-        """The data lines with their ``cells``, the columns of their header, and a ``defect`` if they are broken."""
-        defect = (
-            F.when(F.isnull("width"), "no_header")
-            .when(badly_quoted("cells"), "bad_quote")
-            .when(F.array_size("cells") > F.col("width"), "too_many_cells")
-        )
-        data_lines = lines.where(IS_DATA_LINE).withColumn("cells", self._cells)
-        return data_lines.join(headers, "file_id", "left").withColumn("defect", defect)
-
-    def parse(self, lines: DataFrame, file: TextFile, carry: Sequence[str] = ()) -> Batch:
-        """Read lines that carry a period as typed records, finding every column by its name in the piece's header."""
-        split = self.split(lines, _locate_columns(self.headers(), file))
-        split = split.withColumn("reason", F.expr("coalesce(defect, IF(refused, 'refused_piece', NULL))"))
-        values = [
-            f"{cell_value(f'get(cells, positions[{index}])', column.data_type)} AS {column.name}"
-            for index, column in enumerate(file.layout.fields)
-        ]
-        if file.layout.is_open:
-            cells = f"transform(others, other -> struct(other.name, {cell_value('get(cells, other.position)')} AS value))"
-            values.append(f"map_from_entries(filter({cells}, cell -> cell.value IS NOT NULL)) AS {OTHER_COLUMNS}")
+        """The data lines with their ``cells``, the columns of their header, and a ``reason`` if they are no records.
+
+        ``headers`` needs ``file_id``, ``width`` and ``refused``.
+        """
+        with_cells = lines.where(IS_DATA_LINE).withColumn("cells", self._cells())
+        return _judge(with_cells, F.when(~badly_quoted("cells"), F.array_size("cells")), headers)
+
+    def parse(self, file: TextFile, chosen: Column, carry: Sequence[str] = ()) -> Batch:
+        """Read the chosen lines of a file as typed records, finding each column by its name in the piece's header.
+
+        ``carry`` names further columns of the lines that the records keep.
+        """
+        chosen = (F.col("file_name") == file.name) & chosen
+        lines, headers = self.lines.where(chosen), _locate_columns(self.headers(), file)
+        records = self.split(lines, headers).where("reason IS NULL")
+        rejects = _judge(lines.where(IS_DATA_LINE), self._cell_count(), headers).where("reason IS NOT NULL")
         return Batch(
-            rows=split.where("reason IS NULL").selectExpr(PERIOD, *ORIGIN, *carry, *values),
+            rows=records.selectExpr(PERIOD, *ORIGIN, *carry, *_read_fields(file.layout)),
             delivered=lines.select(PERIOD),
-            rejects=split.where("reason IS NOT NULL").selectExpr(PERIOD, *REJECT_COLUMNS),
-            columns=self._delivered_columns(lines, file) if file.layout.is_open else None,
+            rejects=rejects.selectExpr(PERIOD, *REJECT_COLUMNS),
+            columns=_delivered_columns(self.headers().where(chosen), file) if file.layout.is_open else None,
         )
 
-    def _delivered_columns(self, lines: DataFrame, file: TextFile) -> DataFrame:
-        field_of = F.map_from_arrays(_texts(file.layout.headers), _texts(file.layout.names))
-        return (
-            self.with_names(lines)
-            .select(PERIOD, "file_id", F.posexplode(_effective_names(file)).alias("position", "header"))
-            .where("header IS NOT NULL")
-            .withColumn("field", F.try_element_at(field_of, "header"))
-            .selectExpr(PERIOD, "file_id", "position", "coalesce(field, header) AS name", "isnotnull(field) AS declared")
-        )
+    @once
+    def _cells(self) -> Column:
+        return split_cells("line_text", self._separator)
+
+    @once
+    def _cell_count(self) -> Column:
+        return count_cells("line_text", self._separator)
 
 
 class OldHistories(LineTable):
     """The comma-separated cumulative files that earlier runs left. Their rows belong to the old period."""
 
     def __init__(self, lines: DataFrame):
-        super().__init__(lines, ",")
-
-    def lines_of(self, *file_names: str) -> DataFrame:
-        return self.lines.where(F.col("file_name").isin(*file_names)).withColumn(PERIOD, F.lit(OLD_PERIOD))
+        super().__init__(lines.withColumn(PERIOD, F.lit(OLD_PERIOD)), ",")
 
     def read(self, file_name: str, layout: Layout) -> Batch:
-        return self.parse(self.lines_of(file_name), TextFile(file_name, layout))
+        return self.parse(TextFile(file_name, layout), F.lit(True))
 
 
 class LandingArea(LineTable):
-    """The tab-separated extracts, each in the ``folder`` of its month. A higher ``delivery`` replaces a lower one."""
+    """The tab-separated extracts, each in the ``folder`` of its month. A higher ``delivery`` replaces a lower one.
+
+    The period of lines in a folder that is not named for a month is null.
+    """
 
     def __init__(self, lines: DataFrame):
-        super().__init__(require_columns(lines, ["folder", "delivery"], "the landing area"), "\t")
+        require_columns(lines, ["folder", "delivery"], "the landing area")
+        super().__init__(lines.withColumn(PERIOD, period_of_folder("folder")), "\t")
 
     @once
     def deliveries(self, file_name: str) -> dict[int, list[int]]:
         """The rising delivery numbers of a file for each period in which it arrived."""
-        arrivals = self.lines.where(F.col("file_name") == file_name).select("folder", "delivery").distinct()
+        arrivals = self.lines.where(F.col("file_name") == file_name).select(PERIOD, "delivery").distinct()
         by_period = defaultdict(list)
-        for period, delivery in sorted(arrivals.select(period_of_folder("folder"), "delivery").dropna().collect()):
+        for period, delivery in sorted(row for row in arrivals.collect() if row[PERIOD]):
             by_period[period].append(delivery)
         return dict(by_period)
 
-    def lines_of(self, file_name: str, deliveries: Iterable[tuple[int, int]]) -> DataFrame:
-        """The lines of the given pairs of period and delivery. The filter is made of literals, so it prunes the scan."""
-        folders = defaultdict(list)
-        for period, delivery in deliveries:
-            folders[delivery].append(f"'{folder_name(period)}'")
-        chosen = [F.expr(f"delivery = {number} AND folder IN ({', '.join(names)})") for number, names in folders.items()]
-        lines = self.lines.where((F.col("file_name") == file_name) & reduce(or_, chosen, F.lit(False)))
-        return lines.withColumn(PERIOD, period_of_folder("folder"))
-
     def read(self, file: TextFile, months: Months = ALL_MONTHS, carry: Sequence[str] = ()) -> Batch:
         """The records of a file's latest delivery in each of the months."""
-        latest = [(period, numbers[-1]) for period, numbers in self.deliveries(file.name).items() if period in months]
-        return self.parse(self.lines_of(file.name, latest), file, carry)
+        deliveries, _ = concurrently(self.lines.sparkSession, [partial(self.deliveries, file.name), self.headers])
+        latest = [(period, numbers[-1]) for period, numbers in deliveries.items() if period in months]
+        return self.read_deliveries(file, latest, carry)
 
-    def current_lines(self, *file_names: str) -> DataFrame:
-        """The lines of the latest deliveries in valid folders, of the named files or else of all."""
+    def read_deliveries(self, file: TextFile, chosen: Iterable[tuple[int, int]], carry: Sequence[str] = ()) -> Batch:
+        """The records of the given pairs of period and delivery. The filter is literal, so it prunes the scan."""
+        folders = defaultdict(list)
+        for period, delivery in chosen:
+            folders[delivery].append(f"'{folder_name(period)}'")
+        filters = [f"delivery = {number} AND folder IN ({', '.join(names)})" for number, names in folders.items()]
+        return self.parse(file, F.expr(" OR ".join(filters) or "false"), carry)
+
+    def only_current(self, rows: DataFrame, *file_names: str) -> DataFrame:
+        """Of lines or headers, those of the latest deliveries in valid folders: of the named files, or else of all."""
         lines = self.lines.where(F.col("file_name").isin(*file_names)) if file_names else self.lines
         latest = lines.groupBy("folder", "file_name").agg(F.max("delivery").alias("delivery"))
-        latest = latest.withColumn(PERIOD, period_of_folder("folder")).where(F.isnotnull(PERIOD))
-        # With names given, there is at most one row for each of them and each month of the calendar.
-        latest = F.broadcast(latest) if file_names else broadcast_if_small(latest)
-        return lines.join(latest, ["folder", "file_name", "delivery"])
+        latest = latest.where(is_valid_folder("folder"))
+        # Names and the calendar bound the size. Without names it has to be measured.
+        return rows.join(F.broadcast(latest) if file_names else materialize(latest), latest.columns)
 
 
-def _texts(values: Sequence[str]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
+def _judge(lines: DataFrame, cell_count: Column, headers: DataFrame) -> DataFrame:
+    """Join data lines to their headers, and give the first ``reason`` why a line is not a record, if there is one."""
+    reason = """CASE WHEN width IS NULL THEN 'no_header'
+                     WHEN cell_count IS NULL THEN 'bad_quote'
+                     WHEN cell_count > width THEN 'too_many_cells'
+                     WHEN refused THEN 'refused_piece' END AS reason"""
+    return lines.withColumn("cell_count", cell_count).join(headers, "file_id", "left").selectExpr("*", reason)
 
 
 def _effective_names(file: TextFile) -> Column:
@@ -177,7 +176,7 @@ def _effective_names(file: TextFile) -> Column:
     names = F.col("names")
 
     def effective(name: Column) -> Column:
-        result = F.when(F.array_contains(_texts(file.dropped), name), None)
+        result = F.when(F.array_contains(text_array(file.dropped), name), None)
         for old, new in file.renamed.items():
             result = result.when(name == old, new).when((name == new) & F.array_contains(names, old), None)
         return result.otherwise(name)
@@ -192,9 +191,9 @@ def _locate_columns(headers: DataFrame, file: TextFile) -> DataFrame:
     """
     return headers.withColumns(
         {
-            "refused": F.array_size(F.array_except(_texts(file.required), "names")) > 0,
+            "refused": F.array_size(F.array_except(text_array(file.required), "names")) > 0,
             "names": _effective_names(file),
-            "wanted": _texts(file.layout.headers),
+            "wanted": text_array(file.layout.headers),
         }
     ).selectExpr(
         "file_id",
@@ -204,3 +203,26 @@ def _locate_columns(headers: DataFrame, file: TextFile) -> DataFrame:
         "transform(array_except(array_compact(names), wanted),"
         " name -> struct(name, int(array_position(names, name)) - 1 AS position)) AS others",
     )
+
+
+def _read_fields(layout: Layout) -> list[str]:
+    """SQL for the columns of a layout, from a line's cells and the positions located in its header."""
+    values = [
+        f"{cell_value(f'get(cells, positions[{index}])', column.data_type)} AS {column.name}"
+        for index, column in enumerate(layout.fields)
+    ]
+    if layout.is_open:
+        others = f"transform(others, other -> struct(other.name, {cell_value('get(cells, other.position)')} AS value))"
+        values.append(f"map_from_entries(filter({others}, other -> other.value IS NOT NULL)) AS {OTHER_COLUMNS}")
+    return values
+
+
+def _delivered_columns(headers: DataFrame, file: TextFile) -> DataFrame:
+    """One row for each column of each header, named for its field if the layout declares it."""
+    field_of = F.map_from_arrays(text_array(file.layout.headers), text_array(file.layout.names))
+    return (
+        headers.select(PERIOD, "file_id", F.posexplode_outer(_effective_names(file)).alias("position", "header"))
+        .where("header IS NOT NULL")
+        .withColumn("field", F.try_element_at(field_of, "header"))
+        .selectExpr(PERIOD, "file_id", "position", "coalesce(field, header) AS name", "isnotnull(field) AS declared")
+    )

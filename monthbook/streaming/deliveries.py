@@ -57,7 +57,7 @@ class DeliveryLoader:
                     table.clear_month(period)
             table.replace_months(select_layout(rows.withColumn("batch", F.lit(batch_id)), table.column_types))
 
-        batch = landing.parse(landing.lines_of(extract.name, accepted), extract)
+        batch = landing.read_deliveries(extract, accepted)
         stage = self._report.stage(batch.rows, self._inputs)
         tasks = [partial(store, self._history, stage), partial(store, self._rejects, batch.rejects)]
         concurrently(lines.sparkSession, tasks)
@@ -73,7 +73,7 @@ class DeliveryLoader:
 def stream_drop_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the landing area file by file through a :class:`DeliveryLoader` and return the publisher history."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    replay = Replay(inputs.landing.lines, F.col("file_id"), outputs.path("replay", LANDING_TABLE))
+    replay = Replay(inputs[LANDING_TABLE], F.col("file_id"), outputs.path("replay", LANDING_TABLE))
     loader = DeliveryLoader(replay.stream, PUBLISHER, inputs, outputs)
     replay_through([loader.writer], replay)
     return list_other_columns(loader.read())

@@ -12,6 +12,9 @@ from monthbook.sources.filesystem import Folder
 
 WAVES = 3
 
+# Small row groups let many tasks share a file, so a batch uses the cluster even if its wave has few files.
+ROWS_PER_ROW_GROUP = 50_000
+
 
 def run_available(writers: Sequence[DataStreamWriter]) -> None:
     """Resume from saved progress, process everything that has landed since, and stop."""
@@ -38,7 +41,8 @@ class Replay:
         fractions = [wave / WAVES for wave in range(1, WAVES)]
         cuts = rows.select(F.percentile_approx(order, fractions, 100)).first()[0] or []
         wave = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{path}/waiting")
+        writer = rows.withColumn("wave", wave).write.option("parquet.block.row.count.limit", ROWS_PER_ROW_GROUP)
+        writer.partitionBy("wave").parquet(f"{path}/waiting")
 
         spark = rows.sparkSession
         self._folder = Folder(spark, path)
