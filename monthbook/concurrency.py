@@ -20,8 +20,8 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]], at_once:
     A failing task does not stop the others. The first failure is raised when all have ended.
     """
     tasks = list(tasks)
-    if len(tasks) == 1:
-        return [tasks[0]()]
+    if len(tasks) < 2:
+        return [task() for task in tasks]
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]

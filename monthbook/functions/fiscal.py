@@ -97,6 +97,11 @@ def calendar_quarter(period: ColumnOrName) -> Column:
     return _by_month(period, [f"Q{(month + 6) % 12 // 3 + 1}" for month in range(12)])
 
 
+def first_day_of(period: ColumnOrName) -> Column:
+    """The first calendar day of the period."""
+    return F.make_date(calendar_year(period), calendar_month(period), F.lit(1))
+
+
 def period_key(period: ColumnOrName) -> Column:
     """The name of the period's folder: ``1-2023``."""
     return F.concat_ws("-", fiscal_month(period), fiscal_year(period))

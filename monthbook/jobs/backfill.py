@@ -16,16 +16,15 @@ from monthbook.operators.history import stack
 from monthbook.periods import OLD_PERIOD, PERIOD, Months
 from monthbook.plans.catalog import ROUTED
 from monthbook.plans.model import Report
-from monthbook.sources.batch import Batch
-from monthbook.sources.filesystem import Journal
+from monthbook.sources.filesystem import Folder
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.outputs import Outputs
 
 _NAMES = ("ar_urls", "publisher", "store_reviews", "shop_in_shop", "banner_injections", "feature_icons")
 BACKFILLED = {name: ROUTED[name] for name in _NAMES}
 
-# Called when months of a report are written but not yet recorded as complete. Raising stops that report's backfill.
-OnWritten = Callable[[Report, Sequence[int]], None]
+# Called with a report and a period when the month's rows are in place, but its rejected lines are not yet.
+Midway = Callable[[Report, int], None]
 
 
 class BackfillStopped(Exception):
@@ -33,49 +32,60 @@ class BackfillStopped(Exception):
 
 
 class ReportBackfill:
-    """The backfill of one report. A month is recorded as complete only after all of its output is committed."""
+    """The backfill of one report. A month is marked as complete only after all of its output is in place."""
 
-    def __init__(self, report: Report, inputs: Inputs, outputs: Outputs):
+    def __init__(self, report: Report, inputs: Inputs, outputs: Outputs, midway: Midway | None = None):
         self.report = report
         self.inputs = inputs
         self.history = StoredHistory(report.history, inputs, outputs)
-        self._progress = Journal(inputs.spark, outputs.path("notes", report.name, "backfill"))
+        self._marks = Folder(inputs.spark, outputs.path("notes", report.name, "backfilled"))
+        self._midway = midway
 
     def complete_periods(self) -> list[int]:
-        return sorted(period for step in self._progress.entries() for period in step)
+        return sorted(map(int, self._marks.names()))
 
     def complete_rows(self) -> DataFrame:
         """The history without any month that is still being written or was left unfinished."""
-        return self.history.read().where(F.col(PERIOD).isin(self.complete_periods()))
+        return self.history.read(Months.only(*self.complete_periods()))
 
-    def run(self, months_per_step: int, on_written: OnWritten | None = None) -> None:
+    def run(self, months_per_step: int) -> None:
         delivered = {OLD_PERIOD, *self.inputs.landing.deliveries(self.report.feed.extract.name)}
         for periods in batched(sorted(delivered.difference(self.complete_periods())), months_per_step):
-            self.history.load(self._read(periods))
-            if on_written:
-                on_written(self.report, periods)
-            self._progress.append(periods)
-
-    def _read(self, periods: Sequence[int]) -> Batch:
-        stage = self.report.read(self.inputs, Months.only(*periods))
-        return stage.after(self.history.read_old_file()) if OLD_PERIOD in periods else stage
+            self._load(periods)
+
+    def _load(self, periods: Sequence[int]) -> None:
+        history, batch = self.history, self.report.read(self.inputs, Months.only(*periods))
+        if OLD_PERIOD in periods:
+            batch = batch.after(history.read_old_file())
+        tasks = [
+            partial(history.table.draft, history.conform(batch.rows)),
+            partial(history.rejects.draft, batch.rejects),
+            partial(history.note_columns, batch),
+        ]
+        rows, rejects, _ = concurrently(self.inputs.spark, tasks)
+        for period in periods:
+            history.table.take_month(rows, period)
+            if self._midway:
+                self._midway(self.report, period)
+            history.rejects.take_month(rejects, period)
+            (self._marks / str(period)).create()
 
 
 def backfill(
     inputs: Inputs,
     outputs: Outputs,
     reports: Mapping[str, Sequence[Report]] = BACKFILLED,
-    months_per_step: int = 6,
-    on_written: OnWritten | None = None,
+    months_per_step: int = 12,
+    midway: Midway | None = None,
 ) -> DataFrame:
     """Load the old history and all delivered months that are not complete yet, and describe the complete ones.
 
-    A step loads several months in one Spark job; it is also the most work that a stop can lose.
+    A step reads several months in one Spark job and brings them in one by one; it is the most that a stop can lose.
     """
 
     def fill(name: str, report: Report) -> DataFrame:
-        job = ReportBackfill(report, inputs, outputs)
-        job.run(months_per_step, on_written)
+        job = ReportBackfill(report, inputs, outputs, midway)
+        job.run(months_per_step)
         return job.complete_rows().select(F.lit(name).alias("report"), PERIOD, "partner")
 
     tasks = [partial(fill, name, report) for name, group in reports.items() for report in group]
@@ -96,10 +106,10 @@ def backfill_with_restart(
     """Rehearse a restart: stop a backfill in the middle of one period, then finish it from the output folder alone."""
     output_dir = Outputs(spark, output_dir).folder
 
-    def stop(report: Report, periods: Sequence[int]) -> None:
-        if report.name == stop_report and stop_period in periods:
-            raise BackfillStopped(f"stopped in period {stop_period} of {report.name}")
+    def stop(report: Report, period: int) -> None:
+        if (report.name, period) == (stop_report, stop_period):
+            raise BackfillStopped(f"stopped in period {period} of {report.name}")
 
     with suppress(BackfillStopped):
-        backfill(Inputs(spark, data_dir), Outputs(spark, output_dir), on_written=stop)
+        backfill(Inputs(spark, data_dir), Outputs(spark, output_dir), midway=stop)
     return backfill(Inputs(spark, data_dir), Outputs(spark, output_dir))

@@ -125,11 +125,11 @@ def load_late_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
 def snapshot_as_of(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str = "2-2024"
 ) -> DataFrame:
-    """Store the inline history, freeze it as of the month of ``folder`` as that month's archive, and return the copy."""
+    """Store the inline history, freeze it as the archive of the month of ``folder``, and return that archive."""
     period = parse_folder(folder)
     stored = _stored(INLINE_CONTENT.history, spark, data_dir, output_dir)
     stored.load(INLINE_CONTENT.read(stored.inputs))
-    return select_layout(stored.archive(period), [PERIOD, *stored.layout.names])
+    return select_layout(stored.archive(period).read(period), [PERIOD, *stored.layout.names])
 
 
 def url_registry_monthly_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

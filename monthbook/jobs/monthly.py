@@ -36,7 +36,8 @@ def run_month(
 
     def publish(name: str, report: Report) -> DataFrame:
         history = Publication(report, inputs, outputs, period).run(export)
-        return history.table.as_of(period).select(F.lit(name).alias("report"), PERIOD)
+        rows = history.table.read() if report.counts_old_rows else history.stages()
+        return rows.where(F.col(PERIOD) <= period).select(F.lit(name).alias("report"), PERIOD)
 
     tasks = [partial(publish, name, report) for name, group in reports.items() for report in group]
     # A row without a period counts nowhere, but gives a report without rows its line.

@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame
 
 from monthbook.concurrency import concurrently, once
 from monthbook.jobs.stored_history import StoredHistory
-from monthbook.periods import ALL_MONTHS, OLD_PERIOD, PERIOD, Months, next_period
+from monthbook.periods import ALL_MONTHS, NEW_MONTHS, OLD_PERIOD, PERIOD, Months
 from monthbook.plans.model import Audit, History, Report
 from monthbook.sources import delimited
 from monthbook.sources.batch import Batch
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.outputs import Outputs
 
-NEW_MONTHS = Months.between(next_period(OLD_PERIOD), None)
-
 
 class Publication:
     """One run of a report: for ``period``, or for all months in the inputs at once.
@@ -48,9 +46,9 @@ class Publication:
         )
 
         # A history with a unique key has lost the repeats that belong in the stage.
-        stage = self._computed_stage(months).rows if report.history.unique_key else self.history.table.read()
+        stage = self._computed_stage(months).rows if report.history.unique_key else self.history.stages()
         self._at_once(
-            *(partial(self._derive_and_publish, stored, export) for stored in derived),
+            *(partial(self._derive_and_publish, stored) for stored in derived),
             partial(self._publish, self.history, export),
             partial(self.write_stage, stage),
             *(partial(self._write_audit, audit, stage, feed) for audit in report.audits if audit.in_stage),
@@ -58,10 +56,10 @@ class Publication:
         return self.history
 
     def run_only(self, history: History) -> StoredHistory:
-        """Load and publish one of the report's further histories straight from the feed, leaving all else alone."""
+        """Load and publish one of the report's histories straight from the feed, leaving all else alone."""
         stored = StoredHistory(history, self.inputs, self.outputs)
         stored.load(self._batch_for(stored, self._months_due(stored), self._computed_stage))
-        self._publish(stored, export=True)
+        self._publish(stored, export=history == self.report.history)
         return stored
 
     def write_stage(self, stage: DataFrame) -> str:
@@ -99,17 +97,17 @@ class Publication:
         old, new = self._at_once(stored.read_old_file, new_rows)
         return new.after(old)
 
-    def _derive_and_publish(self, stored: StoredHistory, export: bool) -> None:
+    def _derive_and_publish(self, stored: StoredHistory) -> None:
         stored.load(self._batch_for(stored, self._months_due(stored), self._stored_stage))
-        self._publish(stored, export)
+        self._publish(stored, export=False)
 
     def _publish(self, stored: StoredHistory, export: bool) -> None:
-        report, tasks = self.report, []
+        dashboard, tasks = self.report.dashboard, []
         if self.period is not None:
             tasks.append(partial(stored.archive, self.period))
-        if export and stored.history == (report.master or report.history):
+        if export:
             tasks.append(partial(self._export, stored))
-        if report.dashboard and stored.history == report.dashboard.history:
+        if dashboard and stored.history == dashboard.history:
             tasks.append(partial(self._publish_dashboard, stored))
         self._at_once(*tasks)
 

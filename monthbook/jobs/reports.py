@@ -1,7 +1,7 @@
 """One job for each report. Each publishes all months that the inputs hold and returns the stored history.
 
 Publishing writes the stage as TSV, the histories by month, the audits, the CSV export and the dashboard table; see
-:class:`monthbook.jobs.publication.Publication`. The ``_bi`` and ``_history`` jobs refresh one further history alone.
+:class:`monthbook.jobs.publication.Publication`. The ``_bi`` and ``_history`` jobs refresh one history alone.
 """
 
 from __future__ import annotations
@@ -28,6 +28,14 @@ def _publication(report: Report, spark: SparkSession, data_dir: str, output_dir:
     return Publication(report, Inputs(spark, data_dir), Outputs(spark, output_dir))
 
 
+def _dashboard_table(report: Report, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    """Refresh the history behind a report's dashboard, publish it, and return what the dashboard shows."""
+    dashboard = report.dashboard
+    stored = _publication(report, spark, data_dir, output_dir).run_only(dashboard.history)
+    layout = dashboard.layout or stored.layout
+    return select_layout(dashboard.view(stored.read(), stored.inputs), [PERIOD, *layout.names])
+
+
 def report_ecommerce(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cart activity of named outside partners with partner type, country, region, price and revenue."""
     return _publication(ecommerce.ECOMMERCE, spark, data_dir, output_dir).run().listing()
@@ -35,8 +43,7 @@ def report_ecommerce(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def report_ecommerce_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The e-commerce dashboard's own history: its old rows and all new months, with calendar year and month."""
-    report = ecommerce.ECOMMERCE
-    return _publication(report, spark, data_dir, output_dir).run_only(report.dashboard.history).listing()
+    return _dashboard_table(ecommerce.ECOMMERCE, spark, data_dir, output_dir)
 
 
 def report_ecommerce_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,15 +66,25 @@ def report_os_campaign(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _publication(placements.OS_CAMPAIGN, spark, data_dir, output_dir).run().listing()
 
 
+def report_os_campaign_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The dashboard table of the operating-system campaign: its history without the product category."""
+    return _dashboard_table(placements.OS_CAMPAIGN, spark, data_dir, output_dir)
+
+
 def report_campaign_assets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Downloads of campaign assets with campaign, topic, asset type and code."""
-    return _publication(campaigns.CAMPAIGN_ASSETS, spark, data_dir, output_dir).run().listing()
+    return _publication(campaigns.CAMPAIGN_ASSETS, spark, data_dir, output_dir).run().stages()
+
+
+def report_campaign_assets_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The asset dashboard's own history: all new months with their plain label, fiscal month and sponsor."""
+    return _dashboard_table(campaigns.CAMPAIGN_ASSETS, spark, data_dir, output_dir)
 
 
 def report_campaign_assets_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The master history of asset downloads: the old file and all new months, every label padded and guarded once."""
     report = campaigns.CAMPAIGN_ASSETS
-    return _publication(report, spark, data_dir, output_dir).run_only(report.master).listing()
+    return _publication(report, spark, data_dir, output_dir).run_only(report.history).listing()
 
 
 def report_campaign_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,8 +94,7 @@ def report_campaign_trend(spark: SparkSession, data_dir: str, output_dir: str |
 
 def report_campaign_trend_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The campaign dashboard's own history: its old rows and all new months, with countries respelt in all of them."""
-    report = campaigns.CAMPAIGN_TREND
-    return _publication(report, spark, data_dir, output_dir).run_only(report.dashboard.history).listing()
+    return _dashboard_table(campaigns.CAMPAIGN_TREND, spark, data_dir, output_dir)
 
 
 def report_gated_content(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,26 +102,39 @@ def report_gated_content(spark: SparkSession, data_dir: str, output_dir: str | N
     return _publication(campaigns.GATED_CONTENT, spark, data_dir, output_dir).run().listing()
 
 
+def report_gated_content_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The gated-download dashboard's own history: the report's rows, published under the dashboard's headers."""
+    return _dashboard_table(campaigns.GATED_CONTENT, spark, data_dir, output_dir)
+
+
 def report_inline_content(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Engagement with embedded product content, with account type, model, category and region."""
     return _publication(content.INLINE_CONTENT, spark, data_dir, output_dir).run().listing()
 
 
+def report_inline_content_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The inline dashboard's own history: the report's rows, multiplied ones too, without the looked-up columns."""
+    return _dashboard_table(content.INLINE_CONTENT, spark, data_dir, output_dir)
+
+
 def report_ar_interactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Augmented-reality interactions by product and region, without internal partners."""
     return _publication(content.AR_INTERACTIONS, spark, data_dir, output_dir).run().listing()
 
 
+def report_ar_interactions_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The augmented-reality dashboard's own history: with the month's label, and without the looked-up columns."""
+    return _dashboard_table(content.AR_INTERACTIONS, spark, data_dir, output_dir)
+
+
 def report_injection_inline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Injected content by page for named outside partners, with model and account type."""
-    return _publication(content.INJECTION_INLINE, spark, data_dir, output_dir).run().listing()
+    return _publication(content.INJECTION_INLINE, spark, data_dir, output_dir).run().stages()
 
 
 def report_injection_inline_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The dashboard table of injected content, from a master history purged of internal and unnamed partners."""
-    report = content.INJECTION_INLINE
-    master = _publication(report, spark, data_dir, output_dir).run_only(report.master)
-    return select_layout(report.dashboard.view(master.read(), master.inputs), [PERIOD, *report.dashboard.layout.names])
+    return _dashboard_table(content.INJECTION_INLINE, spark, data_dir, output_dir)
 
 
 def report_quarterly_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -123,6 +152,11 @@ def report_ar_urls(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _publication(extracts.AR_URLS, spark, data_dir, output_dir).run().listing(with_origin=True)
 
 
+def report_ar_urls_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The page log's dashboard history: its own old rows, which need not be the master's, and all new months."""
+    return _dashboard_table(extracts.AR_URLS, spark, data_dir, output_dir)
+
+
 def report_publisher(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publisher traffic with the folder's fiscal year and whatever other columns each month brings."""
     return _publication(extracts.PUBLISHER, spark, data_dir, output_dir).run().listing(with_origin=True)

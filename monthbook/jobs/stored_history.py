@@ -1,4 +1,4 @@
-"""A history in an output folder: loading months into it, and reading, exporting and archiving it."""
+"""A history in an output folder: loading months into it, and reading and archiving it."""
 
 from __future__ import annotations
 
@@ -7,22 +7,26 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from monthbook.concurrency import concurrently, once
-from monthbook.operators.columns import require_columns, select_layout
+from monthbook.operators.columns import cast_layout, require_columns, select_layout
 from monthbook.operators.history import dedup_keep_first
 from monthbook.operators.joins import join_matching_nulls
-from monthbook.periods import ALL_MONTHS, PERIOD, Months, folder_name
-from monthbook.plans.model import History
+from monthbook.periods import ALL_MONTHS, NEW_MONTHS, PERIOD, Months
+from monthbook.plans.model import History, unchanged
+from monthbook.sources.archive import Archive
 from monthbook.sources.batch import Batch
 from monthbook.sources.filesystem import Journal
 from monthbook.sources.inputs import OLD_HISTORIES_TABLE, Inputs
 from monthbook.sources.layout import FileColumn, list_other_columns
-from monthbook.sources.lines import ORIGIN
+from monthbook.sources.lines import ORIGIN, REJECT_COLUMNS
 from monthbook.sources.outputs import Outputs
-from monthbook.sources.period_table import PeriodTable
+from monthbook.sources.period_table import PeriodTable, periods_in
 
 
 class StoredHistory:
-    """The table ``history/<name>``. Rows that came from text files remember their file and line."""
+    """The table ``history/<name>``, and ``rejects/<name>`` with the lines that someone has to mend, and why.
+
+    Rows that came from text files remember their file and line.
+    """
 
     def __init__(self, history: History, inputs: Inputs, outputs: Outputs):
         self.history = history
@@ -31,10 +35,11 @@ class StoredHistory:
         self.outputs = outputs
         column_types = dict.fromkeys(ORIGIN, "bigint") | history.layout.column_types
         self.table = PeriodTable(inputs.spark, outputs.path("history", history.name), column_types)
+        self.rejects = PeriodTable(inputs.spark, outputs.path("rejects", history.name), REJECT_COLUMNS)
 
     @once
     def read_old_file(self) -> Batch | None:
-        """The rows that earlier runs left for this history, unless it has no old file or the inputs have none at all."""
+        """The rows that earlier runs left for this history, if it has an old file and the inputs hold any."""
         old_file = self.inputs.rules.old_files.get(self.history.name, self.history.old_file)
         if old_file is None or OLD_HISTORIES_TABLE not in self.inputs:
             return None
@@ -43,11 +48,14 @@ class StoredHistory:
     def load(self, batch: Batch) -> None:
         """Store a batch, set its unreadable lines aside and note its columns. Loading it again changes nothing."""
         store = self._insert_unseen if self.history.unique_key else self._replace_months
-        tasks = [partial(store, batch), partial(self.outputs.set_aside, batch, self.history.name)]
-        if batch.columns is not None:
-            tasks.append(lambda: self._column_notes().append(batch.columns_by_period()))
+        tasks = [partial(store, batch), partial(self._set_aside, batch), partial(self.note_columns, batch)]
         concurrently(self.inputs.spark, tasks)
 
+    def note_columns(self, batch: Batch) -> None:
+        """For an open layout, remember which columns each month of the batch brought."""
+        if batch.columns is not None:
+            self._column_notes().append(batch.columns_by_period())
+
     def read(self, months: Months = ALL_MONTHS) -> DataFrame:
         """The stored rows of the months, restated."""
         return self.history.restate(self.table.read(months), self.inputs)
@@ -59,31 +67,44 @@ class StoredHistory:
         columns = (FileColumn(*column) for period in sorted(latest) if period in months for column in latest[period])
         return list(dict.fromkeys(columns))
 
-    def archive(self, period: int) -> DataFrame:
-        """Freeze the history as of a period, so that reloading one of its months later does not change the copy."""
-        rows = self.read(Months.between(None, period))
-        return self.outputs.save(rows, "archive", folder_name(period), self.history.name)
+    def archive(self, period: int) -> Archive:
+        """Freeze the history as of a period, restated under the present rules."""
+        rules = "" if self.history.restate is unchanged else self.inputs.rules.fingerprint()
+        versions = {month: self.table.version(month) + rules for month in self.table.periods() if month <= period}
+        archive = Archive(self.outputs, self.history.name)
+        archive.freeze(period, self.read(), versions)
+        return archive
 
     def listing(self, with_origin: bool = False) -> DataFrame:
         """The whole history for reading. The undeclared cells of an open layout are listed in the text ``extra``."""
         rows = select_layout(self.read(), [PERIOD, *(ORIGIN if with_origin else ()), *self.layout.column_types])
         return list_other_columns(rows) if self.layout.is_open else rows
 
+    def stages(self) -> DataFrame:
+        """The months as they were loaded: without the rows of the old file, and not restated."""
+        return select_layout(self.table.read(NEW_MONTHS), [PERIOD, *self.layout.column_types])
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Cut rows to the stored columns and types."""
-        present = require_columns(rows, self.layout.column_types, f"the stage of {self.history.name}").columns
-        types = self.table.column_types
-        return rows.selectExpr(*(f"CAST({name if name in present else 'NULL'} AS {types[name]}) {name}" for name in types))
+        require_columns(rows, self.layout.column_types, f"the stage of {self.history.name}")
+        return cast_layout(rows, self.table.column_types)
+
+    def _set_aside(self, batch: Batch) -> None:
+        if batch.rejects is not None:
+            self.rejects.replace_months(batch.rejects, batch.delivered)
 
     def _replace_months(self, batch: Batch) -> None:
         self.table.replace_months(self.conform(batch.rows), batch.delivered)
 
     def _insert_unseen(self, batch: Batch) -> None:
-        key = self.history.unique_key
-        first_seen = dedup_keep_first(self.conform(batch.rows), key, order=[PERIOD, *ORIGIN])
-        if self.table.periods():
-            first_seen = join_matching_nulls(first_seen, self.table.read().select(*key), key, "left_anti")
-        self.table.append(first_seen)
+        key, stored = self.history.unique_key, self.table.periods()
+        entries = dedup_keep_first(self.conform(batch.rows), key, order=[PERIOD, *ORIGIN])
+        if stored:
+            # A month that is merged again keeps the entries that it has.
+            merged_before = periods_in(batch.delivered.where(Months.only(*stored).holds_period()))
+            unseen = join_matching_nulls(entries, self.table.read().select(*key), key, "left_anti")
+            entries = self.table.read(Months.only(*merged_before)).unionByName(unseen)
+        self.table.replace_months(entries)
 
     def _column_notes(self) -> Journal:
         return Journal(self.inputs.spark, self.outputs.path("notes", self.history.name, "columns"))

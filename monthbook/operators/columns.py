@@ -36,6 +36,13 @@ def select_layout(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return require_columns(rows, names).selectExpr(*map(quoted, names))
 
 
+def cast_layout(rows: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
+    """Keep the named columns, in this order and with these types. A missing one is null."""
+    present = set(rows.columns)
+    values = {name: quoted(name) if name in present else "NULL" for name in column_types}
+    return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) {quoted(name)}" for name, kind in column_types.items()))
+
+
 def rename_columns(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
     """Rename all at once, so that one column can take the old name of another. Absent names are ignored."""
     return rows.toDF(*(new_names.get(name, name) for name in rows.columns))
@@ -48,9 +55,8 @@ def drop_columns(rows: DataFrame, *names: str) -> DataFrame:
 
 def add_constants(rows: DataFrame, **values: str | int) -> DataFrame:
     """Set columns to the same value in every row. Whole numbers become counts, which are 64 bits wide."""
-    return rows.withColumns(
-        {name: F.lit(value).cast("bigint") if isinstance(value, int) else F.lit(value) for name, value in values.items()}
-    )
+    types = {name: "bigint" if isinstance(value, int) else "string" for name, value in values.items()}
+    return rows.withColumns({name: F.lit(value).cast(types[name]) for name, value in values.items()})
 
 
 def blank_columns(rows: DataFrame, *names: str) -> DataFrame:

@@ -8,11 +8,9 @@ so July 2022 is 202301, and its folder is ``1-2023``. The same calendar as colum
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +22,9 @@ OLD_PERIOD = 0
 
 FOLDER_PATTERN = "([1-9]|1[0-2])-([1-9][0-9]{3})"
 
+# A first and a last period, both included. None leaves an end open.
+Span = tuple[int | None, int | None]
+
 
 def period_of_run(run_date: date) -> int:
     """The period that a run reports: the calendar month before its run date."""
@@ -57,41 +58,44 @@ def parse_folder(name: str) -> int:
 
 @dataclass(frozen=True)
 class Months:
-    """A choice of periods, as inclusive spans whose ends may be open."""
+    """A choice of periods."""
 
-    spans: tuple[tuple[int | None, int | None], ...]
+    spans: tuple[Span, ...]
 
     @classmethod
     def only(cls, *periods: int) -> Months:
-        return cls(tuple((period, period) for period in periods))
+        spans: list[Span] = []
+        for period in sorted(set(periods)):
+            continues = spans and next_period(spans[-1][1]) == period
+            spans.append((spans.pop()[0] if continues else period, period))
+        return cls(tuple(spans))
 
     @classmethod
     def between(cls, first: int | None, last: int | None) -> Months:
         return cls(((first, last),))
 
     def __contains__(self, period: int) -> bool:
-        return any((first is None or first <= period) and (last is None or period <= last) for first, last in self.spans)
+        return any((low is None or low <= period) and (high is None or period <= high) for low, high in self.spans)
 
     def holds_period(self, column: str = PERIOD) -> Column:
         """A filter on a period column; it prunes the partitions of a stored history."""
-        return self._filter(column, self.spans, lambda period: period)
+        return _within(column, self.spans, str)
 
     def holds_day(self, column: str) -> Column:
         """A filter on a date column, as plain date ranges so that it reaches the Parquet scan."""
         spans = [(None if first == OLD_PERIOD else first, last) for first, last in self.spans if last != OLD_PERIOD]
-        return self._filter(column, spans, first_day)
+        return _within(column, spans, lambda period: f"DATE '{first_day(period)}'")
 
-    @staticmethod
-    def _filter(column: str, spans, start_of: Callable[[int], object]) -> Column:
-        def within(first: int | None, last: int | None) -> Column:
-            bounds = [F.lit(True)]
-            if first is not None:
-                bounds.append(F.col(column) >= start_of(first))
-            if last is not None:
-                bounds.append(F.col(column) < start_of(next_period(last)))
-            return reduce(and_, bounds)
 
-        return reduce(or_, [within(*span) for span in spans] or [F.lit(False)])
+def _within(column: str, spans: Iterable[Span], start_of: Callable[[int], str]) -> Column:
+    """Whether a column lies in any of the spans. ``start_of`` gives a period's least value as a SQL literal."""
+    ranges = []
+    for first, last in spans:
+        low = "true" if first is None else f"{column} >= {start_of(first)}"
+        high = "true" if last is None else f"{column} < {start_of(next_period(last))}"
+        ranges.append(f"{low} AND {high}")
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 ALL_MONTHS = Months.between(None, None)
+NEW_MONTHS = Months.between(next_period(OLD_PERIOD), None)

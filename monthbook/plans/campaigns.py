@@ -176,7 +176,7 @@ def respell_countries(rows: DataFrame, inputs: Inputs) -> DataFrame:
 
 
 def resolve_country(feed: DataFrame, inputs: Inputs) -> DataFrame:
-    """The partner's registered country, else the visitor's. Visitors from the USA always count for the United States."""
+    """The partner's registered country, else the visitor's. Visitors from the USA always count for their country."""
     return (
         feed.transform(copy_column, "registered_country", "country_name")
         .transform(fill_from_column, "country_name", "country")
@@ -270,9 +270,9 @@ CAMPAIGN_ASSETS = Report(
     feed=TableFeed("campaign_fact", "asset", ASSET_EXTRACT),
     stage=asset_stage,
     lookups=["campaign_topic_map", "code_maps"],
-    history=History("campaign_assets", ASSET_LAYOUT),
-    master=History("campaign_assets_master", ASSET_LAYOUT, "asset_raw.csv", restate=repair_labels),
+    history=History("campaign_assets", ASSET_LAYOUT, "asset_raw.csv", restate=repair_labels),
     dashboard=Dashboard(History("campaign_assets_bi", ASSET_DASHBOARD_LAYOUT, reshape=asset_dashboard_rows)),
+    counts_old_rows=False,
 )
 
 GATED_CONTENT = Report(

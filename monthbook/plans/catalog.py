@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from monthbook.plans import campaigns, content, ecommerce, extracts, placements, registry
 from monthbook.plans.model import Report
-from monthbook.sources.feeds import FileFeed
+from monthbook.sources.feeds import FileFeed, TableFeed
 
 # By the name under which runs summarise them. The sponsors' banner reports count as one.
 ROUTED: dict[str, list[Report]] = {
@@ -35,15 +37,18 @@ DORMANT_REPORTS = [extracts.PRODUCT_FINDER, content.QUARTERLY_REVIEW]
 
 REPORTS = {report.name: report for report in ROUTED_REPORTS + DORMANT_REPORTS}
 
+# The feeds that reports read from tables. The intake fills those tables from their extracts.
+TABLE_FEEDS = [report.feed for report in REPORTS.values() if isinstance(report.feed, TableFeed)]
+
 # Extracts that are delivered although no report uses them.
 FILES_WITHOUT_JOB = ["campaign_partner.tsv"]
 
 
-def file_fed(reports: list[Report]) -> list[Report]:
+def file_fed(reports: Iterable[Report]) -> list[Report]:
     """The reports that read their extracts as text from the landing area."""
     return [report for report in reports if isinstance(report.feed, FileFeed)]
 
 
-def landing_files(reports: list[Report]) -> list[str]:
+def landing_files(reports: Iterable[Report]) -> list[str]:
     """The file names that the reports expect in the landing area."""
     return [report.feed.extract.name for report in file_fed(reports)]

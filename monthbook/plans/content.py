@@ -220,17 +220,17 @@ AR_INTERACTIONS = Report(
     dashboard=Dashboard(History("ar_interactions_bi", AR_DASHBOARD_LAYOUT, reshape=ar_dashboard_rows)),
 )
 
-_INJECTED_MASTER = History(
-    "injection_inline_master", INJECTED_LAYOUT, "injected_raw.csv", restate=without_own_and_unnamed_partners
+_INJECTED_HISTORY = History(
+    "injection_inline", INJECTED_LAYOUT, "injected_raw.csv", restate=without_own_and_unnamed_partners
 )
 
 INJECTION_INLINE = Report(
     feed=TableFeed("inline_fact", "injected", INJECTED_EXTRACT),
     stage=injected_stage,
     lookups=["partner_map", "product_map"],
-    history=History("injection_inline", INJECTED_LAYOUT),
-    master=_INJECTED_MASTER,
-    dashboard=Dashboard(_INJECTED_MASTER, INJECTED_LAYOUT.without("account_type"), injected_dashboard_view),
+    history=_INJECTED_HISTORY,
+    dashboard=Dashboard(_INJECTED_HISTORY, INJECTED_LAYOUT.without("account_type"), injected_dashboard_view),
+    counts_old_rows=False,
 )
 
 _REVIEW_HISTORY = History("quarterly_review", REVIEW_LAYOUT)

@@ -64,16 +64,17 @@ class Audit:
 class Report:
     """A feed, the step that turns it into the stage with the help of ``lookups``, and what is kept and published.
 
-    ``history`` holds the stages as they are. ``master`` is a further history that is exported in its place.
+    ``history`` holds the stages. Without ``counts_old_rows``, the rows of its old file are only exported and shown in
+    the dashboard, and do not count as rows of the report.
     """
 
     feed: TableFeed | FileFeed
     stage: Step
     history: History
     lookups: Sequence[str] = ()
-    master: History | None = None
     dashboard: Dashboard | None = None
     audits: Sequence[Audit] = ()
+    counts_old_rows: bool = True
 
     @property
     def name(self) -> str:
@@ -81,9 +82,8 @@ class Report:
 
     @property
     def derived_histories(self) -> list[History]:
-        """The histories that are kept beside the report's own."""
-        candidates = [self.master, self.dashboard and self.dashboard.history]
-        return [history for history in dict.fromkeys(candidates) if history not in (None, self.history)]
+        """The histories that are kept beside the report's own: the dashboard's, if it has one to itself."""
+        return [self.dashboard.history] if self.dashboard and self.dashboard.history != self.history else []
 
     def read_feed(self, inputs: Inputs, months: Months = ALL_MONTHS) -> Batch:
         """The feed's rows of the given months. The lookups are opened meanwhile."""
@@ -103,7 +103,7 @@ class Report:
 
 
 def stack_reports(inputs: Inputs, columns: Mapping[Report, Sequence[str]]) -> DataFrame:
-    """The rows of several reports in one table: the ``report`` name, the period, and the SQL expressions given for it."""
+    """The rows of several reports in one table: ``report``, the period, and the SQL expressions given for each."""
 
     def labelled(report: Report) -> DataFrame:
         return report.rows(inputs).selectExpr(f"'{report.name}' AS report", PERIOD, *columns[report])

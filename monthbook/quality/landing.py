@@ -92,7 +92,7 @@ def missing_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_feed_headers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the header of every current piece that has required columns, and write the list of refused pieces."""
-    extracts = [report.feed.extract for report in catalog.file_fed(list(catalog.REPORTS.values()))]
+    extracts = [report.feed.extract for report in catalog.file_fed(catalog.REPORTS.values())]
     required = {extract.name: sorted(extract.required) for extract in extracts if extract.required}
     landing, outputs = Inputs(spark, data_dir).landing, Outputs(spark, output_dir)
     checked = (

@@ -1,11 +1,14 @@
-"""The business rules of the reports: values that analysts change from time to time without touching a job."""
+"""The business rules of the reports: values that analysts change from time to time without touching a job.
+
+A file ``rules.json`` beside the input tables overrides the defaults. Its keys are the fields of :class:`Rules`.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from pathlib import Path
+from dataclasses import asdict, dataclass, field
 
 Patches = Mapping[str, Mapping[str, str]]
 
@@ -61,10 +64,17 @@ class Rules:
     # Old history files to take over, by the name of their history, besides those that the reports declare.
     old_files: Mapping[str, str] = field(default_factory=dict)
 
+    # For the intake: names under which files are delivered, with the names that the reports know them by.
+    file_names: Mapping[str, str] = field(default_factory=dict)
+
     # Produce the faulty calendar and topic values of earlier runs; see monthbook.functions.legacy.
     legacy: bool = False
 
     @classmethod
-    def from_json(cls, path: str | Path) -> Rules:
-        """Rules from a JSON object whose keys are the field names; absent keys keep their defaults."""
-        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+    def from_json(cls, text: str) -> Rules:
+        """Rules from a JSON object. Absent keys keep their defaults, and an unknown key is an error."""
+        return cls(**json.loads(text))
+
+    def fingerprint(self) -> str:
+        """A short text that changes whenever a rule does."""
+        return hashlib.sha256(json.dumps(asdict(self), sort_keys=True).encode()).hexdigest()[:16]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthbook.functions.cells import BYTE_ORDER_MARK, cell_value
@@ -25,7 +25,6 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": ROWS_PER_FILE,
-    "partitionOverwriteMode": "static",
 }
 
 _STAGE_PARTITION = "_stage_period"
@@ -33,11 +32,11 @@ _STAGE_PARTITION = "_stage_period"
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` by headed CSV files."""
-    _writer(rows).csv(path)
+    Folder(rows.sparkSession, path).replace(rows.write.options(**WRITE_OPTIONS).csv)
 
 
 def export_history(rows: DataFrame, path: str) -> None:
-    """Replace ``path`` by headed CSV files that each start with a byte-order mark, which spreadsheets need for UTF-8."""
+    """Replace ``path`` by headed CSV files that each start with the byte-order mark that spreadsheets need."""
     first, *others = rows.columns
     write_csv(rows.toDF(BYTE_ORDER_MARK + first, *others), path)
 
@@ -47,7 +46,7 @@ def publish_bi(rows: DataFrame, path: str, file_format: str = "csv") -> None:
     if file_format == "csv":
         export_history(rows, path)
     else:
-        rows.write.mode("overwrite").format(file_format).save(path)
+        Folder(rows.sparkSession, path).replace(rows.write.format(file_format).save)
 
 
 def write_stage(rows: DataFrame, path: str) -> None:
@@ -55,16 +54,16 @@ def write_stage(rows: DataFrame, path: str) -> None:
 
     The last column holds the period and is not written.
     """
-    rows = rows.toDF(*rows.columns[:-1], _STAGE_PARTITION)
-    _writer(rows).options(sep="\t", extension="tsv").partitionBy(_STAGE_PARTITION).csv(path)
-    stage = Folder(rows.sparkSession, path)
-    for name in stage.names():
-        if name.startswith(f"{_STAGE_PARTITION}="):
-            stage.move(name, folder_name(int(name.partition("=")[2])))
+    writer = rows.toDF(*rows.columns[:-1], _STAGE_PARTITION).write.options(**WRITE_OPTIONS, sep="\t", extension="tsv")
 
+    def write(target: str) -> None:
+        writer.partitionBy(_STAGE_PARTITION).csv(target)
+        stage = Folder(rows.sparkSession, target)
+        for name in stage.names():
+            if name.startswith(f"{_STAGE_PARTITION}="):
+                (stage / name).move_to(stage / folder_name(int(name.partition("=")[2])))
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(**WRITE_OPTIONS)
+    Folder(rows.sparkSession, path).replace(write)
 
 
 def read_delimited(

@@ -34,7 +34,10 @@ class TableFeed:
         rows = require_columns(table, needed, self.table)
         if self.name:
             rows = rows.where(F.col("feed") == self.name)
-        return with_period(rows if months == ALL_MONTHS else rows.where(months.holds_day("report_month")))
+        if months != ALL_MONTHS:
+            # The intake stores tables by period, so that other months need not even be opened.
+            rows = rows.where(months.holds_period() if PERIOD in rows.columns else months.holds_day("report_month"))
+        return with_period(rows)
 
     def rows(self, inputs: Inputs, months: Months = ALL_MONTHS) -> DataFrame:
         return self.select(inputs[self.table], months)

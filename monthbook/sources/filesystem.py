@@ -1,47 +1,77 @@
-"""The few folder operations that Spark's readers and writers do not offer, on any file system that Spark can reach."""
+"""The few folder operations that Spark's readers and writers do not offer, on any file system that Spark can reach.
+
+Nothing here deletes. Spark's overwrite mode removes an output before it writes the new one, so a failed job would
+leave a dashboard without data. A replacement is therefore written aside and swapped in when it is complete.
+"""
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# Drafts and replaced outputs lie in a folder of this name beside the output. Nothing reads them again.
+ATTIC = "_attic"
+
 
 class Folder:
-    """A folder on a Hadoop-compatible file system. It need not exist yet."""
+    """A folder on a Hadoop-compatible file system. It need not exist yet. ``folder / name`` is an entry of it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_type(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = str(path).rstrip("/")
+        self._to_location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._to_location(self.path)
+        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Folder:
+        return self._at(f"{self.path}/{name}")
 
-    def qualified_path(self) -> str:
-        """The absolute path without scheme or host."""
-        return self._system.makeQualified(self._path).toUri().getPath()
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._system.makeQualified(self._location).toUri().getPath()
 
     def exists(self) -> bool:
-        return self._system.exists(self._path)
+        return self._system.exists(self._location)
 
     def create(self) -> None:
-        self._system.mkdirs(self._path)
+        if not self.exists():
+            self._system.mkdirs(self._location)
 
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._location))
+
+    def any_name(self) -> str:
+        """The name of one entry, without fetching those of all."""
+        return self._system.listStatusIterator(self._location).next().getPath().getName()
 
-    def move(self, name: str, new_name: str) -> None:
-        """Move an entry to another relative path, where nothing may be yet."""
-        target = self._child(new_name)
-        if not self._system.exists(target.getParent()):
-            self._system.mkdirs(target.getParent())
-        if self._system.exists(target) or not self._system.rename(self._child(name), target):
-            raise OSError(f"cannot move {name} to {target.toString()}")
+    def spare(self) -> Folder:
+        """An unused path in the attic beside this folder."""
+        return self._parent() / f"{ATTIC}/{self._location.getName()}-{uuid.uuid4().hex}"
+
+    def move_to(self, target: Folder) -> None:
+        """Move to a path where nothing is yet."""
+        target._parent().create()
+        if target.exists() or not self._system.rename(self._location, target._location):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def replace(self, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a path that becomes this folder. If it fails, what stood here stays untouched."""
+        if not self.exists():
+            write(self.path)
+            return
+        draft = self.spare()
+        write(draft.path)
+        self.move_to(self.spare())
+        draft.move_to(self)
 
     def read_text(self, name: str) -> str:
-        stream = self._system.open(self._child(name))
+        stream = self._system.open((self / name)._location)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -49,16 +79,21 @@ class Folder:
 
     def create_text(self, name: str, content: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = f".draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._child(draft), False)
+        draft = self / f".draft-{uuid.uuid4().hex}"
+        stream = self._system.create(draft._location, False)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
-        self.move(draft, name)
+        draft.move_to(self / name)
+
+    def _parent(self) -> Folder:
+        return self._at(self._system.makeQualified(self._location).getParent().toString())
 
-    def _child(self, name: str):
-        return self._path_type(self._path, name)
+    def _at(self, path: str) -> Folder:
+        other = copy.copy(self)
+        other.path, other._location = path.rstrip("/"), self._to_location(path)
+        return other
 
 
 class Journal:

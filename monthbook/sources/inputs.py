@@ -14,31 +14,37 @@ from monthbook.sources.lines import LandingArea, OldHistories
 
 LANDING_TABLE = "drop_lines"
 OLD_HISTORIES_TABLE = "master_lines"
+RULES_FILE = "rules.json"
 
 
 class Inputs:
-    """A folder with one Parquet file or folder ``<name>.parquet`` for each table. Tables are opened once, on demand."""
+    """A folder with a Parquet file or folder ``<name>.parquet`` for each table. Tables are opened once, on demand."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules | None = None):
         tune(spark)
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self._folder = Folder(spark, folder)
+        if rules is None and (self._folder / RULES_FILE).exists():
+            rules = Rules.from_json(self._folder.read_text(RULES_FILE))
         self.rules = rules or Rules()
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def location(self, table: str) -> Folder:
+        return self._folder / f"{table}.parquet"
 
     @once
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(self.location(table).path)
 
     def open(self, *tables: str) -> list[DataFrame]:
         """Open several tables side by side; each takes a listing and a small job to read its schema."""
         return concurrently(self.spark, [partial(self.__getitem__, table) for table in tables])
 
-    @once
+    def stream(self, table: str) -> DataFrame:
+        """A table that is a folder to which files are only ever added, as a stream of those files."""
+        return self.spark.readStream.schema(self[table].schema).parquet(self.location(table).path)
+
     def __contains__(self, table: str) -> bool:
-        return Folder(self.spark, self.path(table)).exists()
+        return self.location(table).exists()
 
     @property
     @once

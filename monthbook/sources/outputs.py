@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthbook.operators.columns import select_layout
 from monthbook.session import scratch_folder
-from monthbook.sources.batch import Batch
+from monthbook.sources.filesystem import Folder
 from monthbook.sources.period_table import PeriodTable
 
 
 class Outputs:
-    """An output folder, divided into areas such as ``history`` and ``stage``. By default it is a new scratch folder."""
+    """An output folder with areas such as ``history`` and ``stage``. By default it is a new scratch folder."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -25,8 +25,7 @@ class Outputs:
     def save(self, rows: DataFrame, area: str, *names: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a whole Parquet table and return what it now holds."""
         path = self.path(area, *names)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(path)
+        Folder(self.spark, path).replace(rows.write.partitionBy(*partition_by).parquet)
         return select_layout(self.spark.read.schema(rows.schema).parquet(path), rows.columns)
 
     def save_months(self, rows: DataFrame, delivered: DataFrame | None, area: str, *names: str) -> PeriodTable:
@@ -34,8 +33,3 @@ class Outputs:
         table = PeriodTable.like(rows, self.path(area, *names))
         table.replace_months(rows, delivered)
         return table
-
-    def set_aside(self, batch: Batch, name: str) -> None:
-        """Keep the broken lines and refused pieces of a batch, with their reasons, for someone to mend."""
-        if batch.rejects is not None:
-            self.save_months(batch.rejects, batch.delivered, "rejects", name)

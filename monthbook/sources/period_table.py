@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from monthbook.periods import ALL_MONTHS, OLD_PERIOD, PERIOD, Months, next_period
 from monthbook.sources.filesystem import Folder
 
+# Spark puts the same random id into the names of all files of one write.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
 
 def periods_in(rows: DataFrame) -> list[int]:
     """The sorted periods that occur in rows. The calendar bounds their number."""
@@ -21,16 +25,13 @@ def no_rows(spark: SparkSession, column_types: Mapping[str, str]) -> DataFrame:
 
 
 class PeriodTable:
-    """A stored table whose columns are ``fiscal_period`` and the given ones. Until it is written, it reads as empty.
-
-    With a ``subfolder`` column, each month is divided further, and writing replaces only those parts of it.
-    """
+    """A stored table whose columns are ``fiscal_period`` and the given ones. Until it is written, it reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, column_types: Mapping[str, str], subfolder: str | None = None):
-        self._partitions = [PERIOD, subfolder] if subfolder else [PERIOD]
+    def __init__(self, spark: SparkSession, path: str, column_types: Mapping[str, str]):
         self.spark = spark
         self.path = path
         self.column_types = dict(column_types) if PERIOD in column_types else {PERIOD: "int", **column_types}
+        self._folder = Folder(spark, path)
 
     @classmethod
     def like(cls, rows: DataFrame, path: str) -> PeriodTable:
@@ -38,9 +39,12 @@ class PeriodTable:
         return cls(rows.sparkSession, path, dict(rows.dtypes))
 
     def periods(self) -> list[int]:
-        """The stored periods, from the folder listing alone. A month that was cleared still counts."""
-        names = Folder(self.spark, self.path).names()
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{PERIOD}="))
+        """The periods that have rows, from the folder listing alone."""
+        return sorted(int(name.partition("=")[2]) for name in self._folder.names() if name.startswith(f"{PERIOD}="))
+
+    def version(self, period: int) -> str:
+        """An id of a stored month that changes whenever the month is replaced."""
+        return _WRITE_ID.search(self._month(period).any_name())[0]
 
     def months_due(self, period: int) -> Months:
         """What a run for ``period`` has to load: that month, and all earlier ones since the last that is stored."""
@@ -48,7 +52,7 @@ class PeriodTable:
         return Months.between(None if last == OLD_PERIOD else min(next_period(last), period), period)
 
     def read(self, months: Months = ALL_MONTHS) -> DataFrame:
-        if not Folder(self.spark, self.path).exists():
+        if not self._folder.exists():
             return no_rows(self.spark, self.column_types)
         schema = ", ".join(f"{name} {kind}" for name, kind in self.column_types.items())
         rows = self.spark.read.schema(schema).parquet(self.path).selectExpr(*self.column_types)
@@ -62,24 +66,37 @@ class PeriodTable:
         """Replace the months that occur in ``rows``, so that loading a month twice equals loading it once.
 
         ``delivered`` is what the rows were made from. A stored month that occurs there but yields no rows any more is
-        cleared. The rows are not shuffled: a month is written by as many tasks as read it.
+        cleared. The rows may come from this table itself.
         """
-        emptied = self._emptied_months(rows, delivered) if delivered is not None else []
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self._partitions).parquet(self.path)
-        for period in emptied:
-            self.clear_month(period)
-
-    def append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").partitionBy(*self._partitions).parquet(self.path)
+        if not self._folder.exists():
+            self._create(rows)
+            return
+        reloaded = [] if delivered is None else periods_in(delivered.where(F.col(PERIOD).isin(self.periods())))
+        draft = self.draft(rows)
+        for period in sorted({*draft.periods(), *reloaded}):
+            self.take_month(draft, period)
+
+    def draft(self, rows: DataFrame) -> PeriodTable:
+        """Write rows to a table out of sight, from which :meth:`take_month` brings them in."""
+        draft = PeriodTable(self.spark, self._folder.spare().path, self.column_types)
+        draft._create(rows)
+        return draft
+
+    def take_month(self, draft: PeriodTable, period: int, part: str | None = None) -> None:
+        """Swap a month for the draft's, which may have none. With ``part``, only that subfolder of it is swapped."""
+        old, new = self._month(period) / part if part else self._month(period), draft._month(period)
+        if old.exists():
+            old.move_to(draft._folder / f"_replaced-{period}")
+        if new.exists():
+            new.move_to(old)
 
     def clear_month(self, period: int) -> None:
-        """Replace a month by no rows. A dynamic overwrite only replaces months for which it has some."""
-        empty = no_rows(self.spark, self.column_types).drop(PERIOD)
-        empty.write.mode("overwrite").parquet(f"{self.path}/{PERIOD}={period}")
-
-    def _emptied_months(self, rows: DataFrame, delivered: DataFrame) -> list[int]:
-        stored = self.periods()
-        reloaded = periods_in(delivered.where(F.col(PERIOD).isin(stored))) if stored else []
-        refilled = periods_in(rows.where(F.col(PERIOD).isin(reloaded))) if reloaded else []
-        return [period for period in reloaded if period not in refilled]
+        if self._month(period).exists():
+            self._month(period).move_to(self._folder.spare())
+
+    def _month(self, period: int) -> Folder:
+        return self._folder / f"{PERIOD}={period}"
+
+    def _create(self, rows: DataFrame) -> None:
+        """The rows are not shuffled: a month is written by as many tasks as read it."""
+        rows.write.partitionBy(PERIOD).parquet(self.path)

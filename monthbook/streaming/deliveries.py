@@ -27,48 +27,41 @@ class DeliveryLoader:
 
     A higher delivery replaces its month, a further piece of the same delivery adds to it, and a lower one is ignored.
     Rows are filed under their batch, and a batch goes by the notes of earlier batches only, so a batch that is replayed
-    after a failure decides the same and overwrites just what it wrote before.
+    after a failure decides the same and replaces just what it wrote before.
     """
 
     def __init__(self, stream: DataFrame, report: Report, inputs: Inputs, outputs: Outputs):
         self._report = report
         self._inputs = inputs
         self._notes = Journal(inputs.spark, outputs.path("notes", report.name, "deliveries"))
-        self._columns = dict.fromkeys(ORIGIN, "bigint") | report.history.layout.column_types
-        self._history, self._rejects = (
-            PeriodTable(inputs.spark, outputs.path("live", name), columns | {"batch": "bigint"}, subfolder="batch")
-            for name, columns in ((report.name, self._columns), (f"{report.name}_rejects", REJECT_COLUMNS))
-        )
+        column_types = dict.fromkeys(ORIGIN, "bigint") | report.history.layout.column_types
+        self.history = PeriodTable(inputs.spark, outputs.path("live", report.name), column_types)
+        self.rejects = PeriodTable(inputs.spark, outputs.path("live", f"{report.name}_rejects"), REJECT_COLUMNS)
         self.writer: DataStreamWriter = stream.writeStream.foreachBatch(self.load_batch).option(
-            "checkpointLocation", outputs.path("progress", "live", report.name)
+            "checkpointLocation", outputs.path("progress", report.name)
         )
 
     def load_batch(self, lines: DataFrame, batch_id: int) -> None:
         landing, extract = LandingArea(lines), self._report.feed.extract
         held = dict(pair for note in self._notes.entries() if note["batch"] < batch_id for pair in note["deliveries"])
         arrived = {period: numbers[-1] for period, numbers in landing.deliveries(extract.name).items()}
-        accepted = [(period, delivery) for period, delivery in arrived.items() if delivery >= held.get(period, delivery)]
+        accepted = [(period, number) for period, number in arrived.items() if number >= held.get(period, number)]
         if not accepted:
             return
 
         def store(table: PeriodTable, rows: DataFrame) -> None:
-            for period, delivery in accepted:
-                if delivery > held.get(period, delivery):
+            draft = table.draft(select_layout(rows, table.column_types))
+            for period, number in accepted:
+                if number > held.get(period, number):
                     table.clear_month(period)
-            table.replace_months(select_layout(rows.withColumn("batch", F.lit(batch_id)), table.column_types))
+                table.take_month(draft, period, part=f"batch={batch_id}")
 
         batch = landing.read_deliveries(extract, accepted)
         stage = self._report.stage(batch.rows, self._inputs)
-        tasks = [partial(store, self._history, stage), partial(store, self._rejects, batch.rejects)]
+        tasks = [partial(store, self.history, stage), partial(store, self.rejects, batch.rejects)]
         concurrently(lines.sparkSession, tasks)
         self._notes.append({"batch": batch_id, "deliveries": accepted})
 
-    def read(self) -> DataFrame:
-        return select_layout(self._history.read(), [PERIOD, *self._columns])
-
-    def rejects(self) -> DataFrame:
-        return self._rejects.read().drop("batch")
-
 
 def stream_drop_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the landing area file by file through a :class:`DeliveryLoader` and return the publisher history."""
@@ -76,4 +69,4 @@ def stream_drop_deliveries(spark: SparkSession, data_dir: str, output_dir: str |
     replay = Replay(inputs[LANDING_TABLE], F.col("file_id"), outputs.path("replay", LANDING_TABLE))
     loader = DeliveryLoader(replay.stream, PUBLISHER, inputs, outputs)
     replay_through([loader.writer], replay)
-    return list_other_columns(loader.read())
+    return list_other_columns(loader.history.read())

@@ -33,8 +33,8 @@ def ecommerce_job(stream: DataFrame, inputs: Inputs, outputs: Outputs) -> tuple[
     feed = ECOMMERCE.feed.select(stream)
     stage = select_layout(ecommerce.stage(feed, inputs), [PERIOD, *ecommerce.LAYOUT.names])
     return (
-        AppendedMonths(stage, outputs, "live", "ecommerce"),
-        AppendedMonths(ecommerce.missing_partners(feed, inputs), outputs, "live", "ecommerce_missing_partners"),
+        AppendedMonths(stage, outputs, "ecommerce"),
+        AppendedMonths(ecommerce.missing_partners(feed, inputs), outputs, "ecommerce_missing_partners"),
     )
 
 
@@ -52,7 +52,7 @@ def inline_totals_job(stream: DataFrame, outputs: Outputs) -> LatestByKey:
             F.max("landed_at").alias("last_landed_at"),
         )
     )
-    return LatestByKey(totals, keys, outputs, "live", "inline_totals")
+    return LatestByKey(totals, keys, outputs, "inline_totals")
 
 
 def url_registry_job(stream: DataFrame, outputs: Outputs) -> LatestByKey:
@@ -63,7 +63,7 @@ def url_registry_job(stream: DataFrame, outputs: Outputs) -> LatestByKey:
         .agg(F.min(F.struct(PERIOD, "line_id", "partner", "url")).alias("first"), F.count("*").alias("sightings"))
         .select(*PRODUCT_KEY, "first.*", "sightings")
     )
-    return LatestByKey(registry, PRODUCT_KEY, outputs, "live", "url_registry")
+    return LatestByKey(registry, PRODUCT_KEY, outputs, "url_registry")
 
 
 def partner_alerts_job(
@@ -72,7 +72,7 @@ def partner_alerts_job(
     """One alert for each report, month and subscriber, raised in the batch of its first audit finding."""
     feeds = ECOMMERCE.feed.select(ecommerce_stream), CAMPAIGN_TREND.feed.select(campaign_stream)
     alerts = unnamed_traffic(*feeds, inputs).select("report", PERIOD, "subscriber_id").dropDuplicates()
-    return AppendedMonths(alerts, outputs, "live", "partner_alerts")
+    return AppendedMonths(alerts, outputs, "partner_alerts")
 
 
 def _replay(inputs: Inputs, outputs: Outputs, table: str, *columns: str) -> Replay:

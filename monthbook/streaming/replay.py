@@ -32,27 +32,29 @@ def day_of_arrival() -> Column:
 
 
 class Replay:
-    """A table laid out below a new ``path`` as waves of files that land one after the other.
+    """A table laid out below ``path`` as waves of files that land one after the other.
 
     The waves are about equally large and follow the number in ``order``. Rows with the same number land together.
+    A replay that ``path`` already holds goes on where it stopped.
     """
 
     def __init__(self, rows: DataFrame, order: Column, path: str):
-        fractions = [wave / WAVES for wave in range(1, WAVES)]
-        cuts = rows.select(F.percentile_approx(order, fractions, 100)).first()[0] or []
-        wave = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-        writer = rows.withColumn("wave", wave).write.option("parquet.block.row.count.limit", ROWS_PER_ROW_GROUP)
-        writer.partitionBy("wave").parquet(f"{path}/waiting")
-
-        spark = rows.sparkSession
-        self._folder = Folder(spark, path)
-        self._waiting = Folder(spark, f"{path}/waiting").names()
-        Folder(spark, f"{path}/landed").create()
-        self.stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(f"{path}/landed")
+        spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
+        self._waiting, self._landed = folder / "waiting", folder / "landed"
+        if not self._landed.exists():
+            fractions = [wave / WAVES for wave in range(1, WAVES)]
+            cuts = rows.select(F.percentile_approx(order, fractions, 100)).first()[0] or []
+            wave = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
+            writer = rows.withColumn("wave", wave).write.option("parquet.block.row.count.limit", ROWS_PER_ROW_GROUP)
+            self._waiting.replace(writer.partitionBy("wave").parquet)
+            self._landed.create()
+        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        self.stream = reader.parquet(self._landed.path)
 
     def land(self, wave: int) -> None:
-        if f"wave={wave}" in self._waiting:
-            self._folder.move(f"waiting/wave={wave}", f"landed/{wave}")
+        files = self._waiting / f"wave={wave}"
+        if files.exists():
+            files.move_to(self._landed / str(wave))
 
 
 def replay_through(writers: Sequence[DataStreamWriter], *replays: Replay) -> None:

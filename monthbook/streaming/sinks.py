@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,12 +18,12 @@ from monthbook.sources.period_table import PeriodTable, no_rows
 class AppendedMonths:
     """A table stored by month that a stream appends to. Spark's file sink shows readers committed batches only."""
 
-    def __init__(self, stream: DataFrame, outputs: Outputs, area: str, *names: str):
-        self._table = PeriodTable.like(stream, outputs.path(area, *names))
+    def __init__(self, stream: DataFrame, outputs: Outputs, name: str):
+        self._table = PeriodTable.like(stream, outputs.path("live", name))
         self.writer: DataStreamWriter = (
             stream.writeStream.format("parquet")
             .partitionBy(PERIOD)
-            .options(path=self._table.path, checkpointLocation=outputs.path("progress", area, *names))
+            .options(path=self._table.path, checkpointLocation=outputs.path("progress", name))
         )
 
     def read(self) -> DataFrame:
@@ -33,27 +33,42 @@ class AppendedMonths:
 class LatestByKey:
     """A keyed table that a streaming aggregate updates.
 
-    Each batch stores the rows that it changed in a folder of its own, so it costs as much as it changes and not as much
-    as the table holds. The table is the latest row of each key.
+    A batch stores the rows that it changed in a folder of its own, so it costs as much as it changes and not as much as
+    the table holds. The table is the latest row of each key. Every ``compact_every`` batches one stores the whole table
+    instead, so a reader never has more folders than that to merge.
     """
 
-    def __init__(self, aggregate: DataFrame, keys: Sequence[str], outputs: Outputs, area: str, *names: str):
-        self._aggregate = aggregate
+    def __init__(self, aggregate: DataFrame, keys: Sequence[str], outputs: Outputs, name: str, compact_every: int = 16):
+        self._spark = aggregate.sparkSession
+        self._column_types = dict(aggregate.dtypes) | {"batch": "bigint"}
         self._keys = keys
-        self._path = outputs.path(area, *names)
+        self._compact_every = compact_every
+        self._folder = Folder(self._spark, outputs.path("live", name))
         self.writer: DataStreamWriter = (
             aggregate.writeStream.outputMode("update")
-            .foreachBatch(self._store)
-            .option("checkpointLocation", outputs.path("progress", area, *names))
+            .foreachBatch(self.store)
+            .option("checkpointLocation", outputs.path("progress", name))
         )
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{self._path}/batch={batch_id}")
+    def store(self, changed: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % self._compact_every == 0:
+            earlier = self._changes(changed.sparkSession, batch_id - 1)
+            changed = self._latest(earlier.unionByName(changed.withColumn("batch", F.lit(batch_id))))
+        (self._folder / f"batch={batch_id}").replace(changed.write.parquet)
 
     def read(self) -> DataFrame:
-        spark = self._aggregate.sparkSession
-        if not Folder(spark, self._path).exists():
-            return no_rows(spark, dict(self._aggregate.dtypes))
-        schema = ", ".join(f"{name} {kind}" for name, kind in self._aggregate.dtypes)
-        changes = spark.read.schema(f"{schema}, batch bigint").parquet(self._path).withColumn("age", -F.col("batch"))
-        return dedup_keep_first(changes, self._keys, order=["age"]).drop("batch", "age")
+        """The table after the last batch that was stored completely."""
+        batches = [int(name.partition("=")[2]) for name in self._folder.names() if name.startswith("batch=")]
+        for batch_id in sorted(batches, reverse=True):
+            if (self._folder / f"batch={batch_id}/_SUCCESS").exists():
+                return self._latest(self._changes(self._spark, batch_id))
+        return no_rows(self._spark, self._column_types).drop("batch")
+
+    def _changes(self, spark: SparkSession, last: int) -> DataFrame:
+        """What the batches up to ``last`` have stored since the latest one that stored the whole table."""
+        paths = [f"{self._folder.path}/batch={batch}" for batch in range(last - last % self._compact_every, last + 1)]
+        schema = ", ".join(f"{name} {kind}" for name, kind in self._column_types.items())
+        return spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return dedup_keep_first(changes.withColumn("age", -F.col("batch")), self._keys, ["age"]).drop("batch", "age")
