@@ -32,10 +32,10 @@ def period_of_run(run_date: date) -> int:
     return year * 100 + month + 1
 
 
-def first_day(period: int) -> date:
-    """The first calendar day of a period."""
+def year_and_month(period: int) -> tuple[int, int]:
+    """The calendar year and month of a period."""
     year, month = divmod(period // 100 * 12 + period % 100 - 7, 12)
-    return date(year, month + 1, 1)
+    return year, month + 1
 
 
 def next_period(period: int) -> int:
@@ -83,8 +83,7 @@ class Months:
 
     def holds_day(self, column: str) -> Column:
         """A filter on a date column, as plain date ranges so that it reaches the Parquet scan."""
-        spans = [(None if first == OLD_PERIOD else first, last) for first, last in self.spans if last != OLD_PERIOD]
-        return _within(column, spans, lambda period: f"DATE '{first_day(period)}'")
+        return _within(column, self.spans, lambda period: "make_date({}, {}, 1)".format(*year_and_month(period)))
 
 
 def _within(column: str, spans: Iterable[Span], start_of: Callable[[int], str]) -> Column:

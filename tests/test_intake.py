@@ -1,0 +1,103 @@
+"""From text files in folders to published reports, through the command line."""
+
+from __future__ import annotations
+
+import json
+import os
+from pathlib import Path
+
+import pytest
+
+from monthbook.cli import main
+from monthbook.periods import Months
+from monthbook.sources.folders import list_files, read_lines, scan_period_drop
+from tests.support import bag, values, written
+
+# The files are made up for the tests; the line with the lone quote is broken on purpose.
+GATED_HEADER = "TopicId\tTopicName\tcountry\tLanguageName\tpartner_name\tdownload\n"
+INLINE_HEADER = (
+    "partner\tpn\tinline_content_impressions\tmfr_name\tprogram\taccess_country_name\trequested_language"
+    "\tinline_content_viewport\tinline_content_interactions\timpression_w_interaction_all\r\n"
+)
+WORKING_FOLDER = {
+    "extracts/12-2023/content.tsv": INLINE_HEADER + "Acme\t007\t5\r\n",
+    "extracts/1-2024/content.tsv": INLINE_HEADER + 'Acme\t7\t365.0\r\n"\r\n',
+    "extracts/1-2024/publisher.tsv": "partner\tnote\nAcme\tnew\n",
+    "lookups/partner_map.csv": "Partner (Pre-aggregated),Partner Name (Aggregated),Partner Type,Account Type\nAcme,,,Key",
+    "lookups/product_map.csv": '\N{BYTE ORDER MARK}PN,Product,Model,Notes\n007,Laptop,"Book, 13""",x\n',
+    "lookups/geo_map.csv": "country_name,sales_region\n",
+    "masters/publisher_raw.csv": "\N{BYTE ORDER MARK}partner,year\nBolt,2022\n",
+    "masters/content history.csv": "\N{BYTE ORDER MARK}partner,Impressions\nBolt,1\n",
+    "tables/rules.json": json.dumps(
+        {"file_names": {"content.tsv": "inline.tsv"}, "old_files": {"inline_content": "content history.csv"}}
+    ),
+}
+
+
+def put(root: Path, files: dict[str, str], modified: int = 1_700_000_000) -> None:
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode())
+        os.utime(root / name, (modified, modified))
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    folders = ["--tables", str(tmp_path / "tables"), "--output", str(tmp_path / "output")]
+    return lambda command: main([word.format(root=tmp_path) for word in command.split()] + folders)
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    lines = [f"line {number}" * (number % 4) for number in range(1, 1000)]
+    put(tmp_path / "in [2]", {"a b+c%20{x}*.txt": "\n".join(lines), "small": "only"})
+    read = read_lines(list_files(spark, str(tmp_path / "in [2]")).selectExpr("file", "parts[0] AS name"))
+    expected = [("a b+c%20{x}*.txt", number, line) for number, line in enumerate(lines, start=1)]
+    assert sorted(values(read)) == [*expected, ("small", 1, "only")]
+
+
+def test_a_scan_finds_files_and_folders_of_pieces(spark, tmp_path):
+    put(tmp_path, dict.fromkeys(["1-2024/a.tsv", "2-2024/a.tsv/one", "2-2024/a.tsv/two", "old/a.tsv", "loose.tsv"], "x"))
+    found = bag(scan_period_drop(spark, str(tmp_path)), "folder", "file_name")
+    assert found == {("1-2024", "a.tsv"): 1, ("2-2024", "a.tsv"): 2, ("old", "a.tsv"): 1}
+    assert values(scan_period_drop(spark, str(tmp_path), Months.only(202401)), "folder") == ["1-2024"]
+    assert values(scan_period_drop(spark, str(tmp_path), Months.only(202409))) == []
+
+
+def test_a_working_folder_becomes_published_reports(run, tmp_path):
+    put(tmp_path, WORKING_FOLDER)
+    run("intake --extracts {root}/extracts --lookups {root}/lookups --old-histories {root}/masters")
+    run("run --run-date 2023-08-05 --export --reports inline_content publisher console")
+
+    exported = written(tmp_path / "output/export/inline_content")
+    inline = sorted((row["nnmmm"], row["Impressions"], row["Account Type"], row["Model"]) for row in exported)
+    assert inline == [("", "1", "", ""), ("01-Jul", "365", "Key", ""), ("12-Jun", "5", "Key", 'Book, 13"')]
+    publisher = sorted((row["partner"], row["year"], row["note"]) for row in written(tmp_path / "output/export/publisher"))
+    assert publisher == [("Acme", "2024", "new"), ("Bolt", "2022", "")]
+    assert written(tmp_path / "output/export/console") == []
+
+
+def test_only_a_changed_extract_lands_again(spark, run, tmp_path):
+    def deliver(topics: str, modified: int) -> tuple:
+        put(tmp_path, {"extracts/1-2024/gated.tsv": GATED_HEADER + topics}, modified)
+        run("intake --extracts {root}/extracts --months 1-2024")
+        landed, feed = (spark.read.parquet(f"{tmp_path}/tables/{n}.parquet") for n in ("drop_lines", "campaign_fact"))
+        return set(values(landed, "file_id", "delivery")), sorted(values(feed, "topic_id"))
+
+    assert deliver("a\nb\n", 2000) == deliver("a\nb\n", 2000) == ({(1, 1)}, ["a", "b"])
+    assert deliver("", 1000) == ({(1, 1), (2, 2)}, [])
+
+
+def test_a_watch_follows_the_intake(spark, run, tmp_path):
+    for modified, partner in enumerate(["first", "corrected"], start=1):
+        put(tmp_path, {"extracts/1-2024/publisher.tsv": f"partner\n{partner}\n"}, modified)
+        run("intake --extracts {root}/extracts")
+        run("watch publisher")
+        assert values(spark.read.parquet(f"{tmp_path}/output/live/publisher"), "partner") == [partner]
+
+
+def test_a_job_is_run_by_its_name(spark, sample_dir, tmp_path, capsys):
+    main(["list"])
+    main(["job", "missing_feeds", "--tables", sample_dir, "--output", str(tmp_path)])
+    assert "missing_feeds: The months in which" in capsys.readouterr().out
+    assert "problem" in spark.read.parquet(f"{tmp_path}/results/missing_feeds").columns
