@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from monthbook.functions.fiscal import MONTH_LABELS, fiscal_year, month_index
 from monthbook.functions.measures import ratio, total
+from monthbook.jobs.report_rows import ReportRows
 from monthbook.operators.columns import stamp_period
 from monthbook.periods import PERIOD
 from monthbook.plans.campaigns import CAMPAIGN_ASSETS, CAMPAIGN_TREND, GATED_CONTENT
-from monthbook.sources.inputs import Inputs
 
 # m01_jul to m12_jun
 MONTH_COLUMNS = ["m" + label.lower().replace("-", "_") for label in MONTH_LABELS]
 
 
-def campaign_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_monthly_trend(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Each campaign's impressions, click rate and leads by month, against the month before and for the year to date."""
     month_before = Window.partitionBy("campaign_name").orderBy(month_index(PERIOD)).rangeBetween(-1, -1)
     year_to_date = Window.partitionBy("campaign_name", fiscal_year(PERIOD)).orderBy(PERIOD)
     return (
-        CAMPAIGN_TREND.rows(Inputs(spark, data_dir))
+        ReportRows(spark, data_dir, published_dir)[CAMPAIGN_TREND]
         .groupBy("campaign_name", PERIOD)
         .agg(
             total("campaign_impressions").alias("impressions"),
@@ -34,20 +34,19 @@ def campaign_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def downloads_by_fiscal_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def downloads_by_fiscal_month(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Asset and gated downloads by topic and fiscal year, with a column for each month from July to June."""
-    inputs = Inputs(spark, data_dir)
-    assets = CAMPAIGN_ASSETS.rows(inputs).selectExpr("'asset'", PERIOD, "campaign_topic", "event_count")
-    gated = GATED_CONTENT.rows(inputs).selectExpr("'gated'", PERIOD, "topic_name", "download")
-    months = [
-        F.expr(f"sum(IF(fiscal_month = {month}, downloads, 0)) AS {name}") for month, name in enumerate(MONTH_COLUMNS, 1)
-    ]
+    channels = {
+        CAMPAIGN_ASSETS: ["'asset' AS channel", "campaign_topic AS topic", "event_count AS downloads"],
+        GATED_CONTENT: ["'gated' AS channel", "topic_name AS topic", "download AS downloads"],
+    }
+    months = [f"sum(IF(fiscal_month = {month}, downloads, 0)) AS {name}" for month, name in enumerate(MONTH_COLUMNS, 1)]
     return (
-        assets.union(gated)
-        .toDF("channel", PERIOD, "topic", "downloads")
+        ReportRows(spark, data_dir, published_dir)
+        .stacked(channels)
         .groupBy("channel", PERIOD, "topic")
         .agg(total("downloads").alias("downloads"))
         .transform(stamp_period, "fiscal_year", "fiscal_month")
         .groupBy("channel", "fiscal_year", "topic")
-        .agg(*months, F.sum("downloads").alias("year_total"))
+        .agg(*map(F.expr, months), F.sum("downloads").alias("year_total"))
     )

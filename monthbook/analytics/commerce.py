@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthbook.functions.measures import ratio, total
+from monthbook.jobs.report_rows import ReportRows
 from monthbook.operators.columns import stamp_period
 from monthbook.operators.joins import with_group_totals
 from monthbook.periods import PERIOD
 from monthbook.plans.ecommerce import ECOMMERCE
-from monthbook.plans.model import stack_reports
 from monthbook.plans.placements import CONSOLE, DEVICE_RECOMMENDATIONS
 from monthbook.session import materialize
-from monthbook.sources.inputs import Inputs
 
 
-def partner_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_region_revenue(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Each partner's cart revenue by month and region, its share of the region, and the quantity that had no price."""
     unpriced = F.expr("IF(add_to_cart_qty > 0 AND total_revenue IS NULL, add_to_cart_qty, 0)")
     partners = materialize(
-        ECOMMERCE.rows(Inputs(spark, data_dir))
+        ReportRows(spark, data_dir, published_dir)[ECOMMERCE]
         .groupBy(PERIOD, F.coalesce("partner_rollup", "partner").alias("partner_name"), "sales_region")
         .agg(
             total("logos_served").alias("logos_served"),
@@ -33,11 +32,11 @@ def partner_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_regions.withColumn("region_share", ratio("revenue", "region_revenue")).drop("region_revenue")
 
 
-def revenue_fiscal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_fiscal_rollup(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Revenue and active partners with subtotals. ``depth`` counts the levels that a row is broken down by."""
     levels = ["fiscal_year", "fiscal_quarter", "sales_region", "partner_type"]
     return (
-        ECOMMERCE.rows(Inputs(spark, data_dir))
+        ReportRows(spark, data_dir, published_dir)[ECOMMERCE]
         .transform(stamp_period, "fiscal_year", "fiscal_quarter")
         .groupBy(*levels, "partner")
         .agg(F.count("*").alias("rows"), F.sum("total_revenue").alias("revenue"))
@@ -52,12 +51,13 @@ def revenue_fiscal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cart_funnel_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+def cart_funnel_by_program(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """From logo to details to cart in the three commerce reports, by program and fiscal year, as ratios of sums."""
     shown = {ECOMMERCE: "logos_served", DEVICE_RECOMMENDATIONS: "impression", CONSOLE: "impression"}
     columns = {report: ["program", f"{shown[report]} AS shown", "view_details", "add_to_cart"] for report in shown}
     return (
-        stack_reports(Inputs(spark, data_dir), columns)
+        ReportRows(spark, data_dir, published_dir)
+        .stacked(columns)
         .transform(stamp_period, "fiscal_year")
         .groupBy("report", "fiscal_year", "program")
         .agg(total("shown").alias("shown"), total("view_details").alias("details"), total("add_to_cart").alias("carts"))

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from monthbook.functions.fiscal import month_index
 from monthbook.functions.measures import ratio, total
+from monthbook.jobs.report_rows import ReportRows
 from monthbook.operators.columns import stamp_period
 from monthbook.periods import PERIOD
 from monthbook.plans.content import AR_INTERACTIONS, INLINE_CONTENT, QUARTERLY_REVIEW, WIDGETS
 from monthbook.rules import UNMAPPED
-from monthbook.sources.inputs import Inputs
 
 
-def inline_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def inline_year_over_year(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Inline engagement by month, region and product category, against the same month of the year before."""
     year_before = Window.partitionBy("sales_region", "category").orderBy(month_index(PERIOD)).rangeBetween(-12, -12)
     return (
-        INLINE_CONTENT.rows(Inputs(spark, data_dir))
+        ReportRows(spark, data_dir, published_dir)[INLINE_CONTENT]
         .groupBy(PERIOD, "sales_region", "category")
         .agg(total("impressions").alias("impressions"), total("interacted").alias("interacted"))
         .withColumn("engagement_rate", ratio("interacted", "impressions"))
@@ -27,7 +27,9 @@ def inline_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_models_by_region(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def top_models_by_region(
+    spark: SparkSession, data_dir: str, published_dir: str | None = None, places: int = 10
+) -> DataFrame:
     """The mapped models with the most augmented-reality interactions in each region and fiscal year.
 
     A model's share is taken of all interactions in the region, those of unmapped products included.
@@ -35,7 +37,7 @@ def top_models_by_region(spark: SparkSession, data_dir: str, places: int = 10) -
     # Models come from the product lookup, which bounds the size of a partition.
     region = Window.partitionBy("fiscal_year", "sales_region")
     return (
-        AR_INTERACTIONS.rows(Inputs(spark, data_dir))
+        ReportRows(spark, data_dir, published_dir)[AR_INTERACTIONS]
         .groupBy("fiscal_year", "sales_region", "product")
         .agg(total("interactions").alias("interactions"))
         .withColumn("region_share", ratio("interactions", F.sum("interactions").over(region)))
@@ -46,11 +48,11 @@ def top_models_by_region(spark: SparkSession, data_dir: str, places: int = 10) -
     )
 
 
-def quarterly_review_widget_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_review_widget_mix(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """How often shoppers used each content widget, by calendar quarter and business unit."""
     group = ["calendar_year", "calendar_quarter", "business_unit"]
     return (
-        QUARTERLY_REVIEW.rows(Inputs(spark, data_dir))
+        ReportRows(spark, data_dir, published_dir)[QUARTERLY_REVIEW]
         .transform(stamp_period, "calendar_year")
         .groupBy(*group)
         .agg(*(total(measure).alias(measure) for measure in ("impressions", *WIDGETS)))

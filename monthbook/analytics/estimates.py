@@ -31,7 +31,7 @@ AUDITED_TRAFFIC = ((ECOMMERCE, "logos_served"), (CAMPAIGN_TREND, "campaign_impre
 
 
 def store_reach_summaries(content: DataFrame, outputs: Outputs) -> PeriodTable:
-    """Store HyperLogLog sketches for each feed and month in the rows. The summaries of other months stay as they are."""
+    """Store HyperLogLog sketches for each feed and month in the rows. Those of other months stay as they are."""
     # Values are hashed first: a sketch takes a single column, and would pass over the empty text.
     sketches = [
         F.hll_sketch_agg(
@@ -63,7 +63,7 @@ def approx_content_reach(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def approx_traffic_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of traffic per delivered row for named and unnamed partners, to judge the audit threshold."""
+    """Estimate percentiles of traffic per row for named and unnamed partners, to judge the audit threshold."""
     inputs = Inputs(spark, data_dir)
     rows = stack(
         report.feed.rows(inputs).selectExpr(f"'{report.name}' AS report", PERIOD, "partner", f"{measure} AS traffic")

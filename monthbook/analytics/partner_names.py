@@ -59,7 +59,7 @@ def partner_rollup_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partner_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the partner names that shared subscriber ids connect, and name each group for its most frequent spelling."""
+    """Group the partner names that shared subscriber ids connect, and name each group for its commonest spelling."""
     pairs = materialize(
         _named_rows(Inputs(spark, data_dir), ["ecomm_fact", "campaign_fact"], "subscriber_id")
         .groupBy("partner", "subscriber_id")

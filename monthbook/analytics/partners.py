@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthbook.functions.fiscal import month_index, period_of
+from monthbook.jobs.report_rows import ReportRows
 from monthbook.periods import PERIOD
 from monthbook.plans.campaigns import CAMPAIGN_TREND
 from monthbook.plans.content import INLINE_CONTENT
 from monthbook.plans.ecommerce import ECOMMERCE
-from monthbook.plans.model import stack_reports
 from monthbook.plans.placements import OS_CAMPAIGN
 from monthbook.sources.feeds import with_period
 from monthbook.sources.inputs import Inputs
@@ -24,14 +24,15 @@ SCORECARD = {
 }
 
 
-def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_scorecard(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """One line for each named partner and month across four reports. A figure is null where a report lacks the partner.
 
     The reports are stacked and aggregated once, rather than joined, so combining them multiplies nothing.
     """
-    columns = {report: ["partner", f"coalesce({measure}, 0) AS {name}"] for name, (report, measure) in SCORECARD.items()}
+    columns = {report: ["partner", f"coalesce({value}, 0) AS {name}"] for name, (report, value) in SCORECARD.items()}
     return (
-        stack_reports(Inputs(spark, data_dir), columns)
+        ReportRows(spark, data_dir, published_dir)
+        .stacked(columns)
         .where("partner IS NOT NULL")
         .groupBy(PERIOD, "partner")
         .agg(*(F.sum(figure).alias(figure) for figure in SCORECARD))
@@ -40,7 +41,7 @@ def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partner_live_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partner's unbroken runs of months with content impressions, and whether a run is live, resumed or stopped."""
+    """Each partner's unbroken runs of months with content impressions, each of them live, resumed or stopped."""
     content = Inputs(spark, data_dir)["inline_fact"]
     latest_period = content.select(period_of(F.max("report_month"))).scalar()
     partner = Window.partitionBy("partner")

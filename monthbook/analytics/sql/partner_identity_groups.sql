@@ -1,5 +1,6 @@
 WITH RECURSIVE named AS (
-    SELECT * FROM (SELECT partner, subscriber_id FROM ecomm_fact UNION ALL SELECT partner, subscriber_id FROM campaign_fact)
+    SELECT * FROM (SELECT partner, subscriber_id FROM ecomm_fact
+                   UNION ALL SELECT partner, subscriber_id FROM campaign_fact)
     WHERE partner IS NOT NULL
 ), pairs AS (
     SELECT DISTINCT * FROM named

@@ -1,7 +1,8 @@
 WITH RECURSIVE parents AS (
     SELECT partner, min(partner_rollup) AS parent FROM partner_map WHERE partner <> partner_rollup GROUP BY ALL
 ), walks(partner, impressions, path) AS (
-    SELECT partner, coalesce(sum(impressions), 0)::BIGINT, [partner] FROM inline_fact WHERE partner IS NOT NULL GROUP BY 1
+    SELECT partner, coalesce(sum(impressions), 0)::BIGINT, [partner]
+    FROM inline_fact WHERE partner IS NOT NULL GROUP BY 1
     UNION ALL
     SELECT w.partner, impressions, list_append(path, parent)
     FROM walks AS w JOIN parents AS p ON p.partner = path[-1]

@@ -18,7 +18,7 @@ from monthbook.jobs.monthly import run_month
 from monthbook.periods import ALL_MONTHS, Months, parse_folder
 from monthbook.plans import catalog
 from monthbook.session import build_session
-from monthbook.sources.inputs import LANDING_TABLE, Inputs
+from monthbook.sources.inputs import Inputs
 from monthbook.sources.outputs import Outputs
 from monthbook.streaming.watch import WATCHABLE, catch_up
 
@@ -48,8 +48,6 @@ def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         intake.take_in_old_histories(inputs, args.old_histories)
     if args.extracts:
         intake.land_extracts(inputs, args.extracts, months)
-        if LANDING_TABLE not in inputs:
-            raise SystemExit(f"{args.extracts} holds no extracts for these months")
         return intake.load_feed_tables(inputs, Outputs(spark, args.output), months)
     return None
 
@@ -69,9 +67,13 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = named_jobs()[args.name]
-    writes = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, args.tables, args.output) if writes else job(spark, args.tables)
-    return Outputs(spark, args.output).save(result, "results", args.name)
+    parameters = inspect.signature(job).parameters
+    folders = {"output_dir": args.output} if "output_dir" in parameters else {}
+    if args.published:
+        if "published_dir" not in parameters:
+            raise SystemExit(f"{args.name} does not read published reports")
+        folders["published_dir"] = args.output
+    return Outputs(spark, args.output).save(job(spark, args.tables, **folders), "results", args.name)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -105,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("job", _job, "run one job and store its result in <output>/results/<name>")
     options.add_argument("name", choices=named_jobs(), metavar="NAME", help="see 'list'")
+    options.add_argument("--published", action="store_true", help="read the stored histories instead of the feeds")
     return parser
 
 

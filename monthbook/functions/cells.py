@@ -89,7 +89,8 @@ def cell_value(cell: str, data_type: str = "string") -> str:
     if data_type == "string":
         return f"CASE WHEN {cell} NOT IN {NULL_TOKENS} THEN {cell} END"
     if data_type in ("int", "bigint"):
-        return f"CASE WHEN {cell} RLIKE r'{WHOLE_NUMBER}' THEN try_cast(substring_index({cell}, '.', 1) AS {data_type}) END"
+        number = f"try_cast(substring_index({cell}, '.', 1) AS {data_type})"
+        return f"CASE WHEN {cell} RLIKE r'{WHOLE_NUMBER}' THEN {number} END"
     number = f"try_cast({cell} AS {data_type})"
     in_range = f" AND abs({number}) < double('inf')" if data_type == "double" else ""
     return f"CASE WHEN {cell} RLIKE r'{FRACTIONAL_NUMBER}'{in_range} THEN {number} END"

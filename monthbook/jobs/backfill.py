@@ -49,7 +49,7 @@ class ReportBackfill:
         return self.history.read(Months.only(*self.complete_periods()))
 
     def run(self, months_per_step: int) -> None:
-        delivered = {OLD_PERIOD, *self.inputs.landing.deliveries(self.report.feed.extract.name)}
+        delivered = {OLD_PERIOD, *self.inputs.landing.latest_deliveries(self.report.feed.extract.name)}
         for periods in batched(sorted(delivered.difference(self.complete_periods())), months_per_step):
             self._load(periods)
 

@@ -72,27 +72,25 @@ def reload_redelivered_periods(spark: SparkSession, data_dir: str, output_dir: s
     """
     stored = _stored(PUBLISHER.history, spark, data_dir, output_dir)
     landing, extract = stored.inputs.landing, PUBLISHER.feed.extract
-    deliveries = landing.deliveries(extract.name)
-    for turn in range(max(map(len, deliveries.values()), default=0)):
-        chosen = [(period, numbers[turn]) for period, numbers in deliveries.items() if turn < len(numbers)]
-        batch = landing.read_deliveries(extract, chosen)
-        stored.load(batch.with_rows(PUBLISHER.stage(batch.rows, stored.inputs)))
-
-    earlier = [(period, number) for period, numbers in deliveries.items() for number in numbers[:-1]]
-    replaced = landing.read_deliveries(extract, earlier).rows
-    figures = [
-        landing.lines.where((F.col("file_name") == extract.name) & F.isnotnull(PERIOD)).select(PERIOD, "delivery"),
-        stored.read().selectExpr(PERIOD, "true AS kept", "impressions"),
-        replaced.selectExpr(PERIOD, "true AS replaced"),
-    ]
+    arrivals = landing.lines.where(F.col("file_name") == extract.name).select(PERIOD, "delivery").dropna().distinct()
+    turns = arrivals.withColumn("turn", F.row_number().over(Window.partitionBy(PERIOD).orderBy("delivery")))
+    deliveries, latest = concurrently(spark, [turns.collect, partial(landing.latest_deliveries, extract.name)])
+
+    figures = [arrivals.withColumn("replaced", F.lit(False))]
+    for turn in sorted({row.turn for row in deliveries}):
+        chosen = {row[PERIOD]: row.delivery for row in deliveries if row.turn == turn}
+        batch = PUBLISHER.staged(landing.read_deliveries(extract, chosen), stored.inputs)
+        stored.load(batch)
+        corrected_later = Months.only(*(period for period in chosen if chosen[period] < latest[period]))
+        figures.append(batch.rows.where(corrected_later.holds_period()).selectExpr(PERIOD, "true AS replaced"))
     return (
-        stack(figures)
+        stack([*figures, stored.read().selectExpr(PERIOD, "true AS kept", "impressions")])
         .groupBy(PERIOD)
         .agg(
             F.max("delivery").alias("delivery"),
-            F.count("kept").alias("row_count"),
+            F.count_if("kept").alias("row_count"),
             total("impressions").alias("impressions"),
-            F.count("replaced").alias("replaced_rows"),
+            F.count_if("replaced").alias("replaced_rows"),
         )
     )
 
@@ -106,15 +104,15 @@ def load_late_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
     inputs, late = stored.inputs, is_late("report_month", "landed_at")
 
     def load(months: Months, on_time_only: bool) -> None:
-        feed = INLINE_CONTENT.feed.read(inputs, months)
+        feed = INLINE_CONTENT.read_feed(inputs, months)
         stored.load(feed.with_rows(INLINE_CONTENT.stage(feed.rows.where(~late) if on_time_only else feed.rows, inputs)))
 
     def figures(when: str) -> DataFrame:
         by_month = stored.read().groupBy(PERIOD)
         return by_month.agg(F.count("*").alias(f"rows_{when}"), total("impressions").alias(f"impressions_{when}"))
 
-    late_rows = INLINE_CONTENT.feed.rows(inputs).where(late)
-    late_periods, _ = concurrently(spark, [partial(periods_in, late_rows), partial(load, ALL_MONTHS, on_time_only=True)])
+    find_late_periods = partial(periods_in, INLINE_CONTENT.feed.rows(inputs).where(late))
+    late_periods, _ = concurrently(spark, [find_late_periods, partial(load, ALL_MONTHS, on_time_only=True)])
     before = materialize(figures("before"))
     if late_periods:
         load(Months.only(*late_periods), on_time_only=False)
@@ -139,12 +137,13 @@ def url_registry_monthly_merge(spark: SparkSession, data_dir: str, output_dir: s
     them, which gives the same registry as merging them one after the other.
     """
     registry = _stored(URL_REGISTRY.history, spark, data_dir, output_dir)
-    old, new = registry.read_old_file(), URL_REGISTRY.read(registry.inputs)
+    old, new = concurrently(spark, [registry.read_old_file, partial(URL_REGISTRY.read, registry.inputs)])
     for batch in filter(None, (old, new)):
         registry.load(batch)
 
     offers = new.after(old).rows.groupBy(*PRODUCT_KEY, PERIOD).agg(F.count("*").alias("offered"))
     entries = registry.read().select(*PRODUCT_KEY, F.col(PERIOD).alias("registered_in"))
+    # This window sees one row for each month.
     so_far = Window.orderBy(PERIOD).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         join_matching_nulls(offers, entries, PRODUCT_KEY)

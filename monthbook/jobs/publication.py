@@ -122,9 +122,11 @@ class Publication:
         delimited.publish_bi(rows, self.outputs.path("dashboard", self.report.name), dashboard.file_format)
 
     def _write_audit(self, audit: Audit, rows: DataFrame, feed: Batch) -> None:
-        reported = self._reported.holds_period()
-        findings = audit.find(rows.where(reported), self.inputs)
-        self.outputs.save_months(findings, feed.delivered.where(reported), "audit", self.report.name, audit.name)
+        def audited() -> list[int]:
+            return [period for period in feed.delivered() if period in self._reported]
+
+        findings = audit.find(rows.where(self._reported.holds_period()), self.inputs)
+        self.outputs.save_months(findings, audited, "audit", self.report.name, audit.name)
 
     def _at_once(self, *tasks: Callable) -> list:
         return concurrently(self.inputs.spark, tasks)

@@ -28,7 +28,7 @@ REPAIRED_DASHBOARD = History(
 
 
 def with_present_partner_types(rows: DataFrame, partner_map: DataFrame) -> DataFrame:
-    """Give rows without a partner type the one that the map now agrees on, keeping the former in ``old_partner_type``."""
+    """Give rows without a partner type the one that the map now agrees on; ``old_partner_type`` is the former."""
     old = F.col("old_partner_type")
     return (
         rows.withColumnRenamed("partner_type", "old_partner_type")
@@ -57,7 +57,7 @@ def restate_unmapped_partners(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def with_true_calendar_year(rows: DataFrame) -> DataFrame:
-    """Derive the calendar year from fiscal year and month where both can be read, keeping the former in ``old_year``."""
+    """Derive the calendar year from fiscal year and month where both can be read; ``old_year`` is the former."""
     month = F.col("fiscal_month")
     period = F.when(month.between(1, 12), parse_fiscal_year("fiscal_year") * 100 + month)
     return (

@@ -1,4 +1,4 @@
--- E-commerce rows of the feed table and of the extracts, patched, with their price key and whether the report keeps them.
+-- E-commerce rows of the feed table and of the extracts, patched, with their price key and their fate in the report.
 WITH feed AS (
     SELECT 'table' AS origin, c.fiscal_period, f.* EXCLUDE (report_month, landed_at)
     FROM ecomm_fact AS f JOIN {{calendar}} AS c USING (report_month)

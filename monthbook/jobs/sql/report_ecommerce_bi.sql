@@ -1,4 +1,5 @@
-SELECT fiscal_period, program, fiscal_year, (fiscal_period // 100 - (fiscal_period % 100 <= 6)::INT)::INT AS calander_year,
+SELECT fiscal_period, program, fiscal_year,
+       (fiscal_period // 100 - (fiscal_period % 100 <= 6)::INT)::INT AS calander_year,
        month_label[3:4] AS month_num, month_label[6:8] AS month_text, partner_type, country_name, sales_region,
        cross_sell_mfr, level_1, level_2, level_3, level_4, logos_served, hover_impression, hover_rate, view_details,
        add_to_cart, add_to_cart_qty, add_to_cart_qty_base, partner_rollup, unit_price, total_revenue

@@ -19,7 +19,7 @@ from monthbook.sources.inputs import OLD_HISTORIES_TABLE, Inputs
 from monthbook.sources.layout import FileColumn, list_other_columns
 from monthbook.sources.lines import ORIGIN, REJECT_COLUMNS
 from monthbook.sources.outputs import Outputs
-from monthbook.sources.period_table import PeriodTable, periods_in
+from monthbook.sources.period_table import PeriodTable
 
 
 class StoredHistory:
@@ -35,7 +35,7 @@ class StoredHistory:
         self.outputs = outputs
         column_types = dict.fromkeys(ORIGIN, "bigint") | history.layout.column_types
         self.table = PeriodTable(inputs.spark, outputs.path("history", history.name), column_types)
-        self.rejects = PeriodTable(inputs.spark, outputs.path("rejects", history.name), REJECT_COLUMNS)
+        self.rejects = PeriodTable(inputs.spark, outputs.path("rejects", history.name), REJECT_COLUMNS, sparse=True)
 
     @once
     def read_old_file(self) -> Batch | None:
@@ -97,13 +97,12 @@ class StoredHistory:
         self.table.replace_months(self.conform(batch.rows), batch.delivered)
 
     def _insert_unseen(self, batch: Batch) -> None:
-        key, stored = self.history.unique_key, self.table.periods()
+        key = self.history.unique_key
         entries = dedup_keep_first(self.conform(batch.rows), key, order=[PERIOD, *ORIGIN])
-        if stored:
+        if self.table.periods():
             # A month that is merged again keeps the entries that it has.
-            merged_before = periods_in(batch.delivered.where(Months.only(*stored).holds_period()))
             unseen = join_matching_nulls(entries, self.table.read().select(*key), key, "left_anti")
-            entries = self.table.read(Months.only(*merged_before)).unionByName(unseen)
+            entries = self.table.read(Months.only(*batch.delivered())).unionByName(unseen)
         self.table.replace_months(entries)
 
     def _column_notes(self) -> Journal:

@@ -19,7 +19,7 @@ RATES = ("viewport", "interactions", "interacted")
 # A partner's share of rows in each of this many most common programs is a feature too.
 PROGRAM_FEATURES = 24
 
-PARTNER = ("partner", "known_type", "split")
+LABEL = ("known_type", "split")
 
 
 def traffic_by_program(inputs: Inputs) -> DataFrame:
@@ -27,11 +27,11 @@ def traffic_by_program(inputs: Inputs) -> DataFrame:
 
     The length of the name holds a fifth of the labelled partners back for testing. It is never a feature.
     """
-    split = (
-        F.when(F.isnull("known_type"), "unlabelled").when(F.length("partner") % 5 == 0, "test").otherwise("train")
-    )
-    rates = {name: f"CASE WHEN {name} BETWEEN 0 AND impressions THEN try_divide({name}, impressions) END" for name in RATES}
-    sums = [F.expr(f"{function}({rate}) AS {name}_{function}") for name, rate in rates.items() for function in ("sum", "count")]
+    split = F.when(F.isnull("known_type"), "unlabelled").when(F.length("partner") % 5 == 0, "test").otherwise("train")
+    sums = []
+    for name in RATES:
+        rate = F.expr(f"CASE WHEN {name} BETWEEN 0 AND impressions THEN try_divide({name}, impressions) END")
+        sums += [F.sum(rate).alias(f"{name}_sum"), F.count(rate).alias(f"{name}_count")]
     return (
         inputs["inline_fact"]
         .where("partner IS NOT NULL")
@@ -46,9 +46,11 @@ def partner_features(traffic: DataFrame) -> DataFrame:
     """One row for each partner with its ``feed_rows`` and its ``features``, all between 0 and 1."""
     common = traffic.where("split = 'train'").groupBy("program").agg(F.sum("rows").alias("rows"))
     programs = [row.program for row in common.orderBy(F.desc("rows"), "program").take(PROGRAM_FEATURES)]
-    shares = [ratio(total(F.when(F.col("program").eqNullSafe(name), F.col("rows"))), F.sum("rows")) for name in programs]
+    rows = F.col("rows")
+    shares = [ratio(total(F.when(F.col("program").eqNullSafe(name), rows)), F.sum(rows)) for name in programs]
     rates = [F.sqrt(F.zeroifnull(ratio(F.sum(f"{name}_sum"), F.sum(f"{name}_count")))) for name in RATES]
-    return traffic.groupBy(*PARTNER).agg(F.sum("rows").alias("feed_rows"), F.array(*shares, *rates).alias("features"))
+    features = F.array(*shares, *rates).alias("features")
+    return traffic.groupBy("partner", *LABEL).agg(F.sum(rows).alias("feed_rows"), features)
 
 
 def classify(partners: DataFrame) -> DataFrame:
@@ -74,9 +76,9 @@ def classify(partners: DataFrame) -> DataFrame:
 
 
 def predict_partner_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict every content partner's type from its traffic, and write the predictions for those without a known one."""
+    """Predict every content partner's type from its traffic, and write proposals for those without a known one."""
     partners = materialize(partner_features(materialize(traffic_by_program(Inputs(spark, data_dir)))))
-    predictions = classify(partners).select("partner", "feed_rows", "known_type", "split", "predicted_type", "confidence")
-    proposals = predictions.where("split = 'unlabelled'").drop("known_type", "split")
+    predictions = classify(partners).select("partner", "feed_rows", *LABEL, "predicted_type", "confidence")
+    proposals = predictions.where("split = 'unlabelled'").drop(*LABEL)
     Outputs(spark, output_dir).save(proposals, "proposals", "partner_types")
     return predictions

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from monthbook.functions import text_array
 from monthbook.operators.columns import quoted
+from monthbook.periods import PERIOD
 
 
 def append_history(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -33,6 +35,21 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(append_history, parts)
 
 
+def fill_grid(months: DataFrame, key: str, expected: Sequence[str]) -> DataFrame:
+    """From at most one row for each ``key`` and period, make one for each expected key in every period that occurs.
+
+    The other columns are null in the rows that are added. The keys must be few, since a period's are gathered in a map.
+    """
+    figures = F.struct(*(name for name in months.columns if name not in (key, PERIOD)))
+    return (
+        months.groupBy(PERIOD)
+        .agg(F.map_from_entries(F.collect_list(F.struct(key, figures))).alias("_by_key"))
+        .withColumn(key, F.explode(text_array(expected)))
+        .withColumn("_figures", F.try_element_at("_by_key", key))
+        .select(key, PERIOD, "_figures.*")
+    )
+
+
 def dedup_keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key by the ``order`` columns, null being equal to null.
 

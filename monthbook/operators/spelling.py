@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthbook.operators.joins import with_group_totals
+from monthbook.session import materialize
 
 CHUNK_LENGTH = 3
 
 
 def closest_spelling(names: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
-    """Add to distinct names the ``suggestion`` whose form is at the least edit ``distance``, if one is within the limit.
+    """Add to distinct names the ``suggestion`` whose form is at the least edit ``distance``, if within the limit.
 
     Both sides have the text to compare in ``form``; ``known`` also has the ``suggestion``, and the smallest wins a tie.
 
@@ -26,7 +27,8 @@ def closest_spelling(names: DataFrame, known: DataFrame, max_distance: int) -> D
 
     chunks = known.withColumn("start", F.expr(f"explode(sequence(0, {last_start}, {CHUNK_LENGTH}))"))
     rarest_first = Window.partitionBy("suggestion").orderBy("sharers", "start")
-    index = (
+    # Stored, the index has a known size. While that is small, the far more numerous probes are not shuffled.
+    index = materialize(
         with_group_totals(chunks.withColumn("chunk", chunk), ["chunk"], F.count("*").alias("sharers"))
         .withColumn("rarity", F.row_number().over(rarest_first))
         .where(F.col("rarity") <= needed)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from monthbook.concurrency import concurrently
-from monthbook.operators.history import stack
-from monthbook.periods import ALL_MONTHS, PERIOD, Months
+from monthbook.periods import ALL_MONTHS, Months
 from monthbook.sources.batch import Batch
 from monthbook.sources.feeds import FileFeed, TableFeed
 from monthbook.sources.inputs import Inputs
@@ -100,12 +99,3 @@ class Report:
     def rows(self, inputs: Inputs) -> DataFrame:
         """The stage of all months, computed from the inputs without storing anything."""
         return self.read(inputs).rows
-
-
-def stack_reports(inputs: Inputs, columns: Mapping[Report, Sequence[str]]) -> DataFrame:
-    """The rows of several reports in one table: ``report``, the period, and the SQL expressions given for each."""
-
-    def labelled(report: Report) -> DataFrame:
-        return report.rows(inputs).selectExpr(f"'{report.name}' AS report", PERIOD, *columns[report])
-
-    return stack(concurrently(inputs.spark, [partial(labelled, report) for report in columns]))

@@ -34,7 +34,7 @@ def audit_os_campaign_partners(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def unnamed_traffic(ecommerce_feed: DataFrame, trend_feed: DataFrame, inputs: Inputs) -> DataFrame:
-    """The findings of both audits that know a subscriber, with their ``report`` and ``traffic``. Feeds may be streams."""
+    """The findings of both audits that know a subscriber, with ``report`` and ``traffic``. Feeds may be streams."""
 
     def labelled(findings: DataFrame, report: Report, measure: str) -> DataFrame:
         return findings.withColumnRenamed(measure, "traffic").withColumn("report", F.lit(report.name))

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthbook.functions.cells import cell_value
-from monthbook.functions.fiscal import period_of_folder
+from monthbook.functions.fiscal import is_valid_folder, period_of_folder
 from monthbook.functions.keys import ascii_lower
+from monthbook.functions.measures import total
+from monthbook.operators.history import fill_grid, stack
 from monthbook.periods import PERIOD
 from monthbook.plans import catalog
+from monthbook.session import materialize
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.lines import IS_DATA_LINE, ORIGIN
 from monthbook.sources.outputs import Outputs
@@ -27,6 +30,9 @@ MAIN_MEASURES = (
     "EventCount",
 )
 
+# The bad ones among this many lines of a piece are written together: few files, and no task gets a huge piece whole.
+LINES_PER_STRETCH = 10_000_000
+
 
 def _by_file_name(values: dict[str, object]) -> Column:
     """The value listed for the row's file name, or null."""
@@ -42,9 +48,10 @@ def route_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
         | dict.fromkeys(catalog.FILES_WITHOUT_JOB, "no_job")
     )
     route = F.when(F.isnull(PERIOD), "bad_folder").otherwise(F.coalesce(_by_file_name(routes), F.lit("unknown")))
+    file = ["folder", "file_name"]
     deliveries = (
         Inputs(spark, data_dir)
-        .landing.lines.groupBy("folder", "file_name", "delivery")
+        .landing.lines.groupBy(*file, "delivery")
         .agg(
             F.count_distinct("file_id").alias("pieces"),
             F.count_if(F.expr(IS_DATA_LINE)).alias("data_lines"),
@@ -53,33 +60,29 @@ def route_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     latest = F.max(F.struct("delivery", "pieces", "data_lines", "landed_at"))
     return (
-        deliveries.groupBy("folder", "file_name")
+        deliveries.groupBy(*file)
         .agg(latest.alias("latest"), F.sum("data_lines").alias("all_lines"))
         .withColumn(PERIOD, period_of_folder("folder"))
         .withColumns({"route": route, "replaced_lines": F.expr("all_lines - latest.data_lines")})
         .selectExpr("*", "latest.*")
-        .select("folder", "file_name", PERIOD, "route", "delivery", "pieces", "data_lines", "replaced_lines", "landed_at")
+        .select(*file, PERIOD, "route", "delivery", "pieces", "data_lines", "replaced_lines", "landed_at")
     )
 
 
 def missing_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which an extract that a routed report expects is absent or empty, and when it last arrived."""
     expected = catalog.landing_files(catalog.ROUTED_REPORTS)
-    # Stray files only show that their folder exists. They share one name, so a folder's map stays small.
+    # Stray files only show that their folder exists. They share one name, so that names stay few.
     file_name = F.when(F.col("file_name").isin(expected), F.col("file_name")).otherwise("")
-    folders = (
+    earlier = Window.partitionBy("file_name").orderBy(PERIOD).rowsBetween(Window.unboundedPreceding, -1)
+    return (
         Inputs(spark, data_dir)
         .landing.lines.groupBy("folder", file_name.alias("file_name"), "delivery")
         .agg(F.bool_or(F.expr(IS_DATA_LINE)).alias("has_data"))
         .groupBy(period_of_folder("folder").alias(PERIOD), "file_name")
         .agg(F.max_by("has_data", "delivery").alias("has_data"))
-        .groupBy(PERIOD)
-        .agg(F.map_from_entries(F.collect_list(F.struct("file_name", "has_data"))).alias("files"))
-    )
-    earlier = Window.partitionBy("file_name").orderBy(PERIOD).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        folders.withColumn("file_name", F.explode(F.when(F.isnotnull(PERIOD), F.lit(expected))))
-        .withColumn("has_data", F.try_element_at("files", "file_name"))
+        .where(F.isnotnull(PERIOD))
+        .transform(fill_grid, "file_name", expected)
         .select(
             PERIOD,
             "file_name",
@@ -127,7 +130,47 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     )
     # A folder name cannot hold every file name, so the exact name stays a column of its own.
     filed = bad_lines.withColumn("file", F.substring(F.regexp_replace("file_name", r"[^\w.-]", "_"), 1, 100))
-    return Outputs(spark, output_dir).save(filed, "quarantine", partition_by=["file", PERIOD]).drop("file")
+    stretch = F.floor(F.col("line_no") / LINES_PER_STRETCH)
+    gathered = filed.repartition(spark.sparkContext.defaultParallelism, "file_id", stretch)
+    return Outputs(spark, output_dir).save(gathered, "quarantine", partition_by=["file", PERIOD]).drop("file")
+
+
+def redelivery_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each corrected extract, how many records its latest delivery kept, added and removed against the one before.
+
+    Records are equal if they have the same cells under the same names, wherever they stand. Repeats count each time.
+    """
+    landing, file = Inputs(spark, data_dir).landing, ["folder", "file_name"]
+    newest_first = Window.partitionBy(*file).orderBy(F.desc("delivery"))
+    compared = materialize(
+        landing.lines.select(*file, "delivery")
+        .distinct()
+        .withColumns({"age": F.row_number().over(newest_first), "before": F.lead("delivery").over(newest_first)})
+        .where(is_valid_folder("folder") & F.expr("age = 2 OR age = 1 AND before IS NOT NULL"))
+        .selectExpr(*file, "delivery", "age = 1 AS is_latest")
+    )
+    headers = landing.headers().selectExpr("file_id", "width", "names", "false AS refused")
+    cell = cell_value("get(cells, int(array_position(names, name)) - 1)")
+    filled = f"filter(transform(array_distinct(names), name -> struct(name, {cell} AS value)), c -> isnotnull(c.value))"
+    records = (
+        landing.split(landing.lines.join(compared, [*file, "delivery"]), headers)
+        .where("reason IS NULL")
+        .groupBy(*file, F.sort_array(F.expr(filled)))
+        .agg(F.count_if("is_latest").alias("now"), F.count_if(~F.col("is_latest")).alias("then"))
+        .select(*file, "now", "then")
+    )
+    kept = total(F.least("now", "then"))
+    return (
+        stack([compared, records])
+        .groupBy(period_of_folder("folder").alias(PERIOD), "file_name")
+        .agg(
+            F.max("delivery").alias("delivery"),
+            F.min("delivery").alias("replaced_delivery"),
+            kept.alias("kept"),
+            (total("now") - kept).alias("added"),
+            (total("then") - kept).alias("removed"),
+        )
+    )
 
 
 def history_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

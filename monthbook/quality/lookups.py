@@ -1,4 +1,4 @@
-"""Checks on the hand-kept lookups: keys that multiply rows, keys that are missing, and prices that lose revenue.
+"""Checks on the hand-kept lookups: keys that multiply rows or are missing, changed values, and prices that fail.
 
 Each check reduces the feeds to one row a key before it meets a lookup.
 """
@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from monthbook.functions.keys import ascii_lower
 from monthbook.functions.measures import is_price, total
 from monthbook.operators.history import stack
 from monthbook.operators.joins import join_matching_nulls
@@ -40,6 +41,7 @@ def _keys_asked(feed: DataFrame, lookups: dict[str, tuple[str, str]], traffic: s
 def audit_lookup_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each repeated lookup key, the rows and impressions that it adds to the inline and campaign reports."""
     inputs = Inputs(spark, data_dir)
+    inputs.open("inline_fact", "campaign_fact", *CONTENT_LOOKUPS, *CAMPAIGN_LOOKUPS)
     entries = stack(
         inputs[lookup].selectExpr(f"'{lookup}' AS lookup", f"{key} AS lookup_key", "array(*) AS entry")
         for lookup, (_, key) in (CONTENT_LOOKUPS | CAMPAIGN_LOOKUPS).items()
@@ -63,16 +65,15 @@ def audit_lookup_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unmapped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A worklist of partners, products and countries in the content feeds that their lookup lacks, busiest first."""
-    inputs = Inputs(spark, data_dir)
+def _unmapped_content_keys(inputs: Inputs, lookups: dict[str, tuple[str, str]]) -> DataFrame:
+    inline, logos, *tables = inputs.open("inline_fact", "logo_fact", *lookups)
     mapped = stack(
-        inputs[lookup].selectExpr(f"'{lookup}' AS lookup", f"{key} AS lookup_key")
-        for lookup, (_, key) in CONTENT_LOOKUPS.items()
+        table.selectExpr(f"'{lookup}' AS lookup", f"{key} AS lookup_key")
+        for table, (lookup, (_, key)) in zip(tables, lookups.items())
     )
-    unmapped = (
-        _keys_asked(with_period(inputs["inline_fact"]), CONTENT_LOOKUPS, "impressions")
-        .union(_keys_asked(with_period(inputs["logo_fact"]), CONTENT_LOOKUPS, "impression"))
+    return (
+        _keys_asked(with_period(inline), lookups, "impressions")
+        .union(_keys_asked(with_period(logos), lookups, "impression"))
         .where("lookup_key IS NOT NULL")
         .join(mapped, KEY, "left_anti")
         .groupBy(*KEY)
@@ -83,9 +84,67 @@ def unmapped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(PERIOD).alias("last_period"),
         )
     )
+
+
+def unmapped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A worklist of partners, products and countries in the content feeds that their lookup lacks, busiest first."""
+    unmapped = _unmapped_content_keys(Inputs(spark, data_dir), CONTENT_LOOKUPS)
     return number_rows(unmapped, ["lookup"], [F.desc("traffic"), F.asc("lookup_key")], "priority")
 
 
+def suggest_product_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmapped product numbers that differ from a mapped one only in ASCII case, outer spaces or leading zeros.
+
+    Of several such ``candidates`` the smallest is suggested.
+    """
+    inputs = Inputs(spark, data_dir)
+    form = F.ltrim(ascii_lower(F.trim("pn")), F.lit("0")).alias("form")
+    unmapped = _unmapped_content_keys(inputs, {"product_map": CONTENT_LOOKUPS["product_map"]})
+    known = inputs["product_map"].select("pn", form).where("form != ''").groupBy("form")
+    return (
+        unmapped.withColumnRenamed("lookup_key", "pn")
+        .select("pn", "feed_rows", "traffic", form)
+        .join(known.agg(F.min("pn").alias("suggestion"), F.count_distinct("pn").alias("candidates")), "form")
+        .drop("form")
+    )
+
+
+def stale_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Looked-up values in the old e-commerce master that their lookup no longer gives, with their rows and revenue.
+
+    A value is stale if the lookup has values for the row's key, but not this one. The smallest of them is shown.
+    """
+    inputs = Inputs(spark, data_dir)
+    partners, code_maps, countries = inputs.open("partner_map", "code_maps", "geo_map")
+    # Each looked-up column with the column that holds its key, its lookup and the lookup's key.
+    sources = {
+        **dict.fromkeys(["partner_rollup", "partner_type", "account_type"], ("partner", partners, "partner")),
+        "country_name": ("lcid", code_map(code_maps, "lcid"), "map_key"),
+        "sales_region": ("country_name", countries, "country_name"),
+    }
+    present = (
+        stack(
+            lookup.selectExpr(f"'{name}' AS column_name", f"{key} AS lookup_key", f"{name} AS value")
+            for name, (_, lookup, key) in sources.items()
+        )
+        .where("value IS NOT NULL")
+        .groupBy("column_name", "lookup_key")
+        .agg(F.collect_set("value").alias("present_values"))
+    )
+    triples = ", ".join(f"'{name}', {key}, {name}" for name, (key, _, _) in sources.items())
+    stored = (
+        inputs.old_histories.read(ecommerce.OLD_MASTER_FILE, ecommerce.LAYOUT)
+        .rows.selectExpr(f"stack({len(sources)}, {triples}) (column_name, lookup_key, stored_value)", "total_revenue")
+        .groupBy("column_name", "lookup_key", "stored_value")
+        .agg(F.count("*").alias("row_count"), total("total_revenue").alias("revenue"))
+    )
+    return (
+        join_matching_nulls(stored, present, ["column_name", "lookup_key"])
+        .where("stored_value IS NULL OR NOT array_contains(present_values, stored_value)")
+        .select(*stored.columns, F.array_min("present_values").alias("present_value"))
+    )
+
+
 def audit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product in carts, whether its price is missing, repeated or unreadable, or its key shared by another."""
     inputs = Inputs(spark, data_dir)

@@ -12,11 +12,12 @@ from monthbook.concurrency import concurrently
 from monthbook.functions import fiscal, keys, legacy
 from monthbook.functions.measures import total
 from monthbook.jobs.loads import read_master_by_month
+from monthbook.jobs.report_rows import ReportRows
 from monthbook.operators.columns import stamp_period
-from monthbook.operators.history import stack
+from monthbook.operators.history import fill_grid, stack
 from monthbook.periods import PERIOD
 from monthbook.plans import campaigns, content, ecommerce, placements
-from monthbook.plans.model import Report, stack_reports
+from monthbook.plans.model import Report
 from monthbook.sources.inputs import Inputs
 
 # The main reports with the measure that counts as their traffic.
@@ -64,25 +65,17 @@ def ecommerce_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.selectExpr(*delivered.columns, "report_rows - kept AS added_by_lookups", "report_rows")
 
 
-def archive_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_control_totals(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Rows and traffic of the main reports in each month and up to it: what each month's archive must add up to."""
-    inputs = Inputs(spark, data_dir)
-    rows = stack_reports(inputs, {report: [f"{measure} AS traffic"] for report, measure in TRAFFIC.items()})
-    months = (
-        rows.groupBy(PERIOD, "report")
-        .agg(F.struct(F.count("*").alias("rows"), total("traffic").alias("traffic")).alias("figures"))
-        .groupBy(PERIOD)
-        .agg(F.map_from_entries(F.collect_list(F.struct("report", "figures"))).alias("by_report"))
-    )
+    columns = {report: [f"{measure} AS traffic"] for report, measure in TRAFFIC.items()}
     so_far = Window.partitionBy("report").orderBy(PERIOD).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        months.withColumn("report", F.explode(F.lit([report.name for report in TRAFFIC])))
-        .selectExpr(
-            "report",
-            PERIOD,
-            "coalesce(try_element_at(by_report, report).rows, 0) AS month_rows",
-            "coalesce(try_element_at(by_report, report).traffic, 0) AS month_traffic",
-        )
+        ReportRows(spark, data_dir, published_dir)
+        .stacked(columns)
+        .groupBy("report", PERIOD)
+        .agg(F.count("*").alias("month_rows"), F.sum("traffic").alias("month_traffic"))
+        .transform(fill_grid, "report", [report.name for report in TRAFFIC])
+        .fillna(0)
         .withColumns({f"archive_{figure}": F.sum(f"month_{figure}").over(so_far) for figure in ("rows", "traffic")})
     )
 

@@ -4,7 +4,8 @@ WITH products AS (
     WHERE origin = 'table' AND fate = 'kept' AND add_to_cart_qty > 0
     GROUP BY ALL
 ), prices AS (
-    SELECT map_key AS concat_key, count(*) AS listed, min(price) AS price FROM code_maps WHERE map_name = 'price' GROUP BY ALL
+    SELECT map_key AS concat_key, count(*) AS listed, min(price) AS price
+    FROM code_maps WHERE map_name = 'price' GROUP BY ALL
 )
 SELECT products.*, coalesce(listed, 0) AS price_rows,
        CASE WHEN listed IS NULL THEN 'missing'

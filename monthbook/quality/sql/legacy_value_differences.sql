@@ -14,7 +14,8 @@ WITH pairs AS (
            CASE WHEN calendar_quarter = 'Q1' THEN 'Q1' WHEN fiscal_period % 100 <> 6 THEN 'Q2' END
     FROM {{report_quarterly_review}}
     UNION ALL
-    SELECT 'topic_id', fiscal_period, regexp_replace(topic_id, '^node:ms:', ''), regexp_replace(topic_id, '^[nodems:]*', '')
+    SELECT 'topic_id', fiscal_period, regexp_replace(topic_id, '^node:ms:', ''),
+           regexp_replace(topic_id, '^[nodems:]*', '')
     FROM campaign_fact JOIN {{calendar}} USING (report_month)
     WHERE feed = 'gated'
 )

@@ -1,6 +1,7 @@
 WITH records AS (
     SELECT file_name = 'ecomm_raw.csv' AS in_master, txt['Fiscal Year'] AS fiscal_year,
-           IF(in_master, nullif(regexp_replace(txt['Month'], '[^A-Za-z]', '', 'g'), ''), txt['Month_text']) AS month_text,
+           IF(in_master, nullif(regexp_replace(txt['Month'], '[^A-Za-z]', '', 'g'), ''),
+              txt['Month_text']) AS month_text,
            whole['Logos Served'] AS logos, TRY_CAST(fraction['Total Revenue'] AS DECIMAL(38, 2)) AS revenue
     FROM {{old_records}}
     WHERE file_name IN ('ecomm_raw.csv', 'ecomm_bi.csv')

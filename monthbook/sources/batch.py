@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 from monthbook.operators.history import append_history
 from monthbook.periods import PERIOD
 from monthbook.sources.layout import FileColumn
+from monthbook.sources.period_table import Delivered
 
 
 @dataclass(frozen=True)
 class Batch:
-    """All parts are lazy and carry ``fiscal_period``.
+    """All parts are lazy, and all tables carry ``fiscal_period``.
 
-    ``delivered`` has a row for everything that arrived, so that a month is known even if it yields no rows.
+    ``delivered`` tells the months that arrived, so that a month is known even if it yields no rows.
     ``rejects`` are the lines of text files that could not be read, and ``columns`` are the headers of open files.
     """
 
     rows: DataFrame
-    delivered: DataFrame
+    delivered: Delivered
     rejects: DataFrame | None = None
     columns: DataFrame | None = None
 
@@ -35,7 +36,7 @@ class Batch:
             return self
         return Batch(
             append_history(earlier.rows, self.rows),
-            earlier.delivered.union(self.delivered),
+            lambda: {*earlier.delivered(), *self.delivered()},
             _union(earlier.rejects, self.rejects),
             _union(earlier.columns, self.columns),
         )

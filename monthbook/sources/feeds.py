@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthbook.functions.fiscal import period_of
@@ -13,6 +14,7 @@ from monthbook.periods import ALL_MONTHS, PERIOD, Months
 from monthbook.sources.batch import Batch
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.lines import TextFile
+from monthbook.sources.period_table import periods_in
 
 
 def with_period(rows: DataFrame) -> DataFrame:
@@ -28,12 +30,13 @@ class TableFeed:
     name: str | None
     extract: TextFile
 
+    def is_own_row(self) -> Column:
+        return F.col("feed") == self.name if self.name else F.lit(True)
+
     def select(self, table: DataFrame, months: Months = ALL_MONTHS) -> DataFrame:
         """This feed's rows of the table, or of a stream of it. A missing column is an error."""
         needed = ["report_month", *self.extract.layout.names, *(["feed"] if self.name else [])]
-        rows = require_columns(table, needed, self.table)
-        if self.name:
-            rows = rows.where(F.col("feed") == self.name)
+        rows = require_columns(table, needed, self.table).where(self.is_own_row())
         if months != ALL_MONTHS:
             # The intake stores tables by period, so that other months need not even be opened.
             rows = rows.where(months.holds_period() if PERIOD in rows.columns else months.holds_day("report_month"))
@@ -44,7 +47,7 @@ class TableFeed:
 
     def read(self, inputs: Inputs, months: Months = ALL_MONTHS) -> Batch:
         rows = self.rows(inputs, months)
-        return Batch(rows, delivered=rows.select(PERIOD))
+        return Batch(rows, delivered=cache(partial(periods_in, rows)))
 
 
 @dataclass(frozen=True)

@@ -60,6 +60,9 @@ class Folder:
         if target.exists() or not self._system.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def set_aside(self) -> None:
+        self.move_to(self.spare())
+
     def replace(self, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a path that becomes this folder. If it fails, what stood here stays untouched."""
         if not self.exists():
@@ -67,7 +70,7 @@ class Folder:
             return
         draft = self.spare()
         write(draft.path)
-        self.move_to(self.spare())
+        self.set_aside()
         draft.move_to(self)
 
     def read_text(self, name: str) -> str:

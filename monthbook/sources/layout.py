@@ -111,10 +111,10 @@ class Layout:
 
     def to_file(self, rows: DataFrame, delivered: Sequence[FileColumn] = (), keep: Sequence[str] = ()) -> DataFrame:
         """Rows as they are written to a file: one column for each header, followed by those in ``keep``."""
-        headers = dict(zip(self.names, self.headers))
-        columns = self.arrange(delivered)
-        values = [rows[name] if declared else F.try_element_at(OTHER_COLUMNS, F.lit(name)) for name, declared in columns]
-        return rows.select(*values, *keep).toDF(*(headers[name] if declared else name for name, declared in columns), *keep)
+        columns, header_of = self.arrange(delivered), dict(zip(self.names, self.headers))
+        values = [name if declared else F.try_element_at(OTHER_COLUMNS, F.lit(name)) for name, declared in columns]
+        headers = [header_of[name] if declared else name for name, declared in columns]
+        return rows.select(*values, *keep).toDF(*headers, *keep)
 
 
 def list_other_columns(rows: DataFrame) -> DataFrame:

@@ -7,9 +7,8 @@ each piece and joined to the piece's lines, so lines are never grouped by file a
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,10 +84,10 @@ class LineTable:
         with_cells = lines.where(IS_DATA_LINE).withColumn("cells", self._cells())
         return _judge(with_cells, F.when(~badly_quoted("cells"), F.array_size("cells")), headers)
 
-    def parse(self, file: TextFile, chosen: Column, carry: Sequence[str] = ()) -> Batch:
+    def parse(self, file: TextFile, chosen: Column, periods: Collection[int], carry: Sequence[str] = ()) -> Batch:
         """Read the chosen lines of a file as typed records, finding each column by its name in the piece's header.
 
-        ``carry`` names further columns of the lines that the records keep.
+        ``periods`` are those of the chosen lines. ``carry`` names further columns of the lines that the records keep.
         """
         chosen = (F.col("file_name") == file.name) & chosen
         lines, headers = self.lines.where(chosen), _locate_columns(self.headers(), file)
@@ -96,7 +95,7 @@ class LineTable:
         rejects = _judge(lines.where(IS_DATA_LINE), self._cell_count(), headers).where("reason IS NOT NULL")
         return Batch(
             rows=records.selectExpr(PERIOD, *ORIGIN, *carry, *_read_fields(file.layout)),
-            delivered=lines.select(PERIOD),
+            delivered=lambda: periods,
             rejects=rejects.selectExpr(PERIOD, *REJECT_COLUMNS),
             columns=_delivered_columns(self.headers().where(chosen), file) if file.layout.is_open else None,
         )
@@ -117,7 +116,7 @@ class OldHistories(LineTable):
         super().__init__(lines.withColumn(PERIOD, F.lit(OLD_PERIOD)), ",")
 
     def read(self, file_name: str, layout: Layout) -> Batch:
-        return self.parse(TextFile(file_name, layout), F.lit(True))
+        return self.parse(TextFile(file_name, layout), F.lit(True), [OLD_PERIOD])
 
 
 class LandingArea(LineTable):
@@ -131,27 +130,25 @@ class LandingArea(LineTable):
         super().__init__(lines.withColumn(PERIOD, period_of_folder("folder")), "\t")
 
     @once
-    def deliveries(self, file_name: str) -> dict[int, list[int]]:
-        """The rising delivery numbers of a file for each period in which it arrived."""
-        arrivals = self.lines.where(F.col("file_name") == file_name).select(PERIOD, "delivery").distinct()
-        by_period = defaultdict(list)
-        for period, delivery in sorted(row for row in arrivals.collect() if row[PERIOD]):
-            by_period[period].append(delivery)
-        return dict(by_period)
+    def latest_deliveries(self, file_name: str) -> dict[int, int]:
+        """A file's highest delivery in each period in which it arrived. The headers are gathered meanwhile."""
+        by_folder = self.lines.where(F.col("file_name") == file_name).groupBy("folder")
+        latest = by_folder.agg(period_of_folder("folder"), F.max("delivery"))
+        folders, _ = concurrently(self.lines.sparkSession, [latest.collect, self.headers])
+        return {period: delivery for _, period, delivery in folders if period}
 
     def read(self, file: TextFile, months: Months = ALL_MONTHS, carry: Sequence[str] = ()) -> Batch:
         """The records of a file's latest delivery in each of the months."""
-        deliveries, _ = concurrently(self.lines.sparkSession, [partial(self.deliveries, file.name), self.headers])
-        latest = [(period, numbers[-1]) for period, numbers in deliveries.items() if period in months]
-        return self.read_deliveries(file, latest, carry)
+        latest = self.latest_deliveries(file.name)
+        return self.read_deliveries(file, {period: latest[period] for period in latest if period in months}, carry)
 
-    def read_deliveries(self, file: TextFile, chosen: Iterable[tuple[int, int]], carry: Sequence[str] = ()) -> Batch:
-        """The records of the given pairs of period and delivery. The filter is literal, so it prunes the scan."""
+    def read_deliveries(self, file: TextFile, chosen: Mapping[int, int], carry: Sequence[str] = ()) -> Batch:
+        """The records of one chosen delivery for each period. The filter is literal, so it prunes the scan."""
         folders = defaultdict(list)
-        for period, delivery in chosen:
+        for period, delivery in chosen.items():
             folders[delivery].append(f"'{folder_name(period)}'")
         filters = [f"delivery = {number} AND folder IN ({', '.join(names)})" for number, names in folders.items()]
-        return self.parse(file, F.expr(" OR ".join(filters) or "false"), carry)
+        return self.parse(file, F.expr(" OR ".join(filters) or "false"), list(chosen), carry)
 
     def only_current(self, rows: DataFrame, *file_names: str) -> DataFrame:
         """Of lines or headers, those of the latest deliveries in valid folders: of the named files, or else of all."""

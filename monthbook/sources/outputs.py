@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from monthbook.operators.columns import select_layout
 from monthbook.session import scratch_folder
 from monthbook.sources.filesystem import Folder
-from monthbook.sources.period_table import PeriodTable
+from monthbook.sources.period_table import Delivered, PeriodTable
 
 
 class Outputs:
@@ -28,8 +28,8 @@ class Outputs:
         Folder(self.spark, path).replace(rows.write.partitionBy(*partition_by).parquet)
         return select_layout(self.spark.read.schema(rows.schema).parquet(path), rows.columns)
 
-    def save_months(self, rows: DataFrame, delivered: DataFrame | None, area: str, *names: str) -> PeriodTable:
-        """Replace the delivered months of a table that is stored by month."""
-        table = PeriodTable.like(rows, self.path(area, *names))
+    def save_months(self, rows: DataFrame, delivered: Delivered | None, area: str, *names: str) -> PeriodTable:
+        """Replace the delivered months of a table of findings or summaries."""
+        table = PeriodTable.like(rows, self.path(area, *names), sparse=True)
         table.replace_months(rows, delivered)
         return table

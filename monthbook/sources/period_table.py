@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from monthbook.concurrency import concurrently
 from monthbook.periods import ALL_MONTHS, OLD_PERIOD, PERIOD, Months, next_period
 from monthbook.sources.filesystem import Folder
 
+# Tells the periods for which anything arrived. That can take a scan, so it is asked only if months have to be replaced.
+Delivered = Callable[[], Collection[int]]
+
 # Spark puts the same random id into the names of all files of one write.
 _WRITE_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
@@ -25,22 +29,32 @@ def no_rows(spark: SparkSession, column_types: Mapping[str, str]) -> DataFrame:
 
 
 class PeriodTable:
-    """A stored table whose columns are ``fiscal_period`` and the given ones. Until it is written, it reads as empty."""
+    """A stored table whose columns are ``fiscal_period`` and the given ones. Until it is written, it reads as empty.
+
+    Rows are not shuffled on their way in: a month is written by as many tasks as read it. A ``sparse`` table, such as a
+    list of findings, would get a tiny file from each of them, so its rows are rebalanced into files of a good size.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, column_types: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, path: str, column_types: Mapping[str, str], sparse: bool = False):
         self.spark = spark
         self.path = path
         self.column_types = dict(column_types) if PERIOD in column_types else {PERIOD: "int", **column_types}
+        self._sparse = sparse
         self._folder = Folder(spark, path)
 
     @classmethod
-    def like(cls, rows: DataFrame, path: str) -> PeriodTable:
+    def like(cls, rows: DataFrame, path: str, sparse: bool = False) -> PeriodTable:
         """A table with the columns of the given rows."""
-        return cls(rows.sparkSession, path, dict(rows.dtypes))
+        return cls(rows.sparkSession, path, dict(rows.dtypes), sparse)
+
+    def exists(self) -> bool:
+        """Whether the table was written. A first write that died in its commit left Spark's work folder behind."""
+        return self._folder.exists() and not (self._folder / "_temporary").exists()
 
     def periods(self) -> list[int]:
         """The periods that have rows, from the folder listing alone."""
-        return sorted(int(name.partition("=")[2]) for name in self._folder.names() if name.startswith(f"{PERIOD}="))
+        names = self._folder.names() if self.exists() else []
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{PERIOD}="))
 
     def version(self, period: int) -> str:
         """An id of a stored month that changes whenever the month is replaced."""
@@ -52,7 +66,7 @@ class PeriodTable:
         return Months.between(None if last == OLD_PERIOD else min(next_period(last), period), period)
 
     def read(self, months: Months = ALL_MONTHS) -> DataFrame:
-        if not self._folder.exists():
+        if not self.exists():
             return no_rows(self.spark, self.column_types)
         schema = ", ".join(f"{name} {kind}" for name, kind in self.column_types.items())
         rows = self.spark.read.schema(schema).parquet(self.path).selectExpr(*self.column_types)
@@ -62,23 +76,23 @@ class PeriodTable:
         """The table as it stood when ``period`` was its latest month."""
         return self.read(Months.between(None, period))
 
-    def replace_months(self, rows: DataFrame, delivered: DataFrame | None = None) -> None:
+    def replace_months(self, rows: DataFrame, delivered: Delivered | None = None) -> None:
         """Replace the months that occur in ``rows``, so that loading a month twice equals loading it once.
 
-        ``delivered`` is what the rows were made from. A stored month that occurs there but yields no rows any more is
-        cleared. The rows may come from this table itself.
+        A month that was ``delivered`` but yields no rows any more is cleared. The rows may come from this table itself.
         """
-        if not self._folder.exists():
+        if not self.exists():
             self._create(rows)
             return
-        reloaded = [] if delivered is None else periods_in(delivered.where(F.col(PERIOD).isin(self.periods())))
-        draft = self.draft(rows)
-        for period in sorted({*draft.periods(), *reloaded}):
+        draft, periods = concurrently(self.spark, [partial(self.draft, rows), delivered or set])
+        for period in sorted({*draft.periods(), *periods}):
             self.take_month(draft, period)
 
     def draft(self, rows: DataFrame) -> PeriodTable:
         """Write rows to a table out of sight, from which :meth:`take_month` brings them in."""
-        draft = PeriodTable(self.spark, self._folder.spare().path, self.column_types)
+        if self._folder.exists() and not self.exists():
+            self._folder.set_aside()
+        draft = PeriodTable(self.spark, self._folder.spare().path, self.column_types, self._sparse)
         draft._create(rows)
         return draft
 
@@ -98,5 +112,5 @@ class PeriodTable:
         return self._folder / f"{PERIOD}={period}"
 
     def _create(self, rows: DataFrame) -> None:
-        """The rows are not shuffled: a month is written by as many tasks as read it."""
-        rows.write.partitionBy(PERIOD).parquet(self.path)
+        rows = rows.hint("rebalance", PERIOD) if self._sparse else rows
+        self._folder.replace(rows.write.partitionBy(PERIOD).parquet)

@@ -1,7 +1,8 @@
 -- Every line that is not broken, with maps from header name to its text, its whole number and its fractional number.
 WITH named AS (
     SELECT *,
-           [{key: name, value: cells[list_position(names, name)]} FOR name IN list_sort(list_distinct(names))] AS entries
+           [{key: name, value: cells[list_position(names, name)]}
+            FOR name IN list_sort(list_distinct(names))] AS entries
     FROM {{split_lines}}
     WHERE is_data AND len(cells) <= len(names)
 )

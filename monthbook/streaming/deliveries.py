@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from monthbook.concurrency import concurrently
 from monthbook.operators.columns import select_layout
-from monthbook.periods import PERIOD
 from monthbook.plans.extracts import PUBLISHER
 from monthbook.plans.model import Report
 from monthbook.sources.filesystem import Journal
@@ -35,8 +34,9 @@ class DeliveryLoader:
         self._inputs = inputs
         self._notes = Journal(inputs.spark, outputs.path("notes", report.name, "deliveries"))
         column_types = dict.fromkeys(ORIGIN, "bigint") | report.history.layout.column_types
-        self.history = PeriodTable(inputs.spark, outputs.path("live", report.name), column_types)
-        self.rejects = PeriodTable(inputs.spark, outputs.path("live", f"{report.name}_rejects"), REJECT_COLUMNS)
+        path = outputs.path("live", report.name)
+        self.history = PeriodTable(inputs.spark, path, column_types)
+        self.rejects = PeriodTable(inputs.spark, f"{path}_rejects", REJECT_COLUMNS, sparse=True)
         self.writer: DataStreamWriter = stream.writeStream.foreachBatch(self.load_batch).option(
             "checkpointLocation", outputs.path("progress", report.name)
         )
@@ -44,14 +44,14 @@ class DeliveryLoader:
     def load_batch(self, lines: DataFrame, batch_id: int) -> None:
         landing, extract = LandingArea(lines), self._report.feed.extract
         held = dict(pair for note in self._notes.entries() if note["batch"] < batch_id for pair in note["deliveries"])
-        arrived = {period: numbers[-1] for period, numbers in landing.deliveries(extract.name).items()}
-        accepted = [(period, number) for period, number in arrived.items() if number >= held.get(period, number)]
+        arrived = landing.latest_deliveries(extract.name)
+        accepted = {period: number for period, number in arrived.items() if number >= held.get(period, number)}
         if not accepted:
             return
 
         def store(table: PeriodTable, rows: DataFrame) -> None:
             draft = table.draft(select_layout(rows, table.column_types))
-            for period, number in accepted:
+            for period, number in accepted.items():
                 if number > held.get(period, number):
                     table.clear_month(period)
                 table.take_month(draft, period, part=f"batch={batch_id}")
@@ -60,7 +60,7 @@ class DeliveryLoader:
         stage = self._report.stage(batch.rows, self._inputs)
         tasks = [partial(store, self.history, stage), partial(store, self.rejects, batch.rejects)]
         concurrently(lines.sparkSession, tasks)
-        self._notes.append({"batch": batch_id, "deliveries": accepted})
+        self._notes.append({"batch": batch_id, "deliveries": list(accepted.items())})
 
 
 def stream_drop_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -54,7 +54,8 @@ class LatestByKey:
         if batch_id and batch_id % self._compact_every == 0:
             earlier = self._changes(changed.sparkSession, batch_id - 1)
             changed = self._latest(earlier.unionByName(changed.withColumn("batch", F.lit(batch_id))))
-        (self._folder / f"batch={batch_id}").replace(changed.write.parquet)
+        writer = changed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        (self._folder / f"batch={batch_id}").replace(writer.parquet)
 
     def read(self) -> DataFrame:
         """The table after the last batch that was stored completely."""

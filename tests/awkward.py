@@ -20,7 +20,8 @@ from tests.support import FEED_TABLES, landed_piece, old_piece, schema_of
 DECOMPOSED = "e\N{COMBINING ACUTE ACCENT}"
 
 # The last two sort differently by code point and by UTF-16 unit.
-INLINE_TEXTS = ["", " ", "x", "X", "x ", "NA", "null", "a,b", 'a "b"', '"', "a\tb", "#1", "\\", "é", DECOMPOSED, "ﬁ", "😀"]
+INLINE_TEXTS = ["", " ", "x", "X", "x ", "NA", "null", "a,b", 'a "b"', '"', "a\tb", "#1", "\\"]
+INLINE_TEXTS += ["é", DECOMPOSED, "ﬁ", "😀"]
 TEXTS = [None, None, *INLINE_TEXTS, "a\nb", "a\r\nb", "\r", f"{BYTE_ORDER_MARK}x"]
 COUNTS = [None, -5, 0, 0, 1, 2, 7, 365, 1000, 1001, 5_000_000_000]
 
@@ -59,8 +60,8 @@ MEANINGFUL = {
     **dict.fromkeys(["access_country_name", "country", "registered_country", "country_name"], COUNTRIES),
 }
 
-NUMBER_CELLS = ["1", "7", "7.0", "007", "-3", "-0", "1001", "7.00", "7.5", "0.005", "-2.675", "+1", " 1", "1,204", "12k"]
-NUMBER_CELLS += ["1e3", "1.", ".5", "-", "٣", "", "NaN", "#N/A", "2147483648", "9" * 19, "9" * 40, "Infinity"]
+NUMBER_CELLS = ["1", "7", "7.0", "007", "-3", "-0", "1001", "7.00", "7.5", "0.005", "-2.675", "+1", " 1", "1,204"]
+NUMBER_CELLS += ["12k", "1e3", "1.", ".5", "-", "٣", "", "NaN", "#N/A", "2147483648", "9" * 19, "9" * 40, "Infinity"]
 LABELS = ["01-Jul", "1-Jul", "'6-Dec", '="07-Jan"', '="="12-Jun""', "01-Aug", "001-Jul", "Jul", "7", '=""', "1-Jul,2"]
 MEANINGFUL_CELLS = {
     "partner": [name for name in PARTNERS if name],

@@ -82,7 +82,7 @@ def test_legacy_calendar_values(year):
 
 @pytest.mark.parametrize(
     "months",
-    [ALL_MONTHS, NEW_MONTHS, Months.only(), Months.only(OLD_PERIOD, 202301, 202302, 202312), Months.between(None, 202306)],
+    [ALL_MONTHS, NEW_MONTHS, Months.only(), Months.only(0, 202301, 202302, 202312), Months.between(None, 202306)],
 )
 def test_a_choice_of_months_filters_days_and_periods_alike(year, months):
     expected = [(period in months,) * 2 for _, period, *_ in FISCAL_2023]

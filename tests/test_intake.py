@@ -11,7 +11,7 @@ import pytest
 from monthbook.cli import main
 from monthbook.periods import Months
 from monthbook.sources.folders import list_files, read_lines, scan_period_drop
-from tests.support import bag, values, written
+from tests.support import bag, data_files, values, written
 
 # The files are made up for the tests; the line with the lone quote is broken on purpose.
 GATED_HEADER = "TopicId\tTopicName\tcountry\tLanguageName\tpartner_name\tdownload\n"
@@ -19,11 +19,12 @@ INLINE_HEADER = (
     "partner\tpn\tinline_content_impressions\tmfr_name\tprogram\taccess_country_name\trequested_language"
     "\tinline_content_viewport\tinline_content_interactions\timpression_w_interaction_all\r\n"
 )
+PARTNER_HEADER = "Partner (Pre-aggregated),Partner Name (Aggregated),Partner Type,Account Type\n"
 WORKING_FOLDER = {
     "extracts/12-2023/content.tsv": INLINE_HEADER + "Acme\t007\t5\r\n",
     "extracts/1-2024/content.tsv": INLINE_HEADER + 'Acme\t7\t365.0\r\n"\r\n',
     "extracts/1-2024/publisher.tsv": "partner\tnote\nAcme\tnew\n",
-    "lookups/partner_map.csv": "Partner (Pre-aggregated),Partner Name (Aggregated),Partner Type,Account Type\nAcme,,,Key",
+    "lookups/partner_map.csv": PARTNER_HEADER + "Acme,,,Key",
     "lookups/product_map.csv": '\N{BYTE ORDER MARK}PN,Product,Model,Notes\n007,Laptop,"Book, 13""",x\n',
     "lookups/geo_map.csv": "country_name,sales_region\n",
     "masters/publisher_raw.csv": "\N{BYTE ORDER MARK}partner,year\nBolt,2022\n",
@@ -57,7 +58,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
 
 
 def test_a_scan_finds_files_and_folders_of_pieces(spark, tmp_path):
-    put(tmp_path, dict.fromkeys(["1-2024/a.tsv", "2-2024/a.tsv/one", "2-2024/a.tsv/two", "old/a.tsv", "loose.tsv"], "x"))
+    names = ["1-2024/a.tsv", "2-2024/a.tsv/one", "2-2024/a.tsv/two", "old/a.tsv", "loose.tsv"]
+    put(tmp_path, dict.fromkeys(names, "x"))
     found = bag(scan_period_drop(spark, str(tmp_path)), "folder", "file_name")
     assert found == {("1-2024", "a.tsv"): 1, ("2-2024", "a.tsv"): 2, ("old", "a.tsv"): 1}
     assert values(scan_period_drop(spark, str(tmp_path), Months.only(202401)), "folder") == ["1-2024"]
@@ -72,7 +74,8 @@ def test_a_working_folder_becomes_published_reports(run, tmp_path):
     exported = written(tmp_path / "output/export/inline_content")
     inline = sorted((row["nnmmm"], row["Impressions"], row["Account Type"], row["Model"]) for row in exported)
     assert inline == [("", "1", "", ""), ("01-Jul", "365", "Key", ""), ("12-Jun", "5", "Key", 'Book, 13"')]
-    publisher = sorted((row["partner"], row["year"], row["note"]) for row in written(tmp_path / "output/export/publisher"))
+    exported = written(tmp_path / "output/export/publisher")
+    publisher = sorted((row["partner"], row["year"], row["note"]) for row in exported)
     assert publisher == [("Acme", "2024", "new"), ("Bolt", "2022", "")]
     assert written(tmp_path / "output/export/console") == []
 
@@ -84,7 +87,9 @@ def test_only_a_changed_extract_lands_again(spark, run, tmp_path):
         landed, feed = (spark.read.parquet(f"{tmp_path}/tables/{n}.parquet") for n in ("drop_lines", "campaign_fact"))
         return set(values(landed, "file_id", "delivery")), sorted(values(feed, "topic_id"))
 
-    assert deliver("a\nb\n", 2000) == deliver("a\nb\n", 2000) == ({(1, 1)}, ["a", "b"])
+    assert deliver("a\nb\n", 2000) == ({(1, 1)}, ["a", "b"])
+    files = data_files(tmp_path / "tables")
+    assert deliver("a\nb\n", 2000) == ({(1, 1)}, ["a", "b"]) and data_files(tmp_path / "tables") == files
     assert deliver("", 1000) == ({(1, 1), (2, 2)}, [])
 
 

@@ -51,7 +51,7 @@ def test_only_the_latest_delivery_in_a_valid_folder_counts(inputs_of):
         ]
     ).landing
     assert bag(landing.read(STRICT).rows, "partner") == bag(["corrected", "only"])
-    assert set(values(landing.read(STRICT).delivered)) == {202501, 202502, 202503}
+    assert set(landing.read(STRICT).delivered()) == {202501, 202502, 202503}
     assert values(landing.read(STRICT, Months.only(202503)).rows, "partner") == ["only"]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from monthbook.operators import columns, filters, lookups
 from monthbook.operators import values as corrections
-from monthbook.operators.history import append_history, dedup_keep_first
+from monthbook.operators.history import append_history, dedup_keep_first, fill_grid
 from monthbook.operators.joins import with_group_totals
 from monthbook.operators.ranking import number_rows
 from tests import support
@@ -113,7 +113,14 @@ def test_the_first_row_of_a_key_wins_however_rows_are_partitioned(spark, rows, p
 
 def test_null_is_a_group_of_its_own(frame):
     rows = frame("key string, n int", (None, 1), (None, 2), ("", 4))
-    assert bag(with_group_totals(rows, ["key"], F.sum("n").alias("sum"))) == bag([(None, 1, 3), (None, 2, 3), ("", 4, 4)])
+    totals = with_group_totals(rows, ["key"], F.sum("n").alias("sum"))
+    assert bag(totals) == bag([(None, 1, 3), (None, 2, 3), ("", 4, 4)])
+
+
+def test_a_grid_has_every_expected_key_in_every_month(frame):
+    months = frame("key string, fiscal_period int, n int", ("a", 202301, 1), ("stray", 202302, 2))
+    expected = [("a", 202301, 1), ("b", 202301, None), ("a", 202302, None), ("b", 202302, None)]
+    assert bag(fill_grid(months, "key", ["a", "b"])) == bag(expected)
 
 
 def test_a_large_group_is_numbered_across_many_tasks(spark, setting):

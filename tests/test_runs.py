@@ -134,7 +134,8 @@ def test_late_rows_count_for_the_month_that_they_report(spark, tables, outputs):
 
 def test_merging_month_by_month_only_ever_inserts(inputs_of, outputs):
     def merge(period: int, *sightings: tuple[str, str, str]) -> StoredHistory:
-        inputs = inputs_of(injection_url=[feed_row(m, line_id=n, pn=pn, url=u) for n, (m, pn, u) in enumerate(sightings)])
+        rows = [feed_row(month, line_id=line, pn=pn, url=url) for line, (month, pn, url) in enumerate(sightings)]
+        inputs = inputs_of(injection_url=rows)
         registry = StoredHistory(URL_REGISTRY.history, inputs, outputs)
         registry.load(URL_REGISTRY.read(inputs, Months.only(period)))
         return registry
@@ -142,7 +143,8 @@ def test_merging_month_by_month_only_ever_inserts(inputs_of, outputs):
     merge(202301, ("2022-07", None, "first"), ("2022-07", None, "repeat"))
     merge(202302, ("2022-08", None, "known"), ("2022-08", "p2", "second"))
     registry = merge(202302, ("2022-08", "p2", "changed"), ("2022-08", "p3", "third"))
-    assert bag(registry.read(), "fiscal_period", "url") == bag([(202301, "first"), (202302, "second"), (202302, "third")])
+    expected = [(202301, "first"), (202302, "second"), (202302, "third")]
+    assert bag(registry.read(), "fiscal_period", "url") == bag(expected)
 
 
 def test_restating_rewrites_only_the_months_that_change(inputs_of, outputs):

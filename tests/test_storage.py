@@ -38,7 +38,7 @@ def test_loading_a_month_again_replaces_it_and_no_other(table, frame):
 
 def test_a_delivery_without_rows_clears_its_month(table, frame):
     table.replace_months(frame(MONTH_ROWS, (202312, "june"), (202401, "july")))
-    table.replace_months(frame(MONTH_ROWS), delivered=frame("fiscal_period int", 202401))
+    table.replace_months(frame(MONTH_ROWS), delivered=lambda: [202401])
     assert values(table.read()) == [(202312, "june")]
 
 
@@ -60,6 +60,19 @@ def test_a_failed_write_leaves_the_earlier_output_in_place(table, frame, tmp_pat
     assert written(tmp_path / "export") == [{"fiscal_period": "202401", "name": "july"}]
 
 
+@pytest.mark.parametrize("month_by_month", [False, True])
+def test_months_of_a_first_write_that_died_in_its_commit_never_count(table, frame, tmp_path, month_by_month):
+    table.replace_months(frame(MONTH_ROWS, (202312, "half of june")))
+    (tmp_path / "table/_temporary").mkdir()
+    assert (table.periods(), table.read().count()) == ([], 0)
+    july = frame(MONTH_ROWS, (202401, "july"))
+    if month_by_month:
+        table.take_month(table.draft(july), 202401)
+    else:
+        table.replace_months(july)
+    assert values(table.read()) == [(202401, "july")]
+
+
 def test_a_replaced_output_is_kept_in_the_attic(frame, tmp_path):
     for name in ("first", "second"):
         delimited.write_csv(frame("name string", name), str(tmp_path / "export"))
