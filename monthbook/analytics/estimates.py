@@ -65,6 +65,7 @@ def approx_content_reach(spark: SparkSession, data_dir: str, output_dir: str | N
 def approx_traffic_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of traffic per row for named and unnamed partners, to judge the audit threshold."""
     inputs = Inputs(spark, data_dir)
+    inputs.open(*(report.feed.table for report, _ in AUDITED_TRAFFIC))
     rows = stack(
         report.feed.rows(inputs).selectExpr(f"'{report.name}' AS report", PERIOD, "partner", f"{measure} AS traffic")
         for report, measure in AUDITED_TRAFFIC

@@ -15,17 +15,17 @@ from monthbook.session import materialize
 from monthbook.sources.inputs import Inputs
 
 
-def _named_rows(inputs: Inputs, tables: list[str], *columns: str) -> DataFrame:
-    return stack(inputs[table].select("partner", *columns) for table in tables).where("partner IS NOT NULL")
+def _named_rows(tables: list[DataFrame], *columns: str) -> DataFrame:
+    return stack(table.select("partner", *columns) for table in tables).where("partner IS NOT NULL")
 
 
 def suggest_partner_mappings(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
     """For each partner name that the map lacks, the closest one it has. Outer spaces and ASCII case are ignored."""
-    inputs = Inputs(spark, data_dir)
+    partner_map, *feeds = Inputs(spark, data_dir).open("partner_map", "inline_fact", "ecomm_fact")
     form = ascii_lower(F.trim("partner")).alias("form")
-    mapped = _named_rows(inputs, ["partner_map"])
+    mapped = _named_rows([partner_map])
     unmapped = (
-        _named_rows(inputs, ["inline_fact", "ecomm_fact"])
+        _named_rows(feeds)
         .join(mapped, "partner", "left_anti")
         .groupBy("partner")
         .agg(F.count("*").alias("feed_rows"))
@@ -39,11 +39,11 @@ def partner_rollup_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Of several roll-up names the smallest counts. A group whose names roll up in a circle is named for the smallest.
     """
-    inputs = Inputs(spark, data_dir)
-    rolled_up = inputs["partner_map"].where("partner != partner_rollup")
+    partner_map, content = Inputs(spark, data_dir).open("partner_map", "inline_fact")
+    rolled_up = partner_map.where("partner != partner_rollup")
     links = rolled_up.groupBy(F.col("partner").alias("node")).agg(F.min("partner_rollup").alias("parent"))
     partners = materialize(
-        _named_rows(inputs, ["inline_fact"], "impressions")
+        _named_rows([content], "impressions")
         .groupBy("partner")
         .agg(total("impressions").alias("impressions"))
         .join(follow_to_roots(links).withColumnRenamed("node", "partner"), "partner", "left")
@@ -61,7 +61,7 @@ def partner_rollup_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the partner names that shared subscriber ids connect, and name each group for its commonest spelling."""
     pairs = materialize(
-        _named_rows(Inputs(spark, data_dir), ["ecomm_fact", "campaign_fact"], "subscriber_id")
+        _named_rows(Inputs(spark, data_dir).open("ecomm_fact", "campaign_fact"), "subscriber_id")
         .groupBy("partner", "subscriber_id")
         .agg(F.count("*").alias("feed_rows"))
     )

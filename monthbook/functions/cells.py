@@ -36,7 +36,7 @@ NULL_TOKENS = (
     "null",
 )
 
-QUOTED_CELL = '"(?:[^"]++|"")*+"'
+QUOTED_CELL = '"(?>[^"]*)(?:""(?>[^"]*))*+"'
 
 # Counts that once passed through a floating-point column end in ".0".
 WHOLE_NUMBER = r"^-?[0-9]++(?:\.0)?\z"
@@ -50,7 +50,7 @@ def split_cells(line: ColumnOrName, separator: str) -> Column:
     just before a separator or the end of the line, it is null and the last cell: see :func:`badly_quoted`.
     """
     line = as_column(line)
-    closed, unclosed, plain = f"{QUOTED_CELL}(?={separator})", '".*+', f"[^{separator}]*+(?={separator})"
+    closed, unclosed, plain = f"{QUOTED_CELL}(?={separator})", '".*', f"[^{separator}]*(?={separator})"
     raw_cells = F.regexp_extract_all(
         F.concat(line, F.lit(separator)), F.lit(f"(?s)({closed}|{unclosed}|{plain}){separator}?")
     )
@@ -68,16 +68,14 @@ def badly_quoted(cells: ColumnOrName) -> Column:
 
 
 def count_cells(line: ColumnOrName, separator: str) -> Column:
-    """The number of cells in a line, or null if it is badly quoted. This is much cheaper than splitting it."""
-
-    def separated_parts(text: Column) -> Column:
-        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(separator))) + 1
-
+    """The number of cells in a line, or null if it is badly quoted. This is cheaper than splitting it."""
     line = as_column(line)
-    cell_start, cell_end = f"(?<![^{separator}])", f"(?![^{separator}])"
-    well_quoted = line.rlike(rf'^[^"]*+(?:(?:{cell_start}{QUOTED_CELL}{cell_end}|(?<=[^{separator}])")[^"]*+)*+\z')
-    without_quoted_cells = F.regexp_replace(line, f'(?="){cell_start}{QUOTED_CELL}', "")
-    return F.when(~line.contains('"'), separated_parts(line)).when(well_quoted, separated_parts(without_quoted_cells))
+    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator)))
+    # With every closed cell emptied, a cell that still starts with a quote is badly quoted.
+    closed_cell = f"{separator}{QUOTED_CELL}(?![^{separator}])"
+    emptied = F.regexp_replace(F.concat(F.lit(separator), line), closed_cell, separator)
+    cells_left = F.when(~emptied.contains(f'{separator}"'), F.array_size(F.split(emptied, separator)) - 1)
+    return F.when(line.contains('"'), cells_left).otherwise(separators + 1)
 
 
 def cell_value(cell: str, data_type: str = "string") -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from monthbook.concurrency import concurrently
 from monthbook.jobs.publication import Publication
 from monthbook.operators.history import stack
-from monthbook.periods import PERIOD, period_of_run
+from monthbook.periods import ALL_MONTHS, NEW_MONTHS, PERIOD, period_of_run
 from monthbook.plans.catalog import ROUTED
 from monthbook.plans.model import Report
 from monthbook.sources.inputs import Inputs
@@ -36,8 +36,8 @@ def run_month(
 
     def publish(name: str, report: Report) -> DataFrame:
         history = Publication(report, inputs, outputs, period).run(export)
-        rows = history.table.read() if report.counts_old_rows else history.stages()
-        return rows.where(F.col(PERIOD) <= period).select(F.lit(name).alias("report"), PERIOD)
+        counted = ALL_MONTHS if report.counts_old_rows else NEW_MONTHS
+        return history.table.as_of(period).where(counted.holds_period()).select(F.lit(name).alias("report"), PERIOD)
 
     tasks = [partial(publish, name, report) for name, group in reports.items() for report in group]
     # A row without a period counts nowhere, but gives a report without rows its line.

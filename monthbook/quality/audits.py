@@ -6,31 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthbook.functions.measures import total
+from monthbook.operators.history import stack
 from monthbook.plans import campaigns, ecommerce, placements
 from monthbook.plans.model import Report, Step
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.outputs import Outputs
 
 
-def _write_audit(report: Report, find: Step, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+def _write_audit(report: Report, find: Step, inputs: Inputs, output_dir: str | None) -> DataFrame:
+    outputs = Outputs(inputs.spark, output_dir)
     feed = report.feed.read(inputs)
     return outputs.save_months(find(feed.rows, inputs), feed.delivered, "audit", report.name, "missing_partners").read()
 
 
 def audit_ecommerce_partners(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List by month the e-commerce rows above the traffic threshold that have no partner even after patching."""
-    return _write_audit(ecommerce.ECOMMERCE, ecommerce.missing_partners, spark, data_dir, output_dir)
+    return _write_audit(ecommerce.ECOMMERCE, ecommerce.missing_partners, Inputs(spark, data_dir), output_dir)
 
 
 def audit_campaign_partners(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List by month the campaign rows above the traffic threshold that have no partner even after patching."""
-    return _write_audit(campaigns.CAMPAIGN_TREND, campaigns.trend_missing_partners, spark, data_dir, output_dir)
+    return _write_audit(campaigns.CAMPAIGN_TREND, campaigns.trend_missing_partners, Inputs(spark, data_dir), output_dir)
 
 
 def audit_os_campaign_partners(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List by month the operating-system campaign's rows above the traffic threshold that have no partner."""
-    return _write_audit(placements.OS_CAMPAIGN, placements.os_missing_partners, spark, data_dir, output_dir)
+    inputs, report = Inputs(spark, data_dir), placements.OS_CAMPAIGN
+    inputs.open(report.feed.table, *report.lookups)
+    return _write_audit(report, placements.os_missing_partners, inputs, output_dir)
 
 
 def unnamed_traffic(ecommerce_feed: DataFrame, trend_feed: DataFrame, inputs: Inputs) -> DataFrame:
@@ -49,7 +52,8 @@ def unnamed_traffic(ecommerce_feed: DataFrame, trend_feed: DataFrame, inputs: In
 def recover_partner_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Propose for each audited subscriber the name it most often has in other rows, and write that as a patch list."""
     inputs = Inputs(spark, data_dir)
-    feeds = [ecommerce.ECOMMERCE.feed.rows(inputs), campaigns.CAMPAIGN_TREND.feed.rows(inputs)]
+    carts, banners = inputs.open("ecomm_fact", "campaign_fact")
+    feeds = [ecommerce.ECOMMERCE.feed.select(carts), campaigns.CAMPAIGN_TREND.feed.select(banners)]
     flagged = (
         unnamed_traffic(*feeds, inputs)
         .where("subscriber_id IS NOT NULL")
@@ -57,7 +61,7 @@ def recover_partner_names(spark: SparkSession, data_dir: str, output_dir: str |
         .agg(F.count("*").alias("flagged_rows"), total("traffic").alias("flagged_traffic"))
     )
     evidence = (
-        DataFrame.union(*(feed.select("subscriber_id", "partner").dropna() for feed in feeds))
+        stack(feed.select("subscriber_id", "partner").dropna() for feed in feeds)
         .groupBy("subscriber_id", "partner")
         .agg((-F.count("*")).alias("rank"))
         .groupBy("subscriber_id")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from monthbook.concurrency import concurrently
 from monthbook.functions.cells import cell_value
 from monthbook.functions.fiscal import is_valid_folder, period_of_folder
 from monthbook.functions.keys import ascii_lower
@@ -119,11 +122,12 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     """Replace the quarantine by all current lines that are broken or whose main measure is not a whole number."""
     landing = Inputs(spark, data_dir).landing
     positions = f"transform(array_intersect(names, array{MAIN_MEASURES}), name -> int(array_position(names, name)) - 1)"
-    headers = landing.headers().selectExpr("file_id", "width", "false AS refused", f"{positions} AS measures")
+    lines, headers = concurrently(spark, [partial(landing.only_current, landing.lines), landing.headers])
+    headers = headers.selectExpr("file_id", "width", "false AS refused", f"{positions} AS measures")
     cell = "get(cells, position)"
     unreadable = f"exists(measures, position -> isnull({cell_value(cell, 'bigint')}) AND isnotnull({cell_value(cell)}))"
     bad_lines = (
-        landing.split(landing.only_current(landing.lines), headers)
+        landing.split(lines, headers)
         .withColumn("reason", F.coalesce("reason", F.when(F.expr(unreadable), "bad_number")))
         .where("reason IS NOT NULL")
         .select(*ORIGIN, PERIOD, "file_name", "reason", "line_text")
@@ -179,10 +183,9 @@ def history_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = [report for report in catalog.REPORTS.values() if report.history.layout.is_open]
     old_files = {report.history.old_file: report.name for report in reports}
     new_files = {report.feed.extract.name: report.name for report in reports}
-    old = inputs.old_histories.headers().where(F.col("file_name").isin(*old_files))
-    new = inputs.landing.only_current(inputs.landing.headers(), *new_files)
+    old, new = concurrently(spark, [lambda: inputs.old_histories.headers(), lambda: inputs.landing.headers()])
     columns = (
-        old.unionByName(new, allowMissingColumns=True)
+        stack([old.where(F.col("file_name").isin(*old_files)), inputs.landing.only_current(new, *new_files)])
         .withColumn("feed", _by_file_name(old_files | new_files))
         .select("feed", PERIOD, "file_id", F.posexplode("names").alias("place", "column_name"))
         .groupBy("feed", "column_name")

@@ -148,14 +148,15 @@ def stale_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product in carts, whether its price is missing, repeated or unreadable, or its key shared by another."""
     inputs = Inputs(spark, data_dir)
+    carts, code_maps = inputs.open("ecomm_fact", "code_maps")
     products = (
-        ecommerce.reportable_rows(inputs["ecomm_fact"], inputs)
+        ecommerce.reportable_rows(carts, inputs)
         .where("add_to_cart_qty > 0")
         .groupBy("level_1", "level_2", "concat_key")
         .agg(F.count("*").alias("cart_rows"), F.sum("add_to_cart_qty").alias("cart_qty"))
     )
     prices = (
-        code_map(inputs["code_maps"], "price")
+        code_map(code_maps, "price")
         .groupBy(F.col("map_key").alias("concat_key"))
         .agg(F.count("*").alias("price_rows"), F.bool_or(is_price("price")).alias("readable"))
     )

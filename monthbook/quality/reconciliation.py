@@ -40,7 +40,7 @@ FAULTY_CALENDAR_COLUMNS = {
 def ecommerce_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each month's e-commerce rows: patched, dropped by which rule, kept, or added by repeated keys."""
     inputs = Inputs(spark, data_dir)
-    rules, feed = inputs.rules, ecommerce.ECOMMERCE.feed.rows(inputs)
+    rules, feed = inputs.rules, ecommerce.ECOMMERCE.read_feed(inputs).rows
     # A row meets the first of these fates that applies.
     fates = {
         "no_partner": F.isnull("partner"),

@@ -18,25 +18,34 @@ TUNING = {
 }
 
 
-def build_session(app_name: str = "monthbook", **settings: str) -> SparkSession:
+def build_session() -> SparkSession:
     """A session for the command line. Master, memory and the shared folder come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return builder.config(map=settings).getOrCreate()
+    # A monthly run generates code for far more stages than Spark remembers by default.
+    settings = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+    return SparkSession.builder.appName("monthbook").config(map=settings).getOrCreate()
 
 
 def tune(spark: SparkSession) -> None:
     """Apply :data:`TUNING` to the settings that the session leaves unset."""
-    for name, value in TUNING.items():
+    settings = dict(TUNING)
+    if _is_local(spark):
+        # Streams keep their state in this many parts, and nothing merges them when they are small.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach, below the session's checkpoint folder."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="monthbook-"))
         shared = context.getCheckpointDir()

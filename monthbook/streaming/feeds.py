@@ -21,6 +21,7 @@ from monthbook.plans.campaigns import CAMPAIGN_TREND
 from monthbook.plans.ecommerce import ECOMMERCE
 from monthbook.plans.registry import PRODUCT_KEY
 from monthbook.quality.audits import unnamed_traffic
+from monthbook.rules import Patches
 from monthbook.sources.feeds import with_period
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.outputs import Outputs
@@ -70,7 +71,7 @@ def partner_alerts_job(
     ecommerce_stream: DataFrame, campaign_stream: DataFrame, inputs: Inputs, outputs: Outputs
 ) -> AppendedMonths:
     """One alert for each report, month and subscriber, raised in the batch of its first audit finding."""
-    feeds = ECOMMERCE.feed.select(ecommerce_stream), CAMPAIGN_TREND.feed.select(campaign_stream)
+    feeds = with_period(ecommerce_stream), with_period(campaign_stream.where(CAMPAIGN_TREND.feed.is_own_row()))
     alerts = unnamed_traffic(*feeds, inputs).select("report", PERIOD, "subscriber_id").dropDuplicates()
     return AppendedMonths(alerts, outputs, "partner_alerts")
 
@@ -110,13 +111,14 @@ def stream_url_registry(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_partner_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the e-commerce and campaign feeds through :func:`partner_alerts_job` and return the alert log."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    replays = concurrently(
-        spark,
-        [
-            partial(_replay, inputs, outputs, "ecomm_fact", *ecommerce.EXTRACT.layout.names),
-            partial(_replay, inputs, outputs, "campaign_fact", "feed", *CAMPAIGN_TREND.feed.extract.layout.names),
-        ],
-    )
+
+    def replay(table: str, patches: Patches, *columns: str) -> Replay:
+        patched = sorted({"partner", "subscriber_id"}.union(*patches.values()))
+        return _replay(inputs, outputs, table, *patched, *columns)
+
+    carts = partial(replay, "ecomm_fact", inputs.rules.ecommerce_patches, "logos_served")
+    banners = partial(replay, "campaign_fact", inputs.rules.campaign_patches, "feed", "campaign_impressions")
+    replays = concurrently(spark, [carts, banners])
     alerts = partner_alerts_job(*(replay.stream for replay in replays), inputs, outputs)
     replay_through([alerts.writer], *replays)
     return alerts.read()
