@@ -54,7 +54,8 @@ def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     reports = {name: [catalog.REPORTS[name]] for name in args.reports} if args.reports else catalog.ROUTED
-    return run_month(Inputs(spark, args.tables), Outputs(spark, args.output), args.run_date, reports, args.export)
+    inputs, outputs = Inputs(spark, args.tables), Outputs(spark, args.output)
+    return run_month(inputs, outputs, args.run_date, reports, args.export, args.reload)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,7 +98,8 @@ def _parser() -> argparse.ArgumentParser:
     options = command("run", _run, "publish the reports for the month before the run date")
     options.add_argument("--run-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     options.add_argument("--reports", nargs="+", choices=catalog.REPORTS, metavar="NAME", help="of: %(choices)s")
-    options.add_argument("--export", action="store_true", help="also write each whole history as CSV")
+    options.add_argument("--export", action="store_true", help="also publish each whole history as CSV")
+    options.add_argument("--reload", nargs="+", type=parse_folder, default=[], metavar="1-2023", help="months to redo")
 
     options = command("backfill", _backfill, "load all delivered months of the file-fed reports; resumes after a stop")
     options.add_argument("--months-per-step", type=int, default=12, metavar="N")

@@ -16,6 +16,7 @@ from monthbook.operators.history import stack
 from monthbook.periods import OLD_PERIOD, PERIOD, Months
 from monthbook.plans.catalog import ROUTED
 from monthbook.plans.model import Report
+from monthbook.sources.batch import Batch
 from monthbook.sources.filesystem import Folder
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.outputs import Outputs
@@ -49,12 +50,14 @@ class ReportBackfill:
         return self.history.read(Months.only(*self.complete_periods()))
 
     def run(self, months_per_step: int) -> None:
-        delivered = {OLD_PERIOD, *self.inputs.landing.latest_deliveries(self.report.feed.extract.name)}
-        for periods in batched(sorted(delivered.difference(self.complete_periods())), months_per_step):
-            self._load(periods)
-
-    def _load(self, periods: Sequence[int]) -> None:
-        history, batch = self.history, self.report.read(self.inputs, Months.only(*periods))
+        landing, extract = self.inputs.landing, self.report.feed.extract
+        latest = landing.latest_deliveries(extract.name)
+        for periods in batched(sorted({OLD_PERIOD, *latest}.difference(self.complete_periods())), months_per_step):
+            feed = landing.read_deliveries(extract, {period: latest[period] for period in periods if period in latest})
+            self._load(self.report.staged(feed, self.inputs), periods)
+
+    def _load(self, batch: Batch, periods: Sequence[int]) -> None:
+        history = self.history
         if OLD_PERIOD in periods:
             batch = batch.after(history.read_old_file())
         tasks = [

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from monthbook.concurrency import concurrently
 from monthbook.jobs.publication import Publication
 from monthbook.operators.history import stack
-from monthbook.periods import ALL_MONTHS, NEW_MONTHS, PERIOD, period_of_run
+from monthbook.periods import ALL_MONTHS, NEW_MONTHS, OLD_PERIOD, PERIOD, period_of_run
 from monthbook.plans.catalog import ROUTED
 from monthbook.plans.model import Report
 from monthbook.sources.inputs import Inputs
@@ -25,17 +25,21 @@ def run_month(
     run_date: date,
     reports: Mapping[str, Sequence[Report]] = ROUTED,
     export: bool = False,
+    reload: Sequence[int] = (),
 ) -> DataFrame:
     """Publish the reports for one month and count the rows that their histories then hold.
 
     A history that is up to date takes only this month. One that is new or has fallen behind takes the earlier months it
     lacks as well. Later months are ignored, and running the same date again changes nothing. A report that fails does
-    not keep the others from finishing. ``export`` also rewrites each whole history as CSV.
+    not keep the others from finishing. ``export`` also publishes each whole history as CSV, and ``reload`` names
+    earlier periods to load again because their feeds or lookups were corrected.
     """
     period = period_of_run(run_date)
+    if not all(OLD_PERIOD < earlier <= period for earlier in reload):
+        raise ValueError(f"a run for {period} can reload only months up to that one")
 
     def publish(name: str, report: Report) -> DataFrame:
-        history = Publication(report, inputs, outputs, period).run(export)
+        history = Publication(report, inputs, outputs, period, reload).run(export)
         counted = ALL_MONTHS if report.counts_old_rows else NEW_MONTHS
         return history.table.as_of(period).where(counted.holds_period()).select(F.lit(name).alias("report"), PERIOD)
 

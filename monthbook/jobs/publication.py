@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -11,26 +11,31 @@ from pyspark.sql import DataFrame
 from monthbook.concurrency import concurrently, once
 from monthbook.jobs.stored_history import StoredHistory
 from monthbook.periods import ALL_MONTHS, NEW_MONTHS, OLD_PERIOD, PERIOD, Months
-from monthbook.plans.model import Audit, History, Report
+from monthbook.plans.model import Audit, Dashboard, History, Report
 from monthbook.sources import delimited
 from monthbook.sources.batch import Batch
+from monthbook.sources.filesystem import Folder
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.outputs import Outputs
+from monthbook.sources.parts import publish_in_parts
 
 
 class Publication:
-    """One run of a report: for ``period``, or for all months in the inputs at once.
+    """One run of a report: for ``period`` and any earlier ones to ``reload``, or for all months in the inputs at once.
 
     The feed is cleaned and enriched once, into the report's own history. Everything else is derived from that table.
     """
 
-    def __init__(self, report: Report, inputs: Inputs, outputs: Outputs, period: int | None = None):
+    def __init__(
+        self, report: Report, inputs: Inputs, outputs: Outputs, period: int | None = None, reload: Sequence[int] = ()
+    ):
         self.report = report
         self.inputs = inputs
         self.outputs = outputs
         self.period = period
         self.history = StoredHistory(report.history, inputs, outputs)
-        self._reported = NEW_MONTHS if period is None else Months.only(period)
+        self._reloaded = Months.only(*reload)
+        self._reported = NEW_MONTHS if period is None else Months.only(period) | self._reloaded
         self._visible = Months.between(None, period)
 
     def run(self, export: bool = True) -> StoredHistory:
@@ -39,20 +44,23 @@ class Publication:
         batch = self._batch_for(self.history, months, self._computed_stage)
         feed = self._feed(months)
         derived = [StoredHistory(history, self.inputs, self.outputs) for history in report.derived_histories]
-        self._at_once(
+        from_inputs = [
             partial(self.history.load, batch),
             *(stored.read_old_file for stored in derived if OLD_PERIOD in self._months_due(stored)),
-            *(partial(self._write_audit, audit, feed.rows, feed) for audit in report.audits if not audit.in_stage),
-        )
-
-        # A history with a unique key has lost the repeats that belong in the stage.
-        stage = self._computed_stage(months).rows if report.history.unique_key else self.history.stages()
-        self._at_once(
+            *(partial(self._write_audit, audit, feed) for audit in report.audits if not audit.in_stage),
+        ]
+        from_history = [
             *(partial(self._derive_and_publish, stored) for stored in derived),
             partial(self._publish, self.history, export),
-            partial(self.write_stage, stage),
-            *(partial(self._write_audit, audit, stage, feed) for audit in report.audits if audit.in_stage),
-        )
+            *(partial(self._write_audit, audit, feed) for audit in report.audits if audit.in_stage),
+        ]
+        if report.history.unique_key:
+            # Such a history loses the repeats that belong in the stage.
+            from_inputs.append(partial(self.write_stage, self._computed_stage(months).rows))
+        else:
+            from_history.append(lambda: self.write_stage(self.history.stages()))
+        self._at_once(*from_inputs)
+        self._at_once(*from_history)
         return self.history
 
     def run_only(self, history: History) -> StoredHistory:
@@ -71,7 +79,7 @@ class Publication:
         return path
 
     def _months_due(self, stored: StoredHistory) -> Months:
-        return ALL_MONTHS if self.period is None else stored.table.months_due(self.period)
+        return ALL_MONTHS if self.period is None else stored.table.months_due(self.period) | self._reloaded
 
     @once
     def _feed(self, months: Months) -> Batch:
@@ -106,25 +114,30 @@ class Publication:
         if self.period is not None:
             tasks.append(partial(stored.archive, self.period))
         if export:
-            tasks.append(partial(self._export, stored))
+            tasks.append(partial(self._show, stored, Dashboard(stored.history), "export"))
         if dashboard and stored.history == dashboard.history:
-            tasks.append(partial(self._publish_dashboard, stored))
+            tasks.append(partial(self._show, stored, dashboard, "dashboard"))
         self._at_once(*tasks)
 
-    def _export(self, stored: StoredHistory) -> None:
-        rows = stored.layout.to_file(stored.read(self._visible), stored.delivered_columns(self._visible))
-        delimited.export_history(rows, self.outputs.path("export", self.report.name))
+    def _show(self, stored: StoredHistory, table: Dashboard, area: str) -> None:
+        """Bring the files that show a whole history up to date. An export shows it as it is, in CSV."""
+        layout, columns = table.layout or stored.layout, stored.delivered_columns(self._visible)
+
+        def write(months: Months, path: str) -> None:
+            rows = layout.to_file(table.view(stored.read(months), self.inputs), columns)
+            delimited.publish_bi(rows, path, table.file_format)
 
-    def _publish_dashboard(self, stored: StoredHistory) -> None:
-        dashboard = self.report.dashboard
-        rows = dashboard.view(stored.read(self._visible), self.inputs)
-        rows = (dashboard.layout or stored.layout).to_file(rows, stored.delivered_columns(self._visible))
-        delimited.publish_bi(rows, self.outputs.path("dashboard", self.report.name), dashboard.file_format)
+        # All files have the same header, so a new column renews every month. An empty history still shows its header.
+        shape = f"{layout} {layout.arrange(columns)} {table.file_format}"
+        versions = stored.versions(self._visible) or {OLD_PERIOD: "empty"}
+        folder = Folder(self.inputs.spark, self.outputs.path(area, self.report.name))
+        publish_in_parts(folder, {period: f"{version} {shape}" for period, version in versions.items()}, write)
 
-    def _write_audit(self, audit: Audit, rows: DataFrame, feed: Batch) -> None:
+    def _write_audit(self, audit: Audit, feed: Batch) -> None:
         def audited() -> list[int]:
             return [period for period in feed.delivered() if period in self._reported]
 
+        rows = self.history.stages() if audit.in_stage else feed.rows
         findings = audit.find(rows.where(self._reported.holds_period()), self.inputs)
         self.outputs.save_months(findings, audited, "audit", self.report.name, audit.name)
 

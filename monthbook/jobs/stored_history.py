@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from monthbook import __version__
 from monthbook.concurrency import concurrently, once
 from monthbook.operators.columns import cast_layout, require_columns, select_layout
 from monthbook.operators.history import dedup_keep_first
 from monthbook.operators.joins import join_matching_nulls
 from monthbook.periods import ALL_MONTHS, NEW_MONTHS, PERIOD, Months
-from monthbook.plans.model import History, unchanged
+from monthbook.plans.model import History
 from monthbook.sources.archive import Archive
 from monthbook.sources.batch import Batch
 from monthbook.sources.filesystem import Journal
@@ -67,12 +68,15 @@ class StoredHistory:
         columns = (FileColumn(*column) for period in sorted(latest) if period in months for column in latest[period])
         return list(dict.fromkeys(columns))
 
+    def versions(self, months: Months) -> dict[int, str]:
+        """For each stored one of the months, a text that changes whenever reading it could give other rows."""
+        logic = f"{__version__} {self.inputs.rules.fingerprint()}"
+        return {period: f"{self.table.version(period)} {logic}" for period in self.table.periods() if period in months}
+
     def archive(self, period: int) -> Archive:
         """Freeze the history as of a period, restated under the present rules."""
-        rules = "" if self.history.restate is unchanged else self.inputs.rules.fingerprint()
-        versions = {month: self.table.version(month) + rules for month in self.table.periods() if month <= period}
         archive = Archive(self.outputs, self.history.name)
-        archive.freeze(period, self.read(), versions)
+        archive.freeze(period, self.read(), self.versions(Months.between(None, period)))
         return archive
 
     def listing(self, with_origin: bool = False) -> DataFrame:

@@ -74,6 +74,9 @@ class Months:
     def between(cls, first: int | None, last: int | None) -> Months:
         return cls(((first, last),))
 
+    def __or__(self, other: Months) -> Months:
+        return Months(self.spans + other.spans)
+
     def __contains__(self, period: int) -> bool:
         return any((low is None or low <= period) and (high is None or period <= high) for low, high in self.spans)
 
@@ -81,6 +84,13 @@ class Months:
         """A filter on a period column; it prunes the partitions of a stored history."""
         return _within(column, self.spans, str)
 
+    def folders(self) -> list[str] | None:
+        """The names of the months' folders, or None if a span is open."""
+        if any(None in span for span in self.spans):
+            return None
+        numbers = (number for first, last in self.spans for number in range(first, last + 1))
+        return [folder_name(number) for number in numbers if 1 <= number % 100 <= 12]
+
     def holds_day(self, column: str) -> Column:
         """A filter on a date column, as plain date ranges so that it reaches the Parquet scan."""
         return _within(column, self.spans, lambda period: "make_date({}, {}, 1)".format(*year_and_month(period)))

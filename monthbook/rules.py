@@ -36,6 +36,9 @@ COUNTRY_ALIASES = {
 # Shown in place of an attribute that a lookup did not supply, so that misses stay visible in dashboards.
 UNMAPPED = "Unmapped"
 
+# Rules that change often, and that never touch a month once it is stored.
+_APPLIED_WHEN_LOADING = {"ecommerce_patches", "campaign_patches", "audit_threshold", "old_files", "file_names"}
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -76,5 +79,6 @@ class Rules:
         return cls(**json.loads(text))
 
     def fingerprint(self) -> str:
-        """A short text that changes whenever a rule does."""
-        return hashlib.sha256(json.dumps(asdict(self), sort_keys=True).encode()).hexdigest()[:16]
+        """A short text that changes with any rule that could change how stored rows are shown."""
+        rules = {name: value for name, value in asdict(self).items() if name not in _APPLIED_WHEN_LOADING}
+        return hashlib.sha256(json.dumps(rules, sort_keys=True).encode()).hexdigest()[:16]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,8 +28,6 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": ROWS_PER_FILE,
 }
 
-_STAGE_PARTITION = "_stage_period"
-
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` by headed CSV files."""
@@ -54,13 +53,15 @@ def write_stage(rows: DataFrame, path: str) -> None:
 
     The last column holds the period and is not written.
     """
-    writer = rows.toDF(*rows.columns[:-1], _STAGE_PARTITION).write.options(**WRITE_OPTIONS, sep="\t", extension="tsv")
+    # An open file may have a column of any name that could be chosen in advance.
+    period = f"period_{uuid.uuid4().hex}"
+    writer = rows.toDF(*rows.columns[:-1], period).write.options(**WRITE_OPTIONS, sep="\t", extension="tsv")
 
     def write(target: str) -> None:
-        writer.partitionBy(_STAGE_PARTITION).csv(target)
+        writer.partitionBy(period).csv(target)
         stage = Folder(rows.sparkSession, target)
         for name in stage.names():
-            if name.startswith(f"{_STAGE_PARTITION}="):
+            if name.startswith(period):
                 (stage / name).move_to(stage / folder_name(int(name.partition("=")[2])))
 
     Folder(rows.sparkSession, path).replace(write)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +29,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return self._at(f"{self.path}/{name}")
 
+    def __iter__(self) -> Iterator[str]:
+        """The names of the entries in no order, fetched one at a time."""
+        return (status.getPath().getName() for status in self._system.listStatus(self._location))
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._system.makeQualified(self._location).toUri().getPath()
@@ -42,13 +46,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._location))
-
-    def any_name(self) -> str:
-        """The name of one entry, without fetching those of all."""
-        return self._system.listStatusIterator(self._location).next().getPath().getName()
+        return sorted(self) if self.exists() else []
 
     def spare(self) -> Folder:
         """An unused path in the attic beside this folder."""

@@ -129,18 +129,20 @@ class LandingArea(LineTable):
         require_columns(lines, ["folder", "delivery"], "the landing area")
         super().__init__(lines.withColumn(PERIOD, period_of_folder("folder")), "\t")
 
-    @once
-    def latest_deliveries(self, file_name: str) -> dict[int, int]:
-        """A file's highest delivery in each period in which it arrived. The headers are gathered meanwhile."""
-        by_folder = self.lines.where(F.col("file_name") == file_name).groupBy("folder")
-        latest = by_folder.agg(period_of_folder("folder"), F.max("delivery"))
-        folders, _ = concurrently(self.lines.sparkSession, [latest.collect, self.headers])
-        return {period: delivery for _, period, delivery in folders if period}
-
-    def read(self, file: TextFile, months: Months = ALL_MONTHS, carry: Sequence[str] = ()) -> Batch:
+    def latest_deliveries(self, file_name: str, months: Months = ALL_MONTHS) -> dict[int, int]:
+        """A file's highest delivery in each of the months in which it arrived. The headers are gathered meanwhile."""
+        lines, folders = self.lines.where(F.col("file_name") == file_name), months.folders()
+        if folders is not None:
+            lines = lines.where(F.col("folder").isin(folders))
+        # As part of the aggregate, the name is checked once for each folder rather than for each line.
+        valid_latest = F.when(is_valid_folder("folder"), F.max("delivery")).alias("delivery")
+        latest = lines.groupBy("folder").agg(valid_latest).dropna().select(period_of_folder("folder"), "delivery")
+        found, _ = concurrently(self.lines.sparkSession, [latest.collect, self.headers])
+        return {period: delivery for period, delivery in found if period in months}
+
+    def read(self, file: TextFile, months: Months = ALL_MONTHS) -> Batch:
         """The records of a file's latest delivery in each of the months."""
-        latest = self.latest_deliveries(file.name)
-        return self.read_deliveries(file, {period: latest[period] for period in latest if period in months}, carry)
+        return self.read_deliveries(file, self.latest_deliveries(file.name, months))
 
     def read_deliveries(self, file: TextFile, chosen: Mapping[int, int], carry: Sequence[str] = ()) -> Batch:
         """The records of one chosen delivery for each period. The filter is literal, so it prunes the scan."""

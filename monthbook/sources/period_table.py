@@ -58,7 +58,7 @@ class PeriodTable:
 
     def version(self, period: int) -> str:
         """An id of a stored month that changes whenever the month is replaced."""
-        return _WRITE_ID.search(self._month(period).any_name())[0]
+        return next(filter(None, map(_WRITE_ID.search, self._month(period))))[0]
 
     def months_due(self, period: int) -> Months:
         """What a run for ``period`` has to load: that month, and all earlier ones since the last that is stored."""

@@ -21,7 +21,7 @@ DECOMPOSED = "e\N{COMBINING ACUTE ACCENT}"
 
 # The last two sort differently by code point and by UTF-16 unit.
 INLINE_TEXTS = ["", " ", "x", "X", "x ", "NA", "null", "a,b", 'a "b"', '"', "a\tb", "#1", "\\"]
-INLINE_TEXTS += ["é", DECOMPOSED, "ﬁ", "😀"]
+INLINE_TEXTS += ["\0", "\0x", "\x1a", "a\x85\N{LINE SEPARATOR}", "${env:HOME}", "é", DECOMPOSED, "ﬁ", "😀"]
 TEXTS = [None, None, *INLINE_TEXTS, "a\nb", "a\r\nb", "\r", f"{BYTE_ORDER_MARK}x"]
 COUNTS = [None, -5, 0, 0, 1, 2, 7, 365, 1000, 1001, 5_000_000_000]
 
@@ -159,6 +159,7 @@ def _piece(chance: random.Random, layout: Layout, further: list[str], separator:
     if chance.random() < 0.25:
         columns.pop(chance.randrange(len(columns)))
     strays = [chance.choice(columns)[0], "PARTNER", "", "NA", "a=b|c", f"a{separator}b", "`.", "😀", "ﬁ", "zone", "Zone"]
+    strays += ["${env:HOME}", "fiscal_period", "other_columns", "inj", "MonthNum", "_stage_period"]
     columns += [(name, INLINE_TEXTS) for name in chance.sample(strays, chance.randrange(4))]
     chance.shuffle(columns)
     header = chance.choice(["", BYTE_ORDER_MARK]) + damage(separator.join(quote(name) for name, _ in columns), 0.06)

@@ -91,3 +91,4 @@ def test_a_choice_of_months_filters_days_and_periods_alike(year, months):
 
 def test_consecutive_months_merge_across_the_year_end():
     assert Months.only(202401, 202312, 202403).spans == ((202312, 202401), (202403, 202403))
+    assert (Months.between(202312, 202401) | Months.only(OLD_PERIOD)).folders() == ["12-2023", "1-2024"]

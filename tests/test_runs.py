@@ -41,11 +41,33 @@ def test_monthly_runs_add_one_month_each_across_the_year_end(inputs_of, outputs)
         assert sorted(record["topic_id"] for record in written(outputs.path(area))) == ["a", "b", "c"]
 
 
+def test_a_dashboard_is_rewritten_only_where_its_months_changed(inputs_of, outputs):
+    def run(month: int, reload: tuple = (), **topics: str) -> set:
+        run_month(inputs_of(campaign_fact=downloads(**topics)), outputs, date(2023, month, 5), GATED, reload=reload)
+        assert sorted(record["topic_id"] for record in written(outputs.path("dashboard"))) == sorted(topics.values())
+        return {file.parent for file in data_files(outputs.path("dashboard"))}
+
+    [header_only] = run(5)
+    [may] = run(6, may="a")
+    [june] = run(7, may="a", june="b") - {may}
+    parts = run(8, (202311,), may="mended", june="b", july="c")
+    assert len(parts) == 3 and parts & {header_only, may, june} == {june}
+    run(7, may="mended", june="b")
+    with pytest.raises(ValueError, match="only months up to"):
+        run(7, (202401,))
+
+
+def test_a_new_column_reaches_the_files_of_earlier_months(inputs_of, outputs):
+    lines = landed_piece(1, "12-2023/publisher.tsv", "pn", "7") + landed_piece(2, "1-2024/publisher.tsv", "note", "x")
+    for month in (7, 8):
+        run_month(inputs_of(drop_lines=lines), outputs, date(2023, month, 5), {"publisher": [PUBLISHER]})
+    assert sorted((row["pn"], row["note"]) for row in written(outputs.path("dashboard"))) == [("", "x"), ("7", "")]
+
+
 def test_archives_stay_frozen_and_copy_only_what_changed(spark, inputs_of, outputs):
     run_month(inputs_of(campaign_fact=downloads(may="a", june="b")), outputs, date(2023, 7, 5), GATED)
     corrected = inputs_of(campaign_fact=downloads(may="a", june="mended", july="c"))
-    StoredHistory(GATED_CONTENT.history, corrected, outputs).load(GATED_CONTENT.read(corrected, Months.only(202312)))
-    run_month(corrected, outputs, date(2023, 8, 5), GATED)
+    run_month(corrected, outputs, date(2023, 8, 5), GATED, reload=[202312])
 
     archive = Archive(outputs, GATED_CONTENT.name)
     assert bag(archive.read(202312), "topic_id") == bag(["a", "b"])

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from contextlib import suppress
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from monthbook.periods import Months
 from monthbook.session import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from monthbook.sources import delimited
-from monthbook.sources.filesystem import ATTIC, Journal
+from monthbook.sources.filesystem import ATTIC, Folder, Journal
+from monthbook.sources.parts import publish_in_parts
 from monthbook.sources.period_table import PeriodTable
 from tests.awkward import TEXTS
 from tests.support import bag, data_files, values, written
@@ -73,6 +75,23 @@ def test_months_of_a_first_write_that_died_in_its_commit_never_count(table, fram
     assert values(table.read()) == [(202401, "july")]
 
 
+def test_a_part_that_fails_or_was_left_unfinished_is_written_again(spark, frame, tmp_path):
+    def publish(version: str, fails: bool = False) -> list[str]:
+        def write(months: Months, path: str) -> None:
+            if fails:
+                raise OSError("disk full")
+            delimited.write_csv(frame("version string", version), path)
+
+        with suppress(OSError):
+            publish_in_parts(Folder(spark, str(tmp_path / "table")), {202401: version}, write)
+        return [record["version"] for record in written(tmp_path / "table")]
+
+    assert publish("first") == publish("second", fails=True) == ["first"]
+    for file in (tmp_path / "table").glob("*/*"):
+        file.unlink()
+    assert [publish("first"), publish("second")] == [["first"], ["second"]]
+
+
 def test_a_replaced_output_is_kept_in_the_attic(frame, tmp_path):
     for name in ("first", "second"):
         delimited.write_csv(frame("name string", name), str(tmp_path / "export"))
