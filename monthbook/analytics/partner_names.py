@@ -9,7 +9,7 @@ from monthbook.functions.keys import ascii_lower
 from monthbook.functions.measures import total
 from monthbook.operators.graphs import connected_components, follow_to_roots
 from monthbook.operators.history import stack
-from monthbook.operators.joins import with_group_totals
+from monthbook.operators.joins import join_matching_nulls, with_group_totals, without_keys
 from monthbook.operators.spelling import closest_spelling
 from monthbook.session import materialize
 from monthbook.sources.inputs import Inputs
@@ -24,12 +24,8 @@ def suggest_partner_mappings(spark: SparkSession, data_dir: str, max_distance: i
     partner_map, *feeds = Inputs(spark, data_dir).open("partner_map", "inline_fact", "ecomm_fact")
     form = ascii_lower(F.trim("partner")).alias("form")
     mapped = _named_rows([partner_map])
-    unmapped = (
-        _named_rows(feeds)
-        .join(mapped, "partner", "left_anti")
-        .groupBy("partner")
-        .agg(F.count("*").alias("feed_rows"))
-    )
+    seen = _named_rows(feeds).groupBy("partner").agg(F.count("*").alias("feed_rows"))
+    unmapped = without_keys(seen, mapped, ["partner"])
     known = mapped.distinct().select(F.col("partner").alias("suggestion"), form)
     return closest_spelling(unmapped.select("*", form), known, max_distance).drop("form")
 
@@ -67,13 +63,13 @@ def partner_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Linking a subscriber's names to the smallest of them connects them all without pairing each with each.
     subscribers = pairs.where("subscriber_id IS NOT NULL").groupBy("subscriber_id").agg(F.min("partner").alias("b"))
-    roots = connected_components(pairs.join(subscribers, "subscriber_id").selectExpr("partner AS a", "b"))
+    edges = join_matching_nulls(pairs, subscribers, ["subscriber_id"]).selectExpr("partner AS a", "b")
     names = materialize(
         pairs.selectExpr("partner", "feed_rows", "0 AS subscribers")
         .union(subscribers.selectExpr("b", "0", "1"))
         .groupBy("partner")
         .agg(F.sum("feed_rows").alias("feed_rows"), F.sum("subscribers").alias("subscribers"))
-        .join(roots.withColumnRenamed("node", "partner"), "partner", "left")
+        .join(connected_components(edges).withColumnRenamed("node", "partner"), "partner", "left")
         .withColumn("root", F.coalesce("root", "partner"))
     )
     return with_group_totals(

@@ -9,6 +9,7 @@ from monthbook.functions.cells import cell_value
 from monthbook.functions.fiscal import calendar_year, parse_fiscal_year
 from monthbook.jobs.loads import import_master
 from monthbook.jobs.stored_history import StoredHistory
+from monthbook.operators.joins import join_matching_nulls
 from monthbook.operators.lookups import agreed_partner_types
 from monthbook.periods import PERIOD, Months
 from monthbook.plans.ecommerce import DASHBOARD_HISTORY, DASHBOARD_LAYOUT
@@ -32,7 +33,7 @@ def with_present_partner_types(rows: DataFrame, partner_map: DataFrame) -> DataF
     old = F.col("old_partner_type")
     return (
         rows.withColumnRenamed("partner_type", "old_partner_type")
-        .join(agreed_partner_types(partner_map, "present_type"), "partner", "left")
+        .transform(join_matching_nulls, agreed_partner_types(partner_map, "present_type"), ["partner"], "left")
         .withColumn("partner_type", F.coalesce(F.nullif(old, F.lit(UNMAPPED)), "present_type", old))
         .withColumn("changed", ~old.eqNullSafe(F.col("partner_type")))
     )

@@ -80,7 +80,8 @@ def _append_path(paths: DataFrame, onward: DataFrame) -> DataFrame:
 
     If both have the same least name, that name comes twice, so it is the smallest of the circle between the two.
     """
-    return paths.join(onward, F.expr("outcome = 'open' AND target = next_node"), "left").selectExpr(
+    # The null-safe comparison lets a target that many paths share be split; see monthbook.operators.joins.
+    return paths.join(onward, F.expr("outcome = 'open' AND target <=> next_node"), "left").selectExpr(
         "node",
         "parent",
         "IF(least = next_least, least, coalesce(next_target, target)) AS target",

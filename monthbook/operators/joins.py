@@ -1,4 +1,8 @@
-"""Joins in which null is a key like any other."""
+"""Joins that stay even when one key holds much of a table.
+
+Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle. An aggregate that is
+joined on its own keys does not. Joined on their null-safe form, as here, it does.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +19,15 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def without_keys(totals: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of rows that are aggregated by ``keys``, those whose keys ``known`` lacks.
+
+    Spark would move an anti join below the aggregate, where a hot key still has all its rows.
+    """
+    marked = known.select(*keys, F.lit(True).alias("_known"))
+    return totals.join(marked, list(keys), "left").where("_known IS NULL").drop("_known")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group to the row.
 

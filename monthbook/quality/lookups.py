@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from monthbook.functions.keys import ascii_lower
 from monthbook.functions.measures import is_price, total
 from monthbook.operators.history import stack
-from monthbook.operators.joins import join_matching_nulls
+from monthbook.operators.joins import join_matching_nulls, without_keys
 from monthbook.operators.lookups import code_map
 from monthbook.operators.ranking import number_rows
 from monthbook.periods import PERIOD
@@ -75,7 +75,6 @@ def _unmapped_content_keys(inputs: Inputs, lookups: dict[str, tuple[str, str]])
         _keys_asked(with_period(inline), lookups, "impressions")
         .union(_keys_asked(with_period(logos), lookups, "impression"))
         .where("lookup_key IS NOT NULL")
-        .join(mapped, KEY, "left_anti")
         .groupBy(*KEY)
         .agg(
             F.count("*").alias("feed_rows"),
@@ -83,6 +82,7 @@ def _unmapped_content_keys(inputs: Inputs, lookups: dict[str, tuple[str, str]])
             F.min(PERIOD).alias("first_period"),
             F.max(PERIOD).alias("last_period"),
         )
+        .transform(without_keys, mapped, KEY)
     )
 
 

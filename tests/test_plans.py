@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from monthbook.jobs.stored_history import StoredHistory
 from monthbook.operators.history import dedup_keep_first
+from monthbook.operators.joins import with_group_totals, without_keys
+from monthbook.operators.lookups import lookup_join
 from monthbook.periods import Months
 from monthbook.plans import catalog
 from monthbook.plans.content import INLINE_CONTENT
@@ -57,6 +60,27 @@ def test_nothing_is_broadcast_beyond_the_threshold(inputs, setting, report):
     assert bag(report.rows(inputs), *report.history.layout.names) == expected
 
 
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows: with_group_totals(rows, ["key"], F.count("*")),
+        lambda rows: lookup_join(rows, rows.selectExpr("string(id) AS name", "-id AS value"), "key", "name", "value"),
+    ],
+)
+def test_a_hot_key_is_split_where_the_other_side_is_too_large_to_broadcast(spark, setting, join):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.shuffle.partitions", "32")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    joined = join(spark.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, NULL, string(id)) AS key"))
+    assert len(joined.collect()) == 60_000 and "skew=true" in plan_of(joined)
+
+
+def test_keys_are_counted_before_they_meet_the_known_ones(inputs):
+    plan = plan_of(without_keys(inputs["inline_fact"].groupBy("pn").count(), inputs["product_map"], ["pn"]))
+    assert plan.index("Join") < plan.index("HashAggregate")
+
+
 def test_a_hot_key_is_reduced_before_the_shuffle(inputs):
     plan = plan_of(dedup_keep_first(inputs["injection_url"], ["pn"], ["line_id"]))
     assert "partial" in plan.partition("Exchange")[2].lower()
