@@ -44,7 +44,8 @@ class StoredHistory:
         old_file = self.inputs.rules.old_files.get(self.history.name, self.history.old_file)
         if old_file is None or OLD_HISTORIES_TABLE not in self.inputs:
             return None
-        return self.inputs.old_histories.read(old_file, self.layout)
+        old = self.inputs.old_histories.read(old_file, self.layout)
+        return old.with_rows(self.history.clean_old(old.rows, self.inputs))
 
     def load(self, batch: Batch) -> None:
         """Store a batch, set its unreadable lines aside and note its columns. Loading it again changes nothing."""

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthbook.functions.measures import ratio, total
+from monthbook.functions.measures import ratio
 from monthbook.operators.lookups import agreed_partner_types
 from monthbook.session import materialize
 from monthbook.sources.inputs import Inputs
@@ -16,41 +16,42 @@ from monthbook.sources.outputs import Outputs
 # Measures whose mean share of a row's impressions is a feature.
 RATES = ("viewport", "interactions", "interacted")
 
-# A partner's share of rows in each of this many most common programs is a feature too.
-PROGRAM_FEATURES = 24
+# Programs are hashed into this many buckets, and a partner's share of rows in each is a feature too.
+PROGRAM_BUCKETS = 128
 
 LABEL = ("known_type", "split")
 
 
-def traffic_by_program(inputs: Inputs) -> DataFrame:
-    """Each named partner's rows and rates by program, with its known type and its part in the experiment.
-
-    The length of the name holds a fifth of the labelled partners back for testing. It is never a feature.
-    """
-    split = F.when(F.isnull("known_type"), "unlabelled").when(F.length("partner") % 5 == 0, "test").otherwise("train")
+def traffic_profiles(content: DataFrame) -> DataFrame:
+    """One row for each named partner with its ``feed_rows`` and its ``features``, all between 0 and 1."""
     sums = []
     for name in RATES:
         rate = F.expr(f"CASE WHEN {name} BETWEEN 0 AND impressions THEN try_divide({name}, impressions) END")
         sums += [F.sum(rate).alias(f"{name}_sum"), F.count(rate).alias(f"{name}_count")]
+    rates = [F.sqrt(F.zeroifnull(ratio(F.sum(f"{name}_sum"), F.sum(f"{name}_count")))) for name in RATES]
+    share = "coalesce(try_element_at(rows_by_bucket, bucket), 0) / feed_rows"
+    shares = f"transform(sequence(0, {PROGRAM_BUCKETS - 1}), bucket -> {share})"
     return (
-        inputs["inline_fact"]
-        .where("partner IS NOT NULL")
-        .groupBy("partner", "program")
+        content.where("partner IS NOT NULL")
+        .groupBy("partner", F.pmod(F.hash("program"), F.lit(PROGRAM_BUCKETS)).alias("bucket"))
         .agg(F.count("*").alias("rows"), *sums)
-        .join(agreed_partner_types(inputs["partner_map"], "known_type"), "partner", "left")
-        .withColumn("split", split)
+        .groupBy("partner")
+        .agg(
+            F.sum("rows").alias("feed_rows"),
+            F.map_from_entries(F.collect_list(F.struct("bucket", "rows"))).alias("rows_by_bucket"),
+            F.array(*rates).alias("rates"),
+        )
+        .selectExpr("partner", "feed_rows", f"concat({shares}, rates) AS features")
     )
 
 
-def partner_features(traffic: DataFrame) -> DataFrame:
-    """One row for each partner with its ``feed_rows`` and its ``features``, all between 0 and 1."""
-    common = traffic.where("split = 'train'").groupBy("program").agg(F.sum("rows").alias("rows"))
-    programs = [row.program for row in common.orderBy(F.desc("rows"), "program").take(PROGRAM_FEATURES)]
-    rows = F.col("rows")
-    shares = [ratio(total(F.when(F.col("program").eqNullSafe(name), rows)), F.sum(rows)) for name in programs]
-    rates = [F.sqrt(F.zeroifnull(ratio(F.sum(f"{name}_sum"), F.sum(f"{name}_count")))) for name in RATES]
-    features = F.array(*shares, *rates).alias("features")
-    return traffic.groupBy("partner", *LABEL).agg(F.sum(rows).alias("feed_rows"), features)
+def with_labels(partners: DataFrame, partner_map: DataFrame) -> DataFrame:
+    """Add each partner's ``known_type``, and the ``split`` that tells its part in training and testing.
+
+    The length of the name holds a fifth of the labelled partners back for testing. It is never a feature.
+    """
+    split = F.when(F.isnull("known_type"), "unlabelled").when(F.length("partner") % 5 == 0, "test").otherwise("train")
+    return partners.join(agreed_partner_types(partner_map, "known_type"), "partner", "left").withColumn("split", split)
 
 
 def classify(partners: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def classify(partners: DataFrame) -> DataFrame:
 
 def predict_partner_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict every content partner's type from its traffic, and write proposals for those without a known one."""
-    partners = materialize(partner_features(materialize(traffic_by_program(Inputs(spark, data_dir)))))
+    content, partner_map = Inputs(spark, data_dir).open("inline_fact", "partner_map")
+    partners = materialize(with_labels(traffic_profiles(content), partner_map))
     predictions = classify(partners).select("partner", "feed_rows", *LABEL, "predicted_type", "confidence")
     proposals = predictions.where("split = 'unlabelled'").drop(*LABEL)
     Outputs(spark, output_dir).save(proposals, "proposals", "partner_types")

@@ -220,8 +220,13 @@ AR_INTERACTIONS = Report(
     dashboard=Dashboard(History("ar_interactions_bi", AR_DASHBOARD_LAYOUT, reshape=ar_dashboard_rows)),
 )
 
+# Purged rows are never stored. Purging again on reading makes a changed prefix apply to stored months too.
 _INJECTED_HISTORY = History(
-    "injection_inline", INJECTED_LAYOUT, "injected_raw.csv", restate=without_own_and_unnamed_partners
+    "injection_inline",
+    INJECTED_LAYOUT,
+    "injected_raw.csv",
+    clean_old=without_own_and_unnamed_partners,
+    restate=without_own_and_unnamed_partners,
 )
 
 INJECTION_INLINE = Report(

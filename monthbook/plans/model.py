@@ -27,14 +27,15 @@ def unchanged(rows: DataFrame, inputs: Inputs) -> DataFrame:
 class History:
     """A cumulative table, stored by month.
 
-    ``old_file`` is the history that earlier runs left; its rows become the old period. ``reshape`` turns a report's
-    stage into this table's rows. ``restate`` applies to old and new rows alike whenever the table is read, so changing
-    it rewrites nothing. With a ``unique_key``, only the first row ever seen for each key is kept.
+    ``old_file`` is the history that earlier runs left; its rows pass ``clean_old`` and become the old period.
+    ``reshape`` turns a report's stage into this table's rows. ``restate`` applies to old and new rows alike whenever
+    the table is read, so changing it rewrites nothing. With a ``unique_key``, only each key's first row is kept.
     """
 
     name: str
     layout: Layout
     old_file: str | None = None
+    clean_old: Step = unchanged
     reshape: Step = unchanged
     restate: Step = unchanged
     unique_key: tuple[str, ...] = ()

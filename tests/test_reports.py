@@ -127,6 +127,15 @@ def test_asset_labels_are_repaired_in_the_history_only(inputs_of, outputs, legac
     assert (dashboard["month"], dashboard["Month_Num"], list(dashboard)[12]) == ("06-Dec", "6", "Campaign Sponsor")
 
 
+def test_purged_partners_are_neither_stored_nor_published(spark, tables, tmp_path):
+    lines = old_piece(1, "injected_raw.csv", "partner,model,Account", "1Way,Book,Key", "1Works Lab,Book,Key", ",Book,")
+    out = tmp_path / "output"
+    reports.report_injection_inline_bi(spark, tables(master_lines=lines), str(out))
+    [exported], [shown] = written(out / "export"), written(out / "dashboard")
+    assert values(spark.read.parquet(f"{out}/history/injection_inline"), "partner") == ["1Way"]
+    assert (exported["model"], exported["Account"], shown["model"], shown.get("Account")) == ("Book", "Key", "", None)
+
+
 def test_an_open_history_exports_every_column_of_any_month(spark, tables, tmp_path):
     data_dir = tables(
         master_lines=old_piece(1, "shop_in_shop_raw.csv", "visits,page,month,year,partner", "1,home"),
