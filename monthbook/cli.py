@@ -24,6 +24,9 @@ from monthbook.streaming.watch import WATCHABLE, catch_up
 
 SHOWN_ROWS = 50
 
+# How to read a job's parameter from text, by the type of its default.
+PARAMETER_PARSERS = {str: str, int: int, date: date.fromisoformat}
+
 
 def named_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The library's public functions that take a session and the folder of the input tables."""
@@ -69,12 +72,17 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = named_jobs()[args.name]
     parameters = inspect.signature(job).parameters
-    folders = {"output_dir": args.output} if "output_dir" in parameters else {}
+    arguments = {"output_dir": args.output} if "output_dir" in parameters else {}
     if args.published:
         if "published_dir" not in parameters:
             raise SystemExit(f"{args.name} does not read published reports")
-        folders["published_dir"] = args.output
-    return Outputs(spark, args.output).save(job(spark, args.tables, **folders), "results", args.name)
+        arguments["published_dir"] = args.output
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        parse = PARAMETER_PARSERS.get(type(parameters[name].default)) if name in parameters else None
+        if parse is None:
+            raise SystemExit(f"{args.name} has no parameter {name} to set")
+        arguments[name] = parse(text)
+    return Outputs(spark, args.output).save(job(spark, args.tables, **arguments), "results", args.name)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -110,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("job", _job, "run one job and store its result in <output>/results/<name>")
     options.add_argument("name", choices=named_jobs(), metavar="NAME", help="see 'list'")
     options.add_argument("--published", action="store_true", help="read the stored histories instead of the feeds")
+    options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     return parser
 
 

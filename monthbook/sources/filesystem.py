@@ -61,6 +61,18 @@ class Folder:
     def set_aside(self) -> None:
         self.move_to(self.spare())
 
+    def swap_for(self, new: Folder, aside: Folder) -> None:
+        """Move this folder ``aside`` and ``new`` into its place; either may be missing. On failure it is put back."""
+        if self.exists():
+            self.move_to(aside)
+        try:
+            if new.exists():
+                new.move_to(self)
+        except BaseException:
+            if aside.exists() and not self.exists():
+                aside.move_to(self)
+            raise
+
     def replace(self, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a path that becomes this folder. If it fails, what stood here stays untouched."""
         if not self.exists():
@@ -68,8 +80,7 @@ class Folder:
             return
         draft = self.spare()
         write(draft.path)
-        self.set_aside()
-        draft.move_to(self)
+        self.swap_for(draft, aside=self.spare())
 
     def read_text(self, name: str) -> str:
         stream = self._system.open((self / name)._location)

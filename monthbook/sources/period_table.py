@@ -98,11 +98,8 @@ class PeriodTable:
 
     def take_month(self, draft: PeriodTable, period: int, part: str | None = None) -> None:
         """Swap a month for the draft's, which may have none. With ``part``, only that subfolder of it is swapped."""
-        old, new = self._month(period) / part if part else self._month(period), draft._month(period)
-        if old.exists():
-            old.move_to(draft._folder / f"_replaced-{period}")
-        if new.exists():
-            new.move_to(old)
+        stored = self._month(period) / part if part else self._month(period)
+        stored.swap_for(draft._month(period), aside=draft._folder / f"_replaced-{period}")
 
     def clear_month(self, period: int) -> None:
         if self._month(period).exists():

@@ -62,6 +62,9 @@ class DeliveryLoader:
         concurrently(lines.sparkSession, tasks)
         self._notes.append({"batch": batch_id, "deliveries": list(accepted.items())})
 
+    def read(self) -> DataFrame:
+        return self.history.read()
+
 
 def stream_drop_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the landing area file by file through a :class:`DeliveryLoader` and return the publisher history."""
@@ -69,4 +72,4 @@ def stream_drop_deliveries(spark: SparkSession, data_dir: str, output_dir: str |
     replay = Replay(inputs[LANDING_TABLE], F.col("file_id"), outputs.path("replay", LANDING_TABLE))
     loader = DeliveryLoader(replay.stream, PUBLISHER, inputs, outputs)
     replay_through([loader.writer], replay)
-    return list_other_columns(loader.history.read())
+    return list_other_columns(loader.read())

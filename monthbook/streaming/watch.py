@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
 from monthbook.plans import catalog
 from monthbook.sources.inputs import LANDING_TABLE, Inputs
@@ -12,6 +12,7 @@ from monthbook.sources.outputs import Outputs
 from monthbook.streaming import feeds
 from monthbook.streaming.deliveries import DeliveryLoader
 from monthbook.streaming.replay import run_available
+from monthbook.streaming.sinks import AppendedMonths, LatestByKey
 
 FEED_JOBS = ("ecommerce", "inline_totals", "url_registry", "partner_alerts")
 
@@ -19,23 +20,27 @@ FEED_JOBS = ("ecommerce", "inline_totals", "url_registry", "partner_alerts")
 WATCHABLE = (*FEED_JOBS, *(report.name for report in catalog.file_fed(catalog.REPORTS.values())))
 
 
-def writers_of(name: str, inputs: Inputs, outputs: Outputs) -> list[DataStreamWriter]:
-    """The unstarted writers of a job. Give them a processing-time trigger to keep the job running."""
+def sinks_of(name: str, inputs: Inputs, outputs: Outputs) -> Sequence[AppendedMonths | LatestByKey | DeliveryLoader]:
+    """A job's sinks, its main table first. Start their writers with a processing-time trigger to keep it running."""
     match name:
         case "ecommerce":
-            sinks = feeds.ecommerce_job(inputs.stream("ecomm_fact"), inputs, outputs)
+            return feeds.ecommerce_job(inputs.stream("ecomm_fact"), inputs, outputs)
         case "inline_totals":
-            sinks = [feeds.inline_totals_job(inputs.stream("inline_fact"), outputs)]
+            return [feeds.inline_totals_job(inputs.stream("inline_fact"), outputs)]
         case "url_registry":
-            sinks = [feeds.url_registry_job(inputs.stream("injection_url"), outputs)]
+            return [feeds.url_registry_job(inputs.stream("injection_url"), outputs)]
         case "partner_alerts":
             streams = inputs.stream("ecomm_fact"), inputs.stream("campaign_fact")
-            sinks = [feeds.partner_alerts_job(*streams, inputs, outputs)]
+            return [feeds.partner_alerts_job(*streams, inputs, outputs)]
         case _:
-            sinks = [DeliveryLoader(inputs.stream(LANDING_TABLE), catalog.REPORTS[name], inputs, outputs)]
-    return [sink.writer for sink in sinks]
+            return [DeliveryLoader(inputs.stream(LANDING_TABLE), catalog.REPORTS[name], inputs, outputs)]
 
 
 def catch_up(inputs: Inputs, outputs: Outputs, names: Iterable[str]) -> None:
     """Bring the jobs' tables up to date with the files that were added to the inputs since they last ran."""
-    run_available([writer for name in names for writer in writers_of(name, inputs, outputs)])
+    run_available([sink.writer for name in names for sink in sinks_of(name, inputs, outputs)])
+
+
+def live_table(name: str, inputs: Inputs, outputs: Outputs) -> DataFrame:
+    """What a job's main table holds after its last complete batch."""
+    return sinks_of(name, inputs, outputs)[0].read()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,10 @@ import pytest
 from monthbook.cli import main
 from monthbook.periods import Months
 from monthbook.sources.folders import list_files, read_lines, scan_period_drop
-from tests.support import bag, data_files, values, written
+from monthbook.sources.inputs import Inputs
+from monthbook.statements import statement
+from monthbook.streaming.watch import FEED_JOBS, live_table
+from tests.support import TABLES, bag, data_files, duckdb_over, feed_row, landed_piece, values, written
 
 # The files are made up for the tests; the line with the lone quote is broken on purpose.
 GATED_HEADER = "TopicId\tTopicName\tcountry\tLanguageName\tpartner_name\tdownload\n"
@@ -101,6 +105,38 @@ def test_a_watch_follows_the_intake(spark, run, tmp_path):
         assert values(spark.read.parquet(f"{tmp_path}/output/live/publisher"), "partner") == [partner]
 
 
+def test_watching_feed_tables_gives_what_the_batch_jobs_give(spark, run, sample_dir, outputs, tmp_path):
+    for table in TABLES:
+        (tmp_path / f"tables/{table}.parquet").mkdir(parents=True)
+        shutil.copy(f"{sample_dir}/{table}.parquet", tmp_path / f"tables/{table}.parquet")
+    run(f"watch {' '.join(FEED_JOBS)}")
+    inputs, database = Inputs(spark, tmp_path / "tables"), duckdb_over(sample_dir)
+    for name in FEED_JOBS:
+        expected = database.sql(statement("report_ecommerce" if name == "ecommerce" else f"stream_{name}"))
+        assert bag(live_table(name, inputs, outputs)) == bag(expected.fetchall())
+
+
+def test_commands_build_on_each_other(spark, run, tables, tmp_path):
+    cart = feed_row("2024-07", partner="Acme", program="Core")
+    tables(ecomm_fact=[cart], drop_lines=landed_piece(1, "1-2025/publisher.tsv", "partner", "Acme"))
+    run("backfill")
+    run("run --run-date 2024-08-05 --reports ecommerce publisher")
+    tables()
+    run("job partner_region_revenue --published")
+    assert [record["partner"] for record in written(tmp_path / "output/dashboard/publisher")] == ["Acme"]
+    assert values(spark.read.parquet(f"{tmp_path}/output/results/partner_region_revenue"), "partner_name") == ["Acme"]
+    with pytest.raises(SystemExit, match="does not read published reports"):
+        run("job missing_feeds --published")
+
+
+def test_a_job_takes_its_parameters(spark, sample_dir, tmp_path):
+    command = ["job", "top_models_by_region", "--tables", sample_dir, "--output", str(tmp_path), "--set"]
+    main([*command, "places=2"])
+    assert set(values(spark.read.parquet(f"{tmp_path}/results/top_models_by_region"), "place")) == {1, 2}
+    with pytest.raises(SystemExit, match="no parameter spark"):
+        main([*command, "spark=other"])
+
+
 def test_a_job_is_run_by_its_name(spark, sample_dir, tmp_path, capsys):
     main(["list"])
     main(["job", "missing_feeds", "--tables", sample_dir, "--output", str(tmp_path)])

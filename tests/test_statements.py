@@ -12,6 +12,9 @@ from tests.support import bag, duckdb_over
 
 JOBS = {name: job for name, job in named_jobs().items() if name in statement_names()}
 
+# The types that DuckDB and Spark name differently.
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def results(request, spark):
@@ -22,7 +25,8 @@ def results(request, spark):
         actual = JOBS[name](spark, folder)
         with duckdb_over(folder) as database:
             expected = database.sql(statement(name))
-            return (actual.columns, bag(actual)), (expected.columns, bag(_plain(expected.fetchall())))
+            types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+            return (actual.dtypes, bag(actual)), (list(zip(expected.columns, types)), bag(_plain(expected.fetchall())))
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:

@@ -62,6 +62,20 @@ def test_a_failed_write_leaves_the_earlier_output_in_place(table, frame, tmp_pat
     assert written(tmp_path / "export") == [{"fiscal_period": "202401", "name": "july"}]
 
 
+def test_a_swap_that_fails_halfway_puts_the_month_back(table, frame, monkeypatch):
+    def move_unless_drafted(folder: Folder, target: Folder) -> None:
+        if ATTIC in folder.path and folder.path.endswith("fiscal_period=202401"):
+            raise OSError("storage is unreachable")
+        move_to(folder, target)
+
+    table.replace_months(frame(MONTH_ROWS, (202401, "july")))
+    move_to = Folder.move_to
+    monkeypatch.setattr(Folder, "move_to", move_unless_drafted)
+    with pytest.raises(OSError, match="unreachable"):
+        table.replace_months(frame(MONTH_ROWS, (202401, "again")))
+    assert values(table.read()) == [(202401, "july")]
+
+
 @pytest.mark.parametrize("month_by_month", [False, True])
 def test_months_of_a_first_write_that_died_in_its_commit_never_count(table, frame, tmp_path, month_by_month):
     table.replace_months(frame(MONTH_ROWS, (202312, "half of june")))
