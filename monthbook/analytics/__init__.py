@@ -1,5 +1,7 @@
 """Questions that dashboards ask of the reports. Repeated and multiplied rows count as often as they are published.
 
+A job computes the reports from the inputs or, given ``published_dir``, reads the histories that runs stored there.
+
 Each reduces a report to its groups before anything else is done. Windows are used only where the calendar or a lookup
 bounds the size of a partition; shares of groups that grow with the data come from an aggregate and a join.
 """

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthbook.functions import ColumnOrName
 from monthbook.functions.measures import MONEY
 
 # Rows of an open layout keep their undeclared, non-null cells in this map, by exact header name. A map can hold names
@@ -110,11 +111,20 @@ class Layout:
         return columns
 
     def to_file(self, rows: DataFrame, delivered: Sequence[FileColumn] = (), keep: Sequence[str] = ()) -> DataFrame:
-        """Rows as they are written to a file: one column for each header, followed by those in ``keep``."""
-        columns, header_of = self.arrange(delivered), dict(zip(self.names, self.headers))
-        values = [name if declared else F.try_element_at(OTHER_COLUMNS, F.lit(name)) for name, declared in columns]
-        headers = [header_of[name] if declared else name for name, declared in columns]
-        return rows.select(*values, *keep).toDF(*headers, *keep)
+        """Rows as they are written to a file: one column for each header, followed by those in ``keep``.
+
+        A column that was delivered under the header that a field is published with fills the gaps of that field.
+        """
+        header_of, field_of = dict(zip(self.names, self.headers)), dict(zip(self.headers, self.names))
+
+        def value(header: str) -> ColumnOrName:
+            if FileColumn(header, declared=False) not in delivered:
+                return field_of[header]
+            cell = F.try_element_at(OTHER_COLUMNS, F.lit(header))
+            return F.coalesce(F.col(field_of[header]).cast("string"), cell) if header in field_of else cell
+
+        headers = dict.fromkeys(header_of[name] if declared else name for name, declared in self.arrange(delivered))
+        return rows.select(*map(value, headers), *keep).toDF(*headers, *keep)
 
 
 def list_other_columns(rows: DataFrame) -> DataFrame:

@@ -159,6 +159,12 @@ def test_each_sponsor_has_a_dashboard_with_the_label_third(spark, tables, tmp_pa
     assert written(tmp_path / "output/dashboard/banner_a") == []
 
 
+def test_a_column_that_already_has_its_dashboard_name_is_not_published_twice(spark, tables, tmp_path):
+    lines = landed_piece(1, "1-2025/banner_a.tsv", "Inj", "5") + landed_piece(2, "2-2025/banner_a.tsv", "inj", "7")
+    reports.report_banner_injections_bi(spark, tables(drop_lines=lines), str(tmp_path / "output"))
+    assert sorted(record["inj"] for record in written(tmp_path / "output/dashboard/banner_a")) == ["5", "7"]
+
+
 def test_the_registry_keeps_first_sightings_and_its_stage_keeps_all(spark, tables, tmp_path):
     sightings = [("2022-08", 1, None, "later month"), ("2022-07", 3, None, "later line"), ("2022-07", 2, None, None)]
     sightings.append(("2022-07", 0, "p1", "new"))
