@@ -90,11 +90,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, content: str) -> None:
+        self.create_file(name, content.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self / f".draft-{uuid.uuid4().hex}"
         stream = self._system.create(draft._location, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)
