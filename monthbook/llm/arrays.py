@@ -36,6 +36,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` unsigned 32-bit values, the position of its leftmost smallest."""
+    least, seen = values.astype(np.int64) << 31 | np.arange(len(values)), 1
+    while seen < width:
+        step = min(seen, width - seen)
+        least, seen = np.minimum(least[:-step], least[step:]), seen + step
+    return least & 0x7FFFFFFF
+
+
 def flat(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The values and bounds of an Arrow list array."""
     return lists.flatten(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())

@@ -41,9 +41,10 @@ def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
     """
     rows = rows.where(F.col(key).isNotNull())
     repeated = stored(rows.groupBy(key).count().where("count > 1").select(key))
-    candidates = rows.join(repeated, key, "left_semi").select(key, F.struct("*").alias("row"))
+    same_key = rows[key] == repeated[key]
+    candidates = rows.join(repeated, same_key, "left_semi").select(key, F.struct("*").alias("row"))
     chosen = candidates.groupBy(key).agg(F.max_by("row", F.to_json("row")).alias("row")).select("row.*")
-    return rows.join(repeated, key, "left_anti").union(chosen)
+    return rows.join(repeated, same_key, "left_anti").union(chosen)
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

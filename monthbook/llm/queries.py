@@ -7,10 +7,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthbook.llm import line_dedup, packing, pii, suffix_dedup, warc
+from monthbook.llm import (
+    decontamination,
+    line_dedup,
+    neighbours,
+    packing,
+    paragraph_dedup,
+    pii,
+    quality,
+    simhash,
+    suffix_dedup,
+    warc,
+)
 from monthbook.session import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# The quarter of the documents whose labels are kept for testing the quality model.
+HELD_OUT = "crc32(binary(string(doc_id))) % 4 = 2"
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -22,6 +35,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def trusted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ids that the labels mark as good and that are not held out."""
+    return read_table(spark, sf_dir, "labels").where(f"quality = 1 AND NOT ({HELD_OUT})").select("doc_id")
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the counts and a digest of what the rules find, and all spans as ``kind:start:end``."""
     found = pii.find_personal_data(read_table(spark, sf_dir, "documents"))
@@ -41,12 +59,36 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document leaks items of the benchmark, and which."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark)
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of a document lies in sequences of 1024 tokens, with a checksum of its ids."""
     pieces = packing.pack(read_table(spark, sf_dir, "documents"), tokenizer_file())
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of each embedding whose id is divisible by 20."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), embeddings.where("vec_id % 20 = 0"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the smallest id in its group of near copies."""
+    groups = simhash.near_duplicates(read_table(spark, sf_dir, "documents"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out of training."""
+    scores = quality.score_quality(read_table(spark, sf_dir, "documents"), trusted_documents(spark, sf_dir))
+    return scores.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted")
+
+
 def archived_pages(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages as web archives, and describe each record as it is read back from them."""
     folder = output_dir or scratch_folder(spark, "warc")
@@ -68,3 +110,8 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the runs of lines that occurred before, and what it lost."""
     return line_dedup.remove_repeated_lines(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_paragraphs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the paragraphs and long passages that occurred before, and what it lost."""
+    return paragraph_dedup.remove_repeated_paragraphs(read_table(spark, sf_dir, "documents"))

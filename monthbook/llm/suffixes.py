@@ -15,7 +15,7 @@ import numpy as np
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from monthbook.llm.arrays import bounds_of, ranges, run_starts
+from monthbook.llm.arrays import bounds_of, ranges, run_starts, sliding_argmin
 
 # A suffix starts at byte ``position`` of its document. It comes with ``before`` bytes to its left and ``after`` its own.
 PLACE = np.dtype([("doc_id", "<i8"), ("position", "<i4"), ("before", "<i2"), ("after", "<i2")])
@@ -181,12 +181,7 @@ def _anchors(data: np.ndarray, lengths: Lengths) -> np.ndarray:
     hashes = np.full(len(data) - lengths.lead + 1, _ODD)
     for skip in range(0, lengths.lead, 4):
         hashes = (hashes ^ (hashes >> 15) ^ fours[skip : skip + len(hashes)]) * _ODD
-    least = hashes.astype(np.int64) << 31 | np.arange(len(hashes))
-    seen = 1
-    while seen <= lengths.reach:
-        step = min(seen, lengths.reach + 1 - seen)
-        least, seen = np.minimum(least[:-step], least[step:]), seen + step
-    return least & 0x7FFFFFFF
+    return sliding_argmin(hashes, lengths.reach + 1)
 
 
 def _common_prefixes(rows: np.ndarray) -> np.ndarray:

@@ -28,9 +28,8 @@ def _kind_of(byte: int) -> int:
 _KINDS = bytes(map(_kind_of, range(256)))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in order, and the bounds of each text's words."""
-    data, bounds = utf8(pc.utf8_lower(texts))
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where all words start and stop in the bytes of some texts."""
     kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     inside = kinds != _SEPARATOR
     # U+0080 to U+00BF, U+2000 to U+203F and U+3000 to U+303F hold the common spaces and punctuation beyond ASCII.
@@ -40,7 +39,13 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     breaks = np.ones(len(data) + 1, bool)
     breaks[1:-1] = (inside[1:] != inside[:-1]) | (kinds[1:] == _IDEOGRAPH)
     breaks[bounds] = True
-    starts, stops = np.flatnonzero(inside & breaks[:-1]), np.flatnonzero(inside & breaks[1:]) + 1
+    return np.flatnonzero(inside & breaks[:-1]), np.flatnonzero(inside & breaks[1:]) + 1
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in order, and the bounds of each text's words."""
+    data, bounds = utf8(pc.utf8_lower(texts))
+    starts, stops = word_spans(data, bounds)
     return _hash_spans(data, starts, stops - starts), np.searchsorted(starts, bounds)
 
 
