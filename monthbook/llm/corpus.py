@@ -53,6 +53,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return one_row_per_key(rows, "doc_id")
 
 
+def per_document(rows: DataFrame) -> DataFrame:
+    """Store findings that are to be joined to the documents. They grow with the corpus, so they are never broadcast."""
+    return stored(rows).hint("merge")
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this library."""
     ship_code(rows.sparkSession)

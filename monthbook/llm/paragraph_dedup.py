@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthbook.llm.arrays import as_lists, bounds_of, flat, ranges, run_starts, sliding_argmin, text_slices, utf8
-from monthbook.llm.corpus import Batches, map_batches, stored, texts_of
+from monthbook.llm.corpus import Batches, map_batches, per_document, stored, texts_of
 from monthbook.llm.minhash import Banding, collisions, similarity_classes
 from monthbook.llm.words import shingle_hashes, word_hashes, word_spans
 
@@ -77,7 +77,7 @@ def remove_repeated_paragraphs(docs: DataFrame, likeness: Likeness = Likeness(),
 
     removals = _all_but_first(paragraphs).union(_all_but_first(excerpts)).groupBy("doc_id")
     removals = removals.agg(F.collect_list(F.struct("start", "stop")), F.sort_array(F.collect_set("first.doc_id")))
-    marked = texts.join(stored(removals.toDF("doc_id", "spans", "kept_in")), "doc_id", "left")
+    marked = texts.join(per_document(removals.toDF("doc_id", "spans", "kept_in")), "doc_id", "left")
     marked = marked.withColumn("kept_in", F.coalesce("kept_in", F.array()))
     return map_batches(marked, _cut_out, "doc_id long, text string, n_removed_words long, n_spans long, kept_in array<long>")
 
@@ -136,8 +136,8 @@ def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, shingle_words: int) -
             shingles, limits = shingle_hashes(words[ranges(starts, sizes)], bounds_of(sizes), shingle_words)
             yield pa.record_batch({"node": spans.field("node"), "elements": as_lists(shingles.view(np.int64), limits)})
 
-    wanted = stored(paragraphs.groupBy("doc_id").agg(F.collect_list(F.struct("node", "start", "stop")).alias("spans")))
-    found = map_batches(texts.join(wanted, "doc_id"), shingle, "node long, elements array<long>")
+    wanted = paragraphs.groupBy("doc_id").agg(F.collect_list(F.struct("node", "start", "stop")).alias("spans"))
+    found = map_batches(texts.join(per_document(wanted), "doc_id"), shingle, "node long, elements array<long>")
     return found.withColumn("elements", F.array_distinct("elements"))
 
 
