@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthbook.llm.corpus import one_row_per_key, stored
+from monthbook.llm.corpus import one_row_per_key, per_document, stored
 from monthbook.llm.decontamination import find_contamination
 from monthbook.llm.line_dedup import remove_repeated_lines
 from monthbook.llm.packing import pack
@@ -28,7 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines and update ``n_chars``. A document that loses all its lines goes."""
     docs = one_row_per_key(docs, "doc_id")
-    changes = stored(remove_repeated_lines(docs).where("n_removed > 0"))
+    changes = per_document(remove_repeated_lines(docs).where("n_removed > 0"))
     renewed = {"text": changes["text"], "n_chars": F.length(changes["text"])}
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(changes, "doc_id", "left")
     return rows.where("(n_removed = n_lines) IS NOT TRUE").select(
@@ -71,5 +71,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    ids = stored(unwanted.select("doc_id"))
+    ids = per_document(unwanted.select("doc_id"))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
