@@ -40,6 +40,7 @@ class Graph:
             graph._insert(np.arange(inserted, stop), max(beam, 2 * degree))
             inserted = stop
         ring = np.roll(np.arange(len(vectors), dtype=np.int32), -1)
+        ring[(graph.layers[0] == ring[:, None]).any(axis=1)] = -1
         return cls(vectors, [np.column_stack([graph.layers[0], ring]), *graph.layers[1:]])
 
     @classmethod
