@@ -32,6 +32,7 @@ _CHARACTER_CLASSES = {
 SIGNALS = (*_CHARACTER_CLASSES, "stutter", "repeated_words", "commonest_word", "repeated_lines", "word_length", "words")
 
 _CLASS_OF_BYTE = np.array([[chr(byte) in members for byte in range(256)] for members in _CHARACTER_CLASSES.values()])
+_PRIOR_ROUNDS = 3
 _STEPS = 400
 _LEARNING_RATE = 0.08
 
@@ -88,27 +89,27 @@ def fit_quality(
         return QualityModel((0.0,) * len(SIGNALS), math.inf, 1.0)
     centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
     positive, unlabelled = (np.column_stack([(x - centre) / scale, np.ones(len(x))]) for x in (positive, unlabelled))
-    if prior is None:
-        # A prior that is too low still ranks the documents well, and the ranking is all that the estimate needs.
-        prior = 0.5
-        for _ in range(2):
-            ranking = minimise_risk(positive, unlabelled, prior)
-            prior = estimate_prior(positive @ ranking, unlabelled @ ranking)
+    prior = estimate_prior(positive, unlabelled) if prior is None else prior
     *weights, bias = minimise_risk(positive, unlabelled, prior)
     return QualityModel(tuple((weights / scale).tolist()), float(bias - centre / scale @ weights), prior)
 
 
-def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -> float:
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of good documents among the unlabelled, by best-bin estimation (Garg and others, 2021).
 
     Above a score that only good documents reach lies the same share of the trusted and of the unlabelled good ones.
-    The ratio of both shares is taken at the score where its upper confidence bound is lowest.
+    The ratio of both shares is taken at the score where its upper confidence bound is lowest. Scores need a prior
+    themselves, so both are improved in turn: the scores on one half of the rows, and the prior on the other.
     """
-    cuts = np.unique(positive_scores)
-    positive, unlabelled = (1 - np.searchsorted(np.sort(x), cuts) / len(x) for x in (positive_scores, unlabelled_scores))
-    doubt = sum(math.sqrt(math.log(40) / (2 * len(x))) for x in (positive_scores, unlabelled_scores))
-    best = np.argmin((unlabelled + doubt) / positive)
-    return float(min(unlabelled[best] / positive[best], 1.0))
+    samples, prior = [rows[len(rows) // 2 :] for rows in (positive, unlabelled)], 0.5
+    doubt = sum(math.sqrt(math.log(40) / (2 * len(rows))) for rows in samples)
+    for _ in range(_PRIOR_ROUNDS):
+        weights = minimise_risk(*(rows[: (len(rows) + 1) // 2] for rows in (positive, unlabelled)), prior)
+        scores = [np.sort(rows @ weights) for rows in samples]
+        positive_share, unlabelled_share = (1 - np.searchsorted(own, scores[0]) / len(own) for own in scores)
+        best = np.argmin((unlabelled_share + doubt) / positive_share)
+        prior = float(min(unlabelled_share[best] / positive_share[best], 1.0))
+    return prior
 
 
 def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
