@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from monthbook.functions.measures import ratio
+from monthbook.operators.joins import join_matching_nulls
 from monthbook.operators.lookups import agreed_partner_types
+from monthbook.operators.ranking import number_rows
 from monthbook.session import materialize
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.outputs import Outputs
@@ -16,32 +20,39 @@ from monthbook.sources.outputs import Outputs
 # Measures whose mean share of a row's impressions is a feature.
 RATES = ("viewport", "interactions", "interacted")
 
-# Programs are hashed into this many buckets, and a partner's share of rows in each is a feature too.
-PROGRAM_BUCKETS = 128
-
 LABEL = ("known_type", "split")
 
 
 def traffic_profiles(content: DataFrame) -> DataFrame:
-    """One row for each named partner with its ``feed_rows`` and its ``features``, all between 0 and 1."""
+    """One row for each named partner with its ``feed_rows`` and a sparse vector of ``features`` between 0 and 1.
+
+    The features are the partner's mean rates, and the share of its rows in each program.
+    """
     sums = []
     for name in RATES:
         rate = F.expr(f"CASE WHEN {name} BETWEEN 0 AND impressions THEN try_divide({name}, impressions) END")
         sums += [F.sum(rate).alias(f"{name}_sum"), F.count(rate).alias(f"{name}_count")]
+    by_program = content.where("partner IS NOT NULL").groupBy("partner", "program")
+    by_program = materialize(by_program.agg(F.count("*").alias("rows"), *sums))
+    programs = materialize(number_rows(by_program.select("program").distinct(), [], [F.col("program")], "number"))
+
     rates = [F.sqrt(F.zeroifnull(ratio(F.sum(f"{name}_sum"), F.sum(f"{name}_count")))) for name in RATES]
-    share = "coalesce(try_element_at(rows_by_bucket, bucket), 0) / feed_rows"
-    shares = f"transform(sequence(0, {PROGRAM_BUCKETS - 1}), bucket -> {share})"
+    entry = F.struct((F.col("number") + len(RATES) - 1).alias("index"), "rows")
+    # Spark SQL has no constructor for sparse vectors, but it reads them from JSON.
+    vector = f"""to_json(named_struct('vector', named_struct(
+        'type', 0, 'size', {len(RATES) + programs.count()},
+        'indices', concat(sequence(0L, {len(RATES) - 1}), entries.index),
+        'values', concat(rates, transform(entries.rows, rows -> rows / feed_rows)))))"""
+    features = F.from_json(F.expr(vector), StructType().add("vector", VectorUDT()))["vector"]
     return (
-        content.where("partner IS NOT NULL")
-        .groupBy("partner", F.pmod(F.hash("program"), F.lit(PROGRAM_BUCKETS)).alias("bucket"))
-        .agg(F.count("*").alias("rows"), *sums)
+        join_matching_nulls(by_program, programs, ["program"])
         .groupBy("partner")
         .agg(
             F.sum("rows").alias("feed_rows"),
-            F.map_from_entries(F.collect_list(F.struct("bucket", "rows"))).alias("rows_by_bucket"),
+            F.sort_array(F.collect_list(entry)).alias("entries"),
             F.array(*rates).alias("rates"),
         )
-        .selectExpr("partner", "feed_rows", f"concat({shares}, rates) AS features")
+        .select("partner", "feed_rows", features.alias("features"))
     )
 
 
@@ -62,12 +73,12 @@ def classify(partners: DataFrame) -> DataFrame:
         only_type = F.lit(types[0] if types else None).cast("string")
         return partners.withColumns({"predicted_type": only_type, "confidence": F.when(F.isnotnull(only_type), 1.0)})
 
-    partners = partners.withColumn("features", array_to_vector("features"))
     # Partners with more rows have steadier features and weigh more, but no single one dominates.
     examples = partners.where(is_train).withColumns(
         {"label": F.array_position(F.lit(types), F.col("known_type")) - 1, "weight": F.log1p("feed_rows")}
     )
-    model = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.003, maxIter=15).fit(examples)
+    # The penalty makes the problem strictly convex, so the tolerance alone can end the fit.
+    model = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.003, maxIter=2**31 - 1).fit(examples)
     return model.transform(partners).withColumns(
         {
             "predicted_type": F.get(F.lit(types), F.col("prediction").cast("int")),
