@@ -32,8 +32,20 @@ def require_columns(rows: DataFrame, names: Iterable[str], source: str = "the in
 
 def select_layout(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Keep the named columns, in this order. A missing one is an error."""
-    names = list(names)
-    return require_columns(rows, names).selectExpr(*map(quoted, names))
+    names, present = list(names), rows.columns
+    require_columns(rows, names)
+    if len({name.lower() for name in present}) == len(present):
+        return rows.selectExpr(*map(quoted, names))
+    by_place = rows.toDF(*(f"column_{place}" for place in range(len(present))))
+    return by_place.select(*(f"column_{present.index(name)}" for name in names)).toDF(*names)
+
+
+def set_columns(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add or replace columns. A name that differs only in case from one that is there would replace it, and is refused."""
+    clashes = [(old, new) for old in rows.columns for new in values if old != new and old.lower() == new.lower()]
+    if clashes:
+        raise ValueError("the columns {} and {} differ only in case".format(*clashes[0]))
+    return rows.withColumns(dict(values))
 
 
 def cast_layout(rows: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
@@ -50,13 +62,13 @@ def rename_columns(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
 
 def drop_columns(rows: DataFrame, *names: str) -> DataFrame:
     """Remove columns. A missing one is an error."""
-    return require_columns(rows, names).drop(*names)
+    return select_layout(require_columns(rows, names), [name for name in rows.columns if name not in names])
 
 
 def add_constants(rows: DataFrame, **values: str | int) -> DataFrame:
     """Set columns to the same value in every row. Whole numbers become counts, which are 64 bits wide."""
     types = {name: "bigint" if isinstance(value, int) else "string" for name, value in values.items()}
-    return rows.withColumns({name: F.lit(value).cast(types[name]) for name, value in values.items()})
+    return set_columns(rows, {name: F.lit(value).cast(types[name]) for name, value in values.items()})
 
 
 def blank_columns(rows: DataFrame, *names: str) -> DataFrame:
@@ -66,19 +78,18 @@ def blank_columns(rows: DataFrame, *names: str) -> DataFrame:
 
 def copy_column(rows: DataFrame, source: str, *targets: str) -> DataFrame:
     """Publish one value under further names."""
-    return rows.withColumns(dict.fromkeys(targets, F.col(quoted(source))))
+    return set_columns(rows, dict.fromkeys(targets, F.col(quoted(source))))
 
 
 def insert_at(rows: DataFrame, position: int, name: str, value: Column) -> DataFrame:
     """Add a column at a position counted from 0. A name that is already there is an error."""
     if name in rows.columns:
         raise ValueError(f"the column {name} already exists")
-    names = [quoted(present) for present in rows.columns]
-    return rows.select(*names[:position], value.alias(name), *names[position:])
+    return select_layout(set_columns(rows, {name: value}), [*rows.columns[:position], name, *rows.columns[position:]])
 
 
 def stamp_period(rows: DataFrame, *fields: str, legacy: bool = False) -> DataFrame:
     """Set calendar fields, such as ``fiscal_year`` or ``month_label``, from each row's own period."""
     calendar = legacy_values.PERIOD_FIELDS if legacy else fiscal.PERIOD_FIELDS
     period = F.col(PERIOD)
-    return rows.withColumns({name: calendar[name](period) for name in fields})
+    return set_columns(rows, {name: calendar[name](period) for name in fields})

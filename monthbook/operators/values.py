@@ -4,18 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def override_by_key(rows: DataFrame, key: str, patches: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """Force the attributes listed for a key, even where the row already has a value."""
-    patched: dict[str, Column] = {}
-    for key_value, attributes in patches.items():
-        applies = F.col(key) == key_value
-        for name, value in attributes.items():
-            patched[name] = F.when(applies, value).otherwise(patched.get(name, rows[name]))
-    return rows.withColumns(patched)
+def override_by_key(rows: DataFrame, key: str, patches: DataFrame | Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Force the attributes listed for a key, even where the row already has a value.
+
+    The patches are joined, so there may be any number of them. In a table of patches, null forces nothing, and of
+    several values for one key and attribute the greatest counts. No row is ever multiplied.
+    """
+    if isinstance(patches, Mapping):
+        names = sorted({name for attributes in patches.values() for name in attributes})
+        records = [{**attributes, key: key_value} for key_value, attributes in patches.items()]
+        schema = pa.schema((name, pa.string()) for name in (key, *names))
+        table = rows.sparkSession.createDataFrame(pa.Table.from_pylist(records, schema))
+    else:
+        names = [name for name in patches.columns if name != key]
+        table = patches.groupBy(key).agg(*map(F.max, names))
+    forced = {name: f"_forced_{name}" for name in names}
+    joined = rows.join(table.toDF("_patched_key", *forced.values()), F.col(key) == F.col("_patched_key"), "left")
+    patched = joined.withColumns({name: F.coalesce(forced[name], name) for name in names})
+    return patched.drop("_patched_key", *forced.values())
 
 
 def override_when(rows: DataFrame, name: str, condition: Column, value: str) -> DataFrame:

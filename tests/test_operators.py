@@ -34,6 +34,22 @@ def test_renaming_is_simultaneous_and_exact(frame):
     assert renamed.first().asDict() == {"category": 1, "product": 2, "pn": 3}
 
 
+def test_names_that_differ_only_in_case_stay_apart(frame):
+    rows = frame("model int, Model int, month int", (1, 2, 3))
+    assert columns.drop_columns(rows, "model").first().asDict() == {"Model": 2, "month": 3}
+    with pytest.raises(ValueError, match="month and Month differ only in case"):
+        columns.add_constants(rows, Month="x")
+
+
+def test_any_number_of_patches_apply_without_multiplying_rows(frame):
+    rows = frame("id string, name string", ("9999", None), ("x", "kept"), (None, "no id"))
+    listed = {str(number): {"name": f"name {number}"} for number in range(10_000)}
+    table = frame("id string, name string", ("9999", "name 9999"), ("9999", "another"), ("x", None), (None, "never"))
+    for patches in (listed, table):
+        assert bag(corrections.override_by_key(rows, "id", patches), "name") == bag(["name 9999", "kept", "no id"])
+    assert bag(corrections.override_by_key(rows, "id", {})) == bag(rows)
+
+
 def test_adding_columns(frame):
     rows = (
         frame("fiscal_period int, fiscal_year int, model string", (202306, 1999, "raw"))
