@@ -17,6 +17,7 @@ from monthbook.jobs.backfill import backfill
 from monthbook.jobs.monthly import run_month
 from monthbook.periods import ALL_MONTHS, Months, parse_folder
 from monthbook.plans import catalog
+from monthbook.quality.old_files import check_old_files
 from monthbook.session import build_session
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.outputs import Outputs
@@ -43,12 +44,17 @@ def named_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _show(rows: DataFrame) -> None:
+    rows.orderBy(*rows.columns[:2]).show(SHOWN_ROWS, truncate=40)
+
+
 def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     inputs, months = Inputs(spark, args.tables), Months.only(*args.months) if args.months else ALL_MONTHS
     if args.lookups:
         print("Lookups taken in:", ", ".join(intake.take_in_lookups(inputs, args.lookups)) or "none")
-    if args.old_histories:
-        intake.take_in_old_histories(inputs, args.old_histories)
+    if args.old_histories and intake.take_in_old_histories(inputs, args.old_histories):
+        print("Old history files that need attention; all are listed in audit/old_files:")
+        _show(check_old_files(inputs, Outputs(spark, args.output)).where("file_status != 'present'"))
     if args.extracts:
         intake.land_extracts(inputs, args.extracts, months)
         return intake.load_feed_tables(inputs, Outputs(spark, args.output), months)
@@ -58,11 +64,12 @@ def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     reports = {name: [catalog.REPORTS[name]] for name in args.reports} if args.reports else catalog.ROUTED
     inputs, outputs = Inputs(spark, args.tables), Outputs(spark, args.output)
-    return run_month(inputs, outputs, args.run_date, reports, args.export, args.reload)
+    return outputs.save(run_month(inputs, outputs, args.run_date, reports, args.export, args.reload), "results", "run")
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return backfill(Inputs(spark, args.tables), Outputs(spark, args.output), months_per_step=args.months_per_step)
+    inputs, outputs = Inputs(spark, args.tables), Outputs(spark, args.output)
+    return outputs.save(backfill(inputs, outputs, months_per_step=args.months_per_step), "results", "backfill")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,4 +137,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     result = args.action(build_session(), args)
     if result is not None:
-        result.orderBy(*result.columns[:2]).show(SHOWN_ROWS, truncate=40)
+        _show(result)
+        print(f"The whole result is stored below {args.output}/results.")

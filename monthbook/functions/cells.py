@@ -67,15 +67,18 @@ def badly_quoted(cells: ColumnOrName) -> Column:
     return F.isnull(F.element_at(cells, -1))
 
 
-def count_cells(line: ColumnOrName, separator: str) -> Column:
-    """The number of cells in a line, or null if it is badly quoted. This is cheaper than splitting it."""
-    line = as_column(line)
-    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator)))
-    # With every closed cell emptied, a cell that still starts with a quote is badly quoted.
-    closed_cell = f"{separator}{QUOTED_CELL}(?![^{separator}])"
-    emptied = F.regexp_replace(F.concat(F.lit(separator), line), closed_cell, separator)
-    cells_left = F.when(~emptied.contains(f'{separator}"'), F.array_size(F.split(emptied, separator)) - 1)
-    return F.when(line.contains('"'), cells_left).otherwise(separators + 1)
+def ends_within_quotes(line: ColumnOrName, separator: str) -> Column:
+    """Whether a line is well quoted but for its last cell, which is still open and goes on in the next line."""
+    return as_column(line).rlike(rf'{_whole_cells(separator)}"(?:[^"]++|"")*+\z')
+
+
+def is_well_quoted(line: ColumnOrName, separator: str) -> Column:
+    """Whether every quoted cell closes just before a separator or the end of the line, which may be a carriage return."""
+    return as_column(line).rlike(rf'{_whole_cells(separator)}(?:{QUOTED_CELL}\r?|(?!")[^{separator}]*+)\z')
+
+
+def _whole_cells(separator: str) -> str:
+    return f'^(?:(?:{QUOTED_CELL}|(?!")[^{separator}]*+){separator})*+'
 
 
 def cell_value(cell: str, data_type: str = "string") -> str:

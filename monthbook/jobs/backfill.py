@@ -65,7 +65,8 @@ class ReportBackfill:
             partial(history.rejects.draft, batch.rejects),
             partial(history.note_columns, batch),
         ]
-        rows, rejects, _ = concurrently(self.inputs.spark, tasks)
+        with batch.parsed_once():
+            rows, rejects, _ = concurrently(self.inputs.spark, tasks)
         for period in periods:
             history.table.take_month(rows, period)
             if self._midway:

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthbook.concurrency import concurrently
-from monthbook.functions.fiscal import is_late, parse_fiscal_year
-from monthbook.functions.labels import month_of_label
+from monthbook.functions.fiscal import is_late
 from monthbook.functions.measures import total
 from monthbook.jobs.stored_history import StoredHistory
 from monthbook.operators.columns import select_layout
 from monthbook.operators.history import stack
 from monthbook.operators.joins import join_matching_nulls
-from monthbook.periods import ALL_MONTHS, OLD_PERIOD, PERIOD, Months, parse_folder
+from monthbook.periods import ALL_MONTHS, OLD_PERIOD, PERIOD, Months, folder_name, next_period, parse_folder
 from monthbook.plans import ecommerce
 from monthbook.plans.content import INLINE_CONTENT
 from monthbook.plans.extracts import PUBLISHER
+from monthbook.plans.migration import with_labelled_period
 from monthbook.plans.model import History
 from monthbook.plans.registry import PRODUCT_KEY, URL_REGISTRY
 from monthbook.session import materialize
 from monthbook.sources.batch import Batch
 from monthbook.sources.inputs import Inputs
+from monthbook.sources.layout import list_other_columns
 from monthbook.sources.lines import ORIGIN
 from monthbook.sources.outputs import Outputs
 from monthbook.sources.period_table import periods_in
@@ -50,13 +52,13 @@ def ingest_feed_files(spark: SparkSession, data_dir: str, output_dir: str | None
 def read_master_by_month(inputs: Inputs) -> Batch:
     """The old e-commerce master with each row's period recovered from its year and label, where these can be read."""
     master = inputs.old_histories.read(ecommerce.OLD_MASTER_FILE, ecommerce.LAYOUT)
-    period = F.coalesce(parse_fiscal_year("fiscal_year") * 100 + month_of_label("month_label"), F.lit(OLD_PERIOD))
-    return master.with_rows(master.rows.withColumn(PERIOD, period))
+    return master.with_rows(with_labelled_period(master.rows))
 
 
 def import_master(inputs: Inputs, outputs: Outputs) -> StoredHistory:
     stored = StoredHistory(IMPORTED_MASTER, inputs, outputs)
-    stored.load(read_master_by_month(inputs))
+    # The file is the table's only source, so a month that it no longer has is cleared.
+    stored.load(replace(read_master_by_month(inputs), delivered=lambda: {OLD_PERIOD, *stored.table.periods()}))
     return stored
 
 
@@ -130,6 +132,31 @@ def snapshot_as_of(
     return select_layout(stored.archive(period).read(period), [PERIOD, *stored.layout.names])
 
 
+def archive_after_reload(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str = "12-2024"
+) -> DataFrame:
+    """Archive the publisher history as first delivered, load the corrections and the next month, and archive it again.
+
+    The result is both archives as they stand at the end. The first keeps the rows that were replaced.
+    """
+    stored = _stored(PUBLISHER.history, spark, data_dir, output_dir)
+    landing, extract = stored.inputs.landing, PUBLISHER.feed.extract
+    periods = parse_folder(folder), next_period(parse_folder(folder))
+
+    def staged(deliveries: dict[int, int]) -> Batch:
+        return PUBLISHER.staged(landing.read_deliveries(extract, deliveries), stored.inputs)
+
+    lines = landing.lines.where((F.col("file_name") == extract.name) & (F.col(PERIOD) <= periods[0]))
+    first = dict(lines.groupBy(PERIOD).agg(F.min("delivery")).collect())
+    stored.load(staged(first).after(stored.read_old_file()))
+    stored.archive(periods[0])
+    latest = landing.latest_deliveries(extract.name, Months.between(None, periods[1]))
+    stored.load(staged(dict(latest.items() - first.items())))
+    archive = stored.archive(periods[1])
+    both = (archive.read(period).select(F.lit(folder_name(period)).alias("archive_folder"), "*") for period in periods)
+    return list_other_columns(stack(both))
+
+
 def url_registry_monthly_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Start the URL registry from the old file, merge the new months into it, and log what each month contributed.
 
@@ -139,7 +166,7 @@ def url_registry_monthly_merge(spark: SparkSession, data_dir: str, output_dir: s
     registry = _stored(URL_REGISTRY.history, spark, data_dir, output_dir)
     old, new = concurrently(spark, [registry.read_old_file, partial(URL_REGISTRY.read, registry.inputs)])
     for batch in filter(None, (old, new)):
-        registry.load(batch)
+        registry.merge(batch)
 
     offers = new.after(old).rows.groupBy(*PRODUCT_KEY, PERIOD).agg(F.count("*").alias("offered"))
     entries = registry.read().select(*PRODUCT_KEY, F.col(PERIOD).alias("registered_in"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from monthbook.concurrency import concurrently
 from monthbook.jobs.publication import Publication
+from monthbook.jobs.stored_history import StoredHistory
 from monthbook.operators.history import stack
-from monthbook.periods import ALL_MONTHS, NEW_MONTHS, OLD_PERIOD, PERIOD, period_of_run
-from monthbook.plans.catalog import ROUTED
+from monthbook.periods import ALL_MONTHS, NEW_MONTHS, OLD_PERIOD, PERIOD, period_of_run, previous_period
+from monthbook.plans.catalog import ROUTED, ROUTED_REPORTS
 from monthbook.plans.model import Report
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.outputs import Outputs
@@ -29,13 +30,13 @@ def run_month(
 ) -> DataFrame:
     """Publish the reports for one month and count the rows that their histories then hold.
 
-    A history that is up to date takes only this month. One that is new or has fallen behind takes the earlier months it
-    lacks as well. Later months are ignored, and running the same date again changes nothing. A report that fails does
-    not keep the others from finishing. ``export`` also publishes each whole history as CSV, and ``reload`` names
-    earlier periods to load again because their feeds or lookups were corrected.
+    Besides this month, a history takes every earlier one that it lacks or whose source has changed: by a redelivery,
+    by late rows, or by an old file that came late. Later months are ignored, and running the same date again changes
+    nothing. A report that fails does not keep the others from finishing. ``export`` also publishes each whole history as
+    CSV, and ``reload`` names earlier periods to load again because their lookups or rules were corrected.
     """
     period = period_of_run(run_date)
-    if not all(OLD_PERIOD < earlier <= period for earlier in reload):
+    if not all(OLD_PERIOD <= earlier <= period for earlier in reload):
         raise ValueError(f"a run for {period} can reload only months up to that one")
 
     def publish(name: str, report: Report) -> DataFrame:
@@ -54,8 +55,19 @@ def run_month(
     )
 
 
+def store_histories(inputs: Inputs, outputs: Outputs, period: int, reports: Iterable[Report] = ROUTED_REPORTS) -> None:
+    """Load the old files and all months up to a period into the histories, without publishing anything."""
+    concurrently(inputs.spark, [Publication(report, inputs, outputs, period).store for report in reports])
+
+
 def monthly_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = date(2024, 8, 5)
 ) -> DataFrame:
-    """Publish stages, histories, audits, archives and dashboards of all routed reports for one month."""
-    return run_month(Inputs(spark, data_dir), Outputs(spark, output_dir), run_date)
+    """Publish stages, histories, audits, archives and dashboards of all routed reports for one month.
+
+    Histories that do not exist yet are first filled with the earlier months.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    new = [report for report in ROUTED_REPORTS if not StoredHistory(report.history, inputs, outputs).table.exists()]
+    store_histories(inputs, outputs, previous_period(period_of_run(run_date)), new)
+    return run_month(inputs, outputs, run_date)

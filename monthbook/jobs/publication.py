@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -18,12 +18,16 @@ from monthbook.sources.filesystem import Folder
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.outputs import Outputs
 from monthbook.sources.parts import publish_in_parts
+from monthbook.sources.period_table import PeriodTable
+from monthbook.sources.versions import Version
 
 
 class Publication:
-    """One run of a report: for ``period`` and any earlier ones to ``reload``, or for all months in the inputs at once.
+    """One run of a report: up to ``period``, or for all months in the inputs at once.
 
-    The feed is cleaned and enriched once, into the report's own history. Everything else is derived from that table.
+    A run for a period loads that month, those named to ``reload``, and every earlier one whose feed or old file is new
+    or has changed. The feed is cleaned and enriched once, into the report's own history. Everything else is derived
+    from that table.
     """
 
     def __init__(
@@ -34,39 +38,46 @@ class Publication:
         self.outputs = outputs
         self.period = period
         self.history = StoredHistory(report.history, inputs, outputs)
-        self._reloaded = Months.only(*reload)
-        self._reported = NEW_MONTHS if period is None else Months.only(period) | self._reloaded
+        self._derived = [StoredHistory(history, inputs, outputs) for history in report.derived_histories]
+        self._asked_for = {period, *reload}
+        self._reported = NEW_MONTHS if period is None else Months.only(*self._asked_for)
         self._visible = Months.between(None, period)
 
     def run(self, export: bool = True) -> StoredHistory:
         """Write everything and return the report's own history. A missing input column fails before any write."""
         report, months = self.report, self._months_due(self.history)
-        batch = self._batch_for(self.history, months, self._computed_stage)
         feed = self._feed(months)
-        derived = [StoredHistory(history, self.inputs, self.outputs) for history in report.derived_histories]
         from_inputs = [
-            partial(self.history.load, batch),
-            *(stored.read_old_file for stored in derived if OLD_PERIOD in self._months_due(stored)),
-            *(partial(self._write_audit, audit, feed) for audit in report.audits if not audit.in_stage),
+            partial(self._load, self.history, self._computed_stage),
+            *(stored.read_old_file for stored in self._derived if OLD_PERIOD in self._months_due(stored)),
+            *(partial(self.write_audit, audit, feed, months) for audit in report.audits if not audit.in_stage),
         ]
         from_history = [
-            *(partial(self._derive_and_publish, stored) for stored in derived),
+            *(partial(self._derive_and_publish, stored) for stored in self._derived),
             partial(self._publish, self.history, export),
-            *(partial(self._write_audit, audit, feed) for audit in report.audits if audit.in_stage),
+            *(partial(self.write_audit, audit, feed, months) for audit in report.audits if audit.in_stage),
         ]
         if report.history.unique_key:
             # Such a history loses the repeats that belong in the stage.
             from_inputs.append(partial(self.write_stage, self._computed_stage(months).rows))
         else:
-            from_history.append(lambda: self.write_stage(self.history.stages()))
+            from_history.append(lambda: self.write_stage(self.history.stages(self._reported)))
         self._at_once(*from_inputs)
         self._at_once(*from_history)
+        self._note_sources()
         return self.history
 
+    def store(self) -> None:
+        """Bring the report's histories up to date, and publish nothing."""
+        self._load(self.history, self._computed_stage)
+        for stored in self._derived:
+            self._load(stored, self._stored_stage)
+        self._note_sources()
+
     def run_only(self, history: History) -> StoredHistory:
         """Load and publish one of the report's histories straight from the feed, leaving all else alone."""
         stored = StoredHistory(history, self.inputs, self.outputs)
-        stored.load(self._batch_for(stored, self._months_due(stored), self._computed_stage))
+        self._load(stored, self._computed_stage)
         self._publish(stored, export=history == self.report.history)
         return stored
 
@@ -78,12 +89,44 @@ class Publication:
         delimited.write_stage(rows, path)
         return path
 
+    def write_audit(self, audit: Audit, feed: Batch, months: Months = ALL_MONTHS) -> PeriodTable:
+        """Replace the findings of the months that the feed holds."""
+        findings = audit.find(self.history.stages(months) if audit.in_stage else feed.rows, self.inputs)
+        return self.outputs.save_months(findings, feed.delivered, "audit", self.report.name, audit.name)
+
+    @once
     def _months_due(self, stored: StoredHistory) -> Months:
-        return ALL_MONTHS if self.period is None else stored.table.months_due(self.period) | self._reloaded
+        if self.period is None:
+            return ALL_MONTHS
+        sources = self._sources(stored)
+        due = stored.changed_periods(sources) | self._asked_for
+        if stored.history.unique_key:
+            # A key that a corrected month gives up passes to the next month that has it.
+            due |= {period for period in sources if period > min(due)}
+        return Months.only(*due, *([OLD_PERIOD] if stored.old_file_is_absent() else []))
+
+    @once
+    def _sources(self, stored: StoredHistory) -> dict[int, Version]:
+        old, new = self._at_once(stored.old_file_version, self._feed_versions)
+        return old | new
+
+    @once
+    def _feed_versions(self) -> dict[int, Version]:
+        return self.report.feed.versions(self.inputs, self._of_feed(self._visible), self.history.loaded_versions())
+
+    def _note_sources(self) -> None:
+        if self.period is not None:
+            for stored in (self.history, *self._derived):
+                stored.note_versions(self._sources(stored))
+
+    def _of_feed(self, months: Months) -> Months:
+        """The months that come from the feed rather than from the old files."""
+        end = self.inputs.rules.old_files_end
+        return months if end is None else months.after(end)
 
     @once
     def _feed(self, months: Months) -> Batch:
-        return self.report.read_feed(self.inputs, months)
+        return self.report.read_feed(self.inputs, self._of_feed(months))
 
     @once
     def _computed_stage(self, months: Months) -> Batch:
@@ -91,55 +134,41 @@ class Publication:
 
     def _stored_stage(self, months: Months) -> Batch:
         rows = self.history.table.read(months).where(NEW_MONTHS.holds_period())
-        return replace(self._feed(months), rows=rows, rejects=None)
-
-    def _batch_for(self, stored: StoredHistory, months: Months, stage_of: Callable[[Months], Batch]) -> Batch:
-        """The stage in the shape of a history, after the history's old file if the old period is due."""
+        return replace(self._feed(months), rows=rows, rejects=None, parsed=())
 
-        def new_rows() -> Batch:
-            stage = stage_of(months)
-            return stage.with_rows(stored.history.reshape(stage.rows, self.inputs))
-
-        if OLD_PERIOD not in months:
-            return new_rows()
-        old, new = self._at_once(stored.read_old_file, new_rows)
-        return new.after(old)
+    def _load(self, stored: StoredHistory, stage_of: Callable[[Months], Batch]) -> None:
+        """Load the stage in the shape of a history, after the history's old file if the old period is due."""
+        months = self._months_due(stored)
+        stage = stage_of(months)
+        new = stage.with_rows(stored.history.reshape(stage.rows, self.inputs))
+        stored.load(new.after(stored.read_old_file()) if OLD_PERIOD in months else new)
 
     def _derive_and_publish(self, stored: StoredHistory) -> None:
-        stored.load(self._batch_for(stored, self._months_due(stored), self._stored_stage))
+        self._load(stored, self._stored_stage)
         self._publish(stored, export=False)
 
     def _publish(self, stored: StoredHistory, export: bool) -> None:
-        dashboard, tasks = self.report.dashboard, []
+        dashboard, versions, tasks = self.report.dashboard, stored.versions(self._visible), []
         if self.period is not None:
-            tasks.append(partial(stored.archive, self.period))
+            tasks.append(partial(stored.archive, self.period, versions))
         if export:
-            tasks.append(partial(self._show, stored, Dashboard(stored.history), "export"))
+            tasks.append(partial(self._show, stored, versions, Dashboard(stored.history), "export"))
         if dashboard and stored.history == dashboard.history:
-            tasks.append(partial(self._show, stored, dashboard, "dashboard"))
+            tasks.append(partial(self._show, stored, versions, dashboard, "dashboard"))
         self._at_once(*tasks)
 
-    def _show(self, stored: StoredHistory, table: Dashboard, area: str) -> None:
+    def _show(self, stored: StoredHistory, versions: Mapping[int, str], table: Dashboard, area: str) -> None:
         """Bring the files that show a whole history up to date. An export shows it as it is, in CSV."""
         layout, columns = table.layout or stored.layout, stored.delivered_columns(self._visible)
 
-        def write(months: Months, path: str) -> None:
-            rows = layout.to_file(table.view(stored.read(months), self.inputs), columns)
-            delimited.publish_bi(rows, path, table.file_format)
+        def rows_of(months: Months) -> DataFrame:
+            return layout.to_file(table.view(stored.read(months), self.inputs), columns, keep=[PERIOD])
 
         # All files have the same header, so a new column renews every month. An empty history still shows its header.
         shape = f"{layout} {layout.arrange(columns)} {table.file_format}"
-        versions = stored.versions(self._visible) or {OLD_PERIOD: "empty"}
+        shown = {period: f"{version} {shape}" for period, version in (versions or {OLD_PERIOD: "empty"}).items()}
         folder = Folder(self.inputs.spark, self.outputs.path(area, self.report.name))
-        publish_in_parts(folder, {period: f"{version} {shape}" for period, version in versions.items()}, write)
-
-    def _write_audit(self, audit: Audit, feed: Batch) -> None:
-        def audited() -> list[int]:
-            return [period for period in feed.delivered() if period in self._reported]
-
-        rows = self.history.stages() if audit.in_stage else feed.rows
-        findings = audit.find(rows.where(self._reported.holds_period()), self.inputs)
-        self.outputs.save_months(findings, audited, "audit", self.report.name, audit.name)
+        publish_in_parts(folder, shown, rows_of, table.file_format)
 
     def _at_once(self, *tasks: Callable) -> list:
         return concurrently(self.inputs.spark, tasks)

@@ -1,20 +1,27 @@
-"""Jobs that correct rows of the old histories. None adds or loses a row, and repeating one changes nothing."""
+"""Jobs that correct rows of the old histories. Repeating one changes nothing.
+
+The single repairs show what would change, in tables of their own. The migration publishes them all.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthbook.functions.cells import cell_value
-from monthbook.functions.fiscal import calendar_year, parse_fiscal_year
+from monthbook.concurrency import concurrently
 from monthbook.jobs.loads import import_master
+from monthbook.jobs.publication import Publication
 from monthbook.jobs.stored_history import StoredHistory
-from monthbook.operators.joins import join_matching_nulls
-from monthbook.operators.lookups import agreed_partner_types
+from monthbook.operators.history import stack
 from monthbook.periods import PERIOD, Months
 from monthbook.plans.ecommerce import DASHBOARD_HISTORY, DASHBOARD_LAYOUT
+from monthbook.plans.migration import (
+    ECOMMERCE_MIGRATED,
+    master_repairs,
+    with_present_partner_types,
+    with_true_calendar_year,
+)
 from monthbook.plans.model import History
-from monthbook.rules import UNMAPPED
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.layout import Layout, number
 from monthbook.sources.lines import ORIGIN
@@ -28,17 +35,6 @@ REPAIRED_DASHBOARD = History(
 )
 
 
-def with_present_partner_types(rows: DataFrame, partner_map: DataFrame) -> DataFrame:
-    """Give rows without a partner type the one that the map now agrees on; ``old_partner_type`` is the former."""
-    old = F.col("old_partner_type")
-    return (
-        rows.withColumnRenamed("partner_type", "old_partner_type")
-        .transform(join_matching_nulls, agreed_partner_types(partner_map, "present_type"), ["partner"], "left")
-        .withColumn("partner_type", F.coalesce(F.nullif(old, F.lit(UNMAPPED)), "present_type", old))
-        .withColumn("changed", ~old.eqNullSafe(F.col("partner_type")))
-    )
-
-
 def restate_partner_types(stored: StoredHistory) -> DataFrame:
     """Log every row's old and new partner type, then rewrite only the months in which one changes."""
     partner_map = stored.inputs["partner_map"]
@@ -57,23 +53,40 @@ def restate_unmapped_partners(spark: SparkSession, data_dir: str, output_dir: st
     return restate_partner_types(import_master(Inputs(spark, data_dir), Outputs(spark, output_dir)))
 
 
-def with_true_calendar_year(rows: DataFrame) -> DataFrame:
-    """Derive the calendar year from fiscal year and month where both can be read; ``old_year`` is the former."""
-    month = F.col("fiscal_month")
-    period = F.when(month.between(1, 12), parse_fiscal_year("fiscal_year") * 100 + month)
-    return (
-        rows.withColumnRenamed("calander_year", "old_year")
-        .withColumn("fiscal_month", F.expr(cell_value("month_num", "int")))
-        .withColumn("calander_year", F.coalesce(calendar_year(period), "old_year"))
-    )
-
-
 def repair_old_calendar_years(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the old e-commerce dashboard history with true calendar years, so that it lines up with new months."""
     inputs = Inputs(spark, data_dir)
     old = inputs.old_histories.read(DASHBOARD_HISTORY.old_file, DASHBOARD_LAYOUT)
     repaired = StoredHistory(REPAIRED_DASHBOARD, inputs, Outputs(spark, output_dir))
-    repaired.load(old.with_rows(with_true_calendar_year(old.rows)))
+    repaired.load(old.with_rows(with_true_calendar_year(old.rows, inputs)))
     return repaired.read().selectExpr(
         *ORIGIN, "fiscal_year", "fiscal_month", "old_year", "calander_year", "NOT old_year <=> calander_year AS changed"
     )
+
+
+def migrate_ecommerce_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take over the e-commerce report whole: repair both old histories, append every extract, and publish both.
+
+    The old master loses the copies of months that were loaded twice and gains the partner types mapped since. The old
+    dashboard gets true calendar years. What changed is listed in ``audit/<history>/repairs``. Later months are added by
+    running the report ``ecommerce_migrated``.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    publication = Publication(ECOMMERCE_MIGRATED, inputs, outputs)
+    master, dashboard = publication.history, StoredHistory(ECOMMERCE_MIGRATED.dashboard.history, inputs, outputs)
+
+    def list_master_repairs() -> None:
+        if master.old_file and not master.old_file_is_absent():
+            repairs = master_repairs(inputs.old_histories.read(master.old_file, master.layout).rows, inputs)
+            columns = [*ORIGIN, PERIOD, "partner", "old_partner_type", "partner_type", "copies", "kept_copies"]
+            listed = repairs.where("changed OR kept_copies < copies").select(*columns)
+            outputs.save(listed, "audit", master.history.name, "repairs")
+
+    def list_dashboard_repairs() -> None:
+        if old := dashboard.read_old_file():
+            listed = old.rows.where("NOT old_year <=> calander_year").select(*ORIGIN, "old_year", "calander_year")
+            outputs.save(listed, "audit", dashboard.history.name, "repairs")
+
+    concurrently(spark, [publication.run, list_master_repairs, list_dashboard_repairs])
+    both = {"master": master, "dashboard": dashboard}
+    return stack(stored.listing().select(F.lit(name).alias("history_name"), "*") for name, stored in both.items())

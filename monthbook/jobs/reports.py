@@ -1,7 +1,8 @@
 """One job for each report. Each publishes all months that the inputs hold and returns the stored history.
 
 Publishing writes the stage as TSV, the histories by month, the audits, the CSV export and the dashboard table; see
-:class:`monthbook.jobs.publication.Publication`. The ``_bi`` and ``_history`` jobs refresh one history alone.
+:class:`monthbook.jobs.publication.Publication`. The ``_bi`` and ``_history`` jobs refresh one history alone. The
+reports on feed tables return their new months only; the rows of their old files are stored and published all the same.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def _dashboard_table(report: Report, spark: SparkSession, data_dir: str, output_
 
 def report_ecommerce(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cart activity of named outside partners with partner type, country, region, price and revenue."""
-    return _publication(ecommerce.ECOMMERCE, spark, data_dir, output_dir).run().listing()
+    return _publication(ecommerce.ECOMMERCE, spark, data_dir, output_dir).run().stages()
 
 
 def report_ecommerce_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,17 +54,17 @@ def report_ecommerce_from_files(spark: SparkSession, data_dir: str, output_dir:
 
 def report_device_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cross-sell funnel of recommended devices with account type and product category."""
-    return _publication(placements.DEVICE_RECOMMENDATIONS, spark, data_dir, output_dir).run().listing()
+    return _publication(placements.DEVICE_RECOMMENDATIONS, spark, data_dir, output_dir).run().stages()
 
 
 def report_console(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The funnel of console logos with product model and fiscal month."""
-    return _publication(placements.CONSOLE, spark, data_dir, output_dir).run().listing()
+    return _publication(placements.CONSOLE, spark, data_dir, output_dir).run().stages()
 
 
 def report_os_campaign(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Named partners' engagement with the operating-system campaign, with account type and product category."""
-    return _publication(placements.OS_CAMPAIGN, spark, data_dir, output_dir).run().listing()
+    return _publication(placements.OS_CAMPAIGN, spark, data_dir, output_dir).run().stages()
 
 
 def report_os_campaign_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,7 +90,7 @@ def report_campaign_assets_history(spark: SparkSession, data_dir: str, output_di
 
 def report_campaign_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Campaign impressions and clicks of named partners with country, region, campaign name and partner type."""
-    return _publication(campaigns.CAMPAIGN_TREND, spark, data_dir, output_dir).run().listing()
+    return _publication(campaigns.CAMPAIGN_TREND, spark, data_dir, output_dir).run().stages()
 
 
 def report_campaign_trend_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,7 +100,7 @@ def report_campaign_trend_bi(spark: SparkSession, data_dir: str, output_dir: str
 
 def report_gated_content(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Downloads behind a form by topic, with clean topic ids."""
-    return _publication(campaigns.GATED_CONTENT, spark, data_dir, output_dir).run().listing()
+    return _publication(campaigns.GATED_CONTENT, spark, data_dir, output_dir).run().stages()
 
 
 def report_gated_content_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,7 +110,7 @@ def report_gated_content_bi(spark: SparkSession, data_dir: str, output_dir: str
 
 def report_inline_content(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Engagement with embedded product content, with account type, model, category and region."""
-    return _publication(content.INLINE_CONTENT, spark, data_dir, output_dir).run().listing()
+    return _publication(content.INLINE_CONTENT, spark, data_dir, output_dir).run().stages()
 
 
 def report_inline_content_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,7 +120,7 @@ def report_inline_content_bi(spark: SparkSession, data_dir: str, output_dir: str
 
 def report_ar_interactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Augmented-reality interactions by product and region, without internal partners."""
-    return _publication(content.AR_INTERACTIONS, spark, data_dir, output_dir).run().listing()
+    return _publication(content.AR_INTERACTIONS, spark, data_dir, output_dir).run().stages()
 
 
 def report_ar_interactions_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,7 +140,7 @@ def report_injection_inline_bi(spark: SparkSession, data_dir: str, output_dir: s
 
 def report_quarterly_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """North American content engagement by calendar quarter with the maker's catalogue attributes."""
-    return _publication(content.QUARTERLY_REVIEW, spark, data_dir, output_dir).run().listing()
+    return _publication(content.QUARTERLY_REVIEW, spark, data_dir, output_dir).run().stages()
 
 
 def report_url_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

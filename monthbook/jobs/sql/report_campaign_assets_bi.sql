@@ -1,4 +1,4 @@
 SELECT fiscal_period, month_label, fiscal_year, fiscal_period % 100 AS fiscal_month, display_month, event_count,
        topic_source, countryname, countrystage, sales_region, partnertype, asset_type, asset,
-       'Sponsor' AS campaign_sponsor, partner_type, campaign_topic, topic_name, campaign_name, level2_name, asset_code
+       'Quorvex' AS campaign_sponsor, partner_type, campaign_topic, topic_name, campaign_name, level2_name, asset_code
 FROM {{report_campaign_assets}}

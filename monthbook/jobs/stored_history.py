@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,16 +13,17 @@ from monthbook.concurrency import concurrently, once
 from monthbook.operators.columns import cast_layout, require_columns, select_layout
 from monthbook.operators.history import dedup_keep_first
 from monthbook.operators.joins import join_matching_nulls
-from monthbook.periods import ALL_MONTHS, NEW_MONTHS, PERIOD, Months
+from monthbook.periods import ALL_MONTHS, NEW_MONTHS, OLD_PERIOD, PERIOD, Months
 from monthbook.plans.model import History
 from monthbook.sources.archive import Archive
 from monthbook.sources.batch import Batch
-from monthbook.sources.filesystem import Journal
+from monthbook.sources.filesystem import Folder, Journal
 from monthbook.sources.inputs import OLD_HISTORIES_TABLE, Inputs
 from monthbook.sources.layout import FileColumn, list_other_columns
-from monthbook.sources.lines import ORIGIN, REJECT_COLUMNS
+from monthbook.sources.lines import LINE_CONTENT, ORIGIN, REJECT_COLUMNS
 from monthbook.sources.outputs import Outputs
 from monthbook.sources.period_table import PeriodTable
+from monthbook.sources.versions import Version, digest, month_versions
 
 
 class StoredHistory:
@@ -38,25 +41,69 @@ class StoredHistory:
         self.table = PeriodTable(inputs.spark, outputs.path("history", history.name), column_types)
         self.rejects = PeriodTable(inputs.spark, outputs.path("rejects", history.name), REJECT_COLUMNS, sparse=True)
 
+    @property
+    def old_file(self) -> str | None:
+        return self.inputs.rules.old_files.get(self.history.name, self.history.old_file)
+
+    @once
+    def old_file_is_absent(self) -> bool:
+        """Whether the history continues an old file that the inputs do not hold."""
+        return self.old_file is not None and (self._old_lines() is None or self._old_lines().isEmpty())
+
     @once
     def read_old_file(self) -> Batch | None:
-        """The rows that earlier runs left for this history, if it has an old file and the inputs hold any."""
-        old_file = self.inputs.rules.old_files.get(self.history.name, self.history.old_file)
-        if old_file is None or OLD_HISTORIES_TABLE not in self.inputs:
+        """The rows that earlier runs left for this history, if it has an old file and the inputs hold it.
+
+        An absent file is a finding in ``audit/<name>/absent_old_file`` for as long as its rows are not stored.
+        """
+        finding = Folder(self.inputs.spark, self.outputs.path("audit", self.history.name, "absent_old_file"))
+        is_missed = self.old_file_is_absent() and OLD_PERIOD not in self.table.periods()
+        if is_missed and not finding.exists():
+            finding.create_text("finding.json", json.dumps({"history": self.history.name, "file_name": self.old_file}))
+        elif finding.exists() and not is_missed:
+            finding.set_aside()
+        if self.old_file is None or self.old_file_is_absent():
             return None
-        old = self.inputs.old_histories.read(old_file, self.layout)
+        old = self.inputs.old_histories.read(self.old_file, self.layout)
         return old.with_rows(self.history.clean_old(old.rows, self.inputs))
 
+    def old_file_version(self) -> dict[int, Version]:
+        """The version of the old period in the inputs, if they hold the old file."""
+        if self.old_file is None or self.old_file_is_absent():
+            return {}
+        return month_versions(lambda _: self._old_lines(), LINE_CONTENT, ALL_MONTHS, self.loaded_versions())
+
+    @once
+    def loaded_versions(self) -> dict[int, Version]:
+        """The version of its source that each month had when an earlier run loaded it."""
+        notes = self._notes("sources").entries()
+        return {int(period): Version(*version) for note in notes for period, version in note.items()}
+
+    def changed_periods(self, sources: Mapping[int, Version]) -> set[int]:
+        """The periods whose source is new or has other content than when it was loaded."""
+        loaded = {period: version.content for period, version in self.loaded_versions().items()}
+        return {period for period, version in sources.items() if version.content != loaded.get(period)}
+
+    def note_versions(self, sources: Mapping[int, Version]) -> None:
+        """Remember that the months are loaded from these versions. A run that stops before this loads them again."""
+        if news := dict(sources.items() - self.loaded_versions().items()):
+            self._notes("sources").append(news)
+
     def load(self, batch: Batch) -> None:
-        """Store a batch, set its unreadable lines aside and note its columns. Loading it again changes nothing."""
-        store = self._insert_unseen if self.history.unique_key else self._replace_months
-        tasks = [partial(store, batch), partial(self._set_aside, batch), partial(self.note_columns, batch)]
-        concurrently(self.inputs.spark, tasks)
+        """Replace the months of a batch, set its unreadable lines aside and note its columns.
+
+        Loading it again changes nothing, and the order in which months are loaded does not matter.
+        """
+        self._store(batch, self._replace_first_rows if self.history.unique_key else self._replace_months)
+
+    def merge(self, batch: Batch) -> None:
+        """Like :meth:`load`, for a history with a unique key, but only insert keys that are not stored in any month."""
+        self._store(batch, self._insert_unseen)
 
     def note_columns(self, batch: Batch) -> None:
         """For an open layout, remember which columns each month of the batch brought."""
         if batch.columns is not None:
-            self._column_notes().append(batch.columns_by_period())
+            self._notes("columns").append(batch.columns_by_period())
 
     def read(self, months: Months = ALL_MONTHS) -> DataFrame:
         """The stored rows of the months, restated."""
@@ -64,7 +111,7 @@ class StoredHistory:
 
     def delivered_columns(self, months: Months = ALL_MONTHS) -> list[FileColumn]:
         """For an open layout, every column that any of the months brought, in the order of first appearance."""
-        notes = self._column_notes().entries() if self.layout.is_open else []
+        notes = self._notes("columns").entries() if self.layout.is_open else []
         latest = {int(period): columns for note in notes for period, columns in note.items()}
         columns = (FileColumn(*column) for period in sorted(latest) if period in months for column in latest[period])
         return list(dict.fromkeys(columns))
@@ -74,10 +121,11 @@ class StoredHistory:
         logic = f"{__version__} {self.inputs.rules.fingerprint()}"
         return {period: f"{self.table.version(period)} {logic}" for period in self.table.periods() if period in months}
 
-    def archive(self, period: int) -> Archive:
-        """Freeze the history as of a period, restated under the present rules."""
+    def archive(self, period: int, versions: Mapping[int, str] | None = None) -> Archive:
+        """Freeze the history as of a period, restated under the present rules. Its ``versions`` may be passed in."""
+        months = Months.between(None, period)
         archive = Archive(self.outputs, self.history.name)
-        archive.freeze(period, self.read(), self.versions(Months.between(None, period)))
+        archive.freeze(period, self.read, self.versions(months) if versions is None else versions)
         return archive
 
     def listing(self, with_origin: bool = False) -> DataFrame:
@@ -85,15 +133,20 @@ class StoredHistory:
         rows = select_layout(self.read(), [PERIOD, *(ORIGIN if with_origin else ()), *self.layout.column_types])
         return list_other_columns(rows) if self.layout.is_open else rows
 
-    def stages(self) -> DataFrame:
+    def stages(self, months: Months = NEW_MONTHS) -> DataFrame:
         """The months as they were loaded: without the rows of the old file, and not restated."""
-        return select_layout(self.table.read(NEW_MONTHS), [PERIOD, *self.layout.column_types])
+        return select_layout(self.table.read(months.after(OLD_PERIOD)), [PERIOD, *self.layout.column_types])
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Cut rows to the stored columns and types."""
         require_columns(rows, self.layout.column_types, f"the stage of {self.history.name}")
         return cast_layout(rows, self.table.column_types)
 
+    def _store(self, batch: Batch, store_rows: Callable[[Batch], None]) -> None:
+        steps = store_rows, self._set_aside, self.note_columns
+        with batch.parsed_once():
+            concurrently(self.inputs.spark, [partial(step, batch) for step in steps])
+
     def _set_aside(self, batch: Batch) -> None:
         if batch.rejects is not None:
             self.rejects.replace_months(batch.rejects, batch.delivered)
@@ -101,6 +154,17 @@ class StoredHistory:
     def _replace_months(self, batch: Batch) -> None:
         self.table.replace_months(self.conform(batch.rows), batch.delivered)
 
+    def _replace_first_rows(self, batch: Batch) -> None:
+        """Give each key to its first row in the batch or the other stored months, and swap the months that differ."""
+        key, order, rows = self.history.unique_key, [PERIOD, *ORIGIN], self.conform(batch.rows)
+        if not self.table.periods():
+            self.table.replace_months(dedup_keep_first(rows, key, order))
+            return
+        others = self.table.read(Months.only(*set(self.table.periods()).difference(batch.delivered())))
+        draft = self.table.draft(dedup_keep_first(others.unionByName(rows), key, order))
+        new, old = (set(table.read().groupBy(PERIOD).agg(digest(*rows.columns)).collect()) for table in (draft, self.table))
+        self.table.take_months(draft, {period for period, _ in new ^ old})
+
     def _insert_unseen(self, batch: Batch) -> None:
         key = self.history.unique_key
         entries = dedup_keep_first(self.conform(batch.rows), key, order=[PERIOD, *ORIGIN])
@@ -110,5 +174,8 @@ class StoredHistory:
             entries = self.table.read(Months.only(*batch.delivered())).unionByName(unseen)
         self.table.replace_months(entries)
 
-    def _column_notes(self) -> Journal:
-        return Journal(self.inputs.spark, self.outputs.path("notes", self.history.name, "columns"))
+    def _old_lines(self) -> DataFrame | None:
+        return self.inputs.old_histories.lines_of(self.old_file) if OLD_HISTORIES_TABLE in self.inputs else None
+
+    def _notes(self, subject: str) -> Journal:
+        return Journal(self.inputs.spark, self.outputs.path("notes", self.history.name, subject))

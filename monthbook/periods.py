@@ -43,6 +43,10 @@ def next_period(period: int) -> int:
     return period + 89 if period % 100 == 12 else period + 1
 
 
+def previous_period(period: int) -> int:
+    return period - 89 if period % 100 == 1 else period - 1
+
+
 def folder_name(period: int) -> str:
     """The unpadded name of a period's folder. Folder names do not sort by time."""
     return f"{period % 100}-{period // 100}"
@@ -77,6 +81,11 @@ class Months:
     def __or__(self, other: Months) -> Months:
         return Months(self.spans + other.spans)
 
+    def after(self, period: int) -> Months:
+        """Those of the months that are later than a period."""
+        first = next_period(period)
+        return Months(tuple((max(low or 0, first), high) for low, high in self.spans if high is None or high >= first))
+
     def __contains__(self, period: int) -> bool:
         return any((low is None or low <= period) and (high is None or period <= high) for low, high in self.spans)
 

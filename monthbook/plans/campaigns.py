@@ -19,16 +19,10 @@ from monthbook.operators.lookups import (
     enrich_geo,
     enrich_partner,
 )
-from monthbook.operators.values import (
-    fill_default,
-    fill_from_column,
-    override_by_key,
-    override_when,
-    prefer_mapped,
-    recode_values,
-)
+from monthbook.operators.values import fill_default, fill_from_column, override_when, prefer_mapped, recode_values
 from monthbook.periods import PERIOD
 from monthbook.plans.model import Audit, Dashboard, History, Report
+from monthbook.plans.patches import patch_subscribers
 from monthbook.rules import UNMAPPED
 from monthbook.sources.feeds import TableFeed
 from monthbook.sources.inputs import Inputs
@@ -168,7 +162,7 @@ GATED_LAYOUT = Layout.fixed(
 
 
 def patch_partners(feed: DataFrame, inputs: Inputs) -> DataFrame:
-    return override_by_key(feed, "subscriber_id", inputs.rules.campaign_patches)
+    return patch_subscribers(feed, inputs, inputs.rules.campaign_patches)
 
 
 def respell_countries(rows: DataFrame, inputs: Inputs) -> DataFrame:
@@ -253,7 +247,7 @@ CAMPAIGN_TREND = Report(
     feed=TableFeed("campaign_fact", "trend", TREND_EXTRACT),
     stage=trend_stage,
     lookups=["campaign_topic_map", "geo_map", "partner_map"],
-    history=History("campaign_trend", TREND_LAYOUT),
+    history=History("campaign_trend", TREND_LAYOUT, "trend_raw.csv"),
     dashboard=Dashboard(
         History(
             "campaign_trend_bi",
@@ -264,6 +258,7 @@ CAMPAIGN_TREND = Report(
         )
     ),
     audits=[Audit("missing_partners", trend_missing_partners)],
+    counts_old_rows=False,
 )
 
 CAMPAIGN_ASSETS = Report(
@@ -271,13 +266,16 @@ CAMPAIGN_ASSETS = Report(
     stage=asset_stage,
     lookups=["campaign_topic_map", "code_maps"],
     history=History("campaign_assets", ASSET_LAYOUT, "asset_raw.csv", restate=repair_labels),
-    dashboard=Dashboard(History("campaign_assets_bi", ASSET_DASHBOARD_LAYOUT, reshape=asset_dashboard_rows)),
+    dashboard=Dashboard(
+        History("campaign_assets_bi", ASSET_DASHBOARD_LAYOUT, "asset_bi.csv", reshape=asset_dashboard_rows)
+    ),
     counts_old_rows=False,
 )
 
 GATED_CONTENT = Report(
     feed=TableFeed("campaign_fact", "gated", GATED_EXTRACT),
     stage=gated_stage,
-    history=History("gated_content", GATED_LAYOUT),
-    dashboard=Dashboard(History("gated_content_bi", GATED_LAYOUT.with_headers(fiscal_year="fiscal year"))),
+    history=History("gated_content", GATED_LAYOUT, "gated_raw.csv"),
+    dashboard=Dashboard(History("gated_content_bi", GATED_LAYOUT.with_headers(fiscal_year="fiscal year"), "gated_bi.csv")),
+    counts_old_rows=False,
 )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from monthbook.plans import campaigns, content, ecommerce, extracts, placements, registry
+from monthbook.plans import campaigns, content, ecommerce, extracts, migration, placements, registry
 from monthbook.plans.model import Report
 from monthbook.sources.feeds import FileFeed, TableFeed
 
@@ -35,7 +35,8 @@ ROUTED_REPORTS = [report for reports in ROUTED.values() for report in reports]
 # Run on request only.
 DORMANT_REPORTS = [extracts.PRODUCT_FINDER, content.QUARTERLY_REVIEW]
 
-REPORTS = {report.name: report for report in ROUTED_REPORTS + DORMANT_REPORTS}
+# The migrated e-commerce report is run on request too, in place of the two routed ones.
+REPORTS = {report.name: report for report in [*ROUTED_REPORTS, *DORMANT_REPORTS, migration.ECOMMERCE_MIGRATED]}
 
 # The feeds that reports read from tables. The intake fills those tables from their extracts.
 TABLE_FEEDS = [report.feed for report in REPORTS.values() if isinstance(report.feed, TableFeed)]

@@ -62,6 +62,8 @@ INLINE_LAYOUT = Layout.fixed(
     text("sales_region", "Region"),
 )
 
+INLINE_DASHBOARD_LAYOUT = INLINE_LAYOUT.without("account_type", "model", "category", "sales_region")
+
 AR_LAYOUT = Layout.fixed(
     number("feed_month", "month"),
     number("fiscal_year", "year"),
@@ -206,18 +208,18 @@ INLINE_CONTENT = Report(
     feed=TableFeed("inline_fact", "inline", INLINE_EXTRACT),
     stage=inline_stage,
     lookups=["partner_map", "product_map", "geo_map"],
-    history=History("inline_content", INLINE_LAYOUT),
-    dashboard=Dashboard(
-        History("inline_content_bi", INLINE_LAYOUT.without("account_type", "model", "category", "sales_region"))
-    ),
+    history=History("inline_content", INLINE_LAYOUT, "inline_raw.csv"),
+    dashboard=Dashboard(History("inline_content_bi", INLINE_DASHBOARD_LAYOUT, "inline_bi.csv")),
+    counts_old_rows=False,
 )
 
 AR_INTERACTIONS = Report(
     feed=TableFeed("inline_fact", "ar", AR_EXTRACT),
     stage=ar_stage,
     lookups=["geo_map", "product_map"],
-    history=History("ar_interactions", AR_LAYOUT),
-    dashboard=Dashboard(History("ar_interactions_bi", AR_DASHBOARD_LAYOUT, reshape=ar_dashboard_rows)),
+    history=History("ar_interactions", AR_LAYOUT, "ar_raw.csv"),
+    dashboard=Dashboard(History("ar_interactions_bi", AR_DASHBOARD_LAYOUT, "ar_bi.csv", reshape=ar_dashboard_rows)),
+    counts_old_rows=False,
 )
 
 # Purged rows are never stored. Purging again on reading makes a changed prefix apply to stored months too.
@@ -238,7 +240,7 @@ INJECTION_INLINE = Report(
     counts_old_rows=False,
 )
 
-_REVIEW_HISTORY = History("quarterly_review", REVIEW_LAYOUT)
+_REVIEW_HISTORY = History("quarterly_review", REVIEW_LAYOUT, "review_raw.csv")
 
 QUARTERLY_REVIEW = Report(
     feed=TableFeed("inline_fact", "review", REVIEW_EXTRACT),
@@ -246,4 +248,5 @@ QUARTERLY_REVIEW = Report(
     lookups=["code_maps"],
     history=_REVIEW_HISTORY,
     dashboard=Dashboard(_REVIEW_HISTORY),
+    counts_old_rows=False,
 )

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthbook.functions.keys import concat_key_lenient
-from monthbook.functions.labels import guard_formula
+from monthbook.functions.labels import guard_formula, split_label, unguard
 from monthbook.functions.measures import line_revenue, value_if
 from monthbook.operators.columns import blank_columns, rename_columns, stamp_period
 from monthbook.operators.filters import audit_missing, exclude_contains, exclude_prefix
 from monthbook.operators.lookups import enrich_geo, enrich_locale, enrich_partner, enrich_price
-from monthbook.operators.values import fill_default, override_by_key
+from monthbook.operators.values import fill_default
 from monthbook.periods import PERIOD
 from monthbook.plans.model import Audit, Dashboard, History, Report
+from monthbook.plans.patches import patch_subscribers
 from monthbook.rules import UNMAPPED
 from monthbook.sources.feeds import FileFeed, TableFeed
 from monthbook.sources.inputs import Inputs
@@ -97,7 +98,7 @@ DASHBOARD_LAYOUT = Layout.fixed(
 
 
 def patch_partners(feed: DataFrame, inputs: Inputs) -> DataFrame:
-    return override_by_key(feed, "subscriber_id", inputs.rules.ecommerce_patches)
+    return patch_subscribers(feed, inputs, inputs.rules.ecommerce_patches)
 
 
 def reportable_rows(feed: DataFrame, inputs: Inputs) -> DataFrame:
@@ -146,7 +147,8 @@ def unreadable_prices(rows: DataFrame, inputs: Inputs) -> DataFrame:
 
 
 def dashboard_rows(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    stamped = stamp_period(rows, "calendar_year", "month_num", "month_text", legacy=inputs.rules.legacy)
+    label_parts = dict(zip(("month_num", "month_text"), split_label(unguard("month_label"))))
+    stamped = stamp_period(rows.withColumns(label_parts), "calendar_year", legacy=inputs.rules.legacy)
     return rename_columns(stamped, {"calendar_year": "calander_year"})
 
 
@@ -157,11 +159,16 @@ ECOMMERCE = Report(
     feed=TableFeed("ecomm_fact", None, EXTRACT),
     stage=stage,
     lookups=["partner_map", "code_maps", "geo_map"],
-    history=History("ecommerce", LAYOUT),
+    history=History("ecommerce", LAYOUT, OLD_MASTER_FILE),
     dashboard=Dashboard(DASHBOARD_HISTORY),
     audits=[Audit("missing_partners", missing_partners), Audit("unreadable_prices", unreadable_prices, in_stage=True)],
+    counts_old_rows=False,
 )
 
 ECOMMERCE_FROM_FILES = replace(
-    ECOMMERCE, feed=FileFeed(EXTRACT), history=History("ecommerce_from_files", LAYOUT, OLD_MASTER_FILE), dashboard=None
+    ECOMMERCE,
+    feed=FileFeed(EXTRACT),
+    history=History("ecommerce_from_files", LAYOUT, OLD_MASTER_FILE),
+    dashboard=None,
+    counts_old_rows=True,
 )

@@ -119,9 +119,9 @@ def os_missing_partners(feed: DataFrame, inputs: Inputs) -> DataFrame:
     return audit_missing(enriched, "partner", "impression", inputs.rules.audit_threshold, columns)
 
 
-_DEVICE_HISTORY = History("device_recommendations", DEVICE_LAYOUT)
-_CONSOLE_HISTORY = History("console", CONSOLE_LAYOUT)
-_OS_HISTORY = History("os_campaign", OS_LAYOUT)
+_DEVICE_HISTORY = History("device_recommendations", DEVICE_LAYOUT, "device_raw.csv")
+_CONSOLE_HISTORY = History("console", CONSOLE_LAYOUT, "console_raw.csv")
+_OS_HISTORY = History("os_campaign", OS_LAYOUT, "os_raw.csv")
 
 DEVICE_RECOMMENDATIONS = Report(
     feed=TableFeed("logo_fact", "device", DEVICE_EXTRACT),
@@ -129,6 +129,7 @@ DEVICE_RECOMMENDATIONS = Report(
     lookups=["partner_map", "product_map"],
     history=_DEVICE_HISTORY,
     dashboard=Dashboard(_DEVICE_HISTORY, file_format="parquet"),
+    counts_old_rows=False,
 )
 
 CONSOLE = Report(
@@ -137,6 +138,7 @@ CONSOLE = Report(
     lookups=["product_map"],
     history=_CONSOLE_HISTORY,
     dashboard=Dashboard(_CONSOLE_HISTORY, file_format="parquet"),
+    counts_old_rows=False,
 )
 
 OS_CAMPAIGN = Report(
@@ -146,4 +148,5 @@ OS_CAMPAIGN = Report(
     history=_OS_HISTORY,
     dashboard=Dashboard(_OS_HISTORY, OS_LAYOUT.without("product")),
     audits=[Audit("missing_partners", os_missing_partners)],
+    counts_old_rows=False,
 )

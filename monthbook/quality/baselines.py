@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from monthbook.concurrency import concurrently
-from monthbook.functions.fiscal import month_index
+from monthbook.functions.fiscal import month_index, period_of_index
 from monthbook.functions.measures import ratio
 from monthbook.operators.history import fill_grid, stack
 from monthbook.periods import PERIOD
-from monthbook.plans.catalog import TABLE_FEEDS
-from monthbook.sources.feeds import TableFeed, with_period
+from monthbook.plans.catalog import REPORTS, TABLE_FEEDS, file_fed, landing_files
+from monthbook.plans.model import Report
+from monthbook.session import materialize
+from monthbook.sources.feeds import with_period
 from monthbook.sources.inputs import Inputs
+from monthbook.sources.lines import TextFile
 
 # A month is compared with this many before it.
 BASELINE_MONTHS = 6
@@ -26,18 +29,27 @@ VOLUME_TOLERANCE = 0.5
 # A column stands out if the share of its nulls exceeds the usual share by more than this.
 NULL_TOLERANCE = 0.2
 
+_IN_TABLES = [feed.extract.name for feed in TABLE_FEEDS]
+_ONLY_AS_FILES = [report for report in file_fed(REPORTS.values()) if report.feed.extract.name not in _IN_TABLES]
 
-def _count_by_month(inputs: Inputs, counts: Callable[[list[TableFeed]], list[str]]) -> DataFrame:
-    """The ``row_count`` and further counts of each ``extract`` and month, from one pass over each feed table."""
 
-    def count(table: str) -> DataFrame:
+def _count_by_month(inputs: Inputs, counts: Callable[[list[TextFile]], list[str]]) -> DataFrame:
+    """The ``row_count`` and further counts of each ``extract`` and month, from one pass over each table or file."""
+
+    def count(rows: DataFrame, extract: Column, files: list[TextFile]) -> DataFrame:
+        months = rows.withColumn("extract", extract).where("extract IS NOT NULL").groupBy("extract", PERIOD)
+        return months.agg(F.count("*").alias("row_count"), *map(F.expr, counts(files)))
+
+    def count_table(table: str) -> DataFrame:
         feeds = [feed for feed in TABLE_FEEDS if feed.table == table]
         extract = F.coalesce(*(F.when(feed.is_own_row(), feed.extract.name) for feed in feeds))
-        months = with_period(inputs[table]).withColumn("extract", extract).where("extract IS NOT NULL")
-        return months.groupBy("extract", PERIOD).agg(F.count("*").alias("row_count"), *map(F.expr, counts(feeds)))
+        return count(with_period(inputs[table]), extract, [feed.extract for feed in feeds])
+
+    def count_file(report: Report) -> DataFrame:
+        return count(report.rows(inputs), F.lit(report.feed.extract.name), [report.feed.extract])
 
-    tables = dict.fromkeys(feed.table for feed in TABLE_FEEDS)
-    return stack(concurrently(inputs.spark, [partial(count, table) for table in tables]))
+    tasks = [partial(count_table, table) for table in dict.fromkeys(feed.table for feed in TABLE_FEEDS)]
+    return stack(concurrently(inputs.spark, [*tasks, *(partial(count_file, report) for report in _ONLY_AS_FILES)]))
 
 
 def _baseline(*keys: str) -> WindowSpec:
@@ -47,7 +59,8 @@ def _baseline(*keys: str) -> WindowSpec:
 def feed_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the months in which a feed is missing, or has far fewer or more rows than the median of those before.
 
-    Every feed is expected in every month in which any has rows. Missing months do not lower the median.
+    The months run from the first to the last in which any feed has rows, so one without any feed shows too. A feed is
+    expected from its own first month on, or throughout if it never came. Missing months do not lower the median.
     """
     verdict = (
         F.when(F.isnull("row_count"), "missing")
@@ -56,9 +69,15 @@ def feed_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("row_count") > F.col("usual_rows") * (1 + VOLUME_TOLERANCE), "high")
         .otherwise("usual")
     )
+    counted = materialize(_count_by_month(Inputs(spark, data_dir), lambda files: []))
+    span = counted.agg(F.sequence(F.min(month_index(PERIOD)), F.max(month_index(PERIOD))).alias("indexes"))
+    every_month = span.select(F.explode("indexes")).select(period_of_index("col").alias(PERIOD), F.lit("").alias("extract"))
+    first_delivery = F.min(F.when(F.isnotnull("row_count"), F.col(PERIOD))).over(Window.partitionBy("extract"))
     return (
-        _count_by_month(Inputs(spark, data_dir), lambda feeds: [])
-        .transform(fill_grid, "extract", [feed.extract.name for feed in TABLE_FEEDS])
+        fill_grid(stack([counted, every_month]), "extract", [*_IN_TABLES, *landing_files(_ONLY_AS_FILES)])
+        .withColumn("too_early", F.col(PERIOD) < first_delivery)
+        .where("too_early IS NOT TRUE")
+        .drop("too_early")
         .withColumn("usual_rows", F.percentile("row_count", 0.5).over(_baseline("extract")))
         .withColumn("verdict", verdict)
         .fillna(0, "row_count")
@@ -68,11 +87,11 @@ def feed_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of nulls in each column that a report needs, by month, flagged where it is far above the usual."""
 
-    def nulls_by_column(feeds: list[TableFeed]) -> list[str]:
-        def nulls(feed: TableFeed) -> str:
-            return ", ".join(f"'{name}', count(*) - count({name})" for name in feed.extract.layout.names)
+    def nulls_by_column(files: list[TextFile]) -> list[str]:
+        def nulls(file: TextFile) -> str:
+            return ", ".join(f"'{name}', count(*) - count({name})" for name in file.layout.names)
 
-        cases = " ".join(f"WHEN '{feed.extract.name}' THEN map({nulls(feed)})" for feed in feeds)
+        cases = " ".join(f"WHEN '{file.name}' THEN map({nulls(file)})" for file in files)
         return [f"CASE extract {cases} END AS nulls"]
 
     baseline = _baseline("extract", "column_name")

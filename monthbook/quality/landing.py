@@ -33,9 +33,6 @@ MAIN_MEASURES = (
     "EventCount",
 )
 
-# The bad ones among this many lines of a piece are written together: few files, and no task gets a huge piece whole.
-LINES_PER_STRETCH = 10_000_000
-
 
 def _by_file_name(values: dict[str, object]) -> Column:
     """The value listed for the row's file name, or null."""
@@ -102,7 +99,7 @@ def validate_feed_headers(spark: SparkSession, data_dir: str, output_dir: str |
     required = {extract.name: sorted(extract.required) for extract in extracts if extract.required}
     landing, outputs = Inputs(spark, data_dir).landing, Outputs(spark, output_dir)
     checked = (
-        landing.only_current(landing.headers(), *required)
+        landing.only_current(landing.headers(F.col("file_name").isin(*required)), *required)
         .withColumn("names", F.coalesce("names", F.array()))
         .withColumn("missing", F.array_except(_by_file_name(required), "names"))
         .selectExpr(
@@ -132,10 +129,10 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | N
         .where("reason IS NOT NULL")
         .select(*ORIGIN, PERIOD, "file_name", "reason", "line_text")
     )
-    # A folder name cannot hold every file name, so the exact name stays a column of its own.
-    filed = bad_lines.withColumn("file", F.substring(F.regexp_replace("file_name", r"[^\w.-]", "_"), 1, 100))
-    stretch = F.floor(F.col("line_no") / LINES_PER_STRETCH)
-    gathered = filed.repartition(spark.sparkContext.defaultParallelism, "file_id", stretch)
+    # A folder name cannot hold every file name. One that had to be changed ends in a digest of the exact name.
+    readable = F.substring(F.regexp_replace("file_name", r"[^\w.-]", "_"), 1, 100)
+    folder = F.when(readable == F.col("file_name"), readable).otherwise(F.concat_ws("~", readable, F.md5("file_name")))
+    gathered = bad_lines.withColumn("file", folder).hint("rebalance", "file", PERIOD)
     return Outputs(spark, output_dir).save(gathered, "quarantine", partition_by=["file", PERIOD]).drop("file")
 
 
@@ -183,9 +180,10 @@ def history_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = [report for report in catalog.REPORTS.values() if report.history.layout.is_open]
     old_files = {report.history.old_file: report.name for report in reports}
     new_files = {report.feed.extract.name: report.name for report in reports}
-    old, new = concurrently(spark, [lambda: inputs.old_histories.headers(), lambda: inputs.landing.headers()])
+    wanted = F.col("file_name").isin(*old_files), F.col("file_name").isin(*new_files)
+    old, new = concurrently(spark, map(partial, (inputs.old_histories.headers, inputs.landing.headers), wanted))
     columns = (
-        stack([old.where(F.col("file_name").isin(*old_files)), inputs.landing.only_current(new, *new_files)])
+        stack([old, inputs.landing.only_current(new, *new_files)])
         .withColumn("feed", _by_file_name(old_files | new_files))
         .select("feed", PERIOD, "file_id", F.posexplode("names").alias("place", "column_name"))
         .groupBy("feed", "column_name")

@@ -8,16 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from monthbook.functions.cells import cell_value
 from monthbook.functions.keys import ascii_lower
 from monthbook.functions.measures import is_price, total
 from monthbook.operators.history import stack
 from monthbook.operators.joins import join_matching_nulls, without_keys
 from monthbook.operators.lookups import code_map
 from monthbook.operators.ranking import number_rows
+from monthbook.operators.values import fill_default
 from monthbook.periods import PERIOD
 from monthbook.plans import ecommerce
 from monthbook.plans.campaigns import CAMPAIGN_TREND
 from monthbook.plans.content import INLINE_CONTENT
+from monthbook.rules import UNMAPPED
 from monthbook.sources.feeds import with_period
 from monthbook.sources.inputs import Inputs
 
@@ -112,10 +115,12 @@ def suggest_product_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Looked-up values in the old e-commerce master that their lookup no longer gives, with their rows and revenue.
 
-    A value is stale if the lookup has values for the row's key, but not this one. The smallest of them is shown.
+    A value is stale if the lookup has the row's key, but none of its entries gives this value. Entries count as they
+    would come back from a report file: with the report's default, and with null tokens as null. The smallest is shown.
     """
     inputs = Inputs(spark, data_dir)
     partners, code_maps, countries = inputs.open("partner_map", "code_maps", "geo_map")
+    partners = fill_default(partners, partner_type=UNMAPPED)
     # Each looked-up column with the column that holds its key, its lookup and the lookup's key.
     sources = {
         **dict.fromkeys(["partner_rollup", "partner_type", "account_type"], ("partner", partners, "partner")),
@@ -124,12 +129,11 @@ def stale_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     present = (
         stack(
-            lookup.selectExpr(f"'{name}' AS column_name", f"{key} AS lookup_key", f"{name} AS value")
+            lookup.selectExpr(f"'{name}' column_name", f"{cell_value(key)} lookup_key", f"{cell_value(name)} value")
             for name, (_, lookup, key) in sources.items()
         )
-        .where("value IS NOT NULL")
         .groupBy("column_name", "lookup_key")
-        .agg(F.collect_set("value").alias("present_values"))
+        .agg(F.collect_set("value").alias("present_values"), F.bool_or(F.isnull("value")).alias("gives_null"))
     )
     triples = ", ".join(f"'{name}', {key}, {name}" for name, (key, _, _) in sources.items())
     stored = (
@@ -140,7 +144,7 @@ def stale_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         join_matching_nulls(stored, present, ["column_name", "lookup_key"])
-        .where("stored_value IS NULL OR NOT array_contains(present_values, stored_value)")
+        .where("NOT IF(stored_value IS NULL, gives_null, array_contains(present_values, stored_value))")
         .select(*stored.columns, F.array_min("present_values").alias("present_value"))
     )
 

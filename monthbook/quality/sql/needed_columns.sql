@@ -23,5 +23,15 @@ SELECT extract, unnest(string_split_regex(names, '\s+')) AS column_name FROM (VA
     ('trend.tsv', 'subscriber_id partner registered_country registered_url country campaign_name banner_size
                    language_name campaign_impressions click_through contact_us buy_now click_within'),
     ('asset.tsv', 'download_type asset partner parent_topic_name topic_name topic_source level2_name event_count'),
-    ('gated.tsv', 'topic_id topic_name country language_name partner download')
+    ('gated.tsv', 'topic_id topic_name country language_name partner download'),
+    ('ar_url.tsv', 'pn partner url'),
+    ('publisher.tsv', 'feed_month fiscal_year partner pn access_country_name impressions interactions'),
+    ('store_reviews.tsv', 'feed_month fiscal_year partner pn requested_language review_impressions review_clicks'),
+    ('shop_in_shop.tsv', 'feed_month feed_year partner page visits'),
+    ('feature_icons.tsv', 'feed_month feed_year partner pn icon icon_hover icon_click'),
+    ('product_finder.tsv', 'feed_month feed_year subscriber_id partner country finder_action finder_steps
+                            steps_selected conversion_mfr conversion_pn event_count'),
+    ('banner_a.tsv', 'feed_month fiscal_year mfr_name pn partner access_country_name inj'),
+    ('banner_b.tsv', 'feed_month fiscal_year mfr_name pn partner access_country_name inj'),
+    ('banner_c.tsv', 'feed_month fiscal_year mfr_name pn partner access_country_name inj')
 ) AS extracts(extract, names)

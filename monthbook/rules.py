@@ -37,7 +37,14 @@ COUNTRY_ALIASES = {
 UNMAPPED = "Unmapped"
 
 # Rules that change often, and that never touch a month once it is stored.
-_APPLIED_WHEN_LOADING = {"ecommerce_patches", "campaign_patches", "audit_threshold", "old_files", "file_names"}
+_APPLIED_WHEN_LOADING = {
+    "ecommerce_patches",
+    "campaign_patches",
+    "audit_threshold",
+    "old_files",
+    "old_files_end",
+    "file_names",
+}
 
 
 @dataclass(frozen=True)
@@ -62,10 +69,13 @@ class Rules:
 
     review_countries: Sequence[str] = ("USA", "Canada")
     topic_namespace: str = "node:ms:"
-    campaign_sponsor: str = "Sponsor"
+    campaign_sponsor: str = "Quorvex"
+
+    # Old history files by the name of their history, in place of those that the reports declare. Null means none.
+    old_files: Mapping[str, str | None] = field(default_factory=dict)
 
-    # Old history files to take over, by the name of their history, besides those that the reports declare.
-    old_files: Mapping[str, str] = field(default_factory=dict)
+    # The last period that the old history files hold, if the feeds have such months too. These are not loaded again.
+    old_files_end: int | None = None
 
     # For the intake: names under which files are delivered, with the names that the reports know them by.
     file_names: Mapping[str, str] = field(default_factory=dict)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Settings that change speed but never results. Each applies only where the session has not set it.
+# Settings that change speed but never results. No job sets them; a session of your own may take them over.
 TUNING = {
     # HotSpot never compiles a method above 8000 bytes, and reading twenty text cells in one fused stage makes one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -19,21 +19,15 @@ TUNING = {
 
 
 def build_session() -> SparkSession:
-    """A session for the command line. Master, memory and the shared folder come from ``spark-submit``."""
+    """A session for the command line. What ``spark-submit`` sets, such as master and shared folder, takes precedence."""
     # A monthly run generates code for far more stages than Spark remembers by default.
     settings = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
-    return SparkSession.builder.appName("monthbook").config(map=settings).getOrCreate()
-
-
-def tune(spark: SparkSession) -> None:
-    """Apply :data:`TUNING` to the settings that the session leaves unset."""
-    settings = dict(TUNING)
-    if _is_local(spark):
-        # Streams keep their state in this many parts, and nothing merges them when they are small.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in settings.items():
+    spark = SparkSession.builder.appName("monthbook").config(map=settings).getOrCreate()
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if _is_local(spark) else {}
+    for name, value in (TUNING | partitions).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    return spark
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from monthbook.operators.history import stack
-from monthbook.periods import PERIOD, folder_name
+from monthbook.periods import PERIOD, Months, folder_name
 from monthbook.sources.filesystem import Journal
 from monthbook.sources.outputs import Outputs
 
@@ -28,14 +28,15 @@ class Archive:
         self._name = name
         self._notes = Journal(outputs.spark, outputs.path("notes", name, "archives"))
 
-    def freeze(self, period: int, history: DataFrame, versions: Mapping[int, str]) -> None:
+    def freeze(self, period: int, read: Callable[[Months], DataFrame], versions: Mapping[int, str]) -> None:
         """Make the archive of ``period`` from those months of the history for which ``versions`` has an entry."""
         copies = {(month, version): copy for note in self._notes.entries() for month, version, copy in note["months"]}
         new_copy = f"{folder_name(period)}/{self._name}/{uuid.uuid4().hex}"
         months = [(month, version, copies.get((month, version), new_copy)) for month, version in versions.items()]
         changed = [month for month, _, copy in months if copy == new_copy]
+        history = read(Months.only(*changed))
         if changed:
-            history.where(F.col(PERIOD).isin(changed)).write.parquet(self._outputs.path("archive", new_copy))
+            history.write.parquet(self._outputs.path("archive", new_copy))
         self._notes.append({"period": period, "schema": history.schema.jsonValue(), "months": months})
 
     def read(self, period: int) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -20,12 +22,25 @@ class Batch:
 
     ``delivered`` tells the months that arrived, so that a month is known even if it yields no rows.
     ``rejects`` are the lines of text files that could not be read, and ``columns`` are the headers of open files.
+    ``parsed`` are the lines from which both rows and rejects derive.
     """
 
     rows: DataFrame
     delivered: Delivered
     rejects: DataFrame | None = None
     columns: DataFrame | None = None
+    parsed: tuple[DataFrame, ...] = ()
+
+    @contextmanager
+    def parsed_once(self) -> Iterator[None]:
+        """While this lasts, the jobs that write the rows and the rejects share one reading of the text."""
+        for lines in self.parsed:
+            lines.persist()
+        try:
+            yield
+        finally:
+            for lines in self.parsed:
+                lines.unpersist()
 
     def with_rows(self, rows: DataFrame) -> Batch:
         return replace(self, rows=rows)
@@ -39,6 +54,7 @@ class Batch:
             lambda: {*earlier.delivered(), *self.delivered()},
             _union(earlier.rejects, self.rejects),
             _union(earlier.columns, self.columns),
+            earlier.parsed + self.parsed,
         )
 
     def columns_by_period(self) -> dict[int, list[FileColumn]]:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from monthbook.concurrency import concurrently
 from monthbook.functions.cells import BYTE_ORDER_MARK, cell_value
 from monthbook.operators.columns import quoted
 from monthbook.periods import folder_name
@@ -29,23 +31,24 @@ WRITE_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace ``path`` by headed CSV files."""
-    Folder(rows.sparkSession, path).replace(rows.write.options(**WRITE_OPTIONS).csv)
+    writer = _with_plain_numbers(rows).write.partitionBy(*partition_by)
+    Folder(rows.sparkSession, path).replace(writer.options(**WRITE_OPTIONS).csv)
 
 
-def export_history(rows: DataFrame, path: str) -> None:
+def export_history(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace ``path`` by headed CSV files that each start with the byte-order mark that spreadsheets need."""
     first, *others = rows.columns
-    write_csv(rows.toDF(BYTE_ORDER_MARK + first, *others), path)
+    write_csv(rows.toDF(BYTE_ORDER_MARK + first, *others), path, partition_by)
 
 
-def publish_bi(rows: DataFrame, path: str, file_format: str = "csv") -> None:
+def publish_bi(rows: DataFrame, path: str, file_format: str = "csv", partition_by: Sequence[str] = ()) -> None:
     """Replace the table that a dashboard loads: CSV with a byte-order mark, or a typed format such as Parquet."""
     if file_format == "csv":
-        export_history(rows, path)
+        export_history(rows, path, partition_by)
     else:
-        Folder(rows.sparkSession, path).replace(rows.write.format(file_format).save)
+        Folder(rows.sparkSession, path).replace(rows.write.partitionBy(*partition_by).format(file_format).save)
 
 
 def write_stage(rows: DataFrame, path: str) -> None:
@@ -55,14 +58,14 @@ def write_stage(rows: DataFrame, path: str) -> None:
     """
     # An open file may have a column of any name that could be chosen in advance.
     period = f"period_{uuid.uuid4().hex}"
+    rows = _with_plain_numbers(rows)
     writer = rows.toDF(*rows.columns[:-1], period).write.options(**WRITE_OPTIONS, sep="\t", extension="tsv")
 
     def write(target: str) -> None:
         writer.partitionBy(period).csv(target)
         stage = Folder(rows.sparkSession, target)
-        for name in stage.names():
-            if name.startswith(period):
-                (stage / name).move_to(stage / folder_name(int(name.partition("=")[2])))
+        months = {name: folder_name(int(name.partition("=")[2])) for name in stage.names() if name.startswith(period)}
+        concurrently(rows.sparkSession, [partial((stage / old).move_to, stage / new) for old, new in months.items()])
 
     Folder(rows.sparkSession, path).replace(write)
 
@@ -70,8 +73,9 @@ def write_stage(rows: DataFrame, path: str) -> None:
 def read_delimited(
     spark: SparkSession, path: str, separator: str, types: Mapping[str, str] | None = None, multi_line: bool = False
 ) -> DataFrame:
-    """Read files that share one header. Columns are text unless ``types`` names them, and null tokens are null.
+    """Read files that share one header, such as a stage or an export, with or without a byte-order mark.
 
+    Columns are text unless ``types`` names them, and null tokens are null.
     ``multi_line`` allows line breaks inside quoted cells, at the price that a file is read by a single task.
     """
     options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": multi_line, "sep": separator}
@@ -80,16 +84,6 @@ def read_delimited(
     return cells.selectExpr(*(f"{cell_value(quoted(name), kind)} AS {quoted(name)}" for name, kind in types.items()))
 
 
-def read_feed(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a tab-separated extract or stage."""
-    return read_delimited(spark, path, "\t", types)
-
-
-def read_history_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a cumulative CSV; a byte-order mark does not become part of the first name."""
-    return read_delimited(spark, path, ",", types)
-
-
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Read a hand-kept lookup CSV, all as text so that codes keep their leading zeros."""
     return read_delimited(spark, path, ",", multi_line=True)
@@ -100,8 +94,10 @@ def read_written_records(spark: SparkSession, path: str, header: str) -> DataFra
     lines = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(path)
     lines = lines.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value")
     lines = lines.withColumn("quotes", F.expr("""octet_length(value) - octet_length(replace(value, '"'))"""))
-    if lines.where("quotes % 2 = 1").count():
-        lines = _rejoin_records(lines)
+    # The broadcast holds some of the paths that the scan has listed anyway.
+    with_breaks = F.broadcast(lines.where("quotes % 2 = 1").select("file").distinct())
+    rejoined = _rejoin_records(lines.join(with_breaks, "file", "left_semi"))
+    lines = lines.join(with_breaks, "file", "left_anti").select("file", "value").union(rejoined.drop("record"))
     folder = F.substring_index(F.substring_index("file", "/", -2), "/", 1)
     return lines.where(F.col("value") != header).select(folder.alias("folder"), F.col("value").alias("record_text"))
 
@@ -120,3 +116,13 @@ def _rejoin_records(lines: DataFrame) -> DataFrame:
         .groupBy("file", "record")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n").alias("value"))
     )
+
+
+def _with_plain_numbers(rows: DataFrame) -> DataFrame:
+    """Spell out the doubles that would be written with an exponent, which a numeric cell must not have."""
+    if all(kind != "double" for _, kind in rows.dtypes):
+        return rows
+    cells = [f"cell_{place}" for place in range(len(rows.columns))]
+    plain = "IF(contains({0}, 'E'), regexp_replace(format_string('%.340f', {0}), '(?<=[0-9])0+$', ''), string({0}))"
+    values = [plain.format(cell) if kind == "double" else cell for cell, (_, kind) in zip(cells, rows.dtypes)]
+    return rows.toDF(*cells).selectExpr(*values).toDF(*rows.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -12,9 +13,11 @@ from monthbook.functions.fiscal import period_of
 from monthbook.operators.columns import require_columns
 from monthbook.periods import ALL_MONTHS, PERIOD, Months
 from monthbook.sources.batch import Batch
+from monthbook.sources.filesystem import Folder, Journal
 from monthbook.sources.inputs import Inputs
-from monthbook.sources.lines import TextFile
+from monthbook.sources.lines import LINE_CONTENT, TextFile, in_deliveries
 from monthbook.sources.period_table import periods_in
+from monthbook.sources.versions import Version, month_versions
 
 
 def with_period(rows: DataFrame) -> DataFrame:
@@ -47,7 +50,26 @@ class TableFeed:
 
     def read(self, inputs: Inputs, months: Months = ALL_MONTHS) -> Batch:
         rows = self.rows(inputs, months)
-        return Batch(rows, delivered=cache(partial(periods_in, rows)))
+        return Batch(rows, delivered=cache(lambda: {*periods_in(rows), *self._taken_in(inputs, months)}))
+
+    def versions(self, inputs: Inputs, months: Months, known: Mapping[int, Version]) -> dict[int, Version]:
+        """The version of each of the months that was delivered. Those that are ``known`` spare reading their rows."""
+        columns = [*self.extract.layout.names, *{"line_id"}.intersection(inputs[self.table].columns)]
+        emptied = dict.fromkeys(self._taken_in(inputs, months), Version("", ""))
+        return emptied | month_versions(partial(self.rows, inputs), columns, months, known)
+
+    def location(self, inputs: Inputs) -> Folder:
+        """The part of the table in which the intake stores this feed."""
+        table = inputs.location(self.table)
+        return table / f"feed={self.name}" if self.name else table
+
+    def intake_notes(self, inputs: Inputs) -> Journal:
+        """Lists of each period that the intake loaded and the number of its delivery."""
+        return Journal(inputs.spark, (self.location(inputs) / "_deliveries").path)
+
+    def _taken_in(self, inputs: Inputs, months: Months) -> set[int]:
+        """The months that came through the intake. Only this shows a delivery without records."""
+        return {period for note in self.intake_notes(inputs).entries() for period, _ in note if period in months}
 
 
 @dataclass(frozen=True)
@@ -58,3 +80,13 @@ class FileFeed:
 
     def read(self, inputs: Inputs, months: Months = ALL_MONTHS) -> Batch:
         return inputs.landing.read(self.extract, months)
+
+    def versions(self, inputs: Inputs, months: Months, known: Mapping[int, Version]) -> dict[int, Version]:
+        """The version of each month's latest delivery. Those that are ``known`` spare reading their text."""
+        latest = inputs.landing.latest_deliveries(self.extract.name, months)
+        lines = inputs.landing.lines.where(F.col("file_name") == self.extract.name)
+
+        def current_lines(chosen: Months) -> DataFrame:
+            return lines.where(in_deliveries({period: latest[period] for period in latest if period in chosen}))
+
+        return month_versions(current_lines, LINE_CONTENT, months, known)

@@ -1,7 +1,8 @@
 """The few folder operations that Spark's readers and writers do not offer, on any file system that Spark can reach.
 
 Nothing here deletes. Spark's overwrite mode removes an output before it writes the new one, so a failed job would
-leave a dashboard without data. A replacement is therefore written aside and swapped in when it is complete.
+leave a dashboard without data. A replacement is therefore written aside and swapped in when it is complete. The swap
+is noted before it begins, so that the next job can finish it if this one is killed halfway.
 """
 
 from __future__ import annotations
@@ -9,10 +10,13 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from monthbook.concurrency import concurrently
+
 # Drafts and replaced outputs lie in a folder of this name beside the output. Nothing reads them again.
 ATTIC = "_attic"
 
@@ -22,6 +26,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._to_location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._to_location(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -48,6 +53,18 @@ class Folder:
         """The sorted names of the files and folders directly inside."""
         return sorted(self) if self.exists() else []
 
+    def file_stamps(self) -> dict[str, list[int]]:
+        """The size and modification time of each data file at or below this path, by its full path."""
+        stamps, pending = {}, [self._system.getFileStatus(self._location)]
+        while pending:
+            status = pending.pop()
+            if status.isDirectory():
+                entries = self._system.listStatus(status.getPath())
+                pending += [entry for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+            else:
+                stamps[status.getPath().toString()] = [status.getLen(), status.getModificationTime()]
+        return stamps
+
     def spare(self) -> Folder:
         """An unused path in the attic beside this folder."""
         return self._parent() / f"{ATTIC}/{self._location.getName()}-{uuid.uuid4().hex}"
@@ -61,26 +78,37 @@ class Folder:
     def set_aside(self) -> None:
         self.move_to(self.spare())
 
-    def swap_for(self, new: Folder, aside: Folder) -> None:
-        """Move this folder ``aside`` and ``new`` into its place; either may be missing. On failure it is put back."""
-        if self.exists():
-            self.move_to(aside)
-        try:
-            if new.exists():
-                new.move_to(self)
-        except BaseException:
-            if aside.exists() and not self.exists():
-                aside.move_to(self)
-            raise
-
     def replace(self, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a path that becomes this folder. If it fails, what stood here stays untouched."""
+        self.recover()
         if not self.exists():
             write(self.path)
             return
         draft = self.spare()
         write(draft.path)
-        self.swap_for(draft, aside=self.spare())
+        self.swap([(self, draft)])
+
+    def swap(self, changes: Iterable[tuple[Folder, Folder]]) -> None:
+        """Replace places at or below this folder by drafts, all or none. A missing draft leaves its place empty."""
+        plan = [(place.path, draft.path if draft.exists() else None, self.spare().path) for place, draft in changes]
+        if not plan:
+            return
+        attic, name = self._pending_swap()
+        attic.create_text(name, json.dumps(plan))
+        try:
+            self._for_each(self._swap_in, plan)
+        except Exception:
+            self._for_each(self._swap_back, plan)
+            (attic / name).move_to(self.spare())
+            raise
+        (attic / name).move_to(self.spare())
+
+    def recover(self) -> None:
+        """Finish a :meth:`swap` whose job was killed."""
+        attic, name = self._pending_swap()
+        if (attic / name).exists():
+            self._for_each(self._swap_in, json.loads(attic.read_text(name)))
+            (attic / name).move_to(self.spare())
 
     def read_text(self, name: str) -> str:
         stream = self._system.open((self / name)._location)
@@ -102,6 +130,28 @@ class Folder:
             stream.close()
         draft.move_to(self / name)
 
+    def _pending_swap(self) -> tuple[Folder, str]:
+        return self._parent() / ATTIC, f"{self._location.getName()}.pending"
+
+    def _for_each(self, step: Callable[..., None], plan: list) -> None:
+        """An object store copies what is renamed, so the steps run side by side."""
+        concurrently(self._spark, [partial(step, *(path and self._at(path) for path in paths)) for paths in plan])
+
+    @staticmethod
+    def _swap_in(place: Folder, draft: Folder | None, aside: Folder) -> None:
+        if draft is None or draft.exists():
+            if place.exists():
+                place.move_to(aside)
+            if draft is not None:
+                draft.move_to(place)
+
+    @staticmethod
+    def _swap_back(place: Folder, draft: Folder | None, aside: Folder) -> None:
+        if draft is not None and not draft.exists():
+            place.move_to(draft)
+        if aside.exists():
+            aside.move_to(place)
+
     def _parent(self) -> Folder:
         return self._at(self._system.makeQualified(self._location).getParent().toString())
 

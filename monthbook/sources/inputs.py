@@ -2,38 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from monthbook.concurrency import concurrently, once
 from monthbook.rules import Rules
-from monthbook.session import tune
 from monthbook.sources.filesystem import Folder
 from monthbook.sources.lines import LandingArea, OldHistories
 
 LANDING_TABLE = "drop_lines"
 OLD_HISTORIES_TABLE = "master_lines"
+PATCH_TABLE = "partner_patches"
 RULES_FILE = "rules.json"
 
 
 class Inputs:
     """A folder with a Parquet file or folder ``<name>.parquet`` for each table. Tables are opened once, on demand."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules | None = None):
-        tune(spark)
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: Rules | None = None, given: Mapping[str, DataFrame] | None = None
+    ):
         self.spark = spark
+        self._given = dict(given or {})
         self._folder = Folder(spark, folder)
         if rules is None and (self._folder / RULES_FILE).exists():
             rules = Rules.from_json(self._folder.read_text(RULES_FILE))
         self.rules = rules or Rules()
 
+    def with_tables(self, **tables: DataFrame) -> Inputs:
+        """The same inputs with some tables taken from elsewhere."""
+        return Inputs(self.spark, self._folder.path, self.rules, self._given | tables)
+
+    def with_rules(self, **changes: object) -> Inputs:
+        return Inputs(self.spark, self._folder.path, replace(self.rules, **changes), self._given)
+
     def location(self, table: str) -> Folder:
         return self._folder / f"{table}.parquet"
 
     @once
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(table).path)
+        return self._given[table] if table in self._given else self.spark.read.parquet(self.location(table).path)
 
     def open(self, *tables: str) -> list[DataFrame]:
         """Open several tables side by side; each takes a listing and a small job to read its schema."""
@@ -44,7 +55,7 @@ class Inputs:
         return self.spark.readStream.schema(self[table].schema).parquet(self.location(table).path)
 
     def __contains__(self, table: str) -> bool:
-        return self.location(table).exists()
+        return table in self._given or self.location(table).exists()
 
     @property
     @once

@@ -13,9 +13,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthbook.concurrency import concurrently, once
+from monthbook.concurrency import once
 from monthbook.functions import text_array
-from monthbook.functions.cells import BYTE_ORDER_MARK, badly_quoted, cell_value, count_cells, split_cells
+from monthbook.functions.cells import BYTE_ORDER_MARK, badly_quoted, cell_value, split_cells
 from monthbook.functions.fiscal import is_valid_folder, period_of_folder
 from monthbook.operators.columns import require_columns
 from monthbook.periods import ALL_MONTHS, OLD_PERIOD, PERIOD, Months, folder_name
@@ -25,6 +25,7 @@ from monthbook.sources.layout import OTHER_COLUMNS, Layout
 
 # Where a record stands in its file.
 ORIGIN = ("file_id", "line_no")
+LINE_CONTENT = (*ORIGIN, "line_text")
 
 # What is kept of a line that is set aside, besides its period.
 REJECT_COLUMNS = dict.fromkeys(ORIGIN, "bigint") | dict.fromkeys(("file_name", "reason", "line_text"), "string")
@@ -60,15 +61,14 @@ class LineTable:
         self.lines = require_columns(lines, [*ORIGIN, "file_name", "line_text"], "the line table")
         self._separator = separator
 
-    @once
-    def headers(self) -> DataFrame:
-        """The first lines, with ``names`` and ``width`` in place of their text; null if it is badly quoted.
+    def headers(self, chosen: Column | str = "true") -> DataFrame:
+        """The chosen first lines, with ``names`` and ``width`` in place of their text; null if it is badly quoted.
 
-        They are stored once for all files, so the lines are searched for them only once, and the planner can tell by
-        their true size whether to broadcast them.
+        They are stored, so that the planner can tell by their true size whether to broadcast them.
         """
         return materialize(
-            self.lines.where(IS_HEADER)
+            self.lines.where(chosen)
+            .where(IS_HEADER)
             .withColumn("line_text", F.regexp_replace("line_text", f"^{BYTE_ORDER_MARK}", ""))
             .withColumn("names", self._cells())
             .withColumn("names", F.when(~badly_quoted("names"), F.col("names")))
@@ -81,8 +81,17 @@ class LineTable:
 
         ``headers`` needs ``file_id``, ``width`` and ``refused``.
         """
-        with_cells = lines.where(IS_DATA_LINE).withColumn("cells", self._cells())
-        return _judge(with_cells, F.when(~badly_quoted("cells"), F.array_size("cells")), headers)
+        reason = """CASE WHEN width IS NULL THEN 'no_header'
+                         WHEN cell_count IS NULL THEN 'bad_quote'
+                         WHEN cell_count > width THEN 'too_many_cells'
+                         WHEN refused THEN 'refused_piece' END AS reason"""
+        return (
+            lines.where(IS_DATA_LINE)
+            .withColumn("cells", self._cells())
+            .withColumn("cell_count", F.when(~badly_quoted("cells"), F.array_size("cells")))
+            .join(headers, "file_id", "left")
+            .selectExpr("*", reason)
+        )
 
     def parse(self, file: TextFile, chosen: Column, periods: Collection[int], carry: Sequence[str] = ()) -> Batch:
         """Read the chosen lines of a file as typed records, finding each column by its name in the piece's header.
@@ -90,24 +99,26 @@ class LineTable:
         ``periods`` are those of the chosen lines. ``carry`` names further columns of the lines that the records keep.
         """
         chosen = (F.col("file_name") == file.name) & chosen
-        lines, headers = self.lines.where(chosen), _locate_columns(self.headers(), file)
-        records = self.split(lines, headers).where("reason IS NULL")
-        rejects = _judge(lines.where(IS_DATA_LINE), self._cell_count(), headers).where("reason IS NOT NULL")
+        headers = self.headers(chosen)
+        parsed = self.split(self.lines.where(chosen), _locate_columns(headers, file)).selectExpr(
+            PERIOD,
+            *ORIGIN,
+            *carry,
+            *_read_fields(file.layout),
+            "IF(reason IS NULL, NULL, struct(file_name, reason, line_text)) AS rejected",
+        )
         return Batch(
-            rows=records.selectExpr(PERIOD, *ORIGIN, *carry, *_read_fields(file.layout)),
+            rows=parsed.where("rejected IS NULL").drop("rejected"),
             delivered=lambda: periods,
-            rejects=rejects.selectExpr(PERIOD, *REJECT_COLUMNS),
-            columns=_delivered_columns(self.headers().where(chosen), file) if file.layout.is_open else None,
+            rejects=parsed.where("rejected IS NOT NULL").select(PERIOD, *ORIGIN, "rejected.*"),
+            columns=_delivered_columns(headers, file) if file.layout.is_open else None,
+            parsed=(parsed,),
         )
 
     @once
     def _cells(self) -> Column:
         return split_cells("line_text", self._separator)
 
-    @once
-    def _cell_count(self) -> Column:
-        return count_cells("line_text", self._separator)
-
 
 class OldHistories(LineTable):
     """The comma-separated cumulative files that earlier runs left. Their rows belong to the old period."""
@@ -115,6 +126,9 @@ class OldHistories(LineTable):
     def __init__(self, lines: DataFrame):
         super().__init__(lines.withColumn(PERIOD, F.lit(OLD_PERIOD)), ",")
 
+    def lines_of(self, file_name: str) -> DataFrame:
+        return self.lines.where(F.col("file_name") == file_name)
+
     def read(self, file_name: str, layout: Layout) -> Batch:
         return self.parse(TextFile(file_name, layout), F.lit(True), [OLD_PERIOD])
 
@@ -130,27 +144,22 @@ class LandingArea(LineTable):
         super().__init__(lines.withColumn(PERIOD, period_of_folder("folder")), "\t")
 
     def latest_deliveries(self, file_name: str, months: Months = ALL_MONTHS) -> dict[int, int]:
-        """A file's highest delivery in each of the months in which it arrived. The headers are gathered meanwhile."""
+        """A file's highest delivery in each of the months in which it arrived."""
         lines, folders = self.lines.where(F.col("file_name") == file_name), months.folders()
         if folders is not None:
             lines = lines.where(F.col("folder").isin(folders))
         # As part of the aggregate, the name is checked once for each folder rather than for each line.
         valid_latest = F.when(is_valid_folder("folder"), F.max("delivery")).alias("delivery")
         latest = lines.groupBy("folder").agg(valid_latest).dropna().select(period_of_folder("folder"), "delivery")
-        found, _ = concurrently(self.lines.sparkSession, [latest.collect, self.headers])
-        return {period: delivery for period, delivery in found if period in months}
+        return {period: delivery for period, delivery in latest.collect() if period in months}
 
     def read(self, file: TextFile, months: Months = ALL_MONTHS) -> Batch:
         """The records of a file's latest delivery in each of the months."""
         return self.read_deliveries(file, self.latest_deliveries(file.name, months))
 
     def read_deliveries(self, file: TextFile, chosen: Mapping[int, int], carry: Sequence[str] = ()) -> Batch:
-        """The records of one chosen delivery for each period. The filter is literal, so it prunes the scan."""
-        folders = defaultdict(list)
-        for period, delivery in chosen.items():
-            folders[delivery].append(f"'{folder_name(period)}'")
-        filters = [f"delivery = {number} AND folder IN ({', '.join(names)})" for number, names in folders.items()]
-        return self.parse(file, F.expr(" OR ".join(filters) or "false"), list(chosen), carry)
+        """The records of one chosen delivery for each period."""
+        return self.parse(file, in_deliveries(chosen), list(chosen), carry)
 
     def only_current(self, rows: DataFrame, *file_names: str) -> DataFrame:
         """Of lines or headers, those of the latest deliveries in valid folders: of the named files, or else of all."""
@@ -161,13 +170,13 @@ class LandingArea(LineTable):
         return rows.join(F.broadcast(latest) if file_names else materialize(latest), latest.columns)
 
 
-def _judge(lines: DataFrame, cell_count: Column, headers: DataFrame) -> DataFrame:
-    """Join data lines to their headers, and give the first ``reason`` why a line is not a record, if there is one."""
-    reason = """CASE WHEN width IS NULL THEN 'no_header'
-                     WHEN cell_count IS NULL THEN 'bad_quote'
-                     WHEN cell_count > width THEN 'too_many_cells'
-                     WHEN refused THEN 'refused_piece' END AS reason"""
-    return lines.withColumn("cell_count", cell_count).join(headers, "file_id", "left").selectExpr("*", reason)
+def in_deliveries(chosen: Mapping[int, int]) -> Column:
+    """Whether a line belongs to the delivery chosen for its period. The filter is literal, so it prunes the scan."""
+    folders = defaultdict(list)
+    for period, delivery in chosen.items():
+        folders[delivery].append(f"'{folder_name(period)}'")
+    filters = [f"delivery = {number} AND folder IN ({', '.join(names)})" for number, names in folders.items()]
+    return F.expr(" OR ".join(filters) or "false")
 
 
 def _effective_names(file: TextFile) -> Column:

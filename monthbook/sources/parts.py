@@ -3,39 +3,43 @@
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Callable, Mapping
-from itertools import groupby
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from monthbook.periods import Months
+from monthbook.sources.delimited import publish_bi
 from monthbook.sources.filesystem import Folder
 
-_PART_NAME = re.compile(r"([0-9]+)-([0-9]+)-[0-9a-f]+")
+# The subfolder of a month is named ``<PART>=<period>-<digest of its version>``.
+PART = "monthbook_part"
 
 
-def publish_in_parts(folder: Folder, versions: Mapping[int, str], write: Callable[[Months, str], None]) -> None:
-    """Make ``folder`` hold exactly the given versions of months, letting ``write`` put months at a path.
+def publish_in_parts(
+    folder: Folder, versions: Mapping[int, str], rows_of: Callable[[Months], DataFrame], file_format: str = "csv"
+) -> None:
+    """Make ``folder`` hold exactly the given versions of months, each in a subfolder.
 
-    The months lie in subfolders, each named for its first and last period and for the versions between them. A part
-    whose name still fits stays, and everything else is replaced, so a monthly run adds one part for its month.
+    A subfolder whose name still fits stays. All other months are written by one job, from ``rows_of`` them, whose last
+    column is the period and is not written. A month without rows shows only the header.
     """
-
-    def name_of(first: int, last: int) -> str:
-        held = [(period, versions[period]) for period in sorted(versions) if first <= period <= last]
-        return f"{first}-{last}-{hashlib.sha256(repr(held).encode()).hexdigest()[:16]}"
-
-    present = folder.names()
-    spans = [(int(match[1]), int(match[2])) for match in map(_PART_NAME.fullmatch, present) if match]
-    kept = {name_of(*span): span for span in spans if (folder / f"{name_of(*span)}/_SUCCESS").exists()}
-    published = Months(tuple(kept.values()))
-    gaps = [list(run) for is_published, run in groupby(sorted(versions), published.__contains__) if not is_published]
-    new = {name_of(gap[0], gap[-1]): Months.between(gap[0], gap[-1]) for gap in gaps}
+    folder.recover()
+    names = {period: f"{period}-{hashlib.sha256(text.encode()).hexdigest()[:16]}" for period, text in versions.items()}
+    parts, present = {period: f"{PART}={name}" for period, name in names.items()}, set(folder.names()) - {"_SUCCESS"}
+    # A first write that died in its commit left Spark's work folder behind.
+    whole = set() if "_temporary" in present else present
+    kept = {part for part in parts.values() if part in whole and (folder / part).names()}
+    due = [period for period in versions if parts[period] not in kept]
 
     drafts = folder.spare() if present else folder
-    for name, months in new.items():
-        write(months, (drafts / name).path)
+    if due:
+        rows = rows_of(Months.only(*due))
+        cells = [f"cell_{place}" for place in range(len(rows.columns) - 1)]
+        name_of = F.create_map(*(F.lit(item) for period in due for item in (period, names[period])))
+        filed = rows.toDF(*cells, "period").select(*cells, name_of[F.col("period")]).toDF(*rows.columns[:-1], PART)
+        publish_bi(filed, drafts.path, file_format, partition_by=[PART])
+        for part in {parts[period] for period in due}.difference(drafts.names()):
+            publish_bi(filed.drop(PART).limit(0), (drafts / part).path, file_format)
     if present:
-        for name in set(present) - set(kept):
-            (folder / name).move_to(drafts / f"_replaced/{name}")
-        for name in new:
-            (drafts / name).move_to(folder / name)
+        folder.swap((folder / name, drafts / name) for name in present.union(parts.values()) - kept)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from monthbook.concurrency import concurrently
-from monthbook.periods import ALL_MONTHS, OLD_PERIOD, PERIOD, Months, next_period
+from monthbook.periods import ALL_MONTHS, PERIOD, Months
 from monthbook.sources.filesystem import Folder
 
 # Tells the periods for which anything arrived. That can take a scan, so it is asked only if months have to be replaced.
@@ -41,6 +41,7 @@ class PeriodTable:
         self.column_types = dict(column_types) if PERIOD in column_types else {PERIOD: "int", **column_types}
         self._sparse = sparse
         self._folder = Folder(spark, path)
+        self._folder.recover()
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, sparse: bool = False) -> PeriodTable:
@@ -60,16 +61,16 @@ class PeriodTable:
         """An id of a stored month that changes whenever the month is replaced."""
         return next(filter(None, map(_WRITE_ID.search, self._month(period))))[0]
 
-    def months_due(self, period: int) -> Months:
-        """What a run for ``period`` has to load: that month, and all earlier ones since the last that is stored."""
-        last = max(self.periods(), default=OLD_PERIOD)
-        return Months.between(None if last == OLD_PERIOD else min(next_period(last), period), period)
-
     def read(self, months: Months = ALL_MONTHS) -> DataFrame:
-        if not self.exists():
+        """The rows of the months. Only their folders are listed."""
+        if months == ALL_MONTHS:
+            paths = [self.path] if self.exists() else []
+        else:
+            paths = [self._month(period).path for period in self.periods() if period in months]
+        if not paths:
             return no_rows(self.spark, self.column_types)
-        schema = ", ".join(f"{name} {kind}" for name, kind in self.column_types.items())
-        rows = self.spark.read.schema(schema).parquet(self.path).selectExpr(*self.column_types)
+        reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in self.column_types.items()))
+        rows = reader.option("basePath", self.path).parquet(*paths).selectExpr(*self.column_types)
         return rows if months == ALL_MONTHS else rows.where(months.holds_period())
 
     def as_of(self, period: int) -> DataFrame:
@@ -85,8 +86,7 @@ class PeriodTable:
             self._create(rows)
             return
         draft, periods = concurrently(self.spark, [partial(self.draft, rows), delivered or set])
-        for period in sorted({*draft.periods(), *periods}):
-            self.take_month(draft, period)
+        self.take_months(draft, {*draft.periods(), *periods})
 
     def draft(self, rows: DataFrame) -> PeriodTable:
         """Write rows to a table out of sight, from which :meth:`take_month` brings them in."""
@@ -99,7 +99,11 @@ class PeriodTable:
     def take_month(self, draft: PeriodTable, period: int, part: str | None = None) -> None:
         """Swap a month for the draft's, which may have none. With ``part``, only that subfolder of it is swapped."""
         stored = self._month(period) / part if part else self._month(period)
-        stored.swap_for(draft._month(period), aside=draft._folder / f"_replaced-{period}")
+        self._folder.swap([(stored, draft._month(period))])
+
+    def take_months(self, draft: PeriodTable, periods: Collection[int]) -> None:
+        """Swap several months for the draft's, all or none."""
+        self._folder.swap((self._month(period), draft._month(period)) for period in sorted(periods))
 
     def clear_month(self, period: int) -> None:
         if self._month(period).exists():

@@ -59,7 +59,8 @@ class DeliveryLoader:
         batch = landing.read_deliveries(extract, accepted)
         stage = self._report.stage(batch.rows, self._inputs)
         tasks = [partial(store, self.history, stage), partial(store, self.rejects, batch.rejects)]
-        concurrently(lines.sparkSession, tasks)
+        with batch.parsed_once():
+            concurrently(lines.sparkSession, tasks)
         self._notes.append({"batch": batch_id, "deliveries": list(accepted.items())})
 
     def read(self) -> DataFrame:
@@ -69,7 +70,8 @@ class DeliveryLoader:
 def stream_drop_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the landing area file by file through a :class:`DeliveryLoader` and return the publisher history."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    replay = Replay(inputs[LANDING_TABLE], F.col("file_id"), outputs.path("replay", LANDING_TABLE))
+    is_needed = F.col("file_name") == PUBLISHER.feed.extract.name
+    replay = Replay(PUBLISHER.name, LANDING_TABLE, lambda lines: lines.where(is_needed), F.col("file_id"), inputs, outputs)
     loader = DeliveryLoader(replay.stream, PUBLISHER, inputs, outputs)
     replay_through([loader.writer], replay)
     return list_other_columns(loader.read())

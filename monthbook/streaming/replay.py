@@ -2,29 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from monthbook.sources.filesystem import Folder
+from monthbook.sources.inputs import Inputs
+from monthbook.sources.outputs import Outputs
+from monthbook.streaming.growth import SeenFiles, TableRewritten
 
 WAVES = 3
 
 # Small row groups let many tasks share a file, so a batch uses the cluster even if its wave has few files.
 ROWS_PER_ROW_GROUP = 50_000
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def run_available(writers: Sequence[DataStreamWriter]) -> None:
-    """Resume from saved progress, process everything that has landed since, and stop."""
-    queries = [writer.trigger(availableNow=True).start() for writer in writers]
-    try:
+_starting = threading.Lock()
+
+
+def run_available(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
+    """Resume from saved progress, process everything that has landed since, and stop.
+
+    State never expires, so it is kept in RocksDB rather than on the heap, unless the session has chosen a store.
+    """
+    with ExitStack() as running:
+        queries = []
+        with _state_on_disk(spark):
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
+                running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they are changed only for that moment."""
+    with _starting:
+        unset = [name for name in ROCKSDB if spark.conf.get(name, None) is None]
+        changed = unset if STATE_STORE in unset else []
+        for name in changed:
+            spark.conf.set(name, ROCKSDB[name])
+        try:
+            yield
+        finally:
+            for name in changed:
+                spark.conf.unset(name)
 
 
 def day_of_arrival() -> Column:
@@ -32,29 +64,62 @@ def day_of_arrival() -> Column:
 
 
 class Replay:
-    """A table laid out below ``path`` as waves of files that land one after the other.
+    """What a ``job`` needs of an input table, laid out as waves of files that land one after the other.
 
-    The waves are about equally large and follow the number in ``order``. Rows with the same number land together.
-    A replay that ``path`` already holds goes on where it stopped.
+    The waves are about equally large and follow the number in ``order``. Rows with the same number land together. A
+    replay goes on where it stopped, and rows that the table has gained since make further waves. It is an error if rows
+    that were replayed are gone.
     """
 
-    def __init__(self, rows: DataFrame, order: Column, path: str):
-        spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
+    def __init__(
+        self,
+        job: str,
+        table: str,
+        needed: Callable[[DataFrame], DataFrame],
+        order: Column,
+        inputs: Inputs,
+        outputs: Outputs,
+    ):
+        self.spark, folder = inputs.spark, Folder(inputs.spark, outputs.path("replay", job, table))
         self._waiting, self._landed = folder / "waiting", folder / "landed"
-        if not self._landed.exists():
-            fractions = [wave / WAVES for wave in range(1, WAVES)]
-            cuts = rows.select(F.percentile_approx(order, fractions, 100)).first()[0] or []
-            wave = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-            writer = rows.withColumn("wave", wave).write.option("parquet.block.row.count.limit", ROWS_PER_ROW_GROUP)
-            self._waiting.replace(writer.partitionBy("wave").parquet)
-            self._landed.create()
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        source, rows = inputs.location(table), needed(inputs[table])
+        self._landed.create()
+        self._waiting.create()
+        files = SeenFiles(self.spark, source, (folder / "files").path)
+        # The mark outlives a job that stops after laying out new rows, but before noting their files.
+        unsure = folder / "laying_out"
+        if files.rewritten or unsure.exists():
+            paths = self._waiting.path, self._landed.path
+            replayed = self.spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(*paths)
+            if not replayed.exceptAll(rows).isEmpty():
+                raise TableRewritten(source)
+            new_rows = rows.exceptAll(replayed)
+        elif files.added and self._waiting.names():
+            reader = self.spark.read.schema(inputs[table].schema).option("basePath", source.path)
+            new_rows = needed(reader.parquet(*files.added))
+        else:
+            new_rows = rows if files.added else None
+        if new_rows is not None:
+            unsure.create()
+            self._lay_out(new_rows, order)
+            files.note()
+            unsure.set_aside()
+        reader = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._landed.path)
 
     def land(self, wave: int) -> None:
-        files = self._waiting / f"wave={wave}"
-        if files.exists():
-            files.move_to(self._landed / str(wave))
+        for layout in self._waiting.names():
+            files = self._waiting / f"{layout}/wave={wave}"
+            if files.exists():
+                files.move_to(self._landed / f"{layout}-{wave}")
+
+    def _lay_out(self, rows: DataFrame, order: Column) -> None:
+        fractions = [wave / WAVES for wave in range(1, WAVES)]
+        cuts = rows.select(F.percentile_approx(order, fractions, 100)).first()[0] or []
+        wave, draft = sum(((order > cut).cast("int") for cut in cuts), F.lit(0)), self._waiting.spare()
+        writer = rows.withColumn("wave", wave).write.option("parquet.block.row.count.limit", ROWS_PER_ROW_GROUP)
+        writer.partitionBy("wave").parquet(draft.path)
+        draft.move_to(self._waiting / str(len(self._waiting.names())))
 
 
 def replay_through(writers: Sequence[DataStreamWriter], *replays: Replay) -> None:
@@ -62,4 +127,4 @@ def replay_through(writers: Sequence[DataStreamWriter], *replays: Replay) -> Non
     for wave in range(WAVES):
         for replay in replays:
             replay.land(wave)
-        run_available(writers)
+        run_available(replays[0].spark, writers)

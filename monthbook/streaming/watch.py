@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,10 +11,17 @@ from monthbook.sources.inputs import LANDING_TABLE, Inputs
 from monthbook.sources.outputs import Outputs
 from monthbook.streaming import feeds
 from monthbook.streaming.deliveries import DeliveryLoader
+from monthbook.streaming.growth import SeenFiles, TableRewritten
 from monthbook.streaming.replay import run_available
 from monthbook.streaming.sinks import AppendedMonths, LatestByKey
 
-FEED_JOBS = ("ecommerce", "inline_totals", "url_registry", "partner_alerts")
+# The jobs that count every file of their tables as new rows.
+FEED_JOBS = {
+    "ecommerce": ["ecomm_fact"],
+    "inline_totals": ["inline_fact"],
+    "url_registry": ["injection_url"],
+    "partner_alerts": ["ecomm_fact", "campaign_fact"],
+}
 
 # Every file-fed report can also be loaded as its files land.
 WATCHABLE = (*FEED_JOBS, *(report.name for report in catalog.file_fed(catalog.REPORTS.values())))
@@ -36,11 +43,26 @@ def sinks_of(name: str, inputs: Inputs, outputs: Outputs) -> Sequence[AppendedMo
             return [DeliveryLoader(inputs.stream(LANDING_TABLE), catalog.REPORTS[name], inputs, outputs)]
 
 
-def catch_up(inputs: Inputs, outputs: Outputs, names: Iterable[str]) -> None:
-    """Bring the jobs' tables up to date with the files that were added to the inputs since they last ran."""
-    run_available([sink.writer for name in names for sink in sinks_of(name, inputs, outputs)])
+def catch_up(inputs: Inputs, outputs: Outputs, names: Sequence[str]) -> None:
+    """Bring the jobs' tables up to date with the files that were added to the inputs since they last ran.
+
+    The jobs on the landing area follow corrections. The others would count a corrected month twice, so they refuse a
+    table in which a file that they have seen was replaced.
+    """
+    _require_only_growth(inputs, outputs, names)
+    run_available(inputs.spark, [sink.writer for name in names for sink in sinks_of(name, inputs, outputs)])
+    _require_only_growth(inputs, outputs, names)
 
 
 def live_table(name: str, inputs: Inputs, outputs: Outputs) -> DataFrame:
     """What a job's main table holds after its last complete batch."""
     return sinks_of(name, inputs, outputs)[0].read()
+
+
+def _require_only_growth(inputs: Inputs, outputs: Outputs, names: Sequence[str]) -> None:
+    for name in names:
+        for table in FEED_JOBS.get(name, ()):
+            files = SeenFiles(inputs.spark, inputs.location(table), outputs.path("notes", name, "watched", table))
+            if files.rewritten:
+                raise TableRewritten(inputs.location(table))
+            files.note()

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
+from monthbook.session import TUNING
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.outputs import Outputs
 from tests import support
@@ -23,7 +24,7 @@ def spark(tmp_path_factory):
         # No result may depend on the time zone, so the tests use one that is far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=TUNING | settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

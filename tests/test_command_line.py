@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import os
+import random
 import shutil
 from pathlib import Path
 
 import pytest
 
 from monthbook.cli import main
+from monthbook.functions.cells import split_cells
 from monthbook.periods import Months
-from monthbook.sources.folders import list_files, read_lines, scan_period_drop
+from monthbook.sources.folders import list_files, read_lines, scan_period_drop, source_at
 from monthbook.sources.inputs import Inputs
 from monthbook.statements import statement
+from monthbook.streaming.growth import TableRewritten
 from monthbook.streaming.watch import FEED_JOBS, live_table
 from tests.support import TABLES, bag, data_files, duckdb_over, feed_row, landed_piece, values, written
 
@@ -56,11 +61,62 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
     setting("spark.sql.files.maxPartitionBytes", "1000")
     lines = [f"line {number}" * (number % 4) for number in range(1, 1000)]
     put(tmp_path / "in [2]", {"a b+c%20{x}*.txt": "\n".join(lines), "small": "only"})
-    read = read_lines(list_files(spark, str(tmp_path / "in [2]")).selectExpr("file", "parts[0] AS name"))
+    read = read_lines(list_files(spark, str(tmp_path / "in [2]")).selectExpr("file", "parts[0]", source_at(1)), ",")
     expected = [("a b+c%20{x}*.txt", number, line) for number, line in enumerate(lines, start=1)]
     assert sorted(values(read)) == [*expected, ("small", 1, "only")]
 
 
+def lines_of(spark, folder: Path, content: str):
+    put(folder, {"file.csv": content})
+    return read_lines(list_files(spark, str(folder)).selectExpr("file", source_at(1)), ",").orderBy("line_no")
+
+
+def test_quoted_cells_may_span_lines_and_blocks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "300")
+    draw, content = random.Random(0), io.StringIO()
+    records = [["".join(draw.choices('a,"\n\r', k=draw.randint(0, 5))) for _ in range(3)] for _ in range(400)]
+    records.insert(200, ["long", "line\n" * 300, "cell"])
+    csv.writer(content).writerows(records)
+    assert values(lines_of(spark, tmp_path, content.getvalue()), split_cells("line_text", ",")) == records
+
+
+def test_a_stray_quote_breaks_one_line_only(spark, tmp_path):
+    records = ['"never closed,1', "plain,2", '13" screen,3', '"two\nlines",4', '"also open', "last,5"]
+    assert values(lines_of(spark, tmp_path, "\n".join(records))) == list(zip([1, 2, 3, 4, 6, 7], records))
+
+
+def test_an_export_comes_back_through_the_intake_unchanged(spark, run, tables, tmp_path):
+    tables(campaign_fact=[feed_row("2023-06", "gated", partner='Acme\r\n\n"Ltd", x', topic_name="a\tb", download=3)])
+    run("run --run-date 2023-07-05 --export --reports gated_content")
+    exported = written(tmp_path / "output/export")
+    shutil.copytree(tmp_path / "output/export/gated_content", tmp_path / "masters/gated_raw.csv")
+    put(tmp_path, {"masters/stray.csv": "a\n1\n"})
+
+    folders = ["--tables", str(tmp_path / "new tables"), "--output", str(tmp_path / "new output")]
+    main(["intake", "--old-histories", str(tmp_path / "masters"), *folders])
+    shutil.copy(Path(tables(), "campaign_fact.parquet"), tmp_path / "new tables")
+    main(["run", "--run-date", "2023-08-05", "--export", "--reports", "gated_content", *folders])
+    assert written(tmp_path / "new output/export") == exported
+    states = dict(values(spark.read.parquet(f"{tmp_path}/new output/audit/old_files"), "file_name", "file_status"))
+    assert [states[name] for name in ("gated_raw.csv", "gated_bi.csv", "stray.csv")] == ["present", "absent", "unclaimed"]
+
+
+def test_a_corrected_month_is_never_counted_twice(spark, run, tmp_path):
+    def deliver(records: str, modified: int) -> None:
+        put(tmp_path, {"extracts/12-2023/inline.tsv": INLINE_HEADER + records}, modified)
+        run("intake --extracts {root}/extracts --lookups {root}/lookups")
+        run("run --run-date 2023-08-05 --reports inline_content")
+
+    put(tmp_path, {name: content for name, content in WORKING_FOLDER.items() if name.startswith("lookups")})
+    deliver("Acme\t7\t10\n", 1000)
+    assert values(spark.read.parquet(f"{tmp_path}/output/results/intake")) == [("inline.tsv", 202312, 1, 0)]
+    run("watch inline_totals")
+    deliver("", 2000)
+    assert written(tmp_path / "output/dashboard") == []
+    with pytest.raises(TableRewritten):
+        run("watch inline_totals")
+
+
 def test_a_scan_finds_files_and_folders_of_pieces(spark, tmp_path):
     names = ["1-2024/a.tsv", "2-2024/a.tsv/one", "2-2024/a.tsv/two", "old/a.tsv", "loose.tsv"]
     put(tmp_path, dict.fromkeys(names, "x"))

@@ -96,12 +96,12 @@ def split_by_hand(line: str, separator: str) -> list[str] | None:
 def test_every_short_line_splits_as_it_does_by_hand(frame, separator):
     lines = ["".join(line) for length in range(9) for line in product(["é", '"', separator], repeat=length)]
     split = cells.split_cells("line", separator)
-    results = F.when(~cells.badly_quoted(split), split), cells.count_cells("line", separator)
-    expected = [(found, found and len(found)) for found in (split_by_hand(line, separator) for line in lines)]
+    results = F.when(~cells.badly_quoted(split), split), cells.is_well_quoted("line", separator)
+    expected = [(found, found is not None) for found in (split_by_hand(line, separator) for line in lines)]
     assert values(frame("line string", *lines), *results) == expected
 
 
 def test_a_very_long_quoted_cell_is_read_whole(frame):
     cell = 'say "hi", ' * 50_000
     line = frame("line string", 'a,"' + cell.replace('"', '""') + '",')
-    assert values(line, cells.split_cells("line", ","), cells.count_cells("line", ",")) == [(["a", cell, ""], 3)]
+    assert values(line, cells.split_cells("line", ","), cells.is_well_quoted("line", ",")) == [(["a", cell, ""], True)]

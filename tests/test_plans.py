@@ -15,8 +15,10 @@ from monthbook.periods import Months
 from monthbook.plans import catalog
 from monthbook.plans.content import INLINE_CONTENT
 from monthbook.plans.extracts import PUBLISHER
+from monthbook.quality.landing import quarantine_bad_lines
+from monthbook.sources import lines
 from monthbook.sources.inputs import Inputs
-from tests.support import bag, plan_of
+from tests.support import bag, data_files, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +48,31 @@ def test_file_and_folder_reach_the_scan_of_the_landing_area(inputs):
     assert "EqualTo(file_name,publisher.tsv)" in plan and "EqualTo(folder,1-2025)" in plan
 
 
+def test_file_and_folder_reach_the_scan_for_headers(inputs, monkeypatch):
+    plans = []
+    monkeypatch.setattr(lines, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+    PUBLISHER.read(inputs, Months.only(202501))
+    [plan] = plans
+    assert all(f"EqualTo({test})" in plan for test in ("file_name,publisher.tsv", "folder,1-2025", "line_no,1"))
+
+
+def test_records_and_rejects_share_one_reading_of_the_text(inputs):
+    batch = PUBLISHER.read(inputs)
+    with batch.parsed_once():
+        for rows in (batch.rows, batch.rejects):
+            assert "InMemoryTableScan" in plan_of(rows.select("*"))
+    assert "InMemoryTableScan" not in plan_of(batch.rows.select("*"))
+
+
+def test_several_tasks_quarantine_one_huge_piece(spark, setting, outputs, tmp_path):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    piece = "1L AS file_id", "'1-2025' AS folder", "'publisher.tsv' AS file_name", "1 AS delivery"
+    headerless = spark.range(2, 400_002, numPartitions=8).selectExpr(*piece, "id AS line_no", "string(id) AS line_text")
+    headerless.write.parquet(str(tmp_path / "drop_lines.parquet"))
+    assert quarantine_bad_lines(spark, str(tmp_path), outputs.folder).count() == 400_000
+    assert len(data_files(outputs.path("quarantine"))) > 1
+
+
 def test_an_earlier_state_of_a_history_skips_later_partitions(inputs, outputs):
     stored = StoredHistory(INLINE_CONTENT.history, inputs, outputs)
     stored.load(INLINE_CONTENT.read(inputs, Months.between(202311, 202402)))

@@ -28,6 +28,12 @@ def test_missing_shrunken_and_doubled_months_stand_out(spark, tables):
     assert verdicts == [(None, "no_baseline"), (10, "usual"), (11, "missing"), (11, "low"), (10, "high")]
 
 
+def test_a_month_without_any_feed_is_missing_and_files_count_as_feeds(spark, tables):
+    pieces = [line for n in (10, 12) for line in landed_piece(n, f"{n}-2023/publisher.tsv", "partner", "Acme")]
+    checked = baselines.feed_volume_check(spark, tables(drop_lines=pieces)).where("extract = 'publisher.tsv'")
+    assert values(checked.orderBy("fiscal_period"), "verdict") == ["no_baseline", "missing", "usual"]
+
+
 def test_a_column_that_goes_empty_stands_out_but_not_one_that_always_was(spark, tables):
     data_dir = tables(campaign_fact=[feed_row("2023-06", "gated", download=1), feed_row("2023-07", "gated")])
     flagged = baselines.feed_null_check(spark, data_dir).where("stands_out")
@@ -65,6 +71,24 @@ def test_a_value_is_stale_only_if_the_lookup_now_gives_others(spark, tables):
     assert stale == [("Acme", "Unmapped", "Reseller")]
 
 
+def test_a_null_token_or_a_default_that_the_lookup_still_gives_is_not_stale(spark, tables):
+    lines = "Partner (Pre-aggregated),Partner Type,User Country,Region", "Acme,Unmapped,Puerto Rico,NA"
+    data_dir = tables(
+        master_lines=old_piece(1, "ecomm_raw.csv", *lines),
+        partner_map=[{"partner": "Acme", "partner_type": kind} for kind in ("Retailer", None)],
+        geo_map=[{"country_name": "Puerto Rico", "sales_region": "NA"}],
+    )
+    assert values(lookups.stale_lookup_values(spark, data_dir)) == []
+
+
+def test_files_with_like_names_are_quarantined_apart(spark, tables, outputs):
+    # The lone quotes are lines that are broken on purpose.
+    names = ["é.tsv", "ü.tsv", "_.tsv", "x" * 200 + "1", "x" * 200 + "2"]
+    pieces = [line for n, name in enumerate(names) for line in landed_piece(n, f"1-2025/{name}", "a", '"')]
+    landing.quarantine_bad_lines(spark, tables(drop_lines=pieces), outputs.folder)
+    assert len(set(values(spark.read.parquet(outputs.path("quarantine")), "file"))) == len(names)
+
+
 @pytest.fixture(scope="module")
 def published_dir(spark, awkward_dir) -> str:
     outputs = Outputs(spark)

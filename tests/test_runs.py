@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
-from monthbook.jobs import loads, repairs
+from monthbook.jobs import loads, patches, repairs
 from monthbook.jobs.backfill import BackfillStopped, ReportBackfill, backfill
 from monthbook.jobs.monthly import run_month
+from monthbook.jobs.reports import report_publisher, report_url_registry
+from monthbook.jobs.resume import resume
 from monthbook.jobs.stored_history import StoredHistory
 from monthbook.periods import OLD_PERIOD, Months
 from monthbook.plans.campaigns import CAMPAIGN_TREND, GATED_CONTENT
@@ -19,6 +22,7 @@ from monthbook.quality.audits import audit_ecommerce_partners
 from monthbook.quality.landing import quarantine_bad_lines
 from monthbook.rules import Rules
 from monthbook.sources.archive import Archive
+from monthbook.sources.outputs import Outputs
 from tests.support import bag, data_files, feed_row, landed_piece, old_piece, values, written
 
 GATED = {"gated": [GATED_CONTENT]}
@@ -159,7 +163,7 @@ def test_merging_month_by_month_only_ever_inserts(inputs_of, outputs):
         rows = [feed_row(month, line_id=line, pn=pn, url=url) for line, (month, pn, url) in enumerate(sightings)]
         inputs = inputs_of(injection_url=rows)
         registry = StoredHistory(URL_REGISTRY.history, inputs, outputs)
-        registry.load(URL_REGISTRY.read(inputs, Months.only(period)))
+        registry.merge(URL_REGISTRY.read(inputs, Months.only(period)))
         return registry
 
     merge(202301, ("2022-07", None, "first"), ("2022-07", None, "repeat"))
@@ -191,3 +195,125 @@ def test_findings_that_were_mended_disappear(spark, tables, outputs):
         )
         for job in (audit_ecommerce_partners, quarantine_bad_lines):
             assert job(spark, data_dir, outputs.folder).count() == findings
+
+
+def test_a_run_finds_redeliveries_late_rows_and_a_late_master_by_itself(spark, inputs_of, outputs):
+    reports = GATED | {"publisher": [PUBLISHER]}
+    first = [line for n in (10, 11, 12) for line in landed_piece(n, f"{n}-2023/publisher.tsv", "partner", f"first {n}")]
+    run_month(inputs_of(campaign_fact=downloads(may="a", june="b"), drop_lines=first), outputs, date(2023, 7, 5), reports)
+    finding = Path(outputs.path("audit", "publisher", "absent_old_file"))
+    assert values(spark.read.json(str(finding)), "file_name") == ["publisher_raw.csv"]
+    before = data_files(outputs.folder)
+
+    inputs = inputs_of(
+        campaign_fact=[*downloads(may="a", june="b", july="c"), *downloads(may="late")],
+        drop_lines=[
+            *first,
+            *landed_piece(20, "11-2023/publisher.tsv", "partner", delivery=2),
+            *landed_piece(21, "12-2023/publisher.tsv", "partner", "corrected", delivery=2),
+        ],
+        master_lines=old_piece(1, "publisher_raw.csv", "partner", "old"),
+    )
+    fresh = Outputs(spark)
+    for target in (outputs, outputs, fresh):
+        counts = bag(run_month(inputs, target, date(2023, 8, 5), reports), "report", "history_rows")
+        assert counts == bag([("gated", 4), ("publisher", 3)])
+    assert bag(map(str, written(outputs.path("dashboard")))) == bag(map(str, written(fresh.path("dashboard"))))
+    replaced = {(file.parts[-3], file.parent.name.partition("=")[2][:6]) for file in before if not file.exists()}
+    months = {("gated_content", "202311"), ("gated_content_bi", "202311"), ("publisher", "202311"), ("publisher", "202312")}
+    assert {pair for pair in replaced if pair[1]} == months and not finding.exists()
+
+
+def test_a_corrected_value_or_master_is_loaded_and_a_withdrawn_master_stays(inputs_of, outputs):
+    def topics(may: str, *old: str) -> list[str]:
+        master = old_piece(1, "gated_bi.csv", "topic_id", *old) if old else []
+        run_month(inputs_of(campaign_fact=downloads(may=may), master_lines=master), outputs, date(2023, 8, 5), GATED)
+        return sorted(record["topic_id"] for record in written(outputs.path("dashboard")))
+
+    assert [topics("a", "x"), topics("b", "y"), topics("b")] == [["a", "x"], ["b", "y"], ["b", "y"]]
+
+
+def test_a_report_without_the_table_of_old_files_says_so(spark, tables, outputs):
+    data_dir = tables()
+    Path(data_dir, "master_lines.parquet").unlink()
+    report_publisher(spark, data_dir, outputs.folder)
+    assert Path(outputs.path("audit", "publisher", "absent_old_file")).exists()
+
+
+def test_the_registry_does_not_depend_on_the_order_of_arrival(spark, inputs_of, tables, outputs):
+    def sightings(**products: str) -> list[dict]:
+        months = {"july": "2022-07", "august": "2022-08", "september": "2022-09"}
+        return [feed_row(months[name], line_id=len(name), pn=pn) for name, pn in products.items()]
+
+    def run(**products: str) -> StoredHistory:
+        inputs = inputs_of(injection_url=sightings(**products))
+        run_month(inputs, outputs, date(2022, 11, 5), {"registry": [URL_REGISTRY]})
+        return StoredHistory(URL_REGISTRY.history, inputs, outputs)
+
+    september = run(august="p", september="q").table.version(202303)
+    assert dict(values(run(july="p", august="p", september="q").read(), "pn", "fiscal_period"))["p"] == 202301
+    corrected = run(july="other", august="p", september="q")
+    assert dict(values(corrected.read(), "pn", "fiscal_period")) == {"other": 202301, "p": 202302, "q": 202303}
+    assert corrected.table.version(202303) == september
+    rerun = report_url_registry(spark, tables(injection_url=sightings(july="q")), outputs.folder)
+    assert dict(values(rerun, "pn", "fiscal_period")) == {"q": 202301, "p": 202302}
+
+
+def test_a_corrected_label_moves_its_record_to_another_month(spark, tables, outputs):
+    for label, period in [("02-Aug", 202202), ("01-Jul", 202201)]:
+        data_dir = tables(master_lines=old_piece(1, "ecomm_raw.csv", "Fiscal Year,Month", f"FY22,{label}"))
+        assert values(loads.import_master_history(spark, data_dir, outputs.folder), "fiscal_period") == [period]
+
+
+def test_an_archive_keeps_the_rows_that_a_reload_replaces(spark, tables):
+    data_dir = tables(
+        drop_lines=[
+            *landed_piece(1, "12-2024/publisher.tsv", "partner", "first", delivery=2),
+            *landed_piece(2, "12-2024/publisher.tsv", "partner", "corrected", delivery=3),
+            *landed_piece(3, "1-2025/publisher.tsv", "partner", "next"),
+            *landed_piece(4, "2-2025/publisher.tsv", "partner", "too late"),
+        ]
+    )
+    archives = bag(loads.archive_after_reload(spark, data_dir), "archive_folder", "partner")
+    assert archives == bag([("12-2024", "first"), ("1-2025", "corrected"), ("1-2025", "next")])
+
+
+def test_a_migration_publishes_its_repairs(spark, tables, outputs):
+    doubled = ["FY22,1-Jul,Acme,Unmapped"] * 2 + ["FY22,1-Jul,Bolt,Reseller"] * 5
+    master = "Fiscal Year,Month,Partner (Pre-aggregated),Partner Type", *doubled, *["FY22,2-Aug,Bolt,"] * 2, "FY22,2-Aug"
+    data_dir = tables(
+        master_lines=[
+            *old_piece(1, "ecomm_raw.csv", *master),
+            *old_piece(2, "ecomm_bi.csv", "Fiscal Year,Month_num,Calander Year", "FY22,01,2020", "FY22,07,2022"),
+        ],
+        partner_map=[{"partner": "Acme", "partner_type": "Retailer"}],
+    )
+    repairs.migrate_ecommerce_report(spark, data_dir, outputs.folder)
+    assert bag(row["Partner Type"] for row in written(outputs.path("export"))) == {"Retailer": 1, "Reseller": 3, "": 3}
+    assert sorted(row["Calander Year"] for row in written(outputs.path("dashboard"))) == ["2021", "2022"]
+    listed = spark.read.parquet(outputs.path("audit", "ecommerce_migrated", "repairs"))
+    assert bag(listed, "line_no", "copies", "kept_copies") == bag([(2, 2, 1), (4, 5, 3)])
+
+
+def test_recovered_names_bring_dropped_rows_back(spark, tables):
+    def cart(month: str, subscriber: str, partner: str | None, logos: int) -> dict:
+        return feed_row(month, subscriber_id=subscriber, partner=partner, program="Core", logos_served=logos)
+
+    july = [cart("2022-07", "s", "Acme", 1), cart("2022-07", "t", "1W Test", 1)]
+    august = [cart("2022-08", subscriber, None, 2000) for subscriber in "stu"]
+    months = bag(patches.apply_partner_patches(spark, tables(ecomm_fact=july + august)))
+    assert months == bag([("ecommerce", 202301, 0, 1, 1, 1, 1, 0, 0, 0), ("ecommerce", 202302, 2, 0, 1, 0, 2000, 0, 0, 1)])
+
+
+def test_resuming_needs_every_file_and_adds_only_the_later_months(inputs_of, outputs, tmp_path):
+    histories = [(GATED_CONTENT, GATED_CONTENT.history), (GATED_CONTENT, GATED_CONTENT.dashboard.history)]
+    inputs, archive = inputs_of(campaign_fact=downloads(june="in the archive", july="new")), tmp_path / "12-2023"
+    archive.mkdir()
+    (archive / "gated_raw.csv").write_text("topic_id\nnode:ms:old\n")
+    with pytest.raises(FileNotFoundError, match="lacks gated_bi.csv"):
+        resume(str(archive), 202312, histories, inputs, outputs)
+    assert not Path(outputs.path("export")).exists()
+    (archive / "gated_bi.csv").write_text("topic_id\n")
+    for _ in range(2):
+        resume(str(archive), 202312, histories, inputs, outputs)
+        assert sorted(record["topic_id"] for record in written(outputs.path("export"))) == ["new", "node:ms:old"]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from contextlib import suppress
+from contextlib import contextmanager, suppress
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
@@ -44,11 +45,9 @@ def test_a_delivery_without_rows_clears_its_month(table, frame):
     assert values(table.read()) == [(202312, "june")]
 
 
-def test_a_run_is_due_the_months_since_the_last_stored_one(table, frame):
-    assert table.months_due(202402) == Months.between(None, 202402)
-    table.replace_months(frame(MONTH_ROWS, (202312, "june")))
-    assert table.months_due(202402) == Months.between(202401, 202402)
-    assert table.months_due(202305) == Months.only(202305)
+def test_reading_some_months_lists_no_others(table, frame):
+    table.replace_months(frame(MONTH_ROWS, (202312, "june"), (202401, "july")))
+    assert all("202401" in file for file in table.read(Months.only(202401)).inputFiles())
 
 
 def test_a_failed_write_leaves_the_earlier_output_in_place(table, frame, tmp_path):
@@ -76,6 +75,44 @@ def test_a_swap_that_fails_halfway_puts_the_month_back(table, frame, monkeypatch
     assert values(table.read()) == [(202401, "july")]
 
 
+class Killed(BaseException):
+    """Stands for the end of the process: nothing that follows it reaches the file system."""
+
+
+@contextmanager
+def killed_after(moves: int):
+    def move_while_alive(folder: Folder, target: Folder) -> None:
+        if next(done) >= moves:
+            raise Killed
+        move_to(folder, target)
+
+    done, move_to = count(), Folder.move_to
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(Folder, "move_to", move_while_alive)
+        yield
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_a_load_that_is_killed_between_any_two_moves_heals_on_the_next_start(spark, table, frame, moves):
+    table.replace_months(frame(MONTH_ROWS, (202312, "june"), (202401, "july")))
+    with killed_after(moves):
+        table.replace_months(frame(MONTH_ROWS, (202401, "again")), delivered=lambda: [202312])
+    reopened = PeriodTable(spark, table.path, table.column_types)
+    assert bag(reopened.read(), "name") == bag(["again"] if moves else ["june", "july"])
+
+
+def test_a_publication_that_is_killed_between_two_moves_heals_on_the_next_start(spark, frame, tmp_path):
+    def publish(version: str, text: str) -> None:
+        rows = frame("text string, period int", (text, 202401))
+        publish_in_parts(Folder(spark, str(tmp_path / "table")), {202401: version}, lambda months: rows)
+
+    publish("first", "old")
+    with killed_after(2):
+        publish("second", "new")
+    publish("second", "not written again")
+    assert written(tmp_path / "table") == [{"text": "new"}]
+
+
 @pytest.mark.parametrize("month_by_month", [False, True])
 def test_months_of_a_first_write_that_died_in_its_commit_never_count(table, frame, tmp_path, month_by_month):
     table.replace_months(frame(MONTH_ROWS, (202312, "half of june")))
@@ -91,13 +128,13 @@ def test_months_of_a_first_write_that_died_in_its_commit_never_count(table, fram
 
 def test_a_part_that_fails_or_was_left_unfinished_is_written_again(spark, frame, tmp_path):
     def publish(version: str, fails: bool = False) -> list[str]:
-        def write(months: Months, path: str) -> None:
+        def rows_of(months: Months):
             if fails:
                 raise OSError("disk full")
-            delimited.write_csv(frame("version string", version), path)
+            return frame("version string, period int", (version, 202401))
 
         with suppress(OSError):
-            publish_in_parts(Folder(spark, str(tmp_path / "table")), {202401: version}, write)
+            publish_in_parts(Folder(spark, str(tmp_path / "table")), {202401: version}, rows_of)
         return [record["version"] for record in written(tmp_path / "table")]
 
     assert publish("first") == publish("second", fails=True) == ["first"]
@@ -132,11 +169,17 @@ def test_written_files_read_back_with_their_types(spark, frame, tmp_path):
     rows = frame("pn string, count string, period int", ("007", "365.0", 202301), ("NA", "12k", 202301))
     delimited.write_stage(rows, str(tmp_path / "stage"))
     delimited.export_history(rows.drop("period"), str(tmp_path / "export"))
-    stage = delimited.read_feed(spark, str(tmp_path / "stage/1-2023"), {"count": "bigint"})
-    history = delimited.read_history_csv(spark, str(tmp_path / "export"), {"count": "bigint"})
+    stage = delimited.read_delimited(spark, str(tmp_path / "stage/1-2023"), "\t", {"count": "bigint"})
+    history = delimited.read_delimited(spark, str(tmp_path / "export"), ",", {"count": "bigint"})
     assert bag(stage, "pn", "count") == bag(history, "pn", "count") == bag([("007", 365), (None, None)])
 
 
+def test_tiny_and_huge_rates_read_back_exactly(spark, frame, tmp_path):
+    rates = [0.0001234, 1e-30, 1.5e22, 0.25, -100.0, None]
+    delimited.export_history(frame("pn string, rate double", *(("p", rate) for rate in rates)), str(tmp_path / "export"))
+    assert set(values(delimited.read_delimited(spark, str(tmp_path / "export"), ",", {"rate": "double"}), "rate")) == {*rates}
+
+
 def test_lookups_keep_every_value_but_the_null_tokens(spark, frame, tmp_path):
     pairs = [(a, b) for a in TEXTS for b in TEXTS] + [("key", "value")]
     delimited.write_csv(frame("key string, value string", *pairs), str(tmp_path / "lookup"))

@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from monthbook.plans.extracts import PUBLISHER
 from monthbook.streaming import feeds
-from monthbook.streaming.deliveries import DeliveryLoader
-from monthbook.streaming.replay import run_available
+from monthbook.streaming.deliveries import DeliveryLoader, stream_drop_deliveries
+from monthbook.streaming.growth import TableRewritten
+from monthbook.streaming.replay import STATE_STORE, run_available
 from monthbook.streaming.sinks import LatestByKey
 from tests.support import bag, feed_row, landed_piece, schema_of, values
 
@@ -43,9 +45,9 @@ def test_a_replayed_batch_adds_no_ecommerce_rows(spark, inputs_of, outputs, tmp_
     history, audit = feeds.ecommerce_job(arrivals.stream, inputs_of(), outputs)
     for month in ("2022-08", "2022-07"):
         arrivals.add(*[feed_row(month, partner="Acme", program="Core")] * 2, feed_row(month, logos_served=1001))
-        run_available([history.writer, audit.writer])
+        run_available(spark, [history.writer, audit.writer])
     forget_last_commit(outputs)
-    run_available([history.writer, audit.writer])
+    run_available(spark, [history.writer, audit.writer])
     assert bag(history.read(), "fiscal_period") == bag([202301, 202302] * 2)
     assert bag(audit.read(), "fiscal_period") == bag([202301, 202302])
 
@@ -55,7 +57,7 @@ def test_a_late_earlier_month_replaces_the_registry_entry(spark, outputs, tmp_pa
     registry = feeds.url_registry_job(arrivals.stream, outputs)
     for line_id, (month, first) in enumerate([("2022-08", "2022-08"), ("2022-07", "2022-07"), ("2022-09", "2022-07")]):
         arrivals.add(feed_row(month, line_id=line_id, url=month))
-        run_available([registry.writer])
+        run_available(spark, [registry.writer])
         assert values(registry.read(), "url", "sightings") == [(first, line_id + 1)]
 
 
@@ -64,10 +66,10 @@ def test_compacted_and_replayed_batches_leave_the_totals_whole(spark, outputs, t
     totals = LatestByKey(arrivals.stream.groupBy("partner").count(), ["partner"], outputs, "totals", compact_every=2)
     for partners in (["a", None], ["a"], ["b"]):
         arrivals.add(*(feed_row("2022-07", partner=name) for name in partners))
-        run_available([totals.writer])
+        run_available(spark, [totals.writer])
     forget_last_commit(outputs)
     arrivals.add(feed_row("2022-07", partner="b"))
-    run_available([totals.writer])
+    run_available(spark, [totals.writer])
     assert dict(values(totals.read())) == {None: 1, "a": 2, "b": 2}
     assert {Path(file).parent.name for file in totals.read().inputFiles()} == {"batch=2", "batch=3"}
 
@@ -76,11 +78,11 @@ def test_a_subscriber_raises_one_alert_a_month(spark, inputs_of, outputs, tmp_pa
     carts, banners = Arrivals(spark, tmp_path, "ecomm_fact"), Arrivals(spark, tmp_path, "campaign_fact")
     alerts = feeds.partner_alerts_job(carts.stream, banners.stream, inputs_of(), outputs)
     carts.add(feed_row("2022-07", logos_served=1001), feed_row("2022-07", logos_served=1001, subscriber_id="f00d0001"))
-    run_available([alerts.writer])
+    run_available(spark, [alerts.writer])
     assert values(alerts.read()) == [("ecommerce", 202301, None)]
     carts.add(feed_row("2022-07", logos_served=2000, landed_at=datetime(2030, 1, 1)))
     banners.add(feed_row("2022-07", "trend", campaign_impressions=1001, subscriber_id="f00d0001"))
-    run_available([alerts.writer])
+    run_available(spark, [alerts.writer])
     assert bag(alerts.read()) == bag([("ecommerce", 202301, None), ("campaign_trend", 202301, "f00d0001")])
 
 
@@ -96,9 +98,9 @@ def test_deliveries_may_arrive_in_any_order(spark, inputs_of, outputs, tmp_path)
     ]
     for file_id, (delivery, lines, expected, rejected) in enumerate(steps):
         arrivals.add(*landed_piece(file_id, "1-2025/publisher.tsv", "partner", *lines, delivery=delivery))
-        run_available([loader.writer])
+        run_available(spark, [loader.writer])
         forget_last_commit(outputs)
-        run_available([loader.writer])
+        run_available(spark, [loader.writer])
         assert (bag(loader.history.read(), "partner"), loader.rejects.read().count()) == (bag(expected), rejected)
 
 
@@ -107,3 +109,39 @@ def test_replaying_a_table_into_the_same_output_changes_nothing(spark, tables, o
     first = bag(feeds.stream_inline_totals(spark, data_dir, outputs.folder))
     assert bag(feeds.stream_inline_totals(spark, data_dir, outputs.folder)) == first and first.total() == 9
     assert len(list(Path(outputs.path("live", "inline_totals")).glob("batch=*"))) == 3
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        feeds.stream_ecommerce_report,
+        feeds.stream_inline_totals,
+        feeds.stream_url_registry,
+        feeds.stream_partner_alerts,
+        stream_drop_deliveries,
+    ],
+)
+def test_a_replay_takes_in_what_its_table_has_gained(spark, tables, outputs, job):
+    def rows_with(*numbers: int) -> int:
+        months = [f"2023-0{number}" for number in numbers]
+        data_dir = tables(
+            ecomm_fact=[feed_row(m, partner=name, program="P", logos_served=1001) for m in months for name in ("A", None)],
+            inline_fact=[feed_row(month, "ar") for month in months],
+            injection_url=[feed_row(month, line_id=number, pn=month) for number, month in zip(numbers, months)],
+            drop_lines=[line for n in numbers for line in landed_piece(n, f"{n}-2025/publisher.tsv", "partner", "A")],
+        )
+        return job(spark, data_dir, outputs.folder).count()
+
+    assert [rows_with(2), rows_with(1, 2)] == [1, 2]
+    with pytest.raises(TableRewritten):
+        rows_with(1)
+
+
+def test_added_files_make_further_waves_whose_state_is_in_rocksdb(spark, outputs, tmp_path):
+    table = tmp_path / "inline_fact.parquet"
+    table.mkdir()
+    for count in (1, 2):
+        pq.write_table(pa.Table.from_pylist([feed_row("2022-07", "ar")], schema_of("inline_fact")), table / f"{count}")
+        assert values(feeds.stream_inline_totals(spark, str(tmp_path), outputs.folder), "row_count") == [count]
+    assert "RocksDB" in Path(outputs.path("progress", "inline_totals", "offsets", "1")).read_text()
+    assert spark.conf.get(STATE_STORE, None) is None
