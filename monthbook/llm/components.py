@@ -11,5 +11,5 @@ from monthbook.operators.graphs import connected_components
 
 def with_component(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
     """Set ``component`` to the smallest id that links between ``a`` and ``b`` connect with the id in ``column``."""
-    roots = stored(connected_components(stored(links))).toDF(column, "root")
+    roots = stored(connected_components(stored(links))).withColumnRenamed("node", column)
     return rows.join(roots, column, "left").withColumn("component", F.coalesce("root", column)).drop("root")
