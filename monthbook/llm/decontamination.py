@@ -114,7 +114,10 @@ class _Screen:
         words, bounds = word_hashes(items["text"].combine_chunks())
         answers, answer_bounds = word_hashes(items["answer"].combine_chunks())
         each = zip(items["item_id"].to_pylist(), np.split(words, bounds[1:-1]), np.split(answers, answer_bounds[1:-1]))
-        self._items = [_Item(id_, own, answer if len(answer) else own[-evidence.closing_words :]) for id_, own, answer in each]
+        self._items = [
+            _Item(item_id, text, answer if len(answer) else text[-evidence.closing_words :])
+            for item_id, text, answer in each
+        ]
         self._passages = cut_passages(words, bounds)
         self._vectors = space.embed(self._passages)
 
@@ -129,7 +132,7 @@ class _Screen:
             if verdict := self._check(item, nearby):
                 yield row, item.item_id, *verdict
 
-    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
+    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """A text, an item with a passage like one of that text, and the word at which the item would start there."""
         passages = cut_passages(words, bounds)
         vectors, step = self._space.embed(passages), max(_COSINES_AT_ONCE // max(len(self._vectors), 1), 64)
@@ -137,7 +140,8 @@ class _Screen:
             close = vectors[first : first + step] @ self._vectors.T >= self._evidence.min_cosine
             own, theirs = np.unravel_index(np.flatnonzero(close), close.shape)
             starts = passages.start[first + own] - self._passages.start[theirs]
-            yield from set(zip(passages.text[first + own].tolist(), self._passages.text[theirs].tolist(), starts.tolist()))
+            rows, items = passages.text[first + own], self._passages.text[theirs]
+            yield from set(zip(rows.tolist(), items.tolist(), starts.tolist()))
 
     def _check(self, item: _Item, nearby: np.ndarray) -> tuple[float, bool] | None:
         wanted, seen = item.words.tolist(), nearby.tolist()
@@ -152,5 +156,6 @@ class _Screen:
 def _search(batches: Batches, screen: Broadcast) -> Batches:
     for batch in text_slices(batches):
         if leaks := set(screen.value.leaks(batch["text"])):
-            rows, *findings = map(pa.array, zip(*leaks))
-            yield pa.record_batch([batch["doc_id"].take(rows), *findings], ["doc_id", "item_id", "overlap", "has_answer"])
+            rows, item_ids, overlaps, answers = map(pa.array, zip(*leaks))
+            findings = {"item_id": item_ids, "overlap": overlaps, "has_answer": answers}
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **findings})

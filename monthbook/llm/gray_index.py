@@ -48,7 +48,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, page_size: int = 102
 
 
 def with_gray_rank(rows: DataFrame) -> DataFrame:
-    """Add the ``rank`` of each ``fingerprint`` in the reflected Gray code, shifted so that it sorts as a signed number."""
+    """Add the ``rank`` of each ``fingerprint`` in the reflected Gray code, shifted to sort as a signed number."""
     rows = rows.withColumn("rank", F.col("fingerprint"))
     for shift in (1, 2, 4, 8, 16, 32):
         rows = rows.withColumn("rank", F.expr(f"rank ^ shiftrightunsigned(rank, {shift})"))

@@ -74,7 +74,7 @@ class Graph:
             entries[~members] = self._search_layer(layer, queries[~members], entries[~members], 1)
 
     def _search_layer(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
-        """Keep the best ``beam`` nodes for each query, and visit the neighbours of the best until all have had a turn."""
+        """Keep the best ``beam`` nodes for each query, and visit their neighbours, best first, until none is left."""
         found = np.pad(entries, ((0, 0), (0, beam - 1)), constant_values=-1)
         scores, waiting = self._scores(queries, found), found >= 0
         active = np.arange(len(queries))

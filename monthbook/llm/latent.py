@@ -33,7 +33,7 @@ _PASSAGES_AT_ONCE = 1 << 10
 
 
 class Passages(NamedTuple):
-    """Passage ``i`` consists of ``blocks[first[i]]`` and the next block. It begins at word ``start[i]`` of ``text[i]``."""
+    """Passage ``i`` is ``blocks[first[i]]`` and the next block. It begins at word ``start[i]`` of ``text[i]``."""
 
     blocks: np.ndarray
     first: np.ndarray

@@ -11,7 +11,6 @@ ignored, and an empty table gives an empty result.
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,7 @@ _INDEX = (
     "dimensions int, shard int, ids array<long>, copies array<long>, vectors array<double>,"
     " layer_shapes array<array<long>>, neighbours array<int>"
 )
+_MATCHES = "query_id long, vec_id long, score double"
 
 
 def build_index(embeddings: DataFrame, shard_size: int = 8192, degree: int = 16, beam: int = 64) -> DataFrame:
@@ -37,11 +37,17 @@ def build_index(embeddings: DataFrame, shard_size: int = 8192, degree: int = 16,
     shards = _group_counts(vectors, shard_size)
     ship_code(embeddings.sparkSession)
     dealt = vectors.withColumn("shard", _group_of(shards)).repartitionById(max(shards.values(), default=1), "shard")
-    return stored(dealt.groupBy("dimensions", "shard").applyInArrow(_shard_builder(degree, beam), _INDEX))
+    by_shard = dealt.groupBy("dimensions", "shard")
+    return stored(by_shard.applyInArrow(lambda rows: _build_shard(rows, degree, beam), _INDEX))
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128, exclude_self: bool = True, block_size: int = 8192
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    beam: int = 128,
+    exclude_self: bool = True,
+    block_size: int = 8192,
 ) -> DataFrame:
     """The ``k`` best matches found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -56,11 +62,10 @@ def nearest_neighbours(
     graphs = index.withColumn("block", _each_group(blocks)).repartition(tasks, *meeting)
     asked = queries.withColumn("block", _group_of(blocks)).withColumn("shard", _each_group(shards))
     ship_code(index.sparkSession)
-    search = partial(_search_shard, k=k, beam=max(beam, k + 1), exclude_self=exclude_self)
     found = (
         graphs.groupBy(meeting)
         .cogroup(asked.repartition(tasks, *meeting).groupBy(meeting))
-        .applyInArrow(lambda shard, block: search(shard, block), "query_id long, vec_id long, score double")
+        .applyInArrow(lambda shard, block: _search_shard(shard, block, k, max(beam, k + 1), exclude_self), _MATCHES)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -89,24 +94,22 @@ def _each_group(counts: dict[int, int]) -> Column:
     return F.explode(F.when(_count_for_row(counts) > 0, F.sequence(F.lit(0), _count_for_row(counts) - 1)))
 
 
-def _shard_builder(degree: int, beam: int):
-    def build(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("vec_id")
-        vectors, node_of = np.unique(_matrix(rows, "embedding"), axis=0, return_inverse=True)
-        shuffled = np.random.default_rng(0).permutation(len(vectors))
-        vectors, node_of = vectors[shuffled], np.argsort(shuffled)[node_of]
-        shapes, neighbours = Graph.build(_single_precision(vectors), degree, beam).to_flat()
-        arrays = {
-            "ids": rows["vec_id"].to_numpy()[np.argsort(node_of, kind="stable")],
-            "copies": np.bincount(node_of),
-            "vectors": vectors.ravel(),
-            "layer_shapes": shapes,
-            "neighbours": neighbours,
-        }
-        key = {name: rows[name][:1] for name in ("dimensions", "shard")}
-        return pa.table(key | {name: [array] for name, array in arrays.items()})
-
-    return build
+def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
+    """The row of the index for one shard. Equal vectors become one node."""
+    rows = rows.sort_by("vec_id")
+    vectors, node_of = np.unique(_matrix(rows, "embedding"), axis=0, return_inverse=True)
+    shuffled = np.random.default_rng(0).permutation(len(vectors))
+    vectors, node_of = vectors[shuffled], np.argsort(shuffled)[node_of]
+    shapes, neighbours = Graph.build(_single_precision(vectors), degree, beam).to_flat()
+    arrays = {
+        "ids": rows["vec_id"].to_numpy()[np.argsort(node_of, kind="stable")],
+        "copies": np.bincount(node_of),
+        "vectors": vectors.ravel(),
+        "layer_shapes": shapes,
+        "neighbours": neighbours,
+    }
+    key = {name: rows[name][:1] for name in ("dimensions", "shard")}
+    return pa.table(key | {name: [array] for name, array in arrays.items()})
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int, exclude_self: bool) -> pa.Table:

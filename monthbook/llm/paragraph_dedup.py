@@ -41,7 +41,7 @@ class Likeness:
     threshold: float = 0.8
     # The bands are tuned to find a pair at the threshold with this probability. More similar pairs are surer still.
     recall: float = 0.999
-    # A repeat of so many words is always found, wherever it stands, and one below ``excerpt_words`` only as a paragraph.
+    # A repeat of so many words is found wherever it stands, and one below ``excerpt_words`` only as a paragraph.
     window_words: int = 50
     excerpt_words: int = 30
 
@@ -79,7 +79,8 @@ def remove_repeated_paragraphs(docs: DataFrame, likeness: Likeness = Likeness(),
     removals = removals.agg(F.collect_list(F.struct("start", "stop")), F.sort_array(F.collect_set("first.doc_id")))
     marked = texts.join(per_document(removals.toDF("doc_id", "spans", "kept_in")), "doc_id", "left")
     marked = marked.withColumn("kept_in", F.coalesce("kept_in", F.array()))
-    return map_batches(marked, _cut_out, "doc_id long, text string, n_removed_words long, n_spans long, kept_in array<long>")
+    schema = "doc_id long, text string, n_removed_words long, n_spans long, kept_in array<long>"
+    return map_batches(marked, _cut_out, schema)
 
 
 def _cut_units(batches: Batches, likeness: Likeness) -> Batches:
@@ -111,7 +112,12 @@ def _excerpts(words: np.ndarray, bounds: np.ndarray, likeness: Likeness) -> tupl
 
 
 def _units(
-    batch: pa.RecordBatch, bounds: np.ndarray, starts: np.ndarray, stops: np.ndarray, nodes: np.ndarray, keys: np.ndarray
+    batch: pa.RecordBatch,
+    bounds: np.ndarray,
+    starts: np.ndarray,
+    stops: np.ndarray,
+    nodes: np.ndarray,
+    keys: np.ndarray,
 ) -> pa.RecordBatch:
     rows = np.searchsorted(bounds, starts, "right") - 1
     columns = {

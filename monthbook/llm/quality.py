@@ -140,5 +140,6 @@ def _signals(text: bytes) -> list[float]:
     counts = Counter(words)
     characters = _CLASS_OF_BYTE @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / (len(text) + 20)
     repeats = [sum(map(operator.eq, words, words[1:])), len(words) - len(counts), max(counts.values(), default=1) - 1]
-    shares = [*characters, *(count / (len(words) + 4) for count in repeats), 1 - (len(set(lines)) + 4) / (len(lines) + 4)]
+    repeated_lines = (len(lines) - len(set(lines))) / (len(lines) + 4)
+    shares = [*characters, *(count / (len(words) + 4) for count in repeats), repeated_lines]
     return [*map(math.sqrt, shares), math.log((len(text) + 24) / (len(words) + 4)), math.log1p(len(words))]

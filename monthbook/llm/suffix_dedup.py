@@ -10,6 +10,7 @@ bucket is spread over several, and what they hold of it is then compared across
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -38,13 +39,13 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """Remove each byte within a string of ``min_bytes`` that also occurs in a document with a smaller id.
 
-    Returns ``doc_id``; ``n_bytes`` of its UTF-8 text; ``removed``, the maximal runs as ``start`` and exclusive ``stop``;
-    and the remaining bytes ``kept``, which may end within a character. A bucket stands for ``bucket_bytes`` of text and
+    Returns ``doc_id``; ``n_bytes`` of its UTF-8 text; ``removed``, the maximal runs from ``start`` up to ``stop``; and
+    the remaining bytes ``kept``, which may be cut within a character. A bucket stands for ``bucket_bytes`` of text and
     takes about thirty times as much memory. More ``lead_bytes`` mean more suffixes but fewer leads that fill a bucket.
 
-    Strings are judged on the input and never cross documents, and repeats within one document stay. Of equal texts, that
-    with the smallest id stays. Null, empty and short texts lose nothing, and long ones are read whole. Rows without an
-    id, repeated ids, other columns and empty tables are treated as :mod:`monthbook.llm` says.
+    Strings are judged on the input and never cross documents, and repeats within one document stay. Of equal texts,
+    that with the smallest id stays. Null, empty and short texts lose nothing, and long ones are read whole. Rows
+    without an id, repeated ids, other columns and empty tables are treated as :mod:`monthbook.llm` says.
     """
     lengths = Lengths(min_bytes, min(lead_bytes, min_bytes // 4 * 4))
     texts = texts_of(docs)
@@ -83,7 +84,7 @@ def _sample_splitters(texts: DataFrame, lengths: Lengths, bucket_bytes: int) ->
     return np.array([key if lead == last else lead for key, lead, last in zip(chosen, leads, [None, *leads])], "S")
 
 
-def _suffixes_of(batches: Batches, lengths: Lengths):
+def _suffixes_of(batches: Batches, lengths: Lengths) -> Iterator[Suffixes]:
     for batch in text_slices(batches, _SLICE_BYTES):
         yield anchored_suffixes(batch["doc_id"].to_numpy(), *utf8(batch["text"]), lengths)
 

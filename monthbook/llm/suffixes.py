@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from monthbook.llm.arrays import bounds_of, ranges, run_starts, sliding_argmin
 
-# A suffix starts at byte ``position`` of its document. It comes with ``before`` bytes to its left and ``after`` its own.
+# A suffix starts at byte ``position`` of its document, and takes along so many bytes ``before`` and ``after`` that.
 PLACE = np.dtype([("doc_id", "<i8"), ("position", "<i4"), ("before", "<i2"), ("after", "<i2")])
 
 _SCAN_BYTES = 1 << 17
@@ -168,7 +168,8 @@ def _partial_copies(keys: np.ndarray, places: np.ndarray, lengths: Lengths) -> I
     backwards, left_rank = _common_prefixes(left[left_order]), np.argsort(left_order)
     for shift in range(lengths.reach + 1):
         rows = np.flatnonzero((places["before"] >= shift) & (places["after"] >= lengths.window - shift))
-        groups = np.cumsum(forwards < lengths.window - shift)[rows] << 32 | np.cumsum(backwards < shift)[left_rank[rows]]
+        right_groups, left_groups = np.cumsum(forwards < lengths.window - shift), np.cumsum(backwards < shift)
+        groups = right_groups[rows] << 32 | left_groups[left_rank[rows]]
         order = np.argsort(groups, kind="stable")
         rows = rows[order]
         later = places[rows[_after_first_document(places["doc_id"][rows], run_starts(groups[order]))]]

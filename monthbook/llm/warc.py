@@ -69,7 +69,7 @@ def write_warc(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """For each record its ``page_id``, ``url``, ``record_type``, ``payload_digest``, ``file``, ``offset``, ``length``."""
+    """Each record's ``page_id``, ``url``, ``record_type``, ``payload_digest``, ``file``, ``offset`` and ``length``."""
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 

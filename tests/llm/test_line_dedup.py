@@ -38,7 +38,8 @@ def outcome(rows) -> dict[int, tuple[str, int]]:
 
 def test_the_suffix_array_is_sorted_and_knows_its_common_prefixes(frame, many_partitions):
     draw = random.Random(0)
-    texts = ["".join(draw.choices("aab", k=draw.randint(1, 14))) for _ in range(30)] + ["a" * 16, "a" * 8, "abab", "abab"]
+    texts = ["".join(draw.choices("aab", k=draw.randint(1, 14))) for _ in range(30)]
+    texts += ["a" * 16, "a" * 8, "abab", "abab"]
     line_ids = dict(values(frame("line string", "a", "b"), "line", F.xxhash64("line")))
     table = frame("doc_id long, text string", *enumerate(map("\n".join, texts)))
     rows = line_suffix_array(table).orderBy("slot").collect()

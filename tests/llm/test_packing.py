@@ -48,7 +48,8 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
 
 
 def test_sequences_give_back_every_document(docs):
-    texts = {number: prose(number, 7 * number) for number in range(20)} | {-1: None, -2: prose(3, 21), -3: prose(0, 9000)}
+    texts = {number: prose(number, 7 * number) for number in range(20)}
+    texts |= {-1: None, -2: texts[3], -3: prose(0, 9000)}
     pieces = pack(docs(texts), FILE, length=100)
     rows, rebuilt = by_id(sequences(pieces, length=100, pad_id=7), "sequence_id"), {doc_id: [] for doc_id in texts}
     for number in range(len(rows)):

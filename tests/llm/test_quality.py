@@ -44,7 +44,8 @@ def test_without_trusted_documents_every_text_is_kept(docs, frame):
 
 
 def test_held_out_labels_are_predicted(spark):
-    rows, labels = by_id(queries.quality_scores(spark, sample_tables("0.01"))), sample("labels", "doc_id", "quality", "0.01")
+    rows = by_id(queries.quality_scores(spark, sample_tables("0.01")))
+    labels = sample("labels", "doc_id", "quality", "0.01")
     assert all(row.held_out == (zlib.crc32(b"%d" % doc_id) % 4 == 2) for doc_id, row in rows.items())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows.values())
     for label in (0, 1):

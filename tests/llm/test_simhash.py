@@ -55,7 +55,8 @@ def test_the_index_loses_no_link(frame, many_partitions, distance, page_size):
 
 def test_copies_and_blank_texts_form_groups(docs):
     long = prose(1, 50_000)
-    texts = {9: long, 7: f"{long} more", 8: long, 3: None, 4: "", 5: " \n", 1: prose(2, 50), 2: "Two Words", -1: "two\twords"}
+    texts = {9: long, 7: f"{long} more", 8: long, 3: None, 4: "", 5: " \n"}
+    texts |= {1: prose(2, 50), 2: "Two Words", -1: "two\twords"}
     groups = {doc_id: row.component_id for doc_id, row in by_id(near_duplicates(docs(texts))).items()}
     assert groups == {7: 7, 8: 7, 9: 7, 3: 3, 4: 3, 5: 3, 1: 1, 2: -1, -1: -1}
 

@@ -14,7 +14,7 @@ from tests.support import frame, sample_tables
 _SYLLABLES = ["ba", "de", "ki", "lo", "mu", "né", "pra", "rin", "ßo", "ta", "vel", "zu"]
 
 # Names that the operators use for columns of their own.
-CLASHING = ["count", "row", "start", "stop", "line", "value", "score", "fingerprint", "ids", "spans", "n_removed", "a.b"]
+CLASHING = "count row start stop line value score fingerprint ids spans n_removed a.b".split()
 
 
 def prose(seed: int, words: int) -> str:
