@@ -73,7 +73,7 @@ def ends_within_quotes(line: ColumnOrName, separator: str) -> Column:
 
 
 def is_well_quoted(line: ColumnOrName, separator: str) -> Column:
-    """Whether every quoted cell closes just before a separator or the end of the line, which may be a carriage return."""
+    """Whether every quoted cell closes just before a separator, the end of the line or its carriage return."""
     return as_column(line).rlike(rf'{_whole_cells(separator)}(?:{QUOTED_CELL}\r?|(?!")[^{separator}]*+)\z')
 
 

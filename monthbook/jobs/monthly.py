@@ -32,8 +32,8 @@ def run_month(
 
     Besides this month, a history takes every earlier one that it lacks or whose source has changed: by a redelivery,
     by late rows, or by an old file that came late. Later months are ignored, and running the same date again changes
-    nothing. A report that fails does not keep the others from finishing. ``export`` also publishes each whole history as
-    CSV, and ``reload`` names earlier periods to load again because their lookups or rules were corrected.
+    nothing. A report that fails does not keep the others from finishing. ``export`` also publishes each whole history
+    as CSV, and ``reload`` names earlier periods to load again because their lookups or rules were corrected.
     """
     period = period_of_run(run_date)
     if not all(OLD_PERIOD <= earlier <= period for earlier in reload):

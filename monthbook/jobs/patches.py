@@ -42,7 +42,8 @@ def apply_patch_list(patches: DataFrame, inputs: Inputs, outputs: Outputs) -> Da
         publication, feed = Publication(report, patched, outputs), report.read_feed(inputs)
 
         def stored_figures(when: str) -> DataFrame:
-            sums = [total(F.expr(value)).alias(f"{name}_{when}") for name, value in zip(_MEASURES, ("1", traffic, revenue))]
+            measures = zip(_MEASURES, ("1", traffic, revenue))
+            sums = [total(F.expr(value)).alias(f"{name}_{when}") for name, value in measures]
             return materialize(publication.history.stages().groupBy(PERIOD).agg(*sums))
 
         both = patch(patch(feed.rows, inputs).withColumn("former", F.col("partner")), patched)

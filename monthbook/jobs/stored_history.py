@@ -162,7 +162,8 @@ class StoredHistory:
             return
         others = self.table.read(Months.only(*set(self.table.periods()).difference(batch.delivered())))
         draft = self.table.draft(dedup_keep_first(others.unionByName(rows), key, order))
-        new, old = (set(table.read().groupBy(PERIOD).agg(digest(*rows.columns)).collect()) for table in (draft, self.table))
+        content = digest(*rows.columns)
+        new, old = (set(table.read().groupBy(PERIOD).agg(content).collect()) for table in (draft, self.table))
         self.table.take_months(draft, {period for period, _ in new ^ old})
 
     def _insert_unseen(self, batch: Batch) -> None:

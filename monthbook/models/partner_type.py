@@ -78,8 +78,8 @@ def classify(partners: DataFrame) -> DataFrame:
         {"label": F.array_position(F.lit(types), F.col("known_type")) - 1, "weight": F.log1p("feed_rows")}
     )
     # The penalty makes the problem strictly convex, so the tolerance alone can end the fit.
-    model = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.003, maxIter=2**31 - 1).fit(examples)
-    return model.transform(partners).withColumns(
+    regression = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.003, maxIter=2**31 - 1)
+    return regression.fit(examples).transform(partners).withColumns(
         {
             "predicted_type": F.get(F.lit(types), F.col("prediction").cast("int")),
             "confidence": F.array_max(vector_to_array("probability")),

@@ -41,7 +41,7 @@ def select_layout(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def set_columns(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Add or replace columns. A name that differs only in case from one that is there would replace it, and is refused."""
+    """Add or replace columns. A name that differs only in case from another would replace it, and is refused."""
     clashes = [(old, new) for old in rows.columns for new in values if old != new and old.lower() == new.lower()]
     if clashes:
         raise ValueError("the columns {} and {} differ only in case".format(*clashes[0]))

@@ -276,6 +276,8 @@ GATED_CONTENT = Report(
     feed=TableFeed("campaign_fact", "gated", GATED_EXTRACT),
     stage=gated_stage,
     history=History("gated_content", GATED_LAYOUT, "gated_raw.csv"),
-    dashboard=Dashboard(History("gated_content_bi", GATED_LAYOUT.with_headers(fiscal_year="fiscal year"), "gated_bi.csv")),
+    dashboard=Dashboard(
+        History("gated_content_bi", GATED_LAYOUT.with_headers(fiscal_year="fiscal year"), "gated_bi.csv")
+    ),
     counts_old_rows=False,
 )

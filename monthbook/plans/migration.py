@@ -25,7 +25,7 @@ _COPIES_AT_ONCE = 10_000
 
 
 def with_labelled_period(rows: DataFrame) -> DataFrame:
-    """Recover the period of old master rows from their year and label. Where these cannot be read, it is the old one."""
+    """Recover the period of old master rows from their year and label, where these can be read."""
     period = parse_fiscal_year("fiscal_year") * 100 + month_of_label("month_label")
     return rows.withColumn(PERIOD, F.coalesce(period, F.lit(OLD_PERIOD)))
 

@@ -71,7 +71,8 @@ def feed_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counted = materialize(_count_by_month(Inputs(spark, data_dir), lambda files: []))
     span = counted.agg(F.sequence(F.min(month_index(PERIOD)), F.max(month_index(PERIOD))).alias("indexes"))
-    every_month = span.select(F.explode("indexes")).select(period_of_index("col").alias(PERIOD), F.lit("").alias("extract"))
+    every_month = span.select(F.explode("indexes").alias("index")).select(period_of_index("index").alias(PERIOD))
+    every_month = every_month.withColumn("extract", F.lit(""))
     first_delivery = F.min(F.when(F.isnotnull("row_count"), F.col(PERIOD))).over(Window.partitionBy("extract"))
     return (
         fill_grid(stack([counted, every_month]), "extract", [*_IN_TABLES, *landing_files(_ONLY_AS_FILES)])

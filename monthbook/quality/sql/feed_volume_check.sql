@@ -1,8 +1,13 @@
 WITH counted AS (
     SELECT extract, fiscal_period, count(*) AS found FROM {{feed_rows}} GROUP BY ALL
+), months AS (
+    SELECT unnest(generate_series(min(fiscal_period), max(fiscal_period)))::INT AS fiscal_period FROM counted
+), grid AS (
+    SELECT unnest((SELECT list(DISTINCT extract) FROM {{needed_columns}})) AS extract, fiscal_period
+    FROM months
+    WHERE fiscal_period % 100 BETWEEN 1 AND 12
 ), expected AS (
-    SELECT DISTINCT unnest((SELECT list(DISTINCT extract) FROM {{needed_columns}})) AS extract, fiscal_period
-    FROM counted
+    FROM grid WHERE fiscal_period >= (SELECT coalesce(min(fiscal_period), 0) FROM counted WHERE extract = grid.extract)
 )
 SELECT extract, fiscal_period, coalesce(found, 0) AS row_count, median(found) OVER baseline AS usual_rows,
        CASE WHEN found IS NULL THEN 'missing' WHEN usual_rows IS NULL THEN 'no_baseline'

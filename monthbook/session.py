@@ -19,12 +19,15 @@ TUNING = {
 
 
 def build_session() -> SparkSession:
-    """A session for the command line. What ``spark-submit`` sets, such as master and shared folder, takes precedence."""
+    """A session for the command line. Master, memory and the shared folder come from ``spark-submit``."""
     # A monthly run generates code for far more stages than Spark remembers by default.
     settings = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
     spark = SparkSession.builder.appName("monthbook").config(map=settings).getOrCreate()
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if _is_local(spark) else {}
-    for name, value in (TUNING | partitions).items():
+    defaults = dict(TUNING)
+    if _is_local(spark):
+        # Streams keep their state in this many parts, and nothing merges them when they are small.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -38,7 +38,7 @@ def month_versions(
     unchanged = {}
     if known:
         files = dict(rows_of(months).groupBy(PERIOD).agg(digest(*_FILE)).collect())
-        unchanged = {period: known[period] for period in files if period in known and known[period].files == files[period]}
+        unchanged = {period: version for period, version in known.items() if version.files == files.get(period)}
         if len(unchanged) == len(files):
             return unchanged
         months = Months.only(*files.keys() - unchanged.keys())

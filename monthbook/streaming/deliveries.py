@@ -70,8 +70,11 @@ class DeliveryLoader:
 def stream_drop_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the landing area file by file through a :class:`DeliveryLoader` and return the publisher history."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    is_needed = F.col("file_name") == PUBLISHER.feed.extract.name
-    replay = Replay(PUBLISHER.name, LANDING_TABLE, lambda lines: lines.where(is_needed), F.col("file_id"), inputs, outputs)
+
+    def own_lines(lines: DataFrame) -> DataFrame:
+        return lines.where(F.col("file_name") == PUBLISHER.feed.extract.name)
+
+    replay = Replay(PUBLISHER.name, LANDING_TABLE, own_lines, F.col("file_id"), inputs, outputs)
     loader = DeliveryLoader(replay.stream, PUBLISHER, inputs, outputs)
     replay_through([loader.writer], replay)
     return list_other_columns(loader.read())

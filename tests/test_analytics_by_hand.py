@@ -10,7 +10,8 @@ PRICES = [{"map_name": "price", "map_key": "nan", "price": "$10"}]
 
 def test_a_trend_looks_back_exactly_one_month_and_restarts_in_july(spark, tables):
     shown = {"2023-04": 10, "2023-06": 20, "2023-07": 0}
-    rows = [feed_row(m, "trend", partner="A", campaign_impressions=n, click_through=1, buy_now=2) for m, n in shown.items()]
+    same = {"partner": "A", "click_through": 1, "buy_now": 2}
+    rows = [feed_row(month, "trend", campaign_impressions=number, **same) for month, number in shown.items()]
     trend = campaigns.campaign_monthly_trend(spark, tables(campaign_fact=rows)).orderBy("fiscal_period")
     expected = [(2, 0.1, None, 10), (2, 0.05, None, 30), (2, None, 20, 0)]
     assert values(trend, "leads", "click_rate", "previous_impressions", "ytd_impressions") == expected
@@ -32,7 +33,8 @@ def test_downloads_fill_twelve_columns_for_each_channel(spark, tables):
 
 
 def test_subtotals_add_up_except_for_partners(spark, tables):
-    carts = [feed_row(m, partner="A", program="P", fiscal_year="FY99", add_to_cart_qty=1) for m in ("2022-09", "2022-10")]
+    same = {"partner": "A", "program": "P", "fiscal_year": "FY99", "add_to_cart_qty": 1}
+    carts = [feed_row(month, **same) for month in ("2022-09", "2022-10")]
     totals = commerce.revenue_fiscal_rollup(spark, tables(ecomm_fact=carts, code_maps=PRICES))
     quarters = [(depth, 2023, quarter, 10, 1) for depth in (2, 3, 4) for quarter in (1, 2)]
     expected = [(0, None, None, 20, 1), (1, 2023, None, 20, 1), *quarters]

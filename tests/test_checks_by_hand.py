@@ -50,7 +50,7 @@ def test_a_feed_is_missing_if_absent_or_emptied_by_a_correction(spark, tables):
 
 def test_headers_are_judged_by_exact_names_in_any_order(spark, tables):
     headers = ["Url\tx\tpartner\tpn\tpn", "URL\tpartner", '"pn\tpartner\tUrl']
-    pieces = [line for number, header in enumerate(headers) for line in landed_piece(number, "1-2025/ar_url.tsv", header)]
+    pieces = [line for n, header in enumerate(headers) for line in landed_piece(n, "1-2025/ar_url.tsv", header)]
     checked = landing.validate_feed_headers(spark, tables(drop_lines=pieces)).orderBy("file_id")
     expected = [(5, "", True), (2, "Url,pn", False), (0, "Url,partner,pn", False)]
     assert values(checked, "column_count", "missing_columns", "accepted") == expected
@@ -87,8 +87,9 @@ def test_each_old_file_gets_the_first_status_that_applies(spark, tables):
 
 
 def test_a_repeated_null_key_multiplies_rows_too(spark, tables):
+    shown = [("inline", 5), ("inline", None), ("ar", 9)]
     data_dir = tables(
-        inline_fact=[feed_row("2022-07", feed, impressions=n) for feed, n in [("inline", 5), ("inline", None), ("ar", 9)]],
+        inline_fact=[feed_row("2022-07", feed, impressions=number) for feed, number in shown],
         partner_map=[*({"partner_type": kind} for kind in ("A", None, None)), *[{"partner": "unused"}] * 2],
     )
     assert values(lookups.audit_lookup_fanout(spark, data_dir)) == [("partner_map", None, 3, 2, 2, 4, 10)]
@@ -107,8 +108,9 @@ def test_prices_that_are_missing_repeated_unreadable_or_shared(spark, tables):
 
 
 def test_unmapped_keys_rank_by_traffic_and_then_by_code_point(spark, tables):
+    names = ["acme", "Zed", "Acme", "b", None]
     data_dir = tables(
-        inline_fact=[feed_row("2022-07", "ar", partner=name, impressions=1) for name in ("acme", "Zed", "Acme", "b", None)],
+        inline_fact=[feed_row("2022-07", "ar", partner=name, impressions=1) for name in names],
         logo_fact=[feed_row("2022-09", "os", partner="b", impression=1)],
         partner_map=[{"partner": "Acme"}],
     )
@@ -120,9 +122,13 @@ def test_the_commonest_name_of_a_subscriber_is_proposed(spark, tables):
     unnamed = [cart(partner=None, subscriber_id=name, logos_served=1001) for name in ("s", "t", None, "f00d0001")]
     data_dir = tables(
         ecomm_fact=[*unnamed, cart("2023-01", subscriber_id="s", partner="a")],
-        campaign_fact=[feed_row("2022-07", feed, subscriber_id="s", partner=n) for feed, n in [("trend", "B"), ("asset", "a")]],
+        campaign_fact=[
+            feed_row("2022-07", "trend", subscriber_id="s", partner="B"),
+            feed_row("2022-07", "asset", subscriber_id="s", partner="a"),
+        ],
     )
-    assert bag(audits.recover_partner_names(spark, data_dir)) == bag([("s", 1, 1001, 2, "B", 1), ("t", 1, 1001, 0, None, 0)])
+    expected = [("s", 1, 1001, 2, "B", 1), ("t", 1, 1001, 0, None, 0)]
+    assert bag(audits.recover_partner_names(spark, data_dir)) == bag(expected)
 
 
 def test_every_cart_row_meets_its_first_fate(spark, tables):
@@ -146,8 +152,8 @@ def test_master_and_dashboard_are_compared_to_the_cent(spark, tables):
     dashboard = "Month_text,Total Revenue", "Jul,1.01", "Aug,TBD", "Oct,1"
     data_dir = tables(master_lines=old_piece(1, "ecomm_raw.csv", *master) + old_piece(2, "ecomm_bi.csv", *dashboard))
     months = bag(reconciliation.reconcile_master_with_bi(spark, data_dir), "month_text", "bi_revenue", "verdict")
-    expected = [("Jul", Decimal("1.01"), "equal"), ("Aug", 0, "differs"), (None, 0, "master_only"), ("Oct", 1, "bi_only")]
-    assert months == bag(expected)
+    on_one_side = [(None, 0, "master_only"), ("Oct", 1, "bi_only")]
+    assert months == bag([("Jul", Decimal("1.01"), "equal"), ("Aug", 0, "differs"), *on_one_side])
 
 
 def test_a_calendar_year_is_repaired_only_where_year_and_month_can_be_read(spark, tables):

@@ -98,7 +98,7 @@ def test_an_export_comes_back_through_the_intake_unchanged(spark, run, tables, t
     main(["run", "--run-date", "2023-08-05", "--export", "--reports", "gated_content", *folders])
     assert written(tmp_path / "new output/export") == exported
     states = dict(values(spark.read.parquet(f"{tmp_path}/new output/audit/old_files"), "file_name", "file_status"))
-    assert [states[name] for name in ("gated_raw.csv", "gated_bi.csv", "stray.csv")] == ["present", "absent", "unclaimed"]
+    assert states.items() >= {"gated_raw.csv": "present", "gated_bi.csv": "absent", "stray.csv": "unclaimed"}.items()
 
 
 def test_a_corrected_month_is_never_counted_twice(spark, run, tmp_path):

@@ -200,7 +200,8 @@ def test_findings_that_were_mended_disappear(spark, tables, outputs):
 def test_a_run_finds_redeliveries_late_rows_and_a_late_master_by_itself(spark, inputs_of, outputs):
     reports = GATED | {"publisher": [PUBLISHER]}
     first = [line for n in (10, 11, 12) for line in landed_piece(n, f"{n}-2023/publisher.tsv", "partner", f"first {n}")]
-    run_month(inputs_of(campaign_fact=downloads(may="a", june="b"), drop_lines=first), outputs, date(2023, 7, 5), reports)
+    early = inputs_of(campaign_fact=downloads(may="a", june="b"), drop_lines=first)
+    run_month(early, outputs, date(2023, 7, 5), reports)
     finding = Path(outputs.path("audit", "publisher", "absent_old_file"))
     assert values(spark.read.json(str(finding)), "file_name") == ["publisher_raw.csv"]
     before = data_files(outputs.folder)
@@ -220,7 +221,8 @@ def test_a_run_finds_redeliveries_late_rows_and_a_late_master_by_itself(spark, i
         assert counts == bag([("gated", 4), ("publisher", 3)])
     assert bag(map(str, written(outputs.path("dashboard")))) == bag(map(str, written(fresh.path("dashboard"))))
     replaced = {(file.parts[-3], file.parent.name.partition("=")[2][:6]) for file in before if not file.exists()}
-    months = {("gated_content", "202311"), ("gated_content_bi", "202311"), ("publisher", "202311"), ("publisher", "202312")}
+    months = {(name, "202311") for name in ("gated_content", "gated_content_bi", "publisher")}
+    months.add(("publisher", "202312"))
     assert {pair for pair in replaced if pair[1]} == months and not finding.exists()
 
 
@@ -280,7 +282,8 @@ def test_an_archive_keeps_the_rows_that_a_reload_replaces(spark, tables):
 
 def test_a_migration_publishes_its_repairs(spark, tables, outputs):
     doubled = ["FY22,1-Jul,Acme,Unmapped"] * 2 + ["FY22,1-Jul,Bolt,Reseller"] * 5
-    master = "Fiscal Year,Month,Partner (Pre-aggregated),Partner Type", *doubled, *["FY22,2-Aug,Bolt,"] * 2, "FY22,2-Aug"
+    august = ["FY22,2-Aug,Bolt,"] * 2 + ["FY22,2-Aug"]
+    master = "Fiscal Year,Month,Partner (Pre-aggregated),Partner Type", *doubled, *august
     data_dir = tables(
         master_lines=[
             *old_piece(1, "ecomm_raw.csv", *master),
@@ -302,7 +305,8 @@ def test_recovered_names_bring_dropped_rows_back(spark, tables):
     july = [cart("2022-07", "s", "Acme", 1), cart("2022-07", "t", "1W Test", 1)]
     august = [cart("2022-08", subscriber, None, 2000) for subscriber in "stu"]
     months = bag(patches.apply_partner_patches(spark, tables(ecomm_fact=july + august)))
-    assert months == bag([("ecommerce", 202301, 0, 1, 1, 1, 1, 0, 0, 0), ("ecommerce", 202302, 2, 0, 1, 0, 2000, 0, 0, 1)])
+    expected = [(202301, 0, 1, 1, 1, 1, 0, 0, 0), (202302, 2, 0, 1, 0, 2000, 0, 0, 1)]
+    assert months == bag(("ecommerce", *month) for month in expected)
 
 
 def test_resuming_needs_every_file_and_adds_only_the_later_months(inputs_of, outputs, tmp_path):

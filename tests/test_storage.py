@@ -176,8 +176,9 @@ def test_written_files_read_back_with_their_types(spark, frame, tmp_path):
 
 def test_tiny_and_huge_rates_read_back_exactly(spark, frame, tmp_path):
     rates = [0.0001234, 1e-30, 1.5e22, 0.25, -100.0, None]
-    delimited.export_history(frame("pn string, rate double", *(("p", rate) for rate in rates)), str(tmp_path / "export"))
-    assert set(values(delimited.read_delimited(spark, str(tmp_path / "export"), ",", {"rate": "double"}), "rate")) == {*rates}
+    path = str(tmp_path / "export")
+    delimited.export_history(frame("pn string, rate double", *(("p", rate) for rate in rates)), path)
+    assert set(values(delimited.read_delimited(spark, path, ",", {"rate": "double"}), "rate")) == set(rates)
 
 
 def test_lookups_keep_every_value_but_the_null_tokens(spark, frame, tmp_path):

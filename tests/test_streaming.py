@@ -124,8 +124,9 @@ def test_replaying_a_table_into_the_same_output_changes_nothing(spark, tables, o
 def test_a_replay_takes_in_what_its_table_has_gained(spark, tables, outputs, job):
     def rows_with(*numbers: int) -> int:
         months = [f"2023-0{number}" for number in numbers]
+        carts = [{"partner": "A", "program": "P"}, {"logos_served": 1001}]
         data_dir = tables(
-            ecomm_fact=[feed_row(m, partner=name, program="P", logos_served=1001) for m in months for name in ("A", None)],
+            ecomm_fact=[feed_row(month, **cart) for month in months for cart in carts],
             inline_fact=[feed_row(month, "ar") for month in months],
             injection_url=[feed_row(month, line_id=number, pn=month) for number, month in zip(numbers, months)],
             drop_lines=[line for n in numbers for line in landed_piece(n, f"{n}-2025/publisher.tsv", "partner", "A")],
