@@ -1,8 +1,8 @@
 """Finding documents that leak benchmark items, word for word or paraphrased.
 
 Every passage of every document is compared with the passages of the benchmark by cosine in a latent semantic space.
-That only proposes candidates. The words around a candidate must then follow the item closely, by their longest common
-subsequence, or follow it loosely and also give its answer.
+That only proposes candidates. The words around a candidate must then follow the item or a passage of it closely, by
+their longest common subsequence, or follow the item loosely and also give its answer.
 
 The corpus is read where it lies. The benchmark goes to the executors in batches of bounded size.
 """
@@ -37,9 +37,13 @@ class Evidence:
     min_item_words: int = 8
     # The latent cosine from which a passage is a candidate.
     min_cosine: float = 0.75
-    # The share of an item's words that must occur in order. Rare words alone must also make up the lower share.
+    # The share of an item's words that must occur in order.
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
+    # So many words in order from a single passage are enough too, so that a part of a long item counts.
+    min_passage_words: int = 24
+    # Either way, the words that occur must have this share of the inverse document frequencies.
+    min_weight: float = 0.5
     # An item that states no answer is taken to end with one of so many words.
     closing_words: int = 4
 
@@ -124,33 +128,41 @@ class _Screen:
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, bool]]:
         """The row of a text, the id of an item that it leaks, their overlap, and whether the answer is there."""
         words, bounds = word_hashes(texts)
-        for row, number, start in self._candidates(words, bounds):
-            item = self._items[number]
-            slack = 2 * BLOCK_WORDS + len(item.words) // 4
-            stop = start + len(item.words) + len(item.answer) + slack
-            nearby = words[bounds[row] : bounds[row + 1]][max(start - slack, 0) : stop]
-            if verdict := self._check(item, nearby):
-                yield row, item.item_id, *verdict
-
-    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """A text, an item with a passage like one of that text, and the word at which the item would start there."""
-        passages = cut_passages(words, bounds)
-        vectors, step = self._space.embed(passages), max(_COSINES_AT_ONCE // max(len(self._vectors), 1), 64)
+        for row, text_start, number, item_start in self._candidates(words, bounds):
+            item, text, evidence = self._items[number], words[bounds[row] : bounds[row + 1]], self._evidence
+            nearby = _around(text, text_start - item_start, len(item.words) + len(item.answer))
+            has_answer = item.answer.tobytes() in nearby.tobytes()
+            needed = evidence.min_overlap_with_answer if has_answer else evidence.min_overlap
+            passage = item.words[item_start : item_start + 2 * BLOCK_WORDS]
+            if (
+                self._words_in_order(item.words, nearby) / len(item.words) >= needed
+                or self._words_in_order(passage, _around(text, text_start, len(passage))) >= evidence.min_passage_words
+            ):
+                overlap = common_subsequence(item.words.tolist(), nearby.tolist()) / len(item.words)
+                yield row, item.item_id, overlap, has_answer
+
+    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
+        """Pairs of like passages: a text and the word at which its passage starts, and the same for an item."""
+        own, theirs = cut_passages(words, bounds), self._passages
+        vectors, step = self._space.embed(own), max(_COSINES_AT_ONCE // max(len(self._vectors), 1), 64)
         for first in range(0, len(vectors), step):
             close = vectors[first : first + step] @ self._vectors.T >= self._evidence.min_cosine
-            own, theirs = np.unravel_index(np.flatnonzero(close), close.shape)
-            starts = passages.start[first + own] - self._passages.start[theirs]
-            rows, items = passages.text[first + own], self._passages.text[theirs]
-            yield from set(zip(rows.tolist(), items.tolist(), starts.tolist()))
-
-    def _check(self, item: _Item, nearby: np.ndarray) -> tuple[float, bool] | None:
-        wanted, seen = item.words.tolist(), nearby.tolist()
-        weights = self._space.idf[terms_of(item.words)]
-        if weights @ list(map(set(seen).__contains__, wanted)) < self._evidence.min_overlap_with_answer * weights.sum():
-            return None
-        overlap, has_answer = common_subsequence(wanted, seen) / len(wanted), item.answer.tobytes() in nearby.tobytes()
-        needed = self._evidence.min_overlap_with_answer if has_answer else self._evidence.min_overlap
-        return (overlap, has_answer) if overlap >= needed else None
+            a, b = np.unravel_index(np.flatnonzero(close), close.shape)
+            pairs = own.text[first + a], own.start[first + a], theirs.text[b], theirs.start[b]
+            yield from np.column_stack(pairs).tolist()
+
+    def _words_in_order(self, wanted: np.ndarray, nearby: np.ndarray) -> int:
+        """The longest common subsequence, or 0 where mostly frequent words are shared, as happens by chance."""
+        weights, wanted, nearby = self._space.idf[terms_of(wanted)], wanted.tolist(), nearby.tolist()
+        if weights @ list(map(set(nearby).__contains__, wanted)) < self._evidence.min_weight * weights.sum():
+            return 0
+        return common_subsequence(wanted, nearby)
+
+
+def _around(words: np.ndarray, start: int, size: int) -> np.ndarray:
+    """So many words from about ``start`` on, with room for a passage that is cut elsewhere and for insertions."""
+    slack = 2 * BLOCK_WORDS + size // 4
+    return words[max(start - slack, 0) : start + size + slack]
 
 
 def _search(batches: Batches, screen: Broadcast) -> Batches:

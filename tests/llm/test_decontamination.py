@@ -60,12 +60,13 @@ def test_copies_paraphrases_and_answers_are_found_wherever_they_stand(docs, fram
         8: f"{item}\n{long_item}",
         9: None,
         10: "",
+        11: f"{prose(9, 70)} {' '.join(long_item.split()[100:150])} {prose(10, 70)}",
     }
     texts |= {number: prose(number, 150) for number in range(100, 200)}
     odd_items = [(3, "yes or no", None), (4, None, None), (5, "", None), (None, texts[100], None)]
     benchmark = frame(ITEMS, (1, item, answer), (1, item, answer), (2, long_item, None), *odd_items)
     found = find_contamination(docs(texts), benchmark, "solution", batch_bytes=1500)
-    assert leaks(found) == {(1, 1), (2, 1), (3, 1), (4, 1), (8, 1), (8, 2)}
+    assert leaks(found) == {(1, 1), (2, 1), (3, 1), (4, 1), (8, 1), (8, 2), (11, 2)}
     rows = by_id(found)
     assert set(rows) == set(texts) and [rows[number].has_answer for number in (3, 4)] == [False, True]
     assert [rows[number].overlap for number in (2, 3, 9)] == [1, 0.8, 0]
