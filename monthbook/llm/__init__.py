@@ -2,5 +2,5 @@
 
 Unless an operator says otherwise, it takes a table with a whole number ``doc_id`` and a ``text``, and treats odd rows
 alike: a null text is empty, a row without an id is left out, rows that share an id are one document, other columns
-are ignored whatever their names, and an empty table gives an empty result.
+are ignored whatever their names, and an empty table gives an empty result. Bytes that are not UTF-8 count as U+FFFD.
 """

@@ -48,8 +48,8 @@ def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """One row of ``doc_id`` and a ``text`` that is never null for each document."""
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    """One row of ``doc_id`` and a ``text`` that is valid UTF-8 and never null for each document."""
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
     return one_row_per_key(rows, "doc_id")
 
 
