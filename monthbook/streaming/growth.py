@@ -23,6 +23,7 @@ class SeenFiles:
     def __init__(self, spark: SparkSession, table: Folder, path: str):
         self._notes, self._present = Journal(spark, path), table.file_stamps()
         self._seen = {file: stamp for note in self._notes.entries() for file, stamp in note.items()}
+        self.total_bytes = sum(size for size, _ in self._present.values())
         self.added = [file for file in self._present if not self._seen.get(file)]
         self.rewritten = any(stamp and stamp != self._present.get(file) for file, stamp in self._seen.items())
 

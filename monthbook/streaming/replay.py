@@ -20,6 +20,9 @@ WAVES = 3
 # Small row groups let many tasks share a file, so a batch uses the cluster even if its wave has few files.
 ROWS_PER_ROW_GROUP = 50_000
 
+# A replay keeps its state in one partition for so many bytes of its tables, and in at least one for each core.
+BYTES_PER_PARTITION = 1 << 30
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = {
     STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -29,14 +32,15 @@ ROCKSDB = {
 _starting = threading.Lock()
 
 
-def run_available(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
+def run_available(spark: SparkSession, writers: Sequence[DataStreamWriter], partitions: int | None = None) -> None:
     """Resume from saved progress, process everything that has landed since, and stop.
 
-    State never expires, so it is kept in RocksDB rather than on the heap, unless the session has chosen a store.
+    State never expires, so it is kept in RocksDB rather than on the heap, and in so many ``partitions``. Where the
+    session has chosen a store or a number of shuffle partitions, that holds instead.
     """
     with ExitStack() as running:
         queries = []
-        with _state_on_disk(spark):
+        with _stream_settings(spark, partitions):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
                 running.callback(queries[-1].stop)
@@ -45,17 +49,19 @@ def run_available(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> N
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are changed only for that moment."""
     with _starting:
-        unset = [name for name in ROCKSDB if spark.conf.get(name, None) is None]
-        changed = unset if STATE_STORE in unset else []
-        for name in changed:
-            spark.conf.set(name, ROCKSDB[name])
+        wanted = dict(ROCKSDB) if spark.conf.get(STATE_STORE, None) is None else {}
+        if partitions:
+            wanted["spark.sql.shuffle.partitions"] = str(partitions)
+        unset = [name for name in wanted if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, wanted[name])
         try:
             yield
         finally:
-            for name in changed:
+            for name in unset:
                 spark.conf.unset(name)
 
 
@@ -86,6 +92,7 @@ class Replay:
         self._landed.create()
         self._waiting.create()
         files = SeenFiles(self.spark, source, (folder / "files").path)
+        self.table_bytes = files.total_bytes
         # The mark outlives a job that stops after laying out new rows, but before noting their files.
         unsure = folder / "laying_out"
         if files.rewritten or unsure.exists():
@@ -124,7 +131,8 @@ class Replay:
 
 def replay_through(writers: Sequence[DataStreamWriter], *replays: Replay) -> None:
     """Let the waves land one by one. The job is started anew for each and stopped after it, as a scheduler would."""
+    spark, size = replays[0].spark, sum(replay.table_bytes for replay in replays)
     for wave in range(WAVES):
         for replay in replays:
             replay.land(wave)
-        run_available(replays[0].spark, writers)
+        run_available(spark, writers, max(spark.sparkContext.defaultParallelism, size // BYTES_PER_PARTITION))
