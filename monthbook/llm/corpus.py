@@ -58,6 +58,12 @@ def per_document(rows: DataFrame) -> DataFrame:
     return stored(rows).hint("merge")
 
 
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most so many rows, those whose key has the least hash. Nearly all others are dropped where they lie."""
+    draw = F.xxhash64(key)
+    return rows.where(draw / 2.0**64 + 0.5 <= (2 * size + 100) / max(rows.count(), 1)).orderBy(draw).limit(size)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this library."""
     ship_code(rows.sparkSession)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthbook.llm.arrays import text_slices
-from monthbook.llm.corpus import Batches, map_batches, stored, texts_of
+from monthbook.llm.corpus import Batches, hashed_sample, map_batches, stored, texts_of
 
 _CHARACTER_CLASSES = {
     "upper_case": string.ascii_uppercase,
@@ -81,7 +81,7 @@ def fit_quality(
     """Fit a model on samples of at most ``sample_rows`` rows. The class prior is estimated unless it is given."""
 
     def sample(rows: DataFrame) -> np.ndarray:
-        drawn = rows.where("words > 0").orderBy(F.xxhash64("doc_id")).limit(sample_rows)
+        drawn = hashed_sample(rows.where("words > 0"), "doc_id", sample_rows)
         return np.column_stack([column.to_numpy() for column in drawn.select(*SIGNALS).toArrow().columns])
 
     positive, unlabelled = sample(signals.join(trusted.select("doc_id"), "doc_id", "left_semi")), sample(signals)

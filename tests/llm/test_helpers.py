@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from monthbook.llm.arrays import sliding_argmin, spanning_links, text_slices
-from monthbook.llm.corpus import one_row_per_key, stored, texts_of
+from monthbook.llm.corpus import hashed_sample, one_row_per_key, stored, texts_of
 from monthbook.llm.words import shingle_hashes, word_hashes
 from tests.llm.texts import components, words_of
 from tests.support import bag
@@ -55,6 +55,11 @@ def test_one_row_stays_for_each_key(frame):
     assert bag(one_row_per_key(rows, "id")) == bag([("b", 1), (None, 2)])
 
 
+def test_a_sample_has_its_size_whatever_the_partitions(spark):
+    first, second = (bag(hashed_sample(spark.range(5000, numPartitions=parts), "id", 30)) for parts in (1, 7))
+    assert first == second and first.total() == 30 and hashed_sample(spark.range(9), "id", 30).count() == 9
+
+
 def test_a_text_that_is_broken_on_purpose_is_mended(spark):
     docs = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF') AS text")
     assert texts_of(docs).toArrow()["text"].to_pylist() == ["a\N{REPLACEMENT CHARACTER}"]
