@@ -29,6 +29,7 @@ from monthbook.operators.joins import with_group_totals
 MAX_BUCKETS = 1 << 20
 
 _SAMPLES_PER_BUCKET = 64
+_LONG_BYTES = 1 << 16
 _SLICE_BYTES = 8 << 20
 _SUFFIXES_AT_ONCE = 1 << 14
 _FINDINGS = "doc_id long, start long, stop long, window binary"
@@ -67,32 +68,36 @@ def _sample_splitters(texts: DataFrame, lengths: Lengths, bucket_bytes: int) ->
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket_bytes = max(bucket_bytes, math.ceil(total / MAX_BUCKETS))
     suffixes_per_bucket = 2 * bucket_bytes / (lengths.reach + 2)
-    # The same share is taken of the documents and then of their suffixes.
+    # The same share is taken of the documents and then of their suffixes. Long documents are too few to draw from.
     one_in = max(1, round(math.sqrt(suffixes_per_bucket / _SAMPLES_PER_BUCKET)))
     step = max(1, round(suffixes_per_bucket / one_in**2))
+    is_long = F.octet_length("text") > _LONG_BYTES
+    drawn = texts.where(is_long | (F.xxhash64("doc_id") % one_in == 0))
 
     def sample(batches: Batches) -> Batches:
-        for suffixes in _suffixes_of(batches, lengths):
-            places = suffixes.places
-            draws = mix(mix(places["doc_id"].astype(np.uint64)) + places["position"].astype(np.uint64))
-            yield pa.record_batch({"key": _binary(suffixes[draws % one_in == 0].unique_keys())})
-
-    keys = map_batches(texts.where(F.xxhash64("doc_id") % one_in == 0), sample, "key binary")
+        for batch in text_slices(batches, _SLICE_BYTES):
+            suffixes = _suffixes_of(batch, lengths)
+            doc_ids, positions = suffixes.places["doc_id"], suffixes.places["position"]
+            rates = np.where(np.isin(doc_ids, batch["doc_id"].filter(batch["is_long"])), one_in**2, one_in)
+            draws = mix(mix(doc_ids.astype(np.uint64)) + positions.astype(np.uint64)).view(np.int64)
+            yield pa.record_batch({"key": _binary(suffixes[draws % rates == 0].unique_keys())})
+
+    keys = map_batches(drawn.withColumn("is_long", is_long), sample, "key binary")
     numbered = stored(keys).orderBy("key").withColumn("number", F.monotonically_increasing_id())
     chosen = sorted(bytes(row.key) for row in numbered.where(F.col("number") % step == step - 1).collect())
     leads = [key[: lengths.lead] for key in chosen]
     return np.array([key if lead == last else lead for key, lead, last in zip(chosen, leads, [None, *leads])], "S")
 
 
-def _suffixes_of(batches: Batches, lengths: Lengths) -> Iterator[Suffixes]:
-    for batch in text_slices(batches, _SLICE_BYTES):
-        yield anchored_suffixes(batch["doc_id"].to_numpy(), *utf8(batch["text"]), lengths)
+def _suffixes_of(batch: pa.RecordBatch, lengths: Lengths) -> Suffixes:
+    return anchored_suffixes(batch["doc_id"].to_numpy(), *utf8(batch["text"]), lengths)
 
 
 def _deal(batches: Batches, lengths: Lengths, splitters: Broadcast) -> Batches:
     """Pack the suffixes of a slice of text into one block for each bucket."""
     leads = splitters.value.astype(f"S{lengths.lead}")
-    for suffixes in _suffixes_of(batches, lengths):
+    for batch in text_slices(batches, _SLICE_BYTES):
+        suffixes = _suffixes_of(batch, lengths)
         if not len(suffixes):
             continue
         own_leads = _strings(suffixes.data, suffixes.anchors, lengths.lead)
