@@ -68,9 +68,10 @@ def remove_repeated_paragraphs(docs: DataFrame, likeness: Likeness = Likeness(),
     units = stored(map_batches(texts, partial(_cut_units, likeness=likeness), schema))
     paragraphs, excerpts = units.where("paragraph"), units.where("NOT paragraph")
 
-    members = collisions(paragraphs.groupBy("node").agg(F.first("buckets").alias("buckets")))
-    colliding = paragraphs.join(members.select("node").distinct(), "node").groupBy("node")
-    examples = colliding.agg(F.min(F.struct("doc_id", "start", "stop")).alias("place")).select("node", "place.*")
+    place = F.min(F.struct("doc_id", "start", "stop")).alias("place")
+    nodes = stored(paragraphs.groupBy("node").agg(F.first("buckets").alias("buckets"), place))
+    members = collisions(nodes)
+    examples = nodes.join(members.select("node").distinct(), "node").select("node", "place.*")
     sets = stored(_shingle_sets(texts, examples, likeness.shingle_words))
     classes = similarity_classes(members, sets, likeness.threshold, tile_size)
     paragraphs = paragraphs.join(classes, "node", "left").withColumn("node", F.coalesce("component", "node"))
