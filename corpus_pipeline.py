@@ -31,9 +31,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     changes = per_document(remove_repeated_lines(docs).where("n_removed > 0"))
     renewed = {"text": changes["text"], "n_chars": F.length(changes["text"])}
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(changes, "doc_id", "left")
-    return rows.where("(n_removed = n_lines) IS NOT TRUE").select(
-        *(F.coalesce(renewed.get(name, F.lit(None)), F.col("row")[name]).alias(name) for name in docs.columns)
-    )
+    columns = [
+        F.coalesce(renewed.get(field.name, F.lit(None)).cast(field.dataType), F.col("row")[field.name])
+        for field in docs.schema
+    ]
+    return rows.where("(n_removed = n_lines) IS NOT TRUE").select(columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
