@@ -78,7 +78,7 @@ def report_campaign_assets(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def report_campaign_assets_bi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The asset dashboard's own history: all new months with their plain label, fiscal month and sponsor."""
+    """The asset dashboard's own history: its old rows and all new months with plain label, month and sponsor."""
     return _dashboard_table(campaigns.CAMPAIGN_ASSETS, spark, data_dir, output_dir)
 
 
