@@ -50,9 +50,9 @@ class Inputs:
         """Open several tables side by side; each takes a listing and a small job to read its schema."""
         return concurrently(self.spark, [partial(self.__getitem__, table) for table in tables])
 
-    def stream(self, table: str) -> DataFrame:
+    def stream(self, table: str, **options: object) -> DataFrame:
         """A table that is a folder to which files are only ever added, as a stream of those files."""
-        return self.spark.readStream.schema(self[table].schema).parquet(self.location(table).path)
+        return self.spark.readStream.schema(self[table].schema).options(**options).parquet(self.location(table).path)
 
     def __contains__(self, table: str) -> bool:
         return table in self._given or self.location(table).exists()

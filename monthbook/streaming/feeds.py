@@ -25,7 +25,7 @@ from monthbook.rules import Patches
 from monthbook.sources.feeds import with_period
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.outputs import Outputs
-from monthbook.streaming.replay import Replay, day_of_arrival, replay_through
+from monthbook.streaming.replay import InPlace, Replay, feed_replay, replay_through
 from monthbook.streaming.sinks import AppendedMonths, LatestByKey
 
 
@@ -76,15 +76,10 @@ def partner_alerts_job(
     return AppendedMonths(alerts, outputs, "partner_alerts")
 
 
-def _replay(job: str, inputs: Inputs, outputs: Outputs, table: str, *columns: str) -> Replay:
-    needed = partial(select_layout, names=["report_month", "landed_at", *columns])
-    return Replay(job, table, needed, day_of_arrival(), inputs, outputs)
-
-
 def stream_ecommerce_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the e-commerce feed through :func:`ecommerce_job` and return the history."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    replay = _replay("ecommerce", inputs, outputs, "ecomm_fact", *ecommerce.EXTRACT.layout.names)
+    replay = feed_replay("ecommerce", "ecomm_fact", ecommerce.EXTRACT.layout.names, inputs, outputs)
     history, audit = ecommerce_job(replay.stream, inputs, outputs)
     replay_through([history.writer, audit.writer], replay)
     return history.read()
@@ -93,7 +88,8 @@ def stream_ecommerce_report(spark: SparkSession, data_dir: str, output_dir: str
 def stream_inline_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the content feeds through :func:`inline_totals_job` and return the totals."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    replay = _replay("inline_totals", inputs, outputs, "inline_fact", "feed", "partner", "impressions", "interactions")
+    columns = ["feed", "partner", "impressions", "interactions"]
+    replay = feed_replay("inline_totals", "inline_fact", columns, inputs, outputs)
     totals = inline_totals_job(replay.stream, outputs)
     replay_through([totals.writer], replay)
     return totals.read()
@@ -102,7 +98,7 @@ def stream_inline_totals(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_url_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the injected pages through :func:`url_registry_job` and return the registry."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    replay = _replay("url_registry", inputs, outputs, "injection_url", *PRODUCT_KEY, "line_id", "partner", "url")
+    replay = feed_replay("url_registry", "injection_url", [*PRODUCT_KEY, "line_id", "partner", "url"], inputs, outputs)
     registry = url_registry_job(replay.stream, outputs)
     replay_through([registry.writer], replay)
     return registry.read()
@@ -112,9 +108,9 @@ def stream_partner_alerts(spark: SparkSession, data_dir: str, output_dir: str |
     """Replay the e-commerce and campaign feeds through :func:`partner_alerts_job` and return the alert log."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
 
-    def replay(table: str, patches: Patches, *columns: str) -> Replay:
+    def replay(table: str, patches: Patches, *columns: str) -> Replay | InPlace:
         patched = sorted({"partner", "subscriber_id"}.union(*patches.values()))
-        return _replay("partner_alerts", inputs, outputs, table, *patched, *columns)
+        return feed_replay("partner_alerts", table, [*patched, *columns], inputs, outputs)
 
     carts = partial(replay, "ecomm_fact", inputs.rules.ecommerce_patches, "logos_served")
     banners = partial(replay, "campaign_fact", inputs.rules.campaign_patches, "feed", "campaign_impressions")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from monthbook.sources.filesystem import Folder, Journal
+from monthbook.sources.inputs import Inputs
+from monthbook.sources.outputs import Outputs
 
 
 class TableRewritten(RuntimeError):
@@ -27,8 +29,19 @@ class SeenFiles:
         self.added = [file for file in self._present if not self._seen.get(file)]
         self.rewritten = any(stamp and stamp != self._present.get(file) for file, stamp in self._seen.items())
 
+    def __len__(self) -> int:
+        return len(self._present)
+
     def note(self) -> None:
         """Remember the present files as seen."""
         stamps = dict.fromkeys(self._seen) | self._present
         if news := {file: stamp for file, stamp in stamps.items() if stamp != self._seen.get(file)}:
             self._notes.append(news)
+
+
+def watched_files(job: str, table: str, inputs: Inputs, outputs: Outputs) -> SeenFiles:
+    """The files of a table that a job streams where it lies. It is an error if one that it has seen was changed."""
+    files = SeenFiles(inputs.spark, inputs.location(table), outputs.path("notes", job, "watched", table))
+    if files.rewritten:
+        raise TableRewritten(inputs.location(table))
+    return files

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from monthbook.operators.columns import select_layout
 from monthbook.sources.filesystem import Folder
 from monthbook.sources.inputs import Inputs
 from monthbook.sources.outputs import Outputs
-from monthbook.streaming.growth import SeenFiles, TableRewritten
+from monthbook.streaming.growth import SeenFiles, TableRewritten, watched_files
 
 WAVES = 3
 
@@ -65,10 +69,6 @@ def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[No
                 spark.conf.unset(name)
 
 
-def day_of_arrival() -> Column:
-    return F.unix_date(F.col("landed_at").cast("date"))
-
-
 class Replay:
     """What a ``job`` needs of an input table, laid out as waves of files that land one after the other.
 
@@ -129,7 +129,30 @@ class Replay:
         draft.move_to(self._waiting / str(len(self._waiting.names())))
 
 
-def replay_through(writers: Sequence[DataStreamWriter], *replays: Replay) -> None:
+@dataclass(frozen=True)
+class InPlace:
+    """A table that is streamed where it lies, some files in each batch."""
+
+    spark: SparkSession
+    stream: DataFrame
+    table_bytes: int
+
+    def land(self, wave: int) -> None:
+        """All files are there already."""
+
+
+def feed_replay(job: str, table: str, columns: Sequence[str], inputs: Inputs, outputs: Outputs) -> Replay | InPlace:
+    """Some columns of a feed table as a stream. Only a table with too few files for several batches is copied."""
+    needed = partial(select_layout, names=["report_month", "landed_at", *columns])
+    files = watched_files(job, table, inputs, outputs)
+    if len(files) < WAVES or Folder(inputs.spark, outputs.path("replay", job, table)).exists():
+        return Replay(job, table, needed, F.unix_date(F.col("landed_at").cast("date")), inputs, outputs)
+    files.note()
+    stream = inputs.stream(table, maxFilesPerTrigger=math.ceil(len(files) / WAVES))
+    return InPlace(inputs.spark, needed(stream), files.total_bytes)
+
+
+def replay_through(writers: Sequence[DataStreamWriter], *replays: Replay | InPlace) -> None:
     """Let the waves land one by one. The job is started anew for each and stopped after it, as a scheduler would."""
     spark, size = replays[0].spark, sum(replay.table_bytes for replay in replays)
     for wave in range(WAVES):

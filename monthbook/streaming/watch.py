@@ -11,7 +11,7 @@ from monthbook.sources.inputs import LANDING_TABLE, Inputs
 from monthbook.sources.outputs import Outputs
 from monthbook.streaming import feeds
 from monthbook.streaming.deliveries import DeliveryLoader
-from monthbook.streaming.growth import SeenFiles, TableRewritten
+from monthbook.streaming.growth import watched_files
 from monthbook.streaming.replay import run_available
 from monthbook.streaming.sinks import AppendedMonths, LatestByKey
 
@@ -62,7 +62,4 @@ def live_table(name: str, inputs: Inputs, outputs: Outputs) -> DataFrame:
 def _require_only_growth(inputs: Inputs, outputs: Outputs, names: Sequence[str]) -> None:
     for name in names:
         for table in FEED_JOBS.get(name, ()):
-            files = SeenFiles(inputs.spark, inputs.location(table), outputs.path("notes", name, "watched", table))
-            if files.rewritten:
-                raise TableRewritten(inputs.location(table))
-            files.note()
+            watched_files(name, table, inputs, outputs).note()

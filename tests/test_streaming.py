@@ -138,11 +138,14 @@ def test_a_replay_takes_in_what_its_table_has_gained(spark, tables, outputs, job
         rows_with(1)
 
 
-def test_added_files_make_further_waves_whose_state_is_in_rocksdb(spark, outputs, tmp_path):
-    table = tmp_path / "inline_fact.parquet"
+@pytest.mark.parametrize(("first_files", "copied"), [(2, True), (3, False)])
+def test_added_files_are_streamed_too_with_state_in_rocksdb(spark, outputs, tmp_path, first_files, copied):
+    table, row = tmp_path / "inline_fact.parquet", pa.Table.from_pylist([feed_row("2022-07")], schema_of("inline_fact"))
     table.mkdir()
-    for count in (1, 2):
-        pq.write_table(pa.Table.from_pylist([feed_row("2022-07", "ar")], schema_of("inline_fact")), table / f"{count}")
-        assert values(feeds.stream_inline_totals(spark, str(tmp_path), outputs.folder), "row_count") == [count]
+    for count in range(1, first_files + 2):
+        pq.write_table(row, table / f"{count}.parquet")
+        if count >= first_files:
+            assert values(feeds.stream_inline_totals(spark, str(tmp_path), outputs.folder), "row_count") == [count]
+    assert Path(outputs.path("replay")).exists() == copied
     assert "RocksDB" in Path(outputs.path("progress", "inline_totals", "offsets", "1")).read_text()
     assert spark.conf.get(STATE_STORE, None) is None
