@@ -10,7 +10,6 @@ bucket is spread over several, and what they hold of it is then compared across
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
