@@ -8,15 +8,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthbook.llm.arrays import flat, mix, spanning_links
 from monthbook.llm.components import with_component
 from monthbook.llm.corpus import Batches, map_batches, stored
-from monthbook.operators.joins import join_matching_nulls
+from monthbook.operators.joins import join_matching_nulls, with_group_totals
 
 _ELEMENTS_AT_ONCE = 4096
+_ELEMENTS_PER_SIDE = 1 << 19
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -59,48 +61,79 @@ def collisions(sets: DataFrame) -> DataFrame:
 
 
 def similarity_classes(members: DataFrame, sets: DataFrame, threshold: float, tile_size: int = 256) -> DataFrame:
-    """Each ``node`` of the sets with its ``component`` under the colliding pairs whose Jaccard similarity is enough.
+    """Each ``node`` of the sets with its ``component`` under the pairs whose Jaccard similarity reaches the threshold.
 
-    ``members`` are the :func:`collisions`, and ``sets`` has the distinct ``elements`` of each of their nodes. Members are
-    first compared with their pivot only, which settles a bucket of copies in linear time. Whatever then lies outside the
-    largest class of its bucket is compared with all other members, so no link is lost.
+    ``members`` are the :func:`collisions`, and ``sets`` has the distinct ``elements`` of each of their nodes. Members
+    are first compared with their pivot only, which settles a bucket of copies in linear time. The members of buckets
+    that still hold several classes are then searched exactly, so no link between colliding sets is lost.
     """
-    to_pivots = members.where("node != pivot").selectExpr("node AS a", "pivot AS b").distinct()
+    others = members.where("node != pivot")
     links = (
-        to_pivots.join(sets.selectExpr("node AS a", "elements AS ours"), "a")
+        others.selectExpr("node AS a", "pivot AS b")
+        .distinct()
+        .join(sets.selectExpr("node AS a", "elements AS ours"), "a")
         .join(sets.selectExpr("node AS b", "elements AS theirs"), "b")
         .where(F.expr("size(array_intersect(ours, theirs)) / size(array_union(ours, theirs))") >= threshold)
     )
     classes = stored(with_component(sets.select("node"), "node", links.select("a", "b")))
-    tiles = stored(_tiles(stored(members.where("node != pivot").join(classes, "node")), tile_size))
-    seats = tiles.selectExpr("tile", "outsiders", "explode(array_union(outsiders, others)) AS node")
-    seats = seats.selectExpr("tile", "node", "array_contains(outsiders, node) AS outsider")
-    filled = seats.join(sets.join(classes, "node"), "node")
-    work = filled.groupBy("tile").agg(F.collect_list(F.struct("outsider", "component", "elements")).alias("members"))
+    mixed = others.join(classes, "node").groupBy("bucket").agg(F.expr("min(component) != max(component) AS mixed"))
+    in_mixed = join_matching_nulls(others, mixed.where("mixed"), ["bucket"]).select("node").distinct()
+    unsettled = stored(sets.join(classes, "node").join(in_mixed, "node"))
+
+    tiles = stored(_tiles(stored(_rarest_elements(unsettled, threshold)), tile_size))
+    seats = tiles.selectExpr("tile", "askers", "explode(array_union(askers, others)) AS node")
+    filled = seats.selectExpr("tile", "node", "array_contains(askers, node) AS asks").join(unsettled, "node")
+    work = filled.groupBy("tile").agg(F.collect_list(F.struct("asks", "component", "elements")).alias("members"))
     more_links = map_batches(work.select("members"), partial(_compare_tiles, threshold=threshold), "a long, b long")
-    return with_component(classes, "component", more_links)
+    return with_component(classes, "component", more_links).select("node", "component")
+
+
+def _rarest_elements(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set with each ``element`` of its prefix in the order of rarity (Xiao and others, 2008).
+
+    Two similar sets have a common element in their prefixes, and in the smaller set it is among the few that ``lead``.
+    Variants of one template, which crowd a bucket without being similar, thus part by what they fill in.
+    """
+    each = sets.select("node", "component", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    rarer = F.row_number().over(Window.partitionBy("node").orderBy("uses", "element")) - 1
+    return (
+        with_group_totals(each, ["element"], F.count("*").alias("uses"))
+        .withColumn("share_before", rarer / F.col("size") - _ROUNDING)
+        .where((F.col("share_before") <= 1 - threshold) & (F.col("uses") > 1))
+        .withColumn("lead", F.col("share_before") <= (1 - threshold) / (1 + threshold))
+        .select("element", "node", "component", "size", "lead")
+    )
 
 
 def _tiles(members: DataFrame, size: int) -> DataFrame:
-    """Cut the comparisons of each bucket's ``outsiders`` with its ``others`` into tiles of about ``size`` by ``size``."""
-    by_class = members.groupBy("bucket", "component").count()
-    divided = by_class.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / size).alias("rows"),
-        F.ceil(F.sum("count") / size).alias("columns"),
+    """Cut the comparisons among the sets of each element into tiles of about ``size`` ``askers`` by as many ``others``.
+
+    Every pair that matters has one set in which the element leads, and one outside the largest class. Whichever kind
+    is rarer asks. Tiles of very large sets hold fewer of them.
+    """
+    by_class = members.groupBy("element", "component").agg(
+        F.count("*").alias("sets"), F.count_if("lead").alias("leaders"), F.max("size").alias("size")
+    )
+    groups = by_class.groupBy("element").agg(
+        F.max(F.struct("sets", "component"))["component"].alias("largest"),
+        F.expr("sum(sets) - max(sets) AS outsiders"),
+        F.sum("leaders").alias("leaders"),
+        F.sum("sets").alias("sets"),
+        F.expr(f"least({size}, ceil({_ELEMENTS_PER_SIDE} / max(size))) AS side"),
     )
-    members = join_matching_nulls(members, divided.where("rows > 0"), ["bucket"])
-    in_each_row = "transform(sequence(0, rows - 1), row -> (row AS row, pmod(node, columns) AS column, false AS outsider))"
-    in_each_column = "transform(sequence(0, columns - 1), at -> (pmod(node, rows) AS row, at AS column, true AS outsider))"
-    places = f"inline(concat({in_each_row}, IF(component = largest, array(), {in_each_column})))"
+    grid = {"rows": F.expr("ceil(least(outsiders, leaders) / side)"), "columns": F.expr("ceil(sets / side)")}
+    members = join_matching_nulls(members, groups.withColumns(grid).where("rows > 0"), ["element"])
+    in_each_row = "transform(sequence(0, rows - 1), at -> (at AS row, pmod(node, columns) AS column, false AS asks))"
+    in_each_column = "transform(sequence(0, columns - 1), at -> (pmod(node, rows) AS row, at AS column, true AS asks))"
+    asks = "IF(leaders < outsiders, lead, component != largest)"
     return (
-        members.selectExpr("bucket", "node", places)
-        .groupBy("bucket", "row", "column")
+        members.selectExpr("element", "node", f"inline(concat({in_each_row}, IF({asks}, {in_each_column}, array())))")
+        .groupBy("element", "row", "column")
         .agg(
-            F.expr("sort_array(collect_list(node) FILTER (WHERE outsider)) AS outsiders"),
-            F.expr("sort_array(collect_list(node) FILTER (WHERE NOT outsider)) AS others"),
+            F.expr("sort_array(collect_list(node) FILTER (WHERE asks)) AS askers"),
+            F.expr("sort_array(collect_list(node) FILTER (WHERE NOT asks)) AS others"),
         )
-        .select("outsiders", "others")
+        .select("askers", "others")
         .distinct()
         .withColumn("tile", F.monotonically_increasing_id())
     )
@@ -114,17 +147,17 @@ def _compare_tiles(batches: Batches, threshold: float) -> Batches:
 
 def _compare_tile(members: pa.StructArray, threshold: float) -> pa.RecordBatch:
     """Links between the components of similar members. A product of incidence matrices counts the common elements."""
-    outsiders = np.flatnonzero(members.field("outsider").to_numpy(zero_copy_only=False))
+    askers = np.flatnonzero(members.field("asks").to_numpy(zero_copy_only=False))
     elements, bounds = flat(members.field("elements"))
     sizes, components = np.diff(bounds), members.field("component").to_numpy()
     _, columns, counts = np.unique(elements.to_numpy(), return_inverse=True, return_counts=True)
     shared = counts[columns] > 1
     rows, columns = np.repeat(np.arange(len(sizes)), sizes)[shared], np.cumsum(counts > 1)[columns[shared]] - 1
-    common, width = np.zeros((len(outsiders), len(sizes))), np.count_nonzero(counts > 1)
+    common, width = np.zeros((len(askers), len(sizes))), np.count_nonzero(counts > 1)
     for start in range(0, width, _ELEMENTS_AT_ONCE):
         incidence = np.zeros((len(sizes), min(_ELEMENTS_AT_ONCE, width - start)), np.float32)
         inside = (start <= columns) & (columns < start + _ELEMENTS_AT_ONCE)
         incidence[rows[inside], columns[inside] - start] = 1
-        common += incidence[outsiders] @ incidence.T
-    a, b = np.nonzero(common / (sizes[outsiders, None] + sizes - common) >= threshold)
-    return spanning_links(components[outsiders[a]], components[b])
+        common += incidence[askers] @ incidence.T
+    a, b = np.nonzero(common / (sizes[askers, None] + sizes - common) >= threshold)
+    return spanning_links(components[askers[a]], components[b])
