@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthbook.llm.corpus import stored, texts_of
+from monthbook.llm.corpus import per_document, stored, texts_of
 from monthbook.operators.joins import join_matching_nulls, with_group_totals
 
 # Spark's increasing ids hold the partition above this many bits of row number.
@@ -39,7 +39,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
         raise ValueError("a run has at least one line")
     texts = texts_of(docs)
     copies = _later_copies(line_suffix_array(texts, min_lines), min_lines)
-    return _delete(texts.join(stored(_blocks(copies)), "doc_id", "left"), min_chars)
+    return _delete(texts.join(per_document(_blocks(copies)), "doc_id", "left"), min_chars)
 
 
 def line_suffix_array(texts: DataFrame, min_lines: int = 1) -> DataFrame:
