@@ -43,6 +43,7 @@ _CANDIDATE = (
     r"(?:[+(]?[0-9][0-9 ().-]{4,30}[0-9](?![\w@/]|[.-]\w)|(?=[\w.@+/-]*[0-9@])\w[\w.@+/-]{4,}\w)"
 )
 _CONTEXT_CHARS = 60
+_CUE_SLOTS = 1 << 22
 _WORD = r"\p{L}+"
 _PATTERN = ["side", "cue"]
 
@@ -141,7 +142,10 @@ def _pattern_graph(texts: DataFrame, mentions: DataFrame, trust: Bootstrap) -> D
 
     words = texts.select(_words("text").alias("words")).select("words", F.posexplode_outer("words"))
     phrases = words.selectExpr("stack(2, col, concat(col, ' ', get(words, pos + 1))) AS cue")
-    uses = phrases.join(patterns, "cue", "left_semi").groupBy("cue").agg(F.count("*").alias("uses"))
+    # However many patterns there are, they fill a bounded set of slots, which drops most phrases before any shuffle.
+    slot = F.pmod(F.xxhash64("cue"), F.lit(_CUE_SLOTS)).alias("slot")
+    likely = phrases.select("cue", slot).join(F.broadcast(patterns.select(slot).distinct()), "slot", "left_semi")
+    uses = likely.groupBy("cue").agg(F.count("*").alias("uses"))
     specific = patterns.join(uses, "cue").where(F.col("beside") >= trust.min_specificity * F.col("uses"))
     return stored(join_matching_nulls(edges, specific, _PATTERN).select(*_PATTERN, "value", "values"))
 
