@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from monthbook.llm.corpus import per_document, stored, texts_of
@@ -29,7 +29,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
     very short lines coincide by chance. Lines end at line feeds and compare exactly, by a 64-bit hash.
 
     Returns ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and the ``removed`` blocks. A block has the
-    line numbers ``start`` (from 0) and exclusive ``stop``, and the ``source_doc_id`` in which its opening run came first.
+    line numbers ``start`` (from 0) and exclusive ``stop``, and the ``source_doc_id`` that had its opening run first.
 
     Repeats within a document count too. Of equal texts, that with the smallest id stays and the others become empty. A
     null or empty text is one empty line, and long texts are read whole. Rows without an id, repeated ids, other columns
@@ -53,7 +53,7 @@ def line_suffix_array(texts: DataFrame, min_lines: int = 1) -> DataFrame:
 
 
 def _stretches(texts: DataFrame, min_lines: int) -> DataFrame:
-    """Repeated lines with their ``line_id``, the ``previous_id``, and the lines ``first`` to ``stop`` of the stretch."""
+    """Repeated lines with their ``line_id``, the ``previous_id``, and their stretch from ``first`` up to ``stop``."""
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     lines = stored(split.select("doc_id", "line", F.xxhash64("content").alias("line_id")))
     repeated = lines.groupBy("line_id").count().where("count > 1").select("line_id")
@@ -112,7 +112,8 @@ def _common_prefixes(suffixes: DataFrame, lines: DataFrame) -> DataFrame:
     ids = lines.groupBy("doc_id", "first").agg(F.expr("sort_array(collect_list(struct(line, line_id))).line_id AS ids"))
     compared = (
         to_compare.join(ids.toDF("other_doc_id", "other_first", "other_ids"), ["other_doc_id", "other_first"])
-        .selectExpr("doc_id", "first", "line", "limit", "slice(other_ids, other_line - other_first + 1, limit) AS theirs")
+        .withColumn("theirs", F.expr("slice(other_ids, other_line - other_first + 1, limit)"))
+        .select("doc_id", "first", "line", "limit", "theirs")
         .join(ids, ["doc_id", "first"])
         .withColumn("equal", F.expr("zip_with(slice(ids, line - first + 1, limit), theirs, (a, b) -> a = b)"))
         .selectExpr("doc_id", "line", "line + int(array_position(array_append(equal, false), false)) - 1 AS reach")
@@ -172,5 +173,5 @@ def _with_earlier_maximum(suffixes: DataFrame, value: Column, name: str) -> Data
     return rows.join(F.broadcast(maxima), "part")
 
 
-def _along_document():
+def _along_document() -> WindowSpec:
     return Window.partitionBy("doc_id").orderBy("line")

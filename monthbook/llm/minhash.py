@@ -30,7 +30,7 @@ class Banding:
 
     @classmethod
     def tuned(cls, threshold: float, recall: float, max_hashes: int = 64) -> Banding:
-        """The banding with the fewest chance collisions that finds a pair at the threshold with the given probability."""
+        """The banding with the fewest chance collisions that finds the given share of the pairs at the threshold."""
         for rows in range(max_hashes, 0, -1):
             for bands in range(1, max_hashes // rows + 1):
                 if cls(bands, rows).collision_chance(threshold) >= recall:
@@ -54,7 +54,7 @@ class Banding:
 
 
 def collisions(sets: DataFrame) -> DataFrame:
-    """Each ``node`` in each of its ``buckets`` that it does not have to itself, with the bucket's least as ``pivot``."""
+    """Each ``node`` in each of its ``buckets`` that it shares, with the bucket's least node as ``pivot``."""
     members = sets.select("node", F.explode("buckets").alias("bucket"))
     spans = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     return stored(members.join(stored(spans.where("pivot != last").drop("last")), "bucket"))

@@ -68,8 +68,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, trust: B
     column ``value``.
 
     A null or empty text has no spans, and a long one is read whole. Copies of a text all get its spans, but a repeated
-    identifier supports a pattern only once. Rows without an id, repeated ids, other columns and empty tables are treated
-    as :mod:`monthbook.llm` says.
+    identifier supports a pattern only once. Rows without an id, repeated ids, other columns and empty tables are
+    treated as :mod:`monthbook.llm` says.
     """
     texts = texts_of(docs)
     mentions = stored(_mentions(texts))
@@ -103,7 +103,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
             "kind",
             f"""inline(transform(matches, (value, place) -> named_struct(
                     'place', place, 'value', value, 'advance', length(gaps[place]) + length(value),
-                    'before', right(gaps[place], {_CONTEXT_CHARS}), 'after', left(gaps[place + 1], {_CONTEXT_CHARS}))))""",
+                    'before', right(gaps[place], {_CONTEXT_CHARS}),
+                    'after', left(gaps[place + 1], {_CONTEXT_CHARS}))))""",
         )
         .repartition("doc_id")
         .withColumn("stop", F.sum("advance").over(Window.partitionBy("doc_id", "kind").orderBy("place")))
