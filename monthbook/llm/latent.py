@@ -100,12 +100,20 @@ def randomised_svd(passages: DataFrame, idf: np.ndarray, rank: int) -> tuple[np.
     """
     product = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(_POWER_ITERATIONS + 1):
-        basis = np.linalg.qr(product).Q
+        basis = _orthonormal(product)
         product = _times_gram_matrix(passages, idf, basis)
     squares, rotation = np.linalg.eigh(basis.T @ product)
     return np.sqrt(np.maximum(squares[::-1][:rank], 0)), basis @ rotation[:, ::-1][:, :rank]
 
 
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of the columns, padded with zeros. This takes far less memory than a QR decomposition."""
+    stripes = (stripe.astype(np.float64) for stripe in np.split(columns, TERMS // _TERMS_PER_STRIPE))
+    squares, rotation = np.linalg.eigh(sum(stripe.T @ stripe for stripe in stripes))
+    lengths = np.sqrt(np.where(squares > 1e-10 * squares[-1], squares, np.inf))
+    return columns @ (rotation / lengths).astype(np.float32)
+
+
 def _block_frequencies(texts: DataFrame) -> np.ndarray:
     """The number of blocks that have each term. Entry 0 is the number of all blocks."""
 
