@@ -12,11 +12,12 @@ import math
 import operator
 import string
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthbook.llm.arrays import text_slices
@@ -33,6 +34,7 @@ SIGNALS = (*_CHARACTER_CLASSES, "stutter", "repeated_words", "commonest_word", "
 
 _CLASS_OF_BYTE = np.array([[chr(byte) in members for byte in range(256)] for members in _CHARACTER_CLASSES.values()])
 _PRIOR_ROUNDS = 3
+_PRIOR_BINS = 200
 _STEPS = 400
 _LEARNING_RATE = 0.08
 
@@ -45,20 +47,24 @@ class QualityModel:
     bias: float
     prior: float
 
+    def margin(self) -> Column:
+        """The log-odds that a row of signals is good."""
+        return sum((F.col(name) * weight for name, weight in zip(SIGNALS, self.weights)), F.lit(self.bias))
+
     def score(self, signals: DataFrame, threshold: float = 0.7) -> DataFrame:
         """``doc_id``, a ``score`` from 0 to 1, and ``predicted``, which is 1 from the threshold on."""
-        margin = sum((F.col(name) * weight for name, weight in zip(SIGNALS, self.weights)), F.lit(self.bias))
-        scored = signals.select("doc_id", F.when(F.col("words") > 0, (1 + F.tanh(margin / 2)) / 2).alias("score"))
+        score = F.when(F.col("words") > 0, (1 + F.tanh(self.margin() / 2)) / 2)
+        scored = signals.select("doc_id", score.alias("score"))
         return scored.fillna({"score": 0.0}).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = 0.7, sample_rows: int = 100_000) -> DataFrame:
     """Learn from the documents whose ``doc_id`` is ``trusted``, and give each document ``score`` and ``predicted``.
 
-    The model is fitted on at most ``sample_rows`` trusted documents and as many of the corpus. All texts are scored
-    whole, from their content alone, so equal texts score alike. A null, empty or blank text scores 0. Without any
-    trusted document nothing speaks against the others, and they score 1. Rows without an id, repeated ids, other
-    columns and empty tables are treated as :mod:`monthbook.llm` says.
+    The weights are fitted on at most ``sample_rows`` trusted documents and as many of the corpus, while the class prior
+    is measured over all. Texts are scored whole, from their content alone, so equal texts score alike. A null, empty or
+    blank text scores 0. Without any trusted document nothing speaks against the others, and they score 1. Rows without
+    an id, repeated ids, other columns and empty tables are treated as :mod:`monthbook.llm` says.
     """
     signals = stored(text_signals(docs))
     return fit_quality(signals, trusted, sample_rows).score(signals, threshold)
@@ -78,40 +84,76 @@ def text_signals(docs: DataFrame) -> DataFrame:
 def fit_quality(
     signals: DataFrame, trusted: DataFrame, sample_rows: int = 100_000, prior: float | None = None
 ) -> QualityModel:
-    """Fit a model on samples of at most ``sample_rows`` rows. The class prior is estimated unless it is given."""
-
-    def sample(rows: DataFrame) -> np.ndarray:
-        drawn = hashed_sample(rows.where("words > 0"), "doc_id", sample_rows)
-        return np.column_stack([column.to_numpy() for column in drawn.select(*SIGNALS).toArrow().columns])
+    """Fit a model's weights on at most ``sample_rows`` trusted rows and as many unlabelled ones.
 
-    positive, unlabelled = sample(signals.join(trusted.select("doc_id"), "doc_id", "left_semi")), sample(signals)
+    The mean and spread of the signals are measured over all rows, and so is the class prior unless it is given.
+    """
+    marks = trusted.selectExpr("doc_id", "true AS trusted").distinct()
+    halves = signals.where("words > 0").selectExpr("doc_id", *SIGNALS, "xxhash64(doc_id) & 1 AS half")
+    corpus = stored(halves.join(marks, "doc_id", "left"))
+    positive = hashed_sample(corpus.where("trusted"), "doc_id", sample_rows).toArrow()
     if not len(positive):
         return QualityModel((0.0,) * len(SIGNALS), math.inf, 1.0)
-    centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
-    positive, unlabelled = (np.column_stack([(x - centre) / scale, np.ones(len(x))]) for x in (positive, unlabelled))
-    prior = estimate_prior(positive, unlabelled) if prior is None else prior
-    *weights, bias = minimise_risk(positive, unlabelled, prior)
-    return QualityModel(tuple((weights / scale).tolist()), float(bias - centre / scale @ weights), prior)
+    moments = corpus.agg(F.array(*map(F.avg, SIGNALS)), F.array(*map(F.stddev_pop, SIGNALS))).first()
+    # Rounding hides the order in which the partitions were added up.
+    centre, spread = np.round(moments, 6)
+    sample = _Sample(positive, hashed_sample(corpus, "doc_id", sample_rows).toArrow(), centre, spread + 1e-3)
+    return sample.fit(_estimate_prior(corpus, sample) if prior is None else prior)
+
+
+@dataclass(frozen=True)
+class _Sample:
+    """The rows to learn from, and what brings their signals to a common scale."""
+
+    positive: pa.Table
+    unlabelled: pa.Table
+    centre: np.ndarray
+    scale: np.ndarray
 
+    def fit(self, prior: float) -> QualityModel:
+        scaled = ((_matrix(rows) - self.centre) / self.scale for rows in (self.positive, self.unlabelled))
+        *weights, bias = minimise_risk(*(np.column_stack([rows, np.ones(len(rows))]) for rows in scaled), prior)
+        weights = weights / self.scale
+        return QualityModel(tuple(weights.tolist()), float(bias - self.centre @ weights), prior)
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of good documents among the unlabelled, by best-bin estimation (Garg and others, 2021).
+    def without(self, half: int) -> _Sample:
+        """The rows outside one half of the corpus, or all of them if that would leave nothing to learn from."""
+        positive, unlabelled = (rows.filter(pc.field("half") != half) for rows in (self.positive, self.unlabelled))
+        return replace(self, positive=positive, unlabelled=unlabelled) if len(positive) and len(unlabelled) else self
 
-    Above a score that only good documents reach lies the same share of the trusted and of the unlabelled good ones.
-    The ratio of both shares is taken at the score where its upper confidence bound is lowest. Scores need a prior
-    themselves, so both are improved in turn: the scores on one half of the rows, and the prior on the other.
+
+def _estimate_prior(corpus: DataFrame, sample: _Sample) -> float:
+    """The share of good documents in the corpus, by best-bin estimation (Garg and others, 2021).
+
+    Above a score that only good documents reach lies the same share of the trusted and of all good ones. The ratio of
+    both shares is taken at the score where its upper confidence bound is lowest. Scores need a prior themselves, so
+    both are improved in turn. Each half of the corpus is scored by what was learned from the other.
     """
-    samples, prior = [rows[len(rows) // 2 :] for rows in (positive, unlabelled)], 0.5
-    doubt = sum(math.sqrt(math.log(40) / (2 * len(rows))) for rows in samples)
+    prior = 0.5
     for _ in range(_PRIOR_ROUNDS):
-        weights = minimise_risk(*(rows[: (len(rows) + 1) // 2] for rows in (positive, unlabelled)), prior)
-        scores = [np.sort(rows @ weights) for rows in samples]
-        positive_share, unlabelled_share = (1 - np.searchsorted(own, scores[0]) / len(own) for own in scores)
-        best = np.argmin((unlabelled_share + doubt) / positive_share)
-        prior = float(min(unlabelled_share[best] / positive_share[best], 1.0))
+        first, second = (_binned(corpus.where(F.col("half") == half), sample.without(half), prior) for half in (0, 1))
+        bins = first.union(second).groupBy("bin").agg(F.count("trusted"), F.count("*")).collect()
+        above = np.cumsum([counts for _, *counts in sorted(bins, reverse=True)], axis=0)
+        trusted_share, corpus_share = (above[above[:, 0] > 0] / above[-1]).T
+        doubt = np.sqrt(math.log(40) / (2 * above[-1])).sum()
+        best = np.argmin((corpus_share + doubt) / trusted_share)
+        prior = float(min(corpus_share[best] / trusted_share[best], 1.0))
     return prior
 
 
+def _binned(rows: DataFrame, sample: _Sample, prior: float) -> DataFrame:
+    """Whether each row is ``trusted``, and the ``bin`` of its score. Bins hold equally many of the trusted sample."""
+    model = sample.fit(prior)
+    cuts = np.quantile(_matrix(sample.positive) @ model.weights + model.bias, np.arange(_PRIOR_BINS) / _PRIOR_BINS)
+    # As the argument of a function the margin is computed once for a row, and not again for each cut.
+    reached = F.transform(F.array(model.margin()), lambda margin: F.filter(F.lit(cuts), lambda cut: cut <= margin))
+    return rows.select("trusted", F.size(reached[0]).alias("bin"))
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy() for name in SIGNALS])
+
+
 def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
     """Linear weights with low non-negative risk under the sigmoid loss, by Adam with a step that shrinks to nothing."""
     weights, momentum, energy = np.zeros((3, positive.shape[1]))

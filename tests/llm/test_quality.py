@@ -11,20 +11,38 @@ import pyarrow.parquet as pq
 import pytest
 
 from monthbook.llm import queries
-from monthbook.llm.quality import estimate_prior, minimise_risk, score_quality
+from monthbook.llm.corpus import hashed_sample
+from monthbook.llm.quality import SIGNALS, fit_quality, score_quality
 from tests.llm.texts import by_id, prose, sample
-from tests.support import sample_tables
+from tests.support import sample_tables, values
+
+
+def signals_of(spark, good: np.ndarray):
+    """Made-up signals, two of which tell good rows from bad ones."""
+    telling = np.random.default_rng(1).standard_normal((2, len(good))) + np.where(good, 2, -2)
+    columns = dict.fromkeys(SIGNALS, np.ones(len(good))) | dict(zip(SIGNALS, telling))
+    return spark.createDataFrame(pa.table({"doc_id": np.arange(len(good)), **columns}))
 
 
 @pytest.mark.parametrize("prior", [0.3, 0.6, 0.9])
-def test_the_prior_and_the_classes_of_a_mixture_are_recovered(prior):
-    draw = np.random.default_rng(0)
-    good = np.concatenate([np.ones(3000, bool), draw.random(6000) < prior])
-    rows = np.column_stack([draw.standard_normal((9000, 2)) + np.where(good, 2, -2)[:, None], np.ones(9000)])
-    positive, unlabelled = rows[:3000], rows[3000:]
-    estimate = estimate_prior(positive, unlabelled)
-    assert estimate == pytest.approx(prior, abs=0.03)
-    assert np.mean((unlabelled @ minimise_risk(positive, unlabelled, estimate) > 0) == good[3000:]) > 0.97
+def test_the_prior_and_the_classes_of_a_mixture_are_recovered(spark, frame, prior):
+    good = np.random.default_rng(0).random(9000) < prior
+    signals = signals_of(spark, good)
+    model = fit_quality(signals, frame("doc_id long", *np.flatnonzero(good)[::2].tolist()))
+    assert model.prior == pytest.approx(prior, abs=0.03)
+    assert np.mean([row.predicted == good[row.doc_id] for row in model.score(signals, 0.5).collect()]) > 0.97
+
+
+def test_the_prior_counts_documents_outside_the_sample(spark, frame):
+    good = np.random.default_rng(0).random(9000) < 0.8
+    drawn = values(hashed_sample(spark.range(9000), "id", 300))
+    good[drawn] = np.arange(300) % 2
+    trusted = frame("doc_id long", *np.flatnonzero(good)[::2].tolist())
+    assert fit_quality(signals_of(spark, good), trusted, sample_rows=300).prior == pytest.approx(good.mean(), abs=0.03)
+
+
+def test_a_single_trusted_document_is_enough(docs, frame):
+    assert 0 <= score_quality(docs({1: "some words"}), frame("doc_id long", 1)).first().score <= 1
 
 
 def test_junk_is_learned_without_an_example_of_it(docs, frame):
