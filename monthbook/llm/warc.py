@@ -1,7 +1,8 @@
 """Web archives in the WARC 1.1 format, written and read through an index.
 
-Every record is a gzip member of its own, and writing notes its file, offset, length, URL and payload digest. Readers
-choose records in that index. Their byte ranges are sorted, and neighbouring ones are fetched with one read.
+Every record is a gzip member of its own, and writing notes its file, offset, length, URL and payload digest. Archives
+from elsewhere get the same index by one scan. Readers choose records in the index. Their byte ranges are sorted, and
+neighbouring ones are fetched with one read.
 
 Each task attempt writes files under new names, and only the index that Spark commits says which files count. What a
 lost executor leaves behind is never read. The folder must be on a file system that both Spark and PyArrow can reach.
@@ -9,19 +10,17 @@ lost executor leaves behind is never read. The folder must be on a file system t
 
 from __future__ import annotations
 
-import base64
 import gzip
-import hashlib
 import math
 import os
-import string
 import uuid
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import batched, chain, groupby
 from operator import itemgetter
-from urllib.parse import quote, urlsplit
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthbook.llm.corpus import Batches, map_batches, one_row_per_key, stored
+from monthbook.llm.warc_records import format_record, gzip_members, parse_record
 from monthbook.operators.joins import join_matching_nulls
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -37,7 +37,6 @@ _ARROW_TYPES = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()
 _NAMING = "page_id long, url string, record_type string, payload_digest string"
 _INDEX = f"{_NAMING}, file string, offset long, length long"
 _RECORDS = f"{_NAMING}, payload_bytes long, refers_to long, payload binary"
-_BLANK_LINE = b"\r\n\r\n"
 _ROWS_AT_ONCE = 256
 _READ_BYTES = 4 << 20
 _TASK_BYTES = 128 << 20
@@ -59,13 +58,19 @@ def write_warc(
     payloads = one_row_per_key(columns, "page_id").selectExpr("page_id", "url", "binary(html) AS payload")
     planned = payloads.join(_revisits(payloads, min_revisit_bytes), "page_id", "left")
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return _store_index(planned, partial(_write_files, folder=folder, date=date, file_bytes=file_bytes), folder)
 
-    def write(batches: Batches) -> Batches:
-        for entries in batched(_write_files(_rows(batches), folder, date, file_bytes), _ROWS_AT_ONCE):
-            yield _batch(entries, _INDEX)
 
-    map_batches(planned, write, _INDEX).write.parquet(f"{folder}/index")
-    return read_index(pages.sparkSession, folder)
+def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the files ``archives/*.warc.gz`` of a folder that has no index yet, such as a crawler's, and return it.
+
+    Records of every type are indexed. The payload is the body of an HTTP message as it was sent, or else the record's
+    whole block. Each file is streamed by one task. One that is damaged, cut short or not compressed record by record is
+    an error that names it. Without any file the index is empty.
+    """
+    files = spark.read.format("binaryFile").load(f"{folder}/archives", pathGlobFilter="*.warc.gz")
+    names = files.select(F.substring_index("path", "/", -1).alias("file"))
+    return _store_index(names, partial(_scan_files, folder=folder), folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +82,8 @@ def read_warc(selected: DataFrame, folder: str, max_gap: int = 64 << 10) -> Data
     """Read the records that rows of the index name. Ranges up to ``max_gap`` bytes apart are fetched together.
 
     ``page_id``, ``url``, ``record_type``, ``payload_digest``, ``payload_bytes``, ``refers_to`` and ``payload`` all come
-    from the archive. A revisit has the size and digest of its response's payload, and a null payload. A damaged record
-    is an error.
+    from the archive. A revisit has the size and digest of its response's payload, and a null payload. Records that
+    another program wrote have no page ids. A damaged record is an error.
     """
     places = selected.select("file", "offset", "length")
     total = places.agg(F.sum("length")).first()[0] or 0
@@ -108,6 +113,15 @@ def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
     return stored(copies.where("page_id != original.page_id").select("page_id", "original"))
 
 
+def _store_index(rows: DataFrame, entries_of: Callable[[Iterator[dict]], Iterator[dict]], folder: str) -> DataFrame:
+    def index(batches: Batches) -> Batches:
+        for entries in batched(entries_of(_rows(batches)), _ROWS_AT_ONCE):
+            yield _batch(entries, _INDEX)
+
+    map_batches(rows, index, _INDEX).write.parquet(f"{folder}/index")
+    return read_index(rows.sparkSession, folder)
+
+
 def _write_files(pages: Iterator[dict], folder: str, date: str, file_bytes: int) -> Iterator[dict]:
     system, path = _locate(folder)
     for first in pages:
@@ -115,7 +129,7 @@ def _write_files(pages: Iterator[dict], folder: str, date: str, file_bytes: int)
         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
         with system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20) as stream:
             for page in chain([first], pages):
-                entry, record = _format_record(page, date)
+                entry, record = format_record(page, date)
                 length = stream.write(gzip.compress(record, compresslevel=3, mtime=0))
                 yield entry | {"file": name, "offset": offset, "length": length}
                 offset += length
@@ -123,6 +137,17 @@ def _write_files(pages: Iterator[dict], folder: str, date: str, file_bytes: int)
                     break
 
 
+def _scan_files(files: Iterator[dict], folder: str) -> Iterator[dict]:
+    system, path = _locate(folder)
+    for name in map(itemgetter("file"), files):
+        with system.open_input_stream(f"{path}/{name}", compression=None, buffer_size=_READ_BYTES) as archive:
+            try:
+                for offset, length, record in gzip_members(archive):
+                    yield parse_record(record) | {"payload": None, "file": name, "offset": offset, "length": length}
+            except (EOFError, ValueError, zlib.error) as error:
+                raise ValueError(f"{name} cannot be indexed: {error}") from error
+
+
 def _read_files(batches: Batches, folder: str, max_gap: int) -> Batches:
     system, path = _locate(folder)
     for name, entries in groupby(_rows(batches), itemgetter("file")):
@@ -132,72 +157,7 @@ def _read_files(batches: Batches, folder: str, max_gap: int) -> Batches:
                 first = read[0][0]
                 data = archive.read_at(read[-1][1] - first, first)
                 members = (data[start - first : stop - first] for start, stop in read)
-                yield _batch((_parse_record(gzip.decompress(member)) for member in members), _RECORDS)
-
-
-def _format_record(page: dict, date: str) -> tuple[dict, bytes]:
-    """What the index says of a page, and its record."""
-    payload, original = page["payload"], page["original"]
-    kind, url, digest = "revisit" if original else "response", _target(page["url"]), _digest(payload)
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}".encode()
-    block += _BLANK_LINE if original else _BLANK_LINE + payload
-    fields = {
-        "WARC-Type": kind,
-        "WARC-Record-ID": _record_id(page["page_id"], digest),
-        "WARC-Date": date,
-        "WARC-Target-URI": url,
-        "WARC-Payload-Digest": f"sha1:{digest}",
-        "Content-Type": "application/http; msgtype=response",
-        "Content-Length": len(block),
-    }
-    if original:
-        fields |= {
-            "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-            "WARC-Refers-To": _record_id(original["page_id"], digest),
-            "WARC-Refers-To-Target-URI": _target(original["url"]),
-            "WARC-Refers-To-Date": date,
-        }
-    head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items())]).encode()
-    entry = {"page_id": page["page_id"], "url": url, "record_type": kind, "payload_digest": digest}
-    return entry, head + _BLANK_LINE + block + _BLANK_LINE
-
-
-def _parse_record(record: bytes) -> dict:
-    fields, rest = _split_head(record)
-    http_fields, payload = _split_head(rest[: int(fields["Content-Length"])])
-    digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "revisit"
-    if not revisit and _digest(payload) != digest:
-        raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
-    return {
-        "page_id": _page_id(fields["WARC-Record-ID"]),
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "payload_digest": digest,
-        "payload_bytes": int(http_fields["Content-Length"]) if revisit else len(payload),
-        "refers_to": _page_id(fields["WARC-Refers-To"]) if revisit else None,
-        "payload": None if revisit else payload,
-    }
-
-
-def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, body = message.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), body
-
-
-def _record_id(page_id: int, digest: str) -> str:
-    return f"<urn:page:{page_id}:{digest}>"
-
-
-def _page_id(record_id: str) -> int:
-    return int(record_id.split(":")[2])
-
-
-def _target(url: str | None) -> str:
-    return quote(url, safe=string.punctuation) if url else "about:blank"
-
-
-def _digest(payload: bytes) -> str:
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+                yield _batch((parse_record(gzip.decompress(member)) for member in members), _RECORDS)
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:

@@ -5,12 +5,14 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import shutil
 
 import pytest
 from pyspark.errors import PythonException
 
 from monthbook.llm import queries
-from monthbook.llm.warc import coalesce_ranges, read_index, read_warc, write_warc
+from monthbook.llm.warc import coalesce_ranges, index_archives, read_index, read_warc, write_warc
+from monthbook.llm.warc_records import parse_record
 from tests.llm.texts import by_id, prose, sample
 from tests.support import bag, values
 
@@ -21,6 +23,12 @@ def digest_of(html: str | None) -> str:
     return base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
 
 
+def crawled(kind: str, block: bytes, *fields: str) -> bytes:
+    """A record as another program might write it."""
+    head = ["WARC/1.0", f"warc-type:{kind}", "WARC-Record-ID: <urn:uuid:0>", f"Content-Length: {len(block)}", *fields]
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
 def test_every_payload_comes_back_exactly(frame, tmp_path):
     pages = {5: "<p>é😀</p>", -2: "<p>é😀</p>", 3: None, 4: "", 6: "\r\n\r\nWARC/1.1\r\n\0", 7: prose(1, 900_000)}
     urls = [None, "", "http://a.example/é b\r\nWARC-Type: x", *["http://a.example/?q=%20"] * 3]
@@ -68,6 +76,51 @@ def test_only_selected_records_are_read_and_damage_is_an_error(spark, frame, tmp
         read_warc(index, str(tmp_path)).collect()
 
 
+def test_scanning_gives_the_index_that_writing_gave(spark, frame, tmp_path):
+    table = frame(PAGES, *((number, "<u>", prose(number % 7, 9 ** (number % 7))) for number in range(-2, 9)))
+    written = write_warc(table, str(tmp_path / "written"), file_bytes=2000)
+    shutil.copytree(tmp_path / "written" / "archives", tmp_path / "copied" / "archives")
+    assert bag(index_archives(spark, str(tmp_path / "copied"))) == bag(written)
+
+
+def test_archives_of_other_programs_are_indexed_and_read(spark, tmp_path):
+    url, body = "http://a.example/", "<p>a\r\n\r\nb</p>"
+    http = "Content-Type: application/http;msgtype=response", f"WARC-Target-URI: <{url}>"
+    records = [
+        crawled("warcinfo", b"software: made up"),
+        crawled("response", b"HTTP/1.0 200 OK\nX-Odd: \xe9\n folded\nno colon\n\n" + body.encode(), *http),
+        crawled("revisit", b"", *http, f"WARC-Payload-Digest: sha1:{digest_of(body)}", "WARC-Refers-To: <urn:uuid:0>"),
+    ]
+    (tmp_path / "archives").mkdir()
+    (tmp_path / "archives" / "crawl 100%.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "archives" / "notes.txt").write_text("no archive")
+    assert bag(read_warc(index_archives(spark, str(tmp_path)), str(tmp_path))) == bag(
+        [
+            (None, None, "warcinfo", digest_of("software: made up"), 17, None, b"software: made up"),
+            (None, url, "response", digest_of(body), len(body), None, body.encode()),
+            (None, url, "revisit", digest_of(body), None, None, None),
+        ]
+    )
+
+
+def test_a_file_that_is_cut_short_on_purpose_is_named(spark, tmp_path):
+    (tmp_path / "archives").mkdir()
+    (tmp_path / "archives" / "short.warc.gz").write_bytes(gzip.compress(crawled("resource", b"text"))[:-3])
+    with pytest.raises(PythonException, match="short.warc.gz cannot be indexed"):
+        index_archives(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("member", [b"", b"text", crawled("resource", b"text") * 2, crawled("resource", b"text")[:-6]])
+def test_a_member_must_be_exactly_one_record(member):
+    with pytest.raises(ValueError, match="not exactly one"):
+        parse_record(member)
+
+
+def test_a_folder_without_archives(spark, tmp_path):
+    (tmp_path / "archives").mkdir()
+    assert index_archives(spark, str(tmp_path)).collect() == []
+
+
 def test_near_ranges_share_a_read_of_bounded_size():
     spans = [(0, 10), (12, 20), (30, 40), (40, 70), (70, 200)]
     assert list(coalesce_ranges(spans, max_gap=2, max_bytes=50)) == [spans[:2], spans[2:4], spans[4:]]
