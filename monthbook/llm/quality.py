@@ -34,7 +34,7 @@ SIGNALS = (*_CHARACTER_CLASSES, "stutter", "repeated_words", "commonest_word", "
 
 _CLASS_OF_BYTE = np.array([[chr(byte) in members for byte in range(256)] for members in _CHARACTER_CLASSES.values()])
 _PRIOR_ROUNDS = 3
-_PRIOR_BINS = 200
+_PRIOR_BINS = 500
 _STEPS = 400
 _LEARNING_RATE = 0.08
 
@@ -142,12 +142,11 @@ def _estimate_prior(corpus: DataFrame, sample: _Sample) -> float:
 
 
 def _binned(rows: DataFrame, sample: _Sample, prior: float) -> DataFrame:
-    """Whether each row is ``trusted``, and the ``bin`` of its score. Bins hold equally many of the trusted sample."""
+    """Whether each row is ``trusted``, and the ``bin`` of its score. Bins span five deviations around trusted rows."""
     model = sample.fit(prior)
-    cuts = np.quantile(_matrix(sample.positive) @ model.weights + model.bias, np.arange(_PRIOR_BINS) / _PRIOR_BINS)
-    # As the argument of a function the margin is computed once for a row, and not again for each cut.
-    reached = F.transform(F.array(model.margin()), lambda margin: F.filter(F.lit(cuts), lambda cut: cut <= margin))
-    return rows.select("trusted", F.size(reached[0]).alias("bin"))
+    margins = _matrix(sample.positive) @ model.weights + model.bias
+    deviations = (model.margin() - float(margins.mean())) / (float(margins.std()) + 1e-6)
+    return rows.select("trusted", F.width_bucket(deviations, F.lit(-5.0), F.lit(5.0), _PRIOR_BINS).alias("bin"))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
