@@ -16,7 +16,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,34 +90,34 @@ def fit_quality(
     marks = trusted.selectExpr("doc_id", "true AS trusted").distinct()
     halves = signals.where("words > 0").selectExpr("doc_id", *SIGNALS, "xxhash64(doc_id) & 1 AS half")
     corpus = stored(halves.join(marks, "doc_id", "left"))
-    positive = hashed_sample(corpus.where("trusted"), "doc_id", sample_rows).toArrow()
+    positive = _draw(corpus.where("trusted"), sample_rows)
     if not len(positive):
         return QualityModel((0.0,) * len(SIGNALS), math.inf, 1.0)
     moments = corpus.agg(F.array(*map(F.avg, SIGNALS)), F.array(*map(F.stddev_pop, SIGNALS))).first()
     # Rounding hides the order in which the partitions were added up.
     centre, spread = np.round(moments, 6)
-    sample = _Sample(positive, hashed_sample(corpus, "doc_id", sample_rows).toArrow(), centre, spread + 1e-3)
+    sample = _Sample(positive, _draw(corpus, sample_rows), centre, spread + 1e-3)
     return sample.fit(_estimate_prior(corpus, sample) if prior is None else prior)
 
 
 @dataclass(frozen=True)
 class _Sample:
-    """The rows to learn from, and what brings their signals to a common scale."""
+    """The rows to learn from, as :func:`_draw` gives them, and what brings their signals to a common scale."""
 
-    positive: pa.Table
-    unlabelled: pa.Table
+    positive: np.ndarray
+    unlabelled: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
 
     def fit(self, prior: float) -> QualityModel:
-        scaled = ((_matrix(rows) - self.centre) / self.scale for rows in (self.positive, self.unlabelled))
+        scaled = ((rows[:, 1:] - self.centre) / self.scale for rows in (self.positive, self.unlabelled))
         *weights, bias = minimise_risk(*(np.column_stack([rows, np.ones(len(rows))]) for rows in scaled), prior)
         weights = weights / self.scale
         return QualityModel(tuple(weights.tolist()), float(bias - self.centre @ weights), prior)
 
     def without(self, half: int) -> _Sample:
         """The rows outside one half of the corpus, or all of them if that would leave nothing to learn from."""
-        positive, unlabelled = (rows.filter(pc.field("half") != half) for rows in (self.positive, self.unlabelled))
+        positive, unlabelled = (rows[rows[:, 0] != half] for rows in (self.positive, self.unlabelled))
         return replace(self, positive=positive, unlabelled=unlabelled) if len(positive) and len(unlabelled) else self
 
 
@@ -144,13 +143,15 @@ def _estimate_prior(corpus: DataFrame, sample: _Sample) -> float:
 def _binned(rows: DataFrame, sample: _Sample, prior: float) -> DataFrame:
     """Whether each row is ``trusted``, and the ``bin`` of its score. Bins span five deviations around trusted rows."""
     model = sample.fit(prior)
-    margins = _matrix(sample.positive) @ model.weights + model.bias
+    margins = sample.positive[:, 1:] @ model.weights + model.bias
     deviations = (model.margin() - float(margins.mean())) / (float(margins.std()) + 1e-6)
     return rows.select("trusted", F.width_bucket(deviations, F.lit(-5.0), F.lit(5.0), _PRIOR_BINS).alias("bin"))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return np.column_stack([rows[name].to_numpy() for name in SIGNALS])
+def _draw(rows: DataFrame, size: int) -> np.ndarray:
+    """At most so many rows, each with its half of the corpus and then its signals."""
+    drawn = hashed_sample(rows, "doc_id", size).selectExpr("tinyint(half)", *SIGNALS)
+    return np.column_stack([column.to_numpy() for column in drawn.toArrow().columns])
 
 
 def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
