@@ -26,7 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines and update ``n_chars``. A document that loses all its lines goes."""
+    """Delete later copies of lines and update ``n_chars``. A document that loses all its lines goes."""
     docs = one_row_per_key(docs, "doc_id")
     changes = per_document(remove_repeated_lines(docs).where("n_removed > 0"))
     renewed = {"text": changes["text"], "n_chars": F.length(changes["text"])}

@@ -22,7 +22,7 @@ from monthbook.operators.joins import join_matching_nulls, with_group_totals
 _ROW_BITS = 33
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """Delete the lines within a run of ``min_lines`` or more that also starts earlier, by document id and then line.
 
     Adjacent deleted lines form a block, and a block of fewer than ``min_chars`` characters stays, since a few blank or

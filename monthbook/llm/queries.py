@@ -108,7 +108,7 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the runs of lines that occurred before, and what it lost."""
+    """Each document without the lines that occurred before, and what it lost."""
     return line_dedup.remove_repeated_lines(read_table(spark, sf_dir, "documents"))
 
 

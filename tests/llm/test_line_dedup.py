@@ -8,13 +8,14 @@ from os.path import commonprefix
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from monthbook.llm import queries
 from monthbook.llm.line_dedup import line_suffix_array, remove_repeated_lines
 from tests.llm.texts import by_id, prose, sample
 from tests.support import plan_of, values
 
 
-def brute_force(texts: dict, min_lines: int = 2, min_chars: int = 50) -> dict[int, tuple[str, int]]:
+def brute_force(texts: dict, min_lines: int = 1, min_chars: int = 50) -> dict[int, tuple[str, int]]:
     """The remaining text and the number of removed lines of each document."""
     earlier, results = set(), {}
     for doc_id in sorted(texts):
@@ -48,7 +49,7 @@ def test_the_suffix_array_is_sorted_and_knows_its_common_prefixes(frame, many_pa
     assert [row.shared for row in rows] == [0, *(len(commonprefix(pair)) for pair in pairwise(suffixes))]
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 0), (3, 5)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 0), (2, 5), (3, 5)])
 def test_texts_of_few_lines_lose_exactly_their_repeats(docs, many_partitions, min_lines, min_chars):
     draw = random.Random(min_lines)
     texts = {
@@ -67,6 +68,16 @@ def test_odd_texts(docs, stored_plans):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*stored_plans, plan_of(result)]))
 
 
+def test_a_lone_long_line_and_a_copied_one_line_document_go(spark, docs, tmp_path):
+    line = prose(1, 60)
+    table = docs({1: line, 2: f"before\n{line}\nafter\nshort", 3: line, 4: "other\nshort"})
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {1: (line, 0), 2: ("before\nafter\nshort", 1), 3: ("", 1), 4: ("other\nshort", 0)}
+    assert outcome(queries.repeated_lines(spark, str(tmp_path))) == expected
+    kept = corpus_pipeline.drop_repeated_lines(spark, table, str(tmp_path))
+    assert dict(values(kept, "doc_id", "text")) == {doc_id: text for doc_id, (text, _) in expected.items() if text}
+
+
 def test_an_empty_table(docs):
     assert remove_repeated_lines(docs({})).collect() == []
 
