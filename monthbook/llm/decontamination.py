@@ -1,7 +1,10 @@
 """Finding documents that leak benchmark items, word for word or paraphrased.
 
 Every passage of every document is compared with the passages of the benchmark by cosine in a latent semantic space.
-That only proposes candidates. The words around a candidate must then follow the item or a passage of it closely, by
+Short items are compared with passages of about their own length. The more items there are, the less that space tells
+them apart, so passages are also joined exactly on short runs of words, which no word-for-word leak escapes.
+
+Both only propose candidates. The words around a candidate must then follow the item or a passage of it closely, by
 their longest common subsequence, or follow the item loosely and also give its answer.
 
 The corpus is read where it lies. The benchmark goes to the executors in batches of bounded size.
@@ -13,6 +16,8 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +25,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthbook.llm.arrays import text_slices
+from monthbook.llm.arrays import bounds_of, ranges, run_starts, text_slices
 from monthbook.llm.corpus import Batches, map_batches, stored, texts_of
-from monthbook.llm.latent import BLOCK_WORDS, LatentSpace, cut_passages, fit_space, terms_of
-from monthbook.llm.words import word_hashes
+from monthbook.llm.latent import BLOCK_WORDS, LatentSpace, Passages, cut_passages, fit_space, terms_of
+from monthbook.llm.words import shingle_hashes, word_hashes
 
 _MATCHES = "doc_id long, item_id long, overlap double, has_answer boolean"
 _COSINES_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 16
+_BLOCK_STEP = 4
+_SIEVE_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -37,6 +45,8 @@ class Evidence:
     min_item_words: int = 8
     # The latent cosine from which a passage is a candidate.
     min_cosine: float = 0.75
+    # A passage that shares a run of so many words with an item is a candidate whatever its cosine.
+    run_words: int = 3
     # The share of an item's words that must occur in order.
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
@@ -107,6 +117,73 @@ class _Item:
     item_id: int
     words: np.ndarray
     answer: np.ndarray
+    weights: np.ndarray
+
+
+class _Runs(NamedTuple):
+    """The hashes of all short runs of words, and the bounds of each text's runs."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+
+def _runs(words: np.ndarray, bounds: np.ndarray, evidence: Evidence) -> _Runs:
+    """Runs that fit into even the shortest item."""
+    return _Runs(*shingle_hashes(words, bounds, max(min(evidence.run_words, evidence.min_item_words), 1)))
+
+
+class _Index:
+    """The passages of the items with the given ``numbers``, for which texts are cut into blocks of one size."""
+
+    def __init__(
+        self,
+        words: np.ndarray,
+        bounds: np.ndarray,
+        numbers: np.ndarray,
+        block_words: int,
+        space: LatentSpace,
+        evidence: Evidence,
+    ):
+        self._numbers, self._block_words, self._space, self._evidence = numbers, block_words, space, evidence
+        sizes = np.diff(bounds)[numbers]
+        words, bounds = words[ranges(bounds[numbers], sizes)], bounds_of(sizes)
+        self._passages = cut_passages(words, bounds)
+        self._vectors = space.embed(self._passages)
+        runs = _runs(words, bounds, evidence)
+        order = np.argsort(runs.hashes)
+        self._hashes, self._holders = runs.hashes[order], _holders(self._passages, BLOCK_WORDS, runs, order)
+        # The leading bits of a hash rule out nearly all runs of a text without a search.
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[self._hashes >> (64 - _SIEVE_BITS)] = True
+
+    def candidates(self, words: np.ndarray, bounds: np.ndarray, runs: _Runs) -> Iterator[list[int]]:
+        """Pairs of like passages: a text and the word at which its passage starts, and the same for an item."""
+        own, theirs = cut_passages(words, bounds, self._block_words), self._passages
+        for a, b in chain(self._close(own), self._sharing_a_run(own, runs)):
+            pairs = own.text[a], own.start[a], self._numbers[theirs.text[b]], theirs.start[b]
+            yield from np.column_stack(pairs).tolist()
+
+    def _close(self, own: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        vectors, step = self._space.embed(own), max(_COSINES_AT_ONCE // max(len(self._vectors), 1), 64)
+        for first in range(0, len(vectors), step):
+            close = vectors[first : first + step] @ self._vectors.T >= self._evidence.min_cosine
+            a, b = np.unravel_index(np.flatnonzero(close), close.shape)
+            yield first + a, b
+
+    def _sharing_a_run(self, own: Passages, runs: _Runs) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        places = np.flatnonzero(self._sieve[runs.hashes >> (64 - _SIEVE_BITS)])
+        starts, stops = (np.searchsorted(self._hashes, runs.hashes[places], side) for side in ("left", "right"))
+        holders, counts, width = _holders(own, self._block_words, runs, places), stops - starts, len(self._vectors)
+        for some in np.split(np.arange(len(places)), run_starts(np.cumsum(counts) // _PAIRS_AT_ONCE)[1:]):
+            pairs = np.repeat(holders[some], counts[some]) * width + self._holders[ranges(starts[some], counts[some])]
+            yield np.divmod(np.unique(pairs), width)
+
+
+def _holders(passages: Passages, block_words: int, runs: _Runs, places: np.ndarray) -> np.ndarray:
+    """For the runs at the given places, the last passage that has their first word."""
+    texts = np.searchsorted(runs.bounds, places, "right") - 1
+    first, stop = (np.searchsorted(passages.text, texts, side) for side in ("left", "right"))
+    return np.minimum(first + (places - runs.bounds[texts]) // block_words, stop - 1)
 
 
 class _Screen:
@@ -119,41 +196,38 @@ class _Screen:
         answers, answer_bounds = word_hashes(items["answer"].combine_chunks())
         each = zip(items["item_id"].to_pylist(), np.split(words, bounds[1:-1]), np.split(answers, answer_bounds[1:-1]))
         self._items = [
-            _Item(item_id, text, answer if len(answer) else text[-evidence.closing_words :])
+            _Item(item_id, text, answer if len(answer) else text[-evidence.closing_words :], space.idf[terms_of(text)])
             for item_id, text, answer in each
         ]
-        self._passages = cut_passages(words, bounds)
-        self._vectors = space.embed(self._passages)
+        sizes = np.diff(bounds)
+        block_sizes = np.clip((sizes + _BLOCK_STEP) // (2 * _BLOCK_STEP) * _BLOCK_STEP, _BLOCK_STEP, BLOCK_WORDS)
+        self._indexes = [
+            _Index(words, bounds, np.flatnonzero(block_sizes == size), size, space, evidence)
+            for size in np.unique(block_sizes).tolist()
+        ]
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, bool]]:
         """The row of a text, the id of an item that it leaks, their overlap, and whether the answer is there."""
         words, bounds = word_hashes(texts)
-        for row, text_start, number, item_start in self._candidates(words, bounds):
+        runs = _runs(words, bounds, self._evidence)
+        candidates = chain.from_iterable(index.candidates(words, bounds, runs) for index in self._indexes)
+        for row, text_start, number, item_start in candidates:
             item, text, evidence = self._items[number], words[bounds[row] : bounds[row + 1]], self._evidence
             nearby = _around(text, text_start - item_start, len(item.words) + len(item.answer))
             has_answer = item.answer.tobytes() in nearby.tobytes()
             needed = evidence.min_overlap_with_answer if has_answer else evidence.min_overlap
-            passage = item.words[item_start : item_start + 2 * BLOCK_WORDS]
-            if (
-                self._words_in_order(item.words, nearby) / len(item.words) >= needed
-                or self._words_in_order(passage, _around(text, text_start, len(passage))) >= evidence.min_passage_words
+            part = slice(item_start, item_start + 2 * BLOCK_WORDS)
+            passage, enough = item.words[part], evidence.min_passage_words
+            if self._words_in_order(item.words, item.weights, nearby) / len(item.words) >= needed or (
+                len(passage) >= enough
+                and self._words_in_order(passage, item.weights[part], _around(text, text_start, len(passage))) >= enough
             ):
                 overlap = common_subsequence(item.words.tolist(), nearby.tolist()) / len(item.words)
                 yield row, item.item_id, overlap, has_answer
 
-    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
-        """Pairs of like passages: a text and the word at which its passage starts, and the same for an item."""
-        own, theirs = cut_passages(words, bounds), self._passages
-        vectors, step = self._space.embed(own), max(_COSINES_AT_ONCE // max(len(self._vectors), 1), 64)
-        for first in range(0, len(vectors), step):
-            close = vectors[first : first + step] @ self._vectors.T >= self._evidence.min_cosine
-            a, b = np.unravel_index(np.flatnonzero(close), close.shape)
-            pairs = own.text[first + a], own.start[first + a], theirs.text[b], theirs.start[b]
-            yield from np.column_stack(pairs).tolist()
-
-    def _words_in_order(self, wanted: np.ndarray, nearby: np.ndarray) -> int:
+    def _words_in_order(self, wanted: np.ndarray, weights: np.ndarray, nearby: np.ndarray) -> int:
         """The longest common subsequence, or 0 where mostly frequent words are shared, as happens by chance."""
-        weights, wanted, nearby = self._space.idf[terms_of(wanted)], wanted.tolist(), nearby.tolist()
+        wanted, nearby = wanted.tolist(), nearby.tolist()
         if weights @ list(map(set(nearby).__contains__, wanted)) < self._evidence.min_weight * weights.sum():
             return 0
         return common_subsequence(wanted, nearby)

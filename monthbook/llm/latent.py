@@ -45,18 +45,18 @@ def terms_of(words: np.ndarray) -> np.ndarray:
     return ((words >> 32).astype(np.uint32) % np.uint32(TERMS - 1) + 1).astype(np.int32)
 
 
-def cut_passages(words: np.ndarray, bounds: np.ndarray) -> Passages:
+def cut_passages(words: np.ndarray, bounds: np.ndarray, block_words: int = BLOCK_WORDS) -> Passages:
     """Passages that cover every word of the texts. A text of one block is paired with an empty one."""
     sizes = np.diff(bounds)
-    block_counts = np.where(sizes > 0, np.maximum(-(-sizes // BLOCK_WORDS), 2), 0)
+    block_counts = np.where(sizes > 0, np.maximum(-(-sizes // block_words), 2), 0)
     first_blocks = bounds_of(block_counts)
-    blocks = np.zeros((first_blocks[-1], BLOCK_WORDS), np.int32)
-    blocks.ravel()[ranges(first_blocks[:-1] * BLOCK_WORDS, sizes)] = terms_of(words)
+    blocks = np.zeros((first_blocks[-1], block_words), np.int32)
+    blocks.ravel()[ranges(first_blocks[:-1] * block_words, sizes)] = terms_of(words)
     blocks.sort(axis=1)
     blocks[:, 1:] *= blocks[:, 1:] != blocks[:, :-1]
     counts = np.maximum(block_counts - 1, 0)
     texts, places = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
-    return Passages(blocks, first_blocks[texts] + places, texts, places * BLOCK_WORDS)
+    return Passages(blocks, first_blocks[texts] + places, texts, places * block_words)
 
 
 @dataclass(frozen=True)

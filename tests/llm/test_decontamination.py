@@ -85,6 +85,27 @@ def test_the_latent_search_finds_what_checking_every_passage_finds(spark, docs):
     assert found <= exhaustive and len(found) >= 0.97 * len(exhaustive) > 0.8 * len(texts)
 
 
+def test_leaks_are_found_among_thousands_of_items(docs, frame):
+    draw, items, texts = random.Random(0), {number: prose(number, 8 + number % 53) for number in range(3000)}, {}
+    for number in range(600):
+        words = items[number].split()
+        for place in draw.sample(range(len(words)), len(words) // 5 if number >= 300 else 0):
+            words[place] = "other"
+        texts[number] = " ".join([prose(5000 + number, number % 70), *words, prose(6000 + number, number % 45)])
+    found = leaks(find_contamination(docs(texts), frame("item_id long, text string", *items.items())))
+    assert found == {(number, number) for number in texts}
+
+
+def test_a_short_item_is_not_drowned_by_the_words_around_it(docs, frame):
+    items = {number: [f"w{number}x{place}" for place in range(8)] for number in range(20)}
+    texts = {
+        number: " ".join([prose(number, 80), *words[:2], *words[3:5], *words[6:], *words[:2], prose(number, 80)])
+        for number, words in items.items()
+    }
+    benchmark = frame("item_id long, text string", *((number, " ".join(words)) for number, words in items.items()))
+    assert leaks(find_contamination(docs(texts), benchmark)) == {(number, number) for number in texts}
+
+
 def test_empty_tables(docs, frame):
     assert find_contamination(docs({}), frame(ITEMS), rank=2).collect() == []
     assert not find_contamination(docs({1: prose(1, 30)}), frame(ITEMS), rank=2).first().contaminated
