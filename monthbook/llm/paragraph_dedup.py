@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthbook.llm.arrays import as_lists, bounds_of, flat, ranges, run_starts, sliding_argmin, text_slices, utf8
+from monthbook.llm.arrays import as_lists, bounds_of, flat, mix, ranges, run_starts, sliding_argmin, text_slices, utf8
 from monthbook.llm.corpus import Batches, map_batches, per_document, stored, texts_of
 from monthbook.llm.minhash import Banding, collisions, similarity_classes
 from monthbook.llm.words import shingle_hashes, word_hashes, word_spans
@@ -36,7 +36,8 @@ class Likeness:
     """What counts as a repeat."""
 
     # Paragraphs of at least so many words are compared, by their shingles, and are alike from the threshold on.
-    min_words: int = 20
+    # Shorter lines coincide by chance, and go only as part of a repeated passage or a copied text.
+    min_words: int = 5
     shingle_words: int = 5
     threshold: float = 0.8
     # The bands are tuned to find a pair at the threshold with this probability. More similar pairs are surer still.
@@ -59,9 +60,9 @@ def remove_repeated_paragraphs(docs: DataFrame, likeness: Likeness = Likeness(),
     ``kept_in`` of the documents that keep them. Case, punctuation and spacing play no part in comparing, which goes by
     64-bit hashes. Of a quoted passage, up to ``window_words - excerpt_words`` words may stay at either end.
 
-    Repeats within a document count too. Of equal texts, that with the smallest id stays whole. Null, empty and short
-    texts lose nothing, and long ones are read whole. Rows without an id, repeated ids, other columns and empty tables
-    are treated as :mod:`monthbook.llm` says.
+    Repeats within a document count too. Of equal texts, however short, only that with the smallest id stays. Null and
+    empty texts lose nothing, and long ones are read whole. Rows without an id, repeated ids, other columns and empty
+    tables are treated as :mod:`monthbook.llm` says.
     """
     texts = texts_of(docs)
     schema = "doc_id long, start long, stop long, node long, paragraph boolean, buckets array<long>"
@@ -90,15 +91,23 @@ def _cut_units(batches: Batches, likeness: Likeness) -> Batches:
     for batch in text_slices(batches):
         lines, first_lines = flat(pc.split_pattern(batch["text"], "\n"))
         words, line_bounds = word_hashes(lines)
-        bounds, sizes = line_bounds[first_lines], np.diff(line_bounds)
-
-        starts, sizes = line_bounds[:-1][sizes >= likeness.min_words], sizes[sizes >= likeness.min_words]
+        bounds, line_sizes = line_bounds[first_lines], np.diff(line_bounds)
+        banded, text_sizes = line_sizes >= likeness.min_words, np.diff(bounds)
+
+        # A text that neither its paragraphs nor any window covers is also one paragraph, which only its copies equal.
+        uncovered = np.diff(bounds_of(line_sizes * ~banded)[first_lines]) > 0
+        short = uncovered & (text_sizes < likeness.window_words)
+        starts, sizes = bounds[:-1][short], text_sizes[short]
+        placed = mix(words[ranges(starts, sizes)] + ranges(0, sizes).astype(np.uint64))
+        nodes = np.add.reduceat(placed, bounds_of(sizes)[:-1])
+        yield _units(batch, bounds, starts, starts + sizes, nodes, np.empty((len(nodes), 0), np.int64))
+
+        starts, sizes = line_bounds[:-1][banded], line_sizes[banded]
         shingles, limits = shingle_hashes(words[ranges(starts, sizes)], bounds_of(sizes), likeness.shingle_words)
         nodes = np.add.reduceat(shingles, limits[:-1])
         yield _units(batch, bounds, starts, starts + sizes, nodes, banding.buckets(shingles, limits))
 
-        starts, stops, nodes = _excerpts(words, bounds, likeness)
-        yield _units(batch, bounds, starts, stops, nodes, np.empty((len(nodes), 0), np.int64))
+        yield _units(batch, bounds, *_excerpts(words, bounds, likeness))
 
 
 def _excerpts(words: np.ndarray, bounds: np.ndarray, likeness: Likeness) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,15 +127,17 @@ def _units(
     starts: np.ndarray,
     stops: np.ndarray,
     nodes: np.ndarray,
-    keys: np.ndarray,
+    buckets: np.ndarray | None = None,
 ) -> pa.RecordBatch:
+    """Paragraphs come with a row of ``buckets`` each, which may be empty, and excerpts without."""
+    keys = np.empty((len(nodes), 0), np.int64) if buckets is None else buckets
     rows = np.searchsorted(bounds, starts, "right") - 1
     columns = {
         "doc_id": batch["doc_id"].take(rows),
         "start": starts - bounds[rows],
         "stop": stops - bounds[rows],
         "node": nodes.view(np.int64),
-        "paragraph": np.full(len(rows), keys.shape[1] > 0),
+        "paragraph": np.full(len(rows), buckets is not None),
         "buckets": as_lists(keys.ravel(), np.arange(len(rows) + 1) * keys.shape[1]),
     }
     return pa.record_batch(columns)

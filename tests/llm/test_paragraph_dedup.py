@@ -53,7 +53,7 @@ def test_only_the_earliest_of_like_paragraphs_stays(docs):
         for _ in range(draw.randint(0, 2)):
             words[draw.randrange(len(words))] = f"edit{number}"
         paragraphs.append(" ".join(words))
-    sets = {place: set(runs_of(text, 5)) for place, text in enumerate(paragraphs) if len(text.split()) >= 20}
+    sets = {place: set(runs_of(text, 5)) for place, text in enumerate(paragraphs)}
     first = components(sets, ((a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.8))
     places = {doc_id: range(3 * doc_id, 3 * doc_id + 3) for doc_id in range(50)}
     texts = {doc_id: "\n".join(paragraphs[place] for place in own) for doc_id, own in places.items()}
@@ -82,6 +82,13 @@ def test_quoted_passages_and_odd_texts(docs):
     assert rows[2].text.startswith(long) and (rows[4].text, rows[5].text) == ("first\nlast\n", "")
 
 
+def test_short_paragraphs_are_compared_too(docs):
+    lines = "\n".join(prose(size, size) for size in (1, 4, 5, 12, 19))
+    texts = {1: lines, 2: lines, 3: f"{prose(12, 12)} more", 4: f"one two\n{prose(5, 5)}", 5: "a b", 6: "a b"}
+    rows = by_id(remove_repeated_paragraphs(docs(texts)))
+    assert [rows[doc_id].text for doc_id in texts] == [lines, "", "", "one two", "a b", ""]
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None}])
 def test_tables_without_any_word(docs, texts):
     assert values(remove_repeated_paragraphs(docs(texts))) == [(doc_id, "", 0, 0, []) for doc_id in texts]
