@@ -5,7 +5,8 @@ similarity of their word shingles, and of each connected component only the earl
 
 A passage that is quoted inside a longer paragraph, or across several short ones, makes no two paragraphs similar. Every
 window of words therefore also names the long shingle with its least hash, an *excerpt*. Equal windows name equal
-excerpts, and those are removed like equal paragraphs.
+excerpts, and those are removed like equal paragraphs. Where a removal ends, all long shingles around the copies of its
+excerpts are compared as well, which carries it to the true ends of the passage.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthbook.llm.arrays import as_lists, bounds_of, flat, mix, ranges, run_starts, sliding_argmin, text_slices, utf8
@@ -52,20 +53,25 @@ class Likeness:
         if self.window_words >= 2 * self.excerpt_words:
             raise ValueError("an excerpt must be over half a window, so that excerpts leave no gaps")
 
+    @property
+    def reach(self) -> int:
+        """How many words a window can have on either side of its excerpt."""
+        return self.window_words - self.excerpt_words
+
 
 def remove_repeated_paragraphs(docs: DataFrame, likeness: Likeness = Likeness(), tile_size: int = 256) -> DataFrame:
     """Remove all but the earliest of like paragraphs and of equal excerpts, by document id and then position.
 
     Returns ``doc_id``, the remaining ``text``, ``n_removed_words``, ``n_spans`` of removed words, and the sorted ids
     ``kept_in`` of the documents that keep them. Case, punctuation and spacing play no part in comparing, which goes by
-    64-bit hashes. Of a quoted passage, up to ``window_words - excerpt_words`` words may stay at either end.
+    64-bit hashes. A quoted passage of ``window_words`` or more goes from its first word to its last.
 
     Repeats within a document count too. Of equal texts, however short, only that with the smallest id stays. Null and
     empty texts lose nothing, and long ones are read whole. Rows without an id, repeated ids, other columns and empty
     tables are treated as :mod:`monthbook.llm` says.
     """
     texts = texts_of(docs)
-    schema = "doc_id long, start long, stop long, node long, paragraph boolean, buckets array<long>"
+    schema = "doc_id long, start long, stop long, n_words long, node long, paragraph boolean, buckets array<long>"
     units = stored(map_batches(texts, partial(_cut_units, likeness=likeness), schema))
     paragraphs, excerpts = units.where("paragraph"), units.where("NOT paragraph")
 
@@ -77,7 +83,10 @@ def remove_repeated_paragraphs(docs: DataFrame, likeness: Likeness = Likeness(),
     classes = similarity_classes(members, sets, likeness.threshold, tile_size)
     paragraphs = paragraphs.join(classes, "node", "left").withColumn("node", F.coalesce("component", "node"))
 
-    removals = _all_but_first(paragraphs).union(_all_but_first(excerpts)).groupBy("doc_id")
+    excerpts = stored(_copies(excerpts.drop("buckets")))
+    repeats = stored(_copies(paragraphs.drop("buckets", "component"))).unionByName(excerpts).where("later")
+    ends = _repeats_around(texts, excerpts.join(_nodes_at_ends(repeats, likeness), "node"), likeness)
+    removals = repeats.select(ends.columns).union(ends).groupBy("doc_id")
     removals = removals.agg(F.collect_list(F.struct("start", "stop")), F.sort_array(F.collect_set("first.doc_id")))
     marked = texts.join(per_document(removals.toDF("doc_id", "spans", "kept_in")), "doc_id", "left")
     marked = marked.withColumn("kept_in", F.coalesce("kept_in", F.array()))
@@ -136,6 +145,7 @@ def _units(
         "doc_id": batch["doc_id"].take(rows),
         "start": starts - bounds[rows],
         "stop": stops - bounds[rows],
+        "n_words": np.diff(bounds)[rows],
         "node": nodes.view(np.int64),
         "paragraph": np.full(len(rows), buckets is not None),
         "buckets": as_lists(keys.ravel(), np.arange(len(rows) + 1) * keys.shape[1]),
@@ -159,12 +169,55 @@ def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, shingle_words: int) -
     return found.withColumn("elements", F.array_distinct("elements"))
 
 
-def _all_but_first(units: DataFrame) -> DataFrame:
-    """The units whose node has an earlier one, with the ``first``."""
+def _copies(units: DataFrame) -> DataFrame:
+    """The units that share their node, with the ``first`` of them and whether they are ``later`` than that."""
     repeated = stored(units.groupBy("node").count().where("count > 1").select("node"))
-    copies = stored(units.join(repeated, "node").select("node", "doc_id", "start", "stop"))
+    copies = stored(units.join(repeated, "node"))
     firsts = stored(copies.groupBy("node").agg(F.min(F.struct("doc_id", "start")).alias("first")))
-    return copies.join(firsts, "node").where("struct(doc_id, start) != first")
+    return copies.join(firsts, "node").withColumn("later", F.expr("struct(doc_id, start) != first"))
+
+
+def _nodes_at_ends(repeats: DataFrame, likeness: Likeness) -> DataFrame:
+    """The nodes of the excerpts that have a word within reach which none of the repeats covers."""
+    along = Window.partitionBy("doc_id").orderBy("start")
+    reached = F.max("stop").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    covered = (
+        repeats.withColumn("opens", F.when(F.coalesce(reached < F.col("start"), F.lit(True)), F.col("start")))
+        .withColumn("low", F.max("opens").over(along))
+        .withColumn("high", F.max("stop").over(Window.partitionBy("doc_id", "low")))
+    )
+    at_end = f"greatest(start - {likeness.reach}, 0) < low OR least(stop + {likeness.reach}, n_words) > high"
+    return stored(covered.where("NOT paragraph").where(at_end).select("node").distinct())
+
+
+def _repeats_around(texts: DataFrame, excerpts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The long shingles within reach of a later excerpt that stood before within reach of any of the excerpts."""
+    wanted = stored(excerpts.select("doc_id", F.struct("start", "stop", "later").alias("span")))
+    marked = texts.join(per_document(wanted.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))), "doc_id")
+    schema = "doc_id long, start long, node long, removable boolean"
+    shingles = stored(map_batches(marked, partial(_shingles_around, likeness=likeness), schema))
+    apart = f"first.doc_id != doc_id OR first.start + {likeness.excerpt_words} <= start"
+    repeats = _copies(shingles).where("removable").where(apart)
+    return repeats.selectExpr("doc_id", "start", f"start + {likeness.excerpt_words} AS stop", "first")
+
+
+def _shingles_around(batches: Batches, likeness: Likeness) -> Batches:
+    for batch in text_slices(batches):
+        words, bounds = word_hashes(batch["text"])
+        spans, starts, stops = _spans_in(batch, bounds)
+        rows = np.searchsorted(bounds, starts, "right") - 1
+        starts = np.maximum(starts - likeness.reach, bounds[rows])
+        counts = np.minimum(stops + likeness.reach, bounds[rows + 1]) - starts - likeness.excerpt_words + 1
+        later = spans.field("later").to_numpy(zero_copy_only=False)
+        places = np.unique(ranges(starts, counts))
+        rows = np.searchsorted(bounds, places, "right") - 1
+        columns = {
+            "doc_id": batch["doc_id"].take(rows),
+            "start": places - bounds[rows],
+            "node": shingle_hashes(words, bounds[[0, -1]], likeness.excerpt_words)[0][places].view(np.int64),
+            "removable": np.isin(places, ranges(starts[later], counts[later])),
+        }
+        yield pa.record_batch(columns)
 
 
 def _spans_in(batch: pa.RecordBatch, bounds: np.ndarray) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:

@@ -78,7 +78,7 @@ def test_quoted_passages_and_odd_texts(docs):
     }
     rows = by_id(remove_repeated_paragraphs(docs(texts)))
     assert {doc_id for doc_id, row in rows.items() if row.text != (texts[doc_id] or "")} == {2, 3, 4, 5}
-    assert all(30 <= rows[doc_id].n_removed_words <= 50 and rows[doc_id].kept_in == [1] for doc_id in (2, 3))
+    assert all(rows[doc_id].n_removed_words == 50 and rows[doc_id].kept_in == [1] for doc_id in (2, 3))
     assert rows[2].text.startswith(long) and (rows[4].text, rows[5].text) == ("first\nlast\n", "")
 
 
@@ -89,6 +89,18 @@ def test_short_paragraphs_are_compared_too(docs):
     assert [rows[doc_id].text for doc_id in texts] == [lines, "", "", "one two", "a b", ""]
 
 
+def test_a_quoted_passage_goes_whole_even_if_its_first_copy_is_partial(docs):
+    texts, expected = {}, {}
+    for number in range(20):
+        words = [f"w{number}x{place}" for place in range(50 + 3 * number)]
+        for doc_id, quoted in ((number, words[5:-5]), (100 + number, words), (200 + number, words)):
+            before, after = f"{prose(doc_id, 90)} b{doc_id}", f"a{doc_id} {prose(1000 + doc_id, 90)}"
+            texts[doc_id] = " ".join([before, *quoted, after])
+        expected |= {number: (texts[number], 0), 200 + number: (f"{before} {after}", len(words))}
+    rows = by_id(remove_repeated_paragraphs(docs(texts)))
+    assert {doc_id: (rows[doc_id].text, rows[doc_id].n_removed_words) for doc_id in expected} == expected
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None}])
 def test_tables_without_any_word(docs, texts):
     assert values(remove_repeated_paragraphs(docs(texts))) == [(doc_id, "", 0, 0, []) for doc_id in texts]
