@@ -64,14 +64,13 @@ def find_contamination(
     answer_column: str | None = None,
     evidence: Evidence = Evidence(),
     rank: int = 128,
-    sample_passages: int = 20_000,
     batch_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Screen documents for a benchmark with ``item_id``, ``text`` and perhaps a column of answers.
 
     Returns each ``doc_id`` with ``contaminated``, the sorted ``item_ids`` that it leaks, their greatest ``overlap`` and
-    whether it ``has_answer`` to any. The SVD of the given ``rank`` is fitted on at most ``sample_passages`` of each
-    table; term counts and the search cover everything. Each ``batch_bytes`` of benchmark cost one scan of the corpus.
+    whether it ``has_answer`` to any. The SVD of the given ``rank`` and the search cover every passage of both
+    tables. Each ``batch_bytes`` of benchmark cost one scan of the corpus.
 
     A null or empty text is clean, a long one is read whole, and copies of a leak are all found. Items without an id or
     a text are ignored, and repeated items count once. Documents without an id, repeated ids, other columns and empty
@@ -80,7 +79,7 @@ def find_contamination(
     texts = texts_of(docs)
     answer = F.coalesce(F.col(answer_column).cast("string"), F.lit("")) if answer_column else F.lit("")
     items = stored(benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer")).dropna().distinct())
-    space = fit_space(texts, items, rank, sample_passages)
+    space = fit_space(texts, items, rank)
 
     total = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0] or 0
     batches, matches = max(math.ceil(total / batch_bytes), 1), []

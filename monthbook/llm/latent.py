@@ -27,9 +27,10 @@ TERMS = 1 << 14
 
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 2
-_TASKS = 6
 _TERMS_PER_STRIPE = 1 << 10
-_PASSAGES_AT_ONCE = 1 << 10
+_BLOCKS_AT_ONCE = 1 << 6
+_TERMS_AT_ONCE = 1 << 17
+_FREQUENT = 32
 
 
 class Passages(NamedTuple):
@@ -68,35 +69,33 @@ class LatentSpace:
 
     def embed(self, passages: Passages) -> np.ndarray:
         """A unit vector for each passage."""
-        sums = np.zeros((len(passages.blocks), self.term_vectors.shape[1]), np.float32)
-        for start in range(0, len(sums), _PASSAGES_AT_ONCE):
-            some = slice(start, start + _PASSAGES_AT_ONCE)
-            for terms in passages.blocks[some].T:
-                sums[some] += self.term_vectors.take(terms, axis=0)
+        sums = _block_sums(self.term_vectors, passages.blocks)
         vectors = (sums[:-1] + sums[1:])[passages.first]
-        return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + np.float32(1e-12))[:, None]
+        vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + np.float32(1e-12))[:, None]
+        return vectors
 
 
-def fit_space(corpus: DataFrame, targets: DataFrame, rank: int, sample_passages: int) -> LatentSpace:
+def fit_space(corpus: DataFrame, targets: DataFrame, rank: int) -> LatentSpace:
     """A space in which to look for the ``text`` of targets in the ``text`` of a corpus.
 
-    Term frequencies are counted over all of both. The SVD is fitted on at most ``sample_passages`` passages of each,
-    and both weigh the same in it, so that a large corpus does not crowd out what tells the targets apart.
+    Term frequencies and the SVD cover every passage of both. Both weigh the same in the SVD, so that a large corpus
+    does not crowd out what tells the targets apart.
     """
-    frequencies = _block_frequencies(corpus.select("text").union(targets.select("text")))
+    texts = _weighted_terms(corpus).union(_weighted_terms(targets))
+    frequencies = _block_frequencies(texts)
     idf = np.log((frequencies[0] + 2) / (frequencies + 1), dtype=np.float32)
     idf[0] = 0
-    some_documents = corpus.where(F.xxhash64("doc_id") % max(int(frequencies[0]) // sample_passages, 1) == 0)
-    sample = _weighted_sample(some_documents, sample_passages).union(_weighted_sample(targets, sample_passages))
-    _, vectors = randomised_svd(stored(sample.repartition(_TASKS)), idf, rank)
+    # Every task hands in a whole product, so there is only one for each core of the cluster.
+    _, vectors = randomised_svd(texts.coalesce(corpus.sparkSession.sparkContext.defaultParallelism), idf, rank)
     return LatentSpace(idf, np.ascontiguousarray(vectors * idf[:, None]))
 
 
 def randomised_svd(passages: DataFrame, idf: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """The largest singular values and right singular vectors of a matrix A (Halko, Martinsson and Tropp, 2011).
 
-    A has a TF-IDF row for each passage's ``terms``, whose squared length is its ``weight``. Each pass multiplies a thin
-    basis by A'A on the executors, and only that basis, of fixed size, passes through this process.
+    ``terms`` holds the blocks of a text. A has a TF-IDF row for each of its passages, whose squared length is the
+    text's ``weight``. Each pass multiplies a thin basis by A'A on the executors, and only that basis, of fixed size,
+    passes through this process.
     """
     product = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(_POWER_ITERATIONS + 1):
@@ -119,26 +118,27 @@ def _block_frequencies(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(TERMS, np.int64)
-        for batch in text_slices(batches):
-            blocks = cut_passages(*word_hashes(batch["text"])).blocks
-            counts += np.append(len(blocks), np.bincount(blocks.ravel(), minlength=TERMS)[1:])
+        for batch in batches:
+            terms = batch["terms"].flatten().to_numpy()
+            counts += np.append(len(terms) // BLOCK_WORDS, np.bincount(terms, minlength=TERMS)[1:])
         yield pa.record_batch({"term": np.flatnonzero(counts), "blocks": counts[counts > 0]})
 
     totals = map_batches(texts, count, "term long, blocks long").groupBy("term").agg(F.sum("blocks")).toArrow()
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), TERMS)
 
 
-def _weighted_sample(texts: DataFrame, size: int) -> DataFrame:
-    """The ``terms`` of at most so many passages, with equal weights that add up to 1."""
+def _weighted_terms(texts: DataFrame) -> DataFrame:
+    """The ``terms`` of all blocks of each text, with a ``weight`` that adds up to 1 over all passages."""
 
     def cut(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            blocks, first, _, _ = cut_passages(*word_hashes(batch["text"]))
-            terms = np.hstack([blocks[first], blocks[first + 1]])
-            yield pa.record_batch({"terms": as_lists(terms.ravel(), np.arange(len(terms) + 1) * terms.shape[1])})
+            passages = cut_passages(*word_hashes(batch["text"]))
+            counts = np.diff(run_starts(passages.text), append=len(passages.text))
+            terms = as_lists(passages.blocks.ravel(), bounds_of(counts + 1) * BLOCK_WORDS)
+            yield pa.record_batch({"terms": terms, "passages": counts})
 
-    sample = stored(map_batches(texts.select("text"), cut, "terms array<int>").orderBy(F.xxhash64("terms")).limit(size))
-    return sample.withColumn("weight", F.lit(1 / max(sample.count(), 1)))
+    rows = stored(map_batches(texts.select("text"), cut, "terms array<int>, passages long"))
+    return rows.select("terms", F.lit(1 / (rows.agg(F.sum("passages")).first()[0] or 1)).alias("weight"))
 
 
 def _times_gram_matrix(passages: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -159,19 +159,57 @@ def _times_gram_matrix(passages: DataFrame, idf: np.ndarray, basis: np.ndarray)
 
 def _multiply(batches: Batches, shared: Broadcast) -> Batches:
     idf, basis = shared.value
-    product = np.zeros(basis.shape, np.float32)
+    term_vectors, product = basis * idf[:, None], np.zeros(basis.shape, np.float32)
     for batch in batches:
-        for start in range(0, batch.num_rows, _PASSAGES_AT_ONCE):
-            rows = batch.slice(start, _PASSAGES_AT_ONCE)
-            terms = flat(rows["terms"])[0].to_numpy().reshape(rows.num_rows, -1)
-            repeats = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-            scales = np.sqrt(rows["weight"].to_numpy() / (repeats * idf[terms] ** 2).sum(axis=1))
-            entries = (idf[terms] * scales[:, None]).astype(np.float32)
-            projected = np.einsum("pw,pwk->pk", entries, basis[terms])
-            by_term = np.argsort(terms, axis=None)
-            starts = run_starts(terms.flat[by_term])
-            summands = entries.flat[by_term][:, None] * projected[by_term // terms.shape[1]]
-            product[terms.flat[by_term[starts]]] += np.add.reduceat(summands, starts)
+        starts = run_starts(flat(batch["terms"])[1][:-1] // _TERMS_AT_ONCE)
+        for start, size in zip(starts, np.diff(starts, append=batch.num_rows)):
+            rows = batch.slice(start, size)
+            terms, bounds = flat(rows["terms"])
+            blocks, counts = terms.to_numpy().reshape(-1, BLOCK_WORDS), np.diff(bounds) // BLOCK_WORDS - 1
+            first = ranges(bounds[:-1] // BLOCK_WORDS, counts)
+            # Neighbouring blocks of different texts are no passage, and keep a scale of zero.
+            scales = np.zeros(len(blocks) - 1, np.float32)
+            scales[first] = np.repeat(rows["weight"].to_numpy(), counts) / _squared_lengths(idf, blocks, first)
+            sums = _block_sums(term_vectors, blocks)
+            projected = sums[:-1] + sums[1:]
+            projected *= scales[:, None]
+            sums[0], sums[-1] = projected[0], projected[-1]
+            np.add(projected[:-1], projected[1:], out=sums[1:-1])
+            _add_to_terms(product, blocks, sums)
+    product *= idf[:, None]
     for stripe, values in enumerate(np.split(product, TERMS // _TERMS_PER_STRIPE)):
         if values.any():
             yield pa.record_batch({"stripe": [stripe], "values": [values.tobytes()]})
+
+
+def _squared_lengths(idf: np.ndarray, blocks: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The squared length of each passage's TF-IDF row."""
+    terms = np.sort(np.hstack([blocks[first], blocks[first + 1]]), axis=1)
+    squares = (idf**2).take(terms)
+    lengths, gap = squares.sum(axis=1), 1
+    while (equal := (terms[:, gap:] == terms[:, :-gap]) & (terms[:, gap:] > 0)).any():
+        lengths += 2 * (squares[:, gap:] * equal).sum(axis=1)
+        gap += 1
+    return lengths
+
+
+def _block_sums(term_vectors: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """The sum of the vectors of each block's terms."""
+    sums = np.empty((len(blocks), term_vectors.shape[1]), np.float32)
+    for start in range(0, len(sums), _BLOCKS_AT_ONCE):
+        some = slice(start, start + _BLOCKS_AT_ONCE)
+        term_vectors.take(blocks[some].T, axis=0).sum(axis=0, out=sums[some])
+    return sums
+
+
+def _add_to_terms(totals: np.ndarray, blocks: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each block's vector to the totals of its terms: term by term if they are frequent, else many at once."""
+    owners = np.argsort(blocks.astype(np.uint16), axis=None, kind="stable") // BLOCK_WORDS
+    counts = np.bincount(blocks.ravel(), minlength=TERMS)
+    bounds = bounds_of(counts)
+    counts[0] = 0
+    for term in np.flatnonzero(counts >= _FREQUENT):
+        totals[term] += vectors.take(owners[bounds[term] : bounds[term + 1]], axis=0).sum(axis=0)
+    for count in range(1, _FREQUENT):
+        terms = np.flatnonzero(counts == count)
+        totals[terms] += _block_sums(vectors, owners[bounds[terms, None] + np.arange(count)])

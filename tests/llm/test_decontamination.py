@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from monthbook.llm import queries
 from monthbook.llm.decontamination import Evidence, common_subsequence, find_contamination
-from monthbook.llm.latent import TERMS, randomised_svd
+from monthbook.llm.latent import TERMS, fit_space, randomised_svd, terms_of
+from monthbook.llm.words import word_hashes
 from tests.llm.texts import by_id, prose, sample, words_of
 from tests.support import sample_tables
 
@@ -43,6 +45,25 @@ def test_the_randomised_svd_agrees_with_the_exact_one(frame):
     assert np.allclose(np.abs(exact.Vh[:6] @ vectors[:64]), np.eye(6), atol=1e-2)
 
 
+def test_every_passage_of_both_tables_shapes_the_space(spark):
+    corpus, targets = (
+        spark.range(50_000).selectExpr("id AS doc_id", f"IF(id < 20, concat('common {name}', id), 'common') AS text")
+        for name in ("corpus", "target")
+    )
+    rare, _ = word_hashes(pa.array([f"{name}{number}" for name in ("corpus", "target") for number in range(20)]))
+    assert fit_space(corpus, targets, 2).term_vectors[terms_of(rare)].any(axis=1).all()
+
+
+def test_the_svd_of_whole_texts_is_that_of_their_passages(frame):
+    draw = np.random.default_rng(0)
+    texts, idf = [draw.integers(1, 17, 16 * (2 + number % 5)) for number in range(30)], np.ones(TERMS, np.float32)
+    rows = [text[start : start + 32] for text in texts for start in range(0, len(text) - 16, 16)]
+    matrix = np.array([np.bincount(row, minlength=17) for row in rows])
+    exact = np.linalg.svdvals(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+    table = frame("terms array<int>, weight double", *((text.tolist(), 1.0) for text in texts)).repartition(4)
+    assert np.allclose(randomised_svd(table, idf, 6)[0], exact[:6], rtol=1e-3)
+
+
 def test_copies_paraphrases_and_answers_are_found_wherever_they_stand(docs, frame):
     item, long_item, answer = prose(1, 40), prose(2, 400), "forty two and a half"
 
