@@ -12,7 +12,9 @@ import math
 import operator
 import string
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ _CLASS_OF_BYTE = np.array([[chr(byte) in members for byte in range(256)] for mem
 _PRIOR_ROUNDS = 3
 _PRIOR_BINS = 500
 _STEPS = 400
+_CLOSING_STEPS = 100
 _LEARNING_RATE = 0.08
 
 
@@ -60,10 +63,10 @@ class QualityModel:
 def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = 0.7, sample_rows: int = 100_000) -> DataFrame:
     """Learn from the documents whose ``doc_id`` is ``trusted``, and give each document ``score`` and ``predicted``.
 
-    The weights are fitted on at most ``sample_rows`` trusted documents and as many of the corpus, while the class prior
-    is measured over all. Texts are scored whole, from their content alone, so equal texts score alike. A null, empty or
-    blank text scores 0. Without any trusted document nothing speaks against the others, and they score 1. Rows without
-    an id, repeated ids, other columns and empty tables are treated as :mod:`monthbook.llm` says.
+    The weights are fitted on at most ``sample_rows`` trusted documents against the whole corpus, over which the class
+    prior is measured too. Texts are scored whole, from their content alone, so equal texts score alike. A null, empty
+    or blank text scores 0. Without any trusted document nothing speaks against the others, and they score 1. Rows
+    without an id, repeated ids, other columns and empty tables are treated as :mod:`monthbook.llm` says.
     """
     signals = stored(text_signals(docs))
     return fit_quality(signals, trusted, sample_rows).score(signals, threshold)
@@ -83,8 +86,9 @@ def text_signals(docs: DataFrame) -> DataFrame:
 def fit_quality(
     signals: DataFrame, trusted: DataFrame, sample_rows: int = 100_000, prior: float | None = None
 ) -> QualityModel:
-    """Fit a model's weights on at most ``sample_rows`` trusted rows and as many unlabelled ones.
+    """Fit a model's weights on at most ``sample_rows`` trusted rows and on all rows as unlabelled ones.
 
+    A corpus of more than ``sample_rows`` is scanned once for each closing step, starting from the fit on a sample.
     The mean and spread of the signals are measured over all rows, and so is the class prior unless it is given.
     """
     marks = trusted.selectExpr("doc_id", "true AS trusted").distinct()
@@ -97,7 +101,8 @@ def fit_quality(
     # Rounding hides the order in which the partitions were added up.
     centre, spread = np.round(moments, 6)
     sample = _Sample(positive, _draw(corpus, sample_rows), centre, spread + 1e-3)
-    return sample.fit(_estimate_prior(corpus, sample) if prior is None else prior)
+    prior = _estimate_prior(corpus, sample) if prior is None else prior
+    return sample.fit(prior, corpus if corpus.count() > len(sample.unlabelled) else None)
 
 
 @dataclass(frozen=True)
@@ -109,10 +114,16 @@ class _Sample:
     centre: np.ndarray
     scale: np.ndarray
 
-    def fit(self, prior: float) -> QualityModel:
-        scaled = ((rows[:, 1:] - self.centre) / self.scale for rows in (self.positive, self.unlabelled))
-        *weights, bias = minimise_risk(*(np.column_stack([rows, np.ones(len(rows))]) for rows in scaled), prior)
-        weights = weights / self.scale
+    def fit(self, prior: float, corpus: DataFrame | None = None) -> QualityModel:
+        """Fit on these rows, and from there on with all rows of the ``corpus`` as the unlabelled ones."""
+        positive, unlabelled = (
+            _scaled(rows[:, 1:], self.centre, self.scale) for rows in (self.positive, self.unlabelled)
+        )
+        weights = minimise_risk(positive, partial(_mean_score, unlabelled), prior, np.zeros(positive.shape[1]), _STEPS)
+        if corpus is not None:
+            everything = partial(_corpus_score, corpus.select(*SIGNALS), self.centre, self.scale)
+            weights = minimise_risk(positive, everything, prior, weights, _CLOSING_STEPS)
+        weights, bias = weights[:-1] / self.scale, weights[-1]
         return QualityModel(tuple(weights.tolist()), float(bias - self.centre @ weights), prior)
 
     def without(self, half: int) -> _Sample:
@@ -154,19 +165,30 @@ def _draw(rows: DataFrame, size: int) -> np.ndarray:
     return np.column_stack([column.to_numpy() for column in drawn.toArrow().columns])
 
 
-def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def _scaled(signals: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Signals on their common scale, with a column of ones for the bias."""
+    return np.column_stack([(signals - centre) / scale, np.ones(len(signals))])
+
+
+def minimise_risk(
+    positive: np.ndarray,
+    score_unlabelled: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    prior: float,
+    weights: np.ndarray,
+    steps: int,
+) -> np.ndarray:
     """Linear weights with low non-negative risk under the sigmoid loss, by Adam with a step that shrinks to nothing."""
-    weights, momentum, energy = np.zeros((3, positive.shape[1]))
+    momentum, energy = np.zeros((2, len(weights)))
     decay = 1e-4 + 0.1 / len(positive)
-    for step in range(1, _STEPS + 1):
+    for step in range(1, steps + 1):
         positive_score, positive_slope = _mean_score(positive, weights)
-        unlabelled_score, unlabelled_slope = _mean_score(unlabelled, weights)
+        unlabelled_score, unlabelled_slope = score_unlabelled(weights)
         bad_risk, bad_slope = unlabelled_score - prior * positive_score, unlabelled_slope - prior * positive_slope
         # A risk below zero can only come from overfitting, so the step then undoes it.
         gradient = (bad_slope - prior * positive_slope if bad_risk >= 0 else -bad_slope) + decay * weights
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-9)
-        weights = weights - _LEARNING_RATE * (1 - step / _STEPS) * direction
+        weights = weights - _LEARNING_RATE * (1 - step / steps) * direction
     return weights
 
 
@@ -176,6 +198,22 @@ def _mean_score(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarra
     return scores.mean(), scores * (1 - scores) @ rows / len(rows)
 
 
+def _corpus_score(
+    signals: DataFrame, centre: np.ndarray, scale: np.ndarray, weights: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The mean score of all rows of a table and its gradient. Each task hands in one row of sums."""
+
+    def add_up(batches: Batches) -> Batches:
+        sums = np.zeros(2 + len(weights))
+        for batch in batches:
+            rows = _scaled(np.column_stack([column.to_numpy() for column in batch.columns]), centre, scale)
+            sums += len(rows) * np.hstack([1, *_mean_score(rows, weights)])
+        yield pa.record_batch({"sums": [sums]})
+
+    totals = np.sum([row.sums for row in map_batches(signals, add_up, "sums array<double>").collect()], axis=0)
+    return totals[1] / totals[0], totals[2:] / totals[0]
+
+
 def _signals(text: bytes) -> list[float]:
     """Shares enter by their square root and with a few added to the divisor, so that short texts do not stand out."""
     words, lines = text.lower().split(), [line for line in text.splitlines() if line]

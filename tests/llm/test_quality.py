@@ -41,6 +41,18 @@ def test_the_prior_counts_documents_outside_the_sample(spark, frame):
     assert fit_quality(signals_of(spark, good), trusted, sample_rows=300).prior == pytest.approx(good.mean(), abs=0.03)
 
 
+def test_junk_that_the_sample_lacks_is_learned(spark, frame):
+    ids = np.arange(9000)
+    unseen = (ids % 5 == 1) & ~np.isin(ids, values(hashed_sample(spark.range(9000), "id", 300)))
+    good = (ids % 5 > 0) & ~unseen
+    table = signals_of(spark, ids % 5 > 0).toArrow().sort_by("doc_id")
+    signals = spark.createDataFrame(table.drop_columns("symbols").append_column("symbols", pa.array(unseen * 1.0)))
+    model = fit_quality(signals, frame("doc_id long", *ids[good][::2].tolist()), 300, good.mean())
+    complete = fit_quality(signals, frame("doc_id long", *ids[good][::2].tolist()), 9000, good.mean())
+    for fitted in (model, complete):
+        assert np.mean([row.predicted == good[row.doc_id] for row in fitted.score(signals, 0.5).collect()]) > 0.97
+
+
 def test_a_single_trusted_document_is_enough(docs, frame):
     assert 0 <= score_quality(docs({1: "some words"}), frame("doc_id long", 1)).first().score <= 1
 
