@@ -105,3 +105,7 @@ def test_a_very_long_quoted_cell_is_read_whole(frame):
     cell = 'say "hi", ' * 50_000
     line = frame("line string", 'a,"' + cell.replace('"', '""') + '",')
     assert values(line, cells.split_cells("line", ","), cells.is_well_quoted("line", ",")) == [(["a", cell, ""], True)]
+
+
+def test_control_characters_beside_quoted_cells_split_nothing(frame):
+    assert values(frame("line string", 'a\x1fb,"c,\x1f"'), cells.split_cells("line", ",")) == [["a\x1fb", "c,\x1f"]]

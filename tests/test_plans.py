@@ -16,6 +16,7 @@ from monthbook.plans import catalog
 from monthbook.plans.content import INLINE_CONTENT
 from monthbook.plans.extracts import PUBLISHER
 from monthbook.quality.landing import quarantine_bad_lines
+from monthbook.session import METHOD_LIMIT_SETTING, compilable_stages
 from monthbook.sources import lines
 from monthbook.sources.inputs import Inputs
 from tests.support import bag, data_files, plan_of
@@ -64,6 +65,21 @@ def test_records_and_rejects_share_one_reading_of_the_text(inputs):
     assert "InMemoryTableScan" not in plan_of(batch.rows.select("*"))
 
 
+def test_a_history_is_loaded_in_compilable_stages_without_a_cache(spark, inputs, outputs, setting, monkeypatch):
+    def note(rows, _):
+        seen.append((spark.conf.get(METHOD_LIMIT_SETTING), "InMemoryTableScan" in plan_of(rows.select("*"))))
+
+    setting(METHOD_LIMIT_SETTING, "9000")
+    with compilable_stages(spark):
+        assert spark.conf.get(METHOD_LIMIT_SETTING) == "9000"
+    spark.conf.unset(METHOD_LIMIT_SETTING)
+    stored, seen = StoredHistory(PUBLISHER.history, inputs, outputs), []
+    for table in (stored.table, stored.rejects):
+        monkeypatch.setattr(table, "replace_months", note)
+    stored.load(PUBLISHER.read(inputs))
+    assert seen == [("8000", False)] * 2 and spark.conf.get(METHOD_LIMIT_SETTING, None) is None
+
+
 def test_several_tasks_quarantine_one_huge_piece(spark, setting, outputs, tmp_path):
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
     piece = "1L AS file_id", "'1-2025' AS folder", "'publisher.tsv' AS file_name", "1 AS delivery"
