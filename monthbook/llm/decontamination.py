@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -85,9 +85,9 @@ def find_contamination(
     batches, matches = max(math.ceil(total / batch_bytes), 1), []
     for batch in range(batches):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(batches)) == batch).toArrow()
-        screen = docs.sparkSession.sparkContext.broadcast(_Screen(some, space, evidence))
-        matches.append(stored(map_batches(texts, partial(_search, screen=screen), _MATCHES)))
-        screen.destroy()
+        brief = docs.sparkSession.sparkContext.broadcast(_Brief(some, space, evidence))
+        matches.append(stored(map_batches(texts, partial(_search, brief=brief), _MATCHES)))
+        brief.destroy()
     leaks = reduce(DataFrame.union, matches).groupBy("doc_id")
     summary = leaks.agg(F.collect_set("item_id"), F.max("overlap"), F.max("has_answer"))
     return texts.join(summary.toDF("doc_id", "items", "overlap", "has_answer"), "doc_id", "left").selectExpr(
@@ -232,15 +232,28 @@ class _Screen:
         return common_subsequence(wanted, nearby)
 
 
+@dataclass
+class _Brief:
+    """What the executors are sent. Its screen is many times the size of the items, so each worker builds its own."""
+
+    items: pa.Table
+    space: LatentSpace
+    evidence: Evidence
+
+    @cached_property
+    def screen(self) -> _Screen:
+        return _Screen(self.items, self.space, self.evidence)
+
+
 def _around(words: np.ndarray, start: int, size: int) -> np.ndarray:
     """So many words from about ``start`` on, with room for a passage that is cut elsewhere and for insertions."""
     slack = 2 * BLOCK_WORDS + size // 4
     return words[max(start - slack, 0) : start + size + slack]
 
 
-def _search(batches: Batches, screen: Broadcast) -> Batches:
+def _search(batches: Batches, brief: Broadcast) -> Batches:
     for batch in text_slices(batches):
-        if leaks := set(screen.value.leaks(batch["text"])):
+        if leaks := set(brief.value.screen.leaks(batch["text"])):
             rows, item_ids, overlaps, answers = map(pa.array, zip(*leaks))
             findings = {"item_id": item_ids, "overlap": overlaps, "has_answer": answers}
             yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **findings})

@@ -95,22 +95,30 @@ def randomised_svd(passages: DataFrame, idf: np.ndarray, rank: int) -> tuple[np.
 
     ``terms`` holds the blocks of a text. A has a TF-IDF row for each of its passages, whose squared length is the
     text's ``weight``. Each pass multiplies a thin basis by A'A on the executors, and only that basis, of fixed size,
-    passes through this process.
+    passes through this process, which holds no more than two such matrices at a time.
     """
     product = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(_POWER_ITERATIONS + 1):
         basis = _orthonormal(product)
         product = _times_gram_matrix(passages, idf, basis)
     squares, rotation = np.linalg.eigh(basis.T @ product)
-    return np.sqrt(np.maximum(squares[::-1][:rank], 0)), basis @ rotation[:, ::-1][:, :rank]
+    return np.sqrt(np.maximum(squares[::-1][:rank], 0)), _transform(basis, rotation[:, ::-1])[:, :rank]
 
 
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the columns, padded with zeros. This takes far less memory than a QR decomposition."""
+    """Turn columns into an orthonormal basis, padded with zeros. This takes far less memory than a QR decomposition."""
     stripes = (stripe.astype(np.float64) for stripe in np.split(columns, TERMS // _TERMS_PER_STRIPE))
     squares, rotation = np.linalg.eigh(sum(stripe.T @ stripe for stripe in stripes))
     lengths = np.sqrt(np.where(squares > 1e-10 * squares[-1], squares, np.inf))
-    return columns @ (rotation / lengths).astype(np.float32)
+    return _transform(columns, rotation / lengths)
+
+
+def _transform(columns: np.ndarray, square: np.ndarray) -> np.ndarray:
+    """Multiply columns by a square matrix in place."""
+    square = np.ascontiguousarray(square, np.float32)
+    for stripe in np.split(columns, TERMS // _TERMS_PER_STRIPE):
+        stripe[:] = stripe @ square
+    return columns
 
 
 def _block_frequencies(texts: DataFrame) -> np.ndarray:
@@ -142,7 +150,10 @@ def _weighted_terms(texts: DataFrame) -> DataFrame:
 
 
 def _times_gram_matrix(passages: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'A times the basis. The tasks' shares of the product are added up in stripes of terms."""
+    """A'A times the basis. The tasks' shares of the product are added up in stripes of terms.
+
+    The sums are stored and fetched a partition at a time, so that they never all wait in buffers at once.
+    """
 
     def add_up(shares: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(share.as_buffer(), np.float32) for share in shares["values"])
@@ -151,7 +162,7 @@ def _times_gram_matrix(passages: DataFrame, idf: np.ndarray, basis: np.ndarray)
     shared, schema = passages.sparkSession.sparkContext.broadcast((idf, basis)), "stripe long, values binary"
     stripes = map_batches(passages, partial(_multiply, shared=shared), schema).groupBy("stripe")
     product = np.zeros((TERMS // _TERMS_PER_STRIPE, _TERMS_PER_STRIPE * basis.shape[1]), np.float32)
-    for stripe, values in stripes.applyInArrow(add_up, schema).collect():
+    for stripe, values in stored(stripes.applyInArrow(add_up, schema)).toLocalIterator():
         product[stripe] = np.frombuffer(values, np.float32)
     shared.destroy()
     return product.reshape(basis.shape)

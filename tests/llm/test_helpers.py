@@ -9,7 +9,7 @@ from monthbook.llm.arrays import sliding_argmin, spanning_links, text_slices
 from monthbook.llm.corpus import hashed_sample, one_row_per_key, stored, texts_of
 from monthbook.llm.words import shingle_hashes, word_hashes
 from tests.llm.texts import components, words_of
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 @settings(deadline=None)
@@ -69,3 +69,8 @@ def test_storing_leaves_the_session_as_it_was(spark):
     name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(name)
     assert stored(spark.range(9).repartition(2)).count() == 9 and spark.conf.get(name) == before
+
+
+def test_unique_keys_add_no_joins_to_later_plans(frame):
+    rows = one_row_per_key(frame("doc_id long, text string", (1, "a"), (2, None), (None, "c")), "doc_id")
+    assert "Join" not in plan_of(rows) and bag(rows) == bag([(1, "a"), (2, None)])
