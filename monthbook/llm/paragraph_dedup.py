@@ -27,6 +27,8 @@ from monthbook.llm.corpus import Batches, map_batches, per_document, stored, tex
 from monthbook.llm.minhash import Banding, collisions, similarity_classes
 from monthbook.llm.words import shingle_hashes, word_hashes, word_spans
 
+# The number of a word within its text fits into so many bits.
+_WORD_BITS = 32
 _PUNCTUATION = string.punctuation.encode()
 _REST_OF_WORD = re.compile(b"[%s]* *" % re.escape(_PUNCTUATION))
 _REST_OF_LINE = re.compile(_REST_OF_WORD.pattern + b"\r?\n?")
@@ -72,31 +74,38 @@ def remove_repeated_paragraphs(docs: DataFrame, likeness: Likeness = Likeness(),
     """
     texts = texts_of(docs)
     schema = "doc_id long, start long, stop long, n_words long, node long, paragraph boolean, buckets array<long>"
-    units = stored(map_batches(texts, partial(_cut_units, likeness=likeness), schema))
+    units = stored(map_batches(texts, partial(_cut_units, likeness=likeness), schema).drop("buckets"))
     paragraphs, excerpts = units.where("paragraph"), units.where("NOT paragraph")
 
+    # The buckets take half as much room as the texts. A pass of their own lets them be stored only for the nodes.
+    banding = Banding.tuned(likeness.threshold, likeness.recall)
+    banded = map_batches(texts, partial(_cut_units, likeness=likeness, banding=banding), schema)
     place = F.min(F.struct("doc_id", "start", "stop")).alias("place")
-    nodes = stored(paragraphs.groupBy("node").agg(F.first("buckets").alias("buckets"), place))
+    nodes = stored(banded.groupBy("node").agg(F.first("buckets").alias("buckets"), place))
     members = collisions(nodes)
     examples = nodes.join(members.select("node").distinct(), "node").select("node", "place.*")
     sets = stored(_shingle_sets(texts, examples, likeness.shingle_words))
     classes = similarity_classes(members, sets, likeness.threshold, tile_size)
     paragraphs = paragraphs.join(classes, "node", "left").withColumn("node", F.coalesce("component", "node"))
 
-    excerpts = stored(_copies(excerpts.drop("buckets")))
-    repeats = stored(_copies(paragraphs.drop("buckets", "component"))).unionByName(excerpts).where("later")
+    excerpts = stored(_copies(excerpts))
+    repeats = stored(_copies(paragraphs.drop("component"))).unionByName(excerpts).where("later")
     ends = _repeats_around(texts, excerpts.join(_nodes_at_ends(repeats, likeness), "node"), likeness)
     removals = repeats.select(ends.columns).union(ends).groupBy("doc_id")
     removals = removals.agg(F.collect_list(F.struct("start", "stop")), F.sort_array(F.collect_set("first.doc_id")))
-    marked = texts.join(per_document(removals.toDF("doc_id", "spans", "kept_in")), "doc_id", "left")
+    schema = "doc_id long, spans array<struct<start: long, stop: long>>, kept_in array<long>"
+    removals = map_batches(removals.toDF("doc_id", "spans", "kept_in"), _merge_spans, schema)
+    marked = texts.join(per_document(removals), "doc_id", "left")
     marked = marked.withColumn("kept_in", F.coalesce("kept_in", F.array()))
     schema = "doc_id long, text string, n_removed_words long, n_spans long, kept_in array<long>"
     return map_batches(marked, _cut_out, schema)
 
 
-def _cut_units(batches: Batches, likeness: Likeness) -> Batches:
-    """The paragraphs and excerpts of each text, from word ``start`` to ``stop``, with their hash as ``node``."""
-    banding = Banding.tuned(likeness.threshold, likeness.recall)
+def _cut_units(batches: Batches, likeness: Likeness, banding: Banding | None = None) -> Batches:
+    """The paragraphs and excerpts of each text, from word ``start`` to ``stop``, with their hash as ``node``.
+
+    With a ``banding``, only the paragraphs are given, and their ``buckets`` are filled in.
+    """
     for batch in text_slices(batches):
         lines, first_lines = flat(pc.split_pattern(batch["text"], "\n"))
         words, line_bounds = word_hashes(lines)
@@ -114,9 +123,11 @@ def _cut_units(batches: Batches, likeness: Likeness) -> Batches:
         starts, sizes = line_bounds[:-1][banded], line_sizes[banded]
         shingles, limits = shingle_hashes(words[ranges(starts, sizes)], bounds_of(sizes), likeness.shingle_words)
         nodes = np.add.reduceat(shingles, limits[:-1])
-        yield _units(batch, bounds, starts, starts + sizes, nodes, banding.buckets(shingles, limits))
+        buckets = banding.buckets(shingles, limits) if banding else np.empty((len(nodes), 0), np.int64)
+        yield _units(batch, bounds, starts, starts + sizes, nodes, buckets)
 
-        yield _units(batch, bounds, *_excerpts(words, bounds, likeness))
+        if not banding:
+            yield _units(batch, bounds, *_excerpts(words, bounds, likeness))
 
 
 def _excerpts(words: np.ndarray, bounds: np.ndarray, likeness: Likeness) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -227,6 +238,19 @@ def _spans_in(batch: pa.RecordBatch, bounds: np.ndarray) -> tuple[pa.StructArray
     return spans, spans.field("start").to_numpy() + shifts, spans.field("stop").to_numpy() + shifts
 
 
+def _merge_spans(batches: Batches) -> Batches:
+    """Join the ``spans`` of a document that overlap or touch. The ends of a passage come as a span for every word."""
+    for batch in batches:
+        spans, bounds = flat(batch["spans"])
+        shifts = np.repeat(np.arange(batch.num_rows) << _WORD_BITS, np.diff(bounds))
+        starts, stops = (np.sort(spans.field(name).to_numpy() + shifts) for name in ("start", "stop"))
+        gaps = np.ones(len(starts) + 1, bool)
+        gaps[1:-1] = starts[1:] > stops[:-1]
+        merged = pc.make_struct((starts - shifts)[gaps[:-1]], (stops - shifts)[gaps[1:]], field_names=["start", "stop"])
+        spans = as_lists(merged, bounds_of(gaps[:-1])[bounds])
+        yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans, "kept_in": batch["kept_in"]})
+
+
 def _cut_out(batches: Batches) -> Batches:
     for batch in text_slices(batches):
         data, byte_bounds = utf8(batch["text"])

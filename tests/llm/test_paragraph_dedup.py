@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from monthbook.llm import queries
+from monthbook.llm import corpus, queries
 from monthbook.llm.minhash import Banding, collisions, similarity_classes
 from monthbook.llm.paragraph_dedup import Likeness, remove_repeated_paragraphs
 from tests.llm.texts import by_id, components, prose, sample, words_of
@@ -113,3 +113,13 @@ def test_the_job_leaves_no_long_repeat_across_sample_documents(spark, sample_dir
         surviving = set(runs_of(row.text, 50)) & set(runs_of(texts[doc_id], 50))
         assert not surviving & seen
         seen |= surviving
+
+
+def test_buckets_are_stored_once_and_removals_as_whole_spans(docs, monkeypatch):
+    tables, materialize = [], corpus.materialize
+    monkeypatch.setattr(corpus, "materialize", lambda rows: tables.append(materialize(rows)) or tables[-1])
+    first, second = prose(1, 80), prose(2, 60)
+    texts = {1: f"{first} {prose(3, 90)} {second}", 2: f"{prose(4, 70)} {first} between {second} {prose(5, 70)}"}
+    assert by_id(remove_repeated_paragraphs(docs(texts)))[2].n_removed_words == 140
+    assert sum("buckets" in table.columns for table in tables) == 1
+    assert values(tables[-1], "doc_id", "spans") == [(2, [(70, 150), (151, 211)])]
