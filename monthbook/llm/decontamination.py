@@ -35,6 +35,7 @@ _COSINES_AT_ONCE = 1 << 20
 _PAIRS_AT_ONCE = 1 << 16
 _BLOCK_STEP = 4
 _SIEVE_BITS = 22
+_ROUNDING = 1e-3
 
 
 @dataclass(frozen=True)
@@ -148,6 +149,8 @@ class _Index:
         words, bounds = words[ranges(bounds[numbers], sizes)], bounds_of(sizes)
         self._passages = cut_passages(words, bounds)
         self._vectors = space.embed(self._passages)
+        is_few = 2 * len(self._vectors) <= self._vectors.shape[1]
+        self._span = space.spanned_by(self._vectors) if is_few and evidence.min_cosine > 0 else None
         runs = _runs(words, bounds, evidence)
         order = np.argsort(runs.hashes)
         self._hashes, self._holders = runs.hashes[order], _holders(self._passages, BLOCK_WORDS, runs, order)
@@ -163,11 +166,17 @@ class _Index:
             yield from np.column_stack(pairs).tolist()
 
     def _close(self, own: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        chosen, least = np.arange(len(own.first)), self._evidence.min_cosine
+        if self._span:
+            # Few items span few dimensions, and a passage that is far from them even there needs no full vector.
+            span, items = self._span
+            chosen = np.unique(np.flatnonzero(span.embed(own) @ items.T >= least - _ROUNDING) // len(items))
+            own = own.only(chosen)
         vectors, step = self._space.embed(own), max(_COSINES_AT_ONCE // max(len(self._vectors), 1), 64)
         for first in range(0, len(vectors), step):
-            close = vectors[first : first + step] @ self._vectors.T >= self._evidence.min_cosine
+            close = vectors[first : first + step] @ self._vectors.T >= least
             a, b = np.unravel_index(np.flatnonzero(close), close.shape)
-            yield first + a, b
+            yield chosen[first + a], b
 
     def _sharing_a_run(self, own: Passages, runs: _Runs) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         places = np.flatnonzero(self._sieve[runs.hashes >> (64 - _SIEVE_BITS)])
@@ -217,11 +226,12 @@ class _Screen:
             needed = evidence.min_overlap_with_answer if has_answer else evidence.min_overlap
             part = slice(item_start, item_start + 2 * BLOCK_WORDS)
             passage, enough = item.words[part], evidence.min_passage_words
-            if self._words_in_order(item.words, item.weights, nearby) / len(item.words) >= needed or (
+            in_order = self._words_in_order(item.words, item.weights, nearby)
+            if in_order / len(item.words) >= needed or (
                 len(passage) >= enough
                 and self._words_in_order(passage, item.weights[part], _around(text, text_start, len(passage))) >= enough
             ):
-                overlap = common_subsequence(item.words.tolist(), nearby.tolist()) / len(item.words)
+                overlap = (in_order or common_subsequence(item.words.tolist(), nearby.tolist())) / len(item.words)
                 yield row, item.item_id, overlap, has_answer
 
     def _words_in_order(self, wanted: np.ndarray, weights: np.ndarray, nearby: np.ndarray) -> int:

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthbook.llm.arrays import as_lists, bounds_of, flat, ranges, run_starts, text_slices
+from monthbook.llm.arrays import bounds_of, flat, ranges, run_starts, text_slices, utf8
 from monthbook.llm.corpus import Batches, map_batches, stored
 from monthbook.llm.words import word_hashes
 
@@ -41,6 +41,12 @@ class Passages(NamedTuple):
     text: np.ndarray
     start: np.ndarray
 
+    def only(self, chosen: np.ndarray) -> Passages:
+        """The chosen passages, without the blocks that only others have."""
+        first = self.first[chosen]
+        kept = np.union1d(first, first + 1)
+        return Passages(self.blocks[kept], np.searchsorted(kept, first), self.text[chosen], self.start[chosen])
+
 
 def terms_of(words: np.ndarray) -> np.ndarray:
     return ((words >> 32).astype(np.uint32) % np.uint32(TERMS - 1) + 1).astype(np.int32)
@@ -74,6 +80,14 @@ class LatentSpace:
         vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + np.float32(1e-12))[:, None]
         return vectors
 
+    def spanned_by(self, vectors: np.ndarray) -> tuple[LatentSpace, np.ndarray]:
+        """The part of this space that holds the vectors, and the vectors in its terms.
+
+        Projecting a passage there can only shorten it, so its cosine with each of the vectors can only rise.
+        """
+        axes, coordinates = np.linalg.qr(vectors.T)
+        return LatentSpace(self.idf, self.term_vectors @ axes), coordinates.T
+
 
 def fit_space(corpus: DataFrame, targets: DataFrame, rank: int) -> LatentSpace:
     """A space in which to look for the ``text`` of targets in the ``text`` of a corpus.
@@ -93,9 +107,9 @@ def fit_space(corpus: DataFrame, targets: DataFrame, rank: int) -> LatentSpace:
 def randomised_svd(passages: DataFrame, idf: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """The largest singular values and right singular vectors of a matrix A (Halko, Martinsson and Tropp, 2011).
 
-    ``terms`` holds the blocks of a text. A has a TF-IDF row for each of its passages, whose squared length is the
-    text's ``weight``. Each pass multiplies a thin basis by A'A on the executors, and only that basis, of fixed size,
-    passes through this process, which holds no more than two such matrices at a time.
+    ``terms`` holds the blocks of a text, as an array or packed. A has a TF-IDF row for each of its passages, whose
+    squared length is the text's ``weight``. Each pass multiplies a thin basis by A'A on the executors, and only that
+    basis, of fixed size, passes through this process, which holds no more than two such matrices at a time.
     """
     product = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(_POWER_ITERATIONS + 1):
@@ -127,7 +141,7 @@ def _block_frequencies(texts: DataFrame) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         counts = np.zeros(TERMS, np.int64)
         for batch in batches:
-            terms = batch["terms"].flatten().to_numpy()
+            terms, _ = _unpacked(batch["terms"])
             counts += np.append(len(terms) // BLOCK_WORDS, np.bincount(terms, minlength=TERMS)[1:])
         yield pa.record_batch({"term": np.flatnonzero(counts), "blocks": counts[counts > 0]})
 
@@ -142,13 +156,28 @@ def _weighted_terms(texts: DataFrame) -> DataFrame:
         for batch in text_slices(batches):
             passages = cut_passages(*word_hashes(batch["text"]))
             counts = np.diff(run_starts(passages.text), append=len(passages.text))
-            terms = as_lists(passages.blocks.ravel(), bounds_of(counts + 1) * BLOCK_WORDS)
+            terms = _packed(passages.blocks.ravel(), bounds_of(counts + 1) * BLOCK_WORDS)
             yield pa.record_batch({"terms": terms, "passages": counts})
 
-    rows = stored(map_batches(texts.select("text"), cut, "terms array<int>, passages long"))
+    rows = stored(map_batches(texts.select("text"), cut, "terms binary, passages long"))
     return rows.select("terms", F.lit(1 / (rows.agg(F.sum("passages")).first()[0] or 1)).alias("weight"))
 
 
+def _packed(terms: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Lists of terms as two bytes a term. Spark copies those at once, whereas it converts an array number by number."""
+    buffers = [None, pa.py_buffer((2 * bounds).astype(np.int32)), pa.py_buffer(terms.astype("<u2"))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _unpacked(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of lists of terms, which are arrays or :func:`_packed`."""
+    if pa.types.is_nested(lists.type):
+        terms, bounds = flat(lists)
+        return terms.to_numpy(), bounds
+    data, bounds = utf8(lists)
+    return data.view("<u2"), bounds // 2
+
+
 def _times_gram_matrix(passages: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """A'A times the basis. The tasks' shares of the product are added up in stripes of terms.
 
@@ -172,11 +201,11 @@ def _multiply(batches: Batches, shared: Broadcast) -> Batches:
     idf, basis = shared.value
     term_vectors, product = basis * idf[:, None], np.zeros(basis.shape, np.float32)
     for batch in batches:
-        starts = run_starts(flat(batch["terms"])[1][:-1] // _TERMS_AT_ONCE)
+        starts = run_starts(_unpacked(batch["terms"])[1][:-1] // _TERMS_AT_ONCE)
         for start, size in zip(starts, np.diff(starts, append=batch.num_rows)):
             rows = batch.slice(start, size)
-            terms, bounds = flat(rows["terms"])
-            blocks, counts = terms.to_numpy().reshape(-1, BLOCK_WORDS), np.diff(bounds) // BLOCK_WORDS - 1
+            terms, bounds = _unpacked(rows["terms"])
+            blocks, counts = terms.reshape(-1, BLOCK_WORDS), np.diff(bounds) // BLOCK_WORDS - 1
             first = ranges(bounds[:-1] // BLOCK_WORDS, counts)
             # Neighbouring blocks of different texts are no passage, and keep a scale of zero.
             scales = np.zeros(len(blocks) - 1, np.float32)

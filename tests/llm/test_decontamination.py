@@ -9,9 +9,9 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from monthbook.llm import queries
+from monthbook.llm import corpus, queries
 from monthbook.llm.decontamination import Evidence, common_subsequence, find_contamination
-from monthbook.llm.latent import TERMS, fit_space, randomised_svd, terms_of
+from monthbook.llm.latent import TERMS, LatentSpace, cut_passages, fit_space, randomised_svd, terms_of
 from monthbook.llm.words import word_hashes
 from tests.llm.texts import by_id, prose, sample, words_of
 from tests.support import sample_tables
@@ -64,6 +64,23 @@ def test_the_svd_of_whole_texts_is_that_of_their_passages(frame):
     assert np.allclose(randomised_svd(table, idf, 6)[0], exact[:6], rtol=1e-3)
 
 
+def test_terms_are_stored_as_two_bytes_each(frame, monkeypatch):
+    tables, materialize = [], corpus.materialize
+    monkeypatch.setattr(corpus, "materialize", lambda rows: tables.append(materialize(rows)) or tables[-1])
+    fit_space(frame("text string", prose(1, 48)), frame("text string", prose(2, 20)), 2)
+    assert dict(tables[0].dtypes)["terms"] == "binary" and len(tables[0].first().terms) == 2 * 48
+
+
+def test_the_span_of_a_few_vectors_never_lowers_a_cosine():
+    space = LatentSpace(np.ones(TERMS), np.random.default_rng(0).standard_normal((TERMS, 32), np.float32))
+    passages = cut_passages(*word_hashes(pa.array([prose(number, 5 * number) for number in range(30)])))
+    vectors, chosen = space.embed(passages), np.array([0, 40, 41, 70])
+    assert np.array_equal(space.embed(passages.only(chosen)), vectors[chosen])
+    span, projected = space.spanned_by(vectors[chosen])
+    assert span.term_vectors.shape[1] == 4
+    assert (np.abs(span.embed(passages) @ projected.T) >= vectors @ vectors[chosen].T - 1e-5).all()
+
+
 def test_copies_paraphrases_and_answers_are_found_wherever_they_stand(docs, frame):
     item, long_item, answer = prose(1, 40), prose(2, 400), "forty two and a half"
 
